@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs compute, for checking them on small data.
 
-Each statement is a ``.sql`` file beside the code that it checks, and reads the input tables under their names.
-``{{name}}`` in a file stands for the result of the file ``name.sql``.
+Each statement is a ``.sql`` file beside the code that it checks. It reads the input tables under their names, and the
+result of any other statement under that file's name.
 """
 
 from __future__ import annotations
@@ -13,14 +13,21 @@ from pathlib import Path
 
 def cross_check_names() -> list[str]:
     """The names of all statements: those of jobs, and of steps that several jobs share."""
-    return sorted(_files())
+    return sorted(_statements())
 
 
 def cross_check_sql(name: str) -> str:
-    """One self-contained statement."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{cross_check_sql(part[1])})", _files()[name].read_text("utf-8"))
+    """One statement, made self-contained by defining the statements that it reads first."""
+    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _steps(name))
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _steps(name: str) -> list[str]:
+    """The statement and all that it reads, each after its own inputs."""
+    inputs = (word for word in re.findall(r"\w+", _statements()[name]) if word in _statements())
+    return list(dict.fromkeys([*(step for word in inputs for step in _steps(word)), name]))
 
 
 @cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+def _statements() -> dict[str, str]:
+    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")}
