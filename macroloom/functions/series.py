@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from macroloom.functions.nested import vector
 from macroloom.functions.sql import over
 
 
@@ -41,20 +42,14 @@ def calendar_value(value: str, offset: int, by: Sequence[str], period: str) -> s
     return f"first({value}) {over(by, period, _periods_between(offset, offset))}"
 
 
-def calendar_values(value: str, offsets: Sequence[int], by: Sequence[str], period: str) -> str:
-    """An array with the :func:`calendar_value` at each offset, read from a single window frame."""
-    if not offsets:
-        return f"array_repeat({value}, 0)"
-    window = over(by, period, _periods_between(min(offsets), max(offsets)))
-    nearby = f"map_from_entries(collect_list(struct({period}, {value})) {window})"
-    steps = ", ".join(map(str, offsets))
-    lookup = f"transform(array({steps}), step -> try_element_at(nearby, {period} + step))"
-    return f"transform(array({nearby}), nearby -> {lookup})[0]"
-
-
-def calendar_lags(value: str, count: int, by: Sequence[str], period: str) -> str:
-    """An array of the values 1 to ``count`` periods earlier, nearest first."""
-    return calendar_values(value, range(-1, -count - 1, -1), by, period)
+def calendar_lags(values: Sequence[str], count: int, by: Sequence[str], period: str) -> str:
+    """A vector of all the values one period earlier, then two periods earlier, up to ``count``; null where absent."""
+    if not count:
+        return vector([])
+    window = over(by, period, _periods_between(-count, -1))
+    nearby = f"map_from_entries(collect_list(struct({period}, {vector(values)})) {window})"
+    lagged = f"coalesce(try_element_at(nearby, {period} - steps), {vector(['NULL'] * len(values))})"
+    return f"transform(array({nearby}), nearby -> flatten(transform(sequence(1, {count}), steps -> {lagged})))[0]"
 
 
 def has_next_period(by: Sequence[str], period: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from macroloom.functions.nested import vector
 from macroloom.functions.series import calendar_lags
 from macroloom.functions.sql import named
+from macroloom.operators.least_squares import column_lengths, orthonormal_basis
 from macroloom.operators.matrices import Columns, map_series
-from macroloom.operators.regression import column_lengths, orthonormal_basis
+from macroloom.operators.partitioning import partition_for_compute
 
 MIN_INSTRUMENT_PERIODS = 3
 
@@ -38,15 +39,13 @@ class Autoregression:
 
     def design(self, df: DataFrame, by: Sequence[str], period: str, **extra: str) -> DataFrame:
         """One row per series and period with the current variables, their lags and the controls."""
-        outcomes = vector(f"if({self.usable}, {name}, NULL)" for name in self.variables)
-        absent = vector(["NULL"] * len(self.variables))
-        lags = calendar_lags(outcomes, self.lags, by, period)
+        outcomes = [f"if({self.usable}, {name}, NULL)" for name in self.variables]
         columns = {
-            "outcomes": outcomes,
-            "lagged": f"flatten(transform({lags}, lagged -> coalesce(lagged, {absent})))",
+            "outcomes": vector(outcomes),
+            "lagged": calendar_lags(outcomes, self.lags, by, period),
             "controls": vector(f"coalesce({name}, 0D)" for name in self.controls),
         }
-        return df.selectExpr(*by, period, *named({**columns, **extra}))
+        return partition_for_compute(df, by).selectExpr(*by, period, *named({**columns, **extra}))
 
 
 def fit_autoregression(df: DataFrame, by: Sequence[str], period: str, model: Autoregression) -> DataFrame:
@@ -57,7 +56,7 @@ def fit_autoregression(df: DataFrame, by: Sequence[str], period: str, model: Aut
     """
     width = len(model.variables)
 
-    def describe(series: Columns) -> Columns:
+    def describe(series: Columns) -> Iterator[Columns]:
         fit = _Fit(series)
         coefficients = np.full((width, len(fit.included)), np.nan)
         variances = np.full(width, np.nan)
@@ -66,7 +65,7 @@ def fit_autoregression(df: DataFrame, by: Sequence[str], period: str, model: Aut
             coefficients[:, fit.included] = fit.coefficients.T
             variances = (fit.residuals**2).sum(axis=0) / (n - k)
         row = {"status": fit.status, "n": n, "k": k, "coefficients": coefficients, "residual_variances": variances}
-        return {name: np.array([value]) for name, value in row.items()}
+        yield {name: np.array([value]) for name, value in row.items()}
 
     schema = "status string, n bigint, k int, coefficients array<array<double>>, residual_variances array<double>"
     return map_series(model.design(df, by, period), by, period, describe, schema)
@@ -90,26 +89,26 @@ def proxy_responses(
     """
     variables, lag_terms = list(model.variables), len(model.variables) * model.lags
 
-    def respond(series: Columns) -> Columns | None:
+    def respond(series: Columns) -> Iterator[Columns]:
         fit = _Fit(series)
         proxy = series["instrument"][fit.rows]
         seen = np.isfinite(proxy)
         if fit.status != "fitted" or seen.sum() < MIN_INSTRUMENT_PERIODS or np.ptp(proxy[seen]) == 0:
-            return None
+            return
         # The first row of signs flips nothing, and so gives the estimate itself.
         signs = np.random.default_rng(series["seed"][0]).choice([-1.0, 1.0], (draws + 1, len(proxy)))
         signs[0] = 1.0
         coefficients, covariances = fit.with_flipped_residuals(signs, proxy)
         identified = covariances[:, 0] != 0
         if not identified[0]:
-            return None
+            return
         impacts = covariances[identified] / covariances[identified, :1]
         paths = _trace(coefficients[identified, 1 : 1 + lag_terms], impacts, horizon)
         tails = [(1 - confidence) / 2, (1 + confidence) / 2]
         lo, hi = np.quantile(paths[1:], tails, axis=0) if len(paths) > 1 else np.full((2, paths.shape[1]), np.nan)
         explained = np.corrcoef(fit.residuals[seen, 0], proxy[seen])[0, 1] ** 2
         strength = (seen.sum() - 2) * explained / (1 - explained) if explained < 1 else np.nan
-        return {
+        yield {
             "variable": np.tile(variables, horizon + 1),
             "h": np.repeat(np.arange(horizon + 1), len(variables)),
             "n_instrument": np.full(len(lo), seen.sum()),

@@ -5,83 +5,101 @@ DataFrame with one row per group, and scoring is a column expression after joini
 """
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.nested import vector
 from macroloom.functions.sql import all_present, named, over
 from macroloom.operators.matrices import to_arrow, to_numpy
-from macroloom.operators.reshape import aggregate, derive
+from macroloom.operators.reshape import aggregate, stack
+
+# The place of a cell in the upper triangle of a covariance matrix.
+_CELL = ("cell_row", "cell_column")
+
+_MODEL_SCHEMA = (
+    "center array<double>, sd array<double>, scale array<double>, "
+    "variances array<double>, loadings array<array<double>>"
+)
 
 
 def moments(df: DataFrame, by: Sequence[str], columns: Sequence[str], fit: str = "true") -> DataFrame:
-    """Per group, the count ``n`` of complete rows that satisfy ``fit``, and their moments.
+    """One row per group and cell of the columns' covariance matrix, over the ``n`` complete rows that satisfy ``fit``.
 
-    Columns are numbered in the order given: ``mean_0``, ``low_0``, ``high_0`` and the population covariance
-    ``cov_0_1``. Groups without such rows stay, with ``n`` 0.
+    Groups without such rows stay, with ``n`` 0.
     """
     used = f"{fit} AND {all_present(columns)}"
-    rows = df.selectExpr(*by, *named({f"x_{i}": f"if({used}, {name}, NULL)" for i, name in enumerate(columns)}))
-    summaries = {
-        f"{name}_{i}": f"{function}(x_{i})"
-        for i in range(len(columns))
-        for name, function in (("mean", "avg"), ("low", "min"), ("high", "max"))
+    rows = df.selectExpr(*by, *named({name: f"if({used}, {name}, NULL)" for name in columns}))
+    cells = {(i, j): {"x": x, "y": y} for (i, x), (j, y) in combinations_with_replacement(enumerate(columns), 2)}
+    summary = {
+        "n": "count(x)",
+        "x_mean": "avg(x)",
+        "y_mean": "avg(y)",
+        "covariance": "covar_pop(x, y)",
+        "x_low": "min(x)",
+        "x_high": "max(x)",
     }
-    covariances = {f"cov_{i}_{j}": f"covar_pop(x_{i}, x_{j})" for i, j in _upper_triangle(len(columns))}
-    return aggregate(rows, by, {"n": "count(x_0)", **summaries, **covariances})
+    return aggregate(stack(rows, by, _CELL, cells), [*by, *_CELL], summary)
 
 
-def pool_moments(parts: DataFrame, by: Sequence[str], order: str, frame: str, width: int) -> DataFrame:
-    """Replace each row of :func:`moments` by the pooled moments of the rows in its window frame.
+def pool_moments(parts: DataFrame, by: Sequence[str], order: str, frame: str) -> DataFrame:
+    """Replace the :func:`moments` of each part (``order``) of a group by those of all parts in its window frame.
 
     Means are measured from those of the group's first part, which keeps the sums from cancelling.
     """
-    whole_group = over(by, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    anchored = derive(parts, {f"origin_{i}": f"first(mean_{i}, true) {whole_group}" for i in range(width)})
-    window = over(by, order, frame)
-    shifts = [f"(mean_{i} - origin_{i})" for i in range(width)]
+    whole_group = over([*by, *_CELL], order, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    origins = {f"{axis}_origin": f"first({axis}_mean, true) {whole_group}" for axis in "xy"}
+    window = over([*by, *_CELL], order, frame)
+    x_shift, y_shift = "(x_mean - x_origin)", "(y_mean - y_origin)"
 
     def average(value: str) -> str:
         return f"try_divide(sum(n * {value}) {window}, sum(n) {window})"
 
-    pooled = {"n": f"coalesce(sum(n) {window}, 0)"}
-    for i in range(width):
-        pooled[f"shift_{i}"] = average(shifts[i])
-        pooled[f"low_{i}"] = f"min(low_{i}) {window}"
-        pooled[f"high_{i}"] = f"max(high_{i}) {window}"
-    recentered = {f"mean_{i}": f"origin_{i} + shift_{i}" for i in range(width)}
-    for i, j in _upper_triangle(width):
-        pooled[f"cov_{i}_{j}"] = average(f"(cov_{i}_{j} + {shifts[i]} * {shifts[j]})")
-        recentered[f"cov_{i}_{j}"] = f"cov_{i}_{j} - shift_{i} * shift_{j}"
-    return derive(derive(anchored, pooled), recentered)
+    pooled = {
+        "n": f"coalesce(sum(n) {window}, 0)",
+        "x_mean": f"x_origin + {average(x_shift)}",
+        "y_mean": f"y_origin + {average(y_shift)}",
+        "covariance": f"{average(f'(covariance + {x_shift} * {y_shift})')} - {average(x_shift)} * {average(y_shift)}",
+        "x_low": f"min(x_low) {window}",
+        "x_high": f"max(x_high) {window}",
+        "is_last_part": f"lead({order}) {over([*by, *_CELL], order)} IS NULL",
+    }
+    # Partitioning by group alone also serves the step that gathers the cells into a matrix.
+    anchored = parts.repartition(*by).selectExpr("*", *named(origins))
+    return anchored.selectExpr(*by, order, *_CELL, *named(pooled))
 
 
 def principal_components(fitted: DataFrame, by: Sequence[str], width: int, standardize: bool) -> DataFrame:
-    """Turn :func:`moments` into a model per group.
+    """Turn the :func:`moments` of ``width`` columns into one model row per group, with the fit's size ``n``.
 
     ``center`` and ``sd`` are vectors over the columns; ``sd`` is exactly 0 for a constant one. ``scale`` divides the
     centered columns: their ``sd`` (1 if constant) with ``standardize``, else 1. ``variances`` are the eigenvalues from
     the largest down, and ``loadings`` their unit-length eigenvectors, of arbitrary sign.
     """
-    indexes = range(width)
-    sds = [f"if(low_{i} < high_{i}, sqrt(greatest(cov_{i}_{i}, 0D)), 0D)" for i in indexes]
-    scales = {f"scale_{i}": f"if({sds[i]} > 0, {sds[i]}, 1D)" if standardize else "1D" for i in indexes}
-    matrix = vector(f"cov_{min(i, j)}_{max(i, j)} / scale_{i} / scale_{j}" for i in indexes for j in indexes)
-    model = {"center": vector(f"mean_{i}" for i in indexes), "sd": vector(sds), "scale": vector(scales)}
-
-    @F.arrow_udf("variances array<double>, loadings array<array<double>>")
-    def decompose(matrices: pa.Array) -> pa.Array:
-        square = np.nan_to_num(to_numpy(matrices), posinf=0.0, neginf=0.0).reshape(-1, width, width)
-        values, vectors = np.linalg.eigh(square)
-        variances = to_arrow(values[:, ::-1].clip(min=0.0), pa.list_(pa.float64()))
-        loadings = to_arrow(vectors.transpose(0, 2, 1)[:, ::-1], pa.list_(pa.list_(pa.float64())))
-        return pa.StructArray.from_arrays([variances, loadings], ["variances", "loadings"])
-
-    described = derive(fitted, scales).selectExpr(*by, "n", *named({**model, "matrix": matrix}))
-    return described.withColumn("eigen", decompose("matrix")).selectExpr(*by, "n", *model, "eigen.*")
+    rows, columns = np.triu_indices(width)
+
+    @F.arrow_udf(_MODEL_SCHEMA)
+    def decompose(means: pa.Array, covariances: pa.Array, varying: pa.Array) -> pa.Array:
+        matrix = np.zeros((len(means), width, width))
+        matrix[:, rows, columns] = np.nan_to_num(to_numpy(covariances), posinf=0.0, neginf=0.0)
+        sd = np.sqrt(np.diagonal(matrix, axis1=1, axis2=2).clip(min=0.0)) * to_numpy(varying)[:, rows == columns]
+        scale = np.where(standardize & (sd > 0), sd, 1.0)
+        values, vectors = np.linalg.eigh(matrix / scale[:, :, None] / scale[:, None, :], UPLO="U")
+        model = {
+            "center": to_numpy(means)[:, rows == columns],
+            "sd": sd,
+            "scale": scale,
+            "variances": values[:, ::-1].clip(min=0.0),
+            "loadings": vectors.transpose(0, 2, 1)[:, ::-1],
+        }
+        return pa.StructArray.from_arrays([to_arrow(part) for part in model.values()], list(model))
+
+    cell = f"struct({', '.join(_CELL)}, x_mean, covariance, (x_low < x_high) IS TRUE AS varies)"
+    matrices = aggregate(fitted, by, {"n": "max(n)", "cells": f"sort_array(collect_list({cell}))"})
+    models = matrices.withColumn("model", decompose("cells.x_mean", "cells.covariance", "cells.varies"))
+    return models.selectExpr(*by, "n", "model.*")
 
 
 def component_score(columns: Sequence[str], loading: str) -> str:
@@ -94,7 +112,3 @@ def oriented(loading: str, positive: Sequence[int]) -> str:
     """The loading vector with the sign under which the entries at the ``positive`` positions sum to 0 or more."""
     total = " + ".join(f"{loading}[{i}]" for i in positive)
     return f"if({total} < 0, transform({loading}, entry -> -entry), {loading})"
-
-
-def _upper_triangle(width: int) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(width) for j in range(i, width)]

@@ -1,6 +1,6 @@
 """Handing one series at a time to NumPy."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,28 +14,34 @@ Columns = Mapping[str, np.ndarray]
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column as a vector, or as a matrix if it holds equally long arrays. Null numbers become NaN."""
+    """A column as a vector, or as a matrix if it holds equally long arrays. Nulls become NaN."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if not pa.types.is_list(column.type):
         return column.to_numpy(zero_copy_only=False)
+    filled = len(column) - column.null_count
     cells = column.flatten().to_numpy(zero_copy_only=False)
-    return cells.reshape(len(column), len(cells) // max(len(column), 1))
+    rows = cells.reshape(filled, len(cells) // filled if filled else 1)
+    if filled == len(column):
+        return rows
+    matrix = np.full((len(column), rows.shape[1]), np.nan)
+    matrix[to_numpy(column.is_valid())] = rows
+    return matrix
 
 
-def to_arrow(values: np.ndarray, arrow_type: pa.DataType) -> pa.Array:
+def to_arrow(values: np.ndarray) -> pa.Array:
     """The inverse of :func:`to_numpy`, for any number of dimensions. NaN becomes null."""
     if values.ndim == 1:
-        return pa.array(values, from_pandas=True).cast(arrow_type)
+        return pa.array(values, from_pandas=True)
     rows, width, *inner = values.shape
     offsets = pa.array(np.arange(rows + 1) * width, pa.int32())
-    return pa.ListArray.from_arrays(offsets, to_arrow(values.reshape(rows * width, *inner), arrow_type.value_type))
+    return pa.ListArray.from_arrays(offsets, to_arrow(values.reshape(rows * width, *inner)))
 
 
 def map_series(
-    df: DataFrame, by: Sequence[str], period: str, solve: Callable[[Columns], Columns | None], schema: str
+    df: DataFrame, by: Sequence[str], period: str, solve: Callable[[Columns], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Call ``solve`` on each series in period order, and return the keys with the columns (``schema``) it gives.
+    """Call ``solve`` on each series in period order, and return the keys with the rows (``schema``) it yields.
 
     ``df`` must have one row per series and period. The calendar then bounds what a call sees (420 rows for 35 years
     of months), however many raw lines the series was reduced from. Tables without that bound need an operator that
@@ -43,14 +49,15 @@ def map_series(
     """
     output = StructType([*(df.schema[key] for key in by), *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(output)
-    keys = list(by)
+    keys, result_names = list(by), output.names[len(by) :]
 
     def solve_series(rows: pa.Table) -> pa.Table:
         order = np.argsort(to_numpy(rows[period]))
-        result = solve({name: to_numpy(rows[name])[order] for name in rows.column_names if name not in keys})
-        if not result:
+        parts = list(solve({name: to_numpy(rows[name])[order] for name in rows.column_names if name not in keys}))
+        if not parts:
             return arrow_schema.empty_table()
-        values = [to_arrow(result[field.name], field.type) for field in arrow_schema if field.name not in keys]
-        return pa.table([*(pa.repeat(rows[key][0], len(values[0])) for key in keys), *values], schema=arrow_schema)
+        values = {name: to_arrow(np.concatenate([part[name] for part in parts])) for name in result_names}
+        labels = {key: pa.repeat(rows[key][0], len(values[result_names[0]])) for key in keys}
+        return pa.table({**labels, **values}).cast(arrow_schema)
 
     return partition_for_compute(df, by).groupBy(*by).applyInArrow(solve_series, output)

@@ -51,16 +51,22 @@ def is_small(df: DataFrame) -> bool:
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Use all cores for costly work on an input too small for Spark to split. Larger inputs are left as they are."""
+    """Use all cores for costly work on an input too small for Spark to split, which a micro-batch usually is.
+
+    Larger inputs are left as they are.
+    """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.isStreaming or input_bytes(df) > min(cores * MIN_SPLIT_BYTES, small_input_bytes(spark)):
-        return df
-    return df.repartition(cores, *keys)
+    if df.isStreaming or input_bytes(df) <= min(cores * MIN_SPLIT_BYTES, small_input_bytes(spark)):
+        return df.repartition(cores, *keys)
+    return df
 
 
 def partition_for_compute(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle by key for work that is heavy per byte, where adaptive execution would merge too many partitions."""
+    """Shuffle by key for work that is heavy per byte, where adaptive execution would merge too many partitions.
+
+    Call it before any window over the same keys: after one, Spark drops it and keeps the window's merged partitions.
+    """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     tasks = cores if is_small(df) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from macroloom import catalog
 from macroloom.functions.nested import vector
-from macroloom.functions.series import calendar_values
-from macroloom.functions.sql import named
-from macroloom.operators.partitioning import spread
-from macroloom.operators.regression import INTERCEPT, confidence_band, fit_series
-from macroloom.operators.reshape import derive, derive_once
+from macroloom.functions.series import calendar_value
+from macroloom.functions.sql import element_of, named, over
+from macroloom.operators.least_squares import FIT_SCHEMA, fit_samples
+from macroloom.operators.matrices import Columns, map_series
+from macroloom.operators.partitioning import partition_for_compute, spread
+from macroloom.operators.regression import confidence_band
+from macroloom.operators.reshape import derive
 
 
 @dataclass(frozen=True)
@@ -32,42 +34,55 @@ class Projection:
             raise ValueError(f"Horizon and lags can't be negative, and confidence must lie between 0 and 1: {self}")
 
 
-def outcome_paths(levels: DataFrame, by: Sequence[str], period: str, spec: Projection) -> DataFrame:
-    """Each period's view ahead and back, from one ``level`` per series and period. Periods count on the calendar.
+def horizon_responses(levels: DataFrame, by: Sequence[str], period: str, horizon: int) -> DataFrame:
+    """From one ``level`` per series and period: its change from the period before to ``h`` calendar periods ahead.
 
-    ``ahead`` holds the levels at horizons from 0 and ``responses`` their change since the period before.
-    ``outcome_lags`` holds the latest one-period changes. With ``spec.in_levels``, both hold levels instead.
+    One row per series, period and ``h`` where both levels exist, with ``level_ahead`` and the ``response``.
     """
-    offsets = [*range(spec.horizon + 1), *range(-1, -spec.outcome_lags - 2, -1)]
-    windowed = derive(spread(levels, by), {"nearby": calendar_values("level", offsets, by, period)})
-    slots = [f"path[{index}]" for index in range(len(offsets))]
-    ahead, past = slots[: spec.horizon + 1], slots[spec.horizon + 1 :]
-    if spec.in_levels:
-        responses, lags = ahead, past[:-1]
-    else:
-        responses = [f"{level} - {past[0]}" for level in ahead]
-        lags = [f"{later} - {earlier}" for later, earlier in pairwise(past)]
-    columns = {"ahead": vector(ahead), "responses": vector(responses), "outcome_lags": vector(lags)}
-    return derive_once(windowed, {"path": "nearby"}).selectExpr(*by, period, *named(columns))
+    ahead = over(by, period, f"RANGE BETWEEN CURRENT ROW AND {horizon} FOLLOWING")
+    views = {
+        "base": calendar_value("level", -1, by, period),
+        "ahead": f"collect_list(struct({period} AS later, level AS level_ahead)) {ahead}",
+    }
+    steps = derive(spread(levels, by), views).selectExpr(*by, period, "base", "inline(ahead)")
+    responses = steps.selectExpr(*by, period, f"later - {period} AS h", "level_ahead", "level_ahead - base AS response")
+    return responses.where("response IS NOT NULL")
 
 
 def local_projections(
-    levels: DataFrame,
-    shocks: DataFrame,
+    df: DataFrame,
     by: Sequence[str],
     period: str,
+    outcomes: Mapping[str, str],
     spec: Projection,
-    models: Sequence[str] = (),
+    regressors: str = "regressors",
+    controls: str = "controls",
+    samples: str = "samples",
 ) -> DataFrame:
-    """Project every outcome on every model's shocks, at every horizon ``h`` and on every sample.
+    """Project each of the ``outcomes`` (name -> level) on a series' shocks, at every horizon and on every sample.
 
-    ``levels`` has one ``level`` per series, ``outcome`` and period. ``shocks`` has one row per series, model (the
-    ``models`` columns) and period, with the arrays ``regressors``, ``controls`` and ``samples``; an intercept and the
-    outcome's own lags are added. The result is that of :func:`fit_series`, with the band ``lo`` to ``hi``.
+    ``df`` has one row per series and numbered period. The last three arguments are array expressions, which may hold
+    windows over the series; an intercept and the outcome's own lags join the controls. The result is that of
+    :func:`macroloom.operators.regression.fit_series` by ``outcome`` and ``h``, with the band ``lo`` to ``hi``.
+
+    An outcome's leads and lags are views of one vector inside the task. As columns they would multiply the data that
+    is sorted and sent to it some forty times.
     """
-    terms = shocks.select(*by, *models, period, "regressors", "controls", "samples")
-    used = terms.where("regressors[0] IS NOT NULL AND array_contains(samples, true)")
-    design = outcome_paths(levels, [*by, "outcome"], period, spec).join(used, [*by, period])
-    controls = f"concat({vector([INTERCEPT])}, controls, outcome_lags)"
-    fits = fit_series(design, [*by, *models, "outcome"], period, "responses", "regressors", controls, "samples")
-    return derive(fits, confidence_band(spec.confidence)).withColumnRenamed("response_no", "h")
+    horizon, lags, in_levels = spec.horizon, spec.outcome_lags, spec.in_levels
+
+    def project(series: Columns) -> Iterator[Columns]:
+        place = (series[period] - series[period][0] + lags + 1)[:, None]
+        for outcome_no, levels in enumerate(series["levels"].T):
+            calendar = np.full(place.max() + horizon + 1, np.nan)
+            calendar[place[:, 0]] = levels
+            ahead, past = calendar[place + np.arange(horizon + 1)], calendar[place - np.arange(1, lags + 2)]
+            responses, own_lags = (ahead, past[:, :-1]) if in_levels else (ahead - past[:, :1], -np.diff(past))
+            controls = np.hstack([np.ones(place.shape), series["controls"], own_lags])
+            for fit in fit_samples(responses, series["regressors"], controls, series["samples"]):
+                yield {"outcome_no": np.full(len(fit["n"]), outcome_no), **fit}
+
+    parts = {"levels": vector(outcomes.values()), "regressors": regressors, "controls": controls, "samples": samples}
+    design = partition_for_compute(df, by).selectExpr(*by, period, *named(parts))
+    fits = map_series(design, by, period, project, f"outcome_no int, {FIT_SCHEMA}")
+    labels = {"outcome": element_of(outcomes, "outcome_no"), "h": "response_no", **confidence_band(spec.confidence)}
+    return fits.selectExpr("*", *named(labels))

@@ -5,29 +5,20 @@ Nothing is ever penalized: redundant controls change nothing, and a coefficient
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from macroloom.functions.sql import all_present, literal, named
+from macroloom.operators.least_squares import FIT_SCHEMA, fit_samples, orthonormal_basis
 from macroloom.operators.matrices import Columns, map_series
 from macroloom.operators.partitioning import reusable, skew_join
 from macroloom.operators.reshape import aggregate
 
 INTERCEPT = "1D"
 
-# Among columns of unit length, a direction weaker than this is rounding error.
-RANK_TOLERANCE = 1e-10
-# The same for eigenvalues of cross-product matrices, which carry rounding error of their own.
-GRAM_TOLERANCE = 1e-13
-
-_FIT_SCHEMA = (
-    "sample_no int, response_no int, regressor_no int, n bigint, k int, "
-    "beta double, se double, r2 double, regressor_sd double, regressor_rss double"
-)
-
 
 def simple_regression(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Regress ``y`` on an intercept and ``x`` in groups of any size, with two passes of built-in aggregates.
@@ -83,8 +74,11 @@ def fit_series(
     All but ``n`` are null unless ``n`` exceeds ``k`` and no regressor is spanned by the other columns.
     """
     parts = {"responses": responses, "regressors": regressors, "controls": controls, "samples": samples}
-    design = df.selectExpr(*by, period, *named(parts)).where(all_present(["regressors", "controls"]))
-    return map_series(design, by, period, _fit_samples, _FIT_SCHEMA).where("n > 0")
+
+    def fit(series: Columns) -> Iterator[Columns]:
+        return fit_samples(**{name: series[name] for name in parts})
+
+    return map_series(df.selectExpr(*by, period, *named(parts)), by, period, fit, FIT_SCHEMA)
 
 
 def fitted_values(df: DataFrame, by: Sequence[str], period: str, response: str, regressors: str) -> DataFrame:
@@ -95,12 +89,12 @@ def fitted_values(df: DataFrame, by: Sequence[str], period: str, response: str,
     """
     carried = [field for field in df.schema if field.name not in by]
 
-    def predict(series: Columns) -> Columns:
+    def predict(series: Columns) -> Iterator[Columns]:
         complete = np.isfinite(series[response]) & np.isfinite(series["regressors"]).all(axis=1)
         basis = orthonormal_basis(series["regressors"][complete])
         predicted = np.full(len(complete), np.nan)
         predicted[complete] = basis @ (basis.T @ series[response][complete])
-        return {**series, "n_fit": np.full(len(complete), complete.sum()), "predicted": predicted}
+        yield {**series, "n_fit": np.full(len(complete), complete.sum()), "predicted": predicted}
 
     schema = "".join(f"{field.name} {field.dataType.simpleString()}, " for field in carried)
     design = df.selectExpr("*", f"{regressors} AS regressors")
@@ -111,87 +105,3 @@ def confidence_band(confidence: float) -> dict[str, str]:
     """The columns ``lo`` and ``hi`` of a normal band around ``beta``."""
     critical = literal(NormalDist().inv_cdf(0.5 + confidence / 2))
     return {"lo": f"beta - {critical} * se", "hi": f"beta + {critical} * se"}
-
-
-def orthonormal_basis(columns: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns' span; its width is their rank, whatever their units."""
-    vectors, strengths, _ = np.linalg.svd(columns / column_lengths(columns), full_matrices=False)
-    return vectors[:, strengths > RANK_TOLERANCE]
-
-
-def column_lengths(columns: np.ndarray) -> np.ndarray:
-    """The divisors that bring columns to unit length; 1 for columns of zeros."""
-    lengths = np.linalg.norm(columns, axis=0)
-    return np.where(lengths > 0, lengths, 1.0)
-
-
-def _fit_samples(series: Columns) -> Columns | None:
-    responses, regressors, controls = series["responses"], series["regressors"], series["controls"]
-    complete = np.isfinite(regressors).all(axis=1) & np.isfinite(controls).all(axis=1)
-    usable = complete & np.isfinite(responses).any(axis=1)
-    solved, fits = {}, []
-    for sample_no, flagged in enumerate(series["samples"].T):
-        rows = usable & flagged
-        if not rows.any():
-            continue
-        if rows.tobytes() not in solved:
-            solved[rows.tobytes()] = _fit_responses(responses[rows], regressors[rows], controls[rows])
-        fit = solved[rows.tobytes()]
-        fits.append({"sample_no": np.full(len(fit["n"]), sample_no), **fit})
-    return {name: np.concatenate([fit[name] for fit in fits]) for name in fits[0]} if fits else None
-
-
-def _fit_responses(responses: np.ndarray, regressors: np.ndarray, controls: np.ndarray) -> Columns:
-    """Fit all responses in one batch, each on its own rows, by partialling out the controls (Lovell 1963)."""
-    present = np.isfinite(responses).T
-    n = present.sum(axis=1)
-    lengths = column_lengths(regressors)
-    observed = np.where(present, responses.T, 0.0)
-    targets = np.concatenate([regressors / lengths * present[:, :, None], observed[:, :, None]], axis=2)
-    partialled, control_rank = _partial_out(targets, present, controls)
-
-    left, strengths, right = np.linalg.svd(partialled[:, :, :-1], full_matrices=False)
-    k = control_rank + len(lengths)
-    determined = (n > k) & (strengths.min(axis=1) > RANK_TOLERANCE)
-    weights = right.transpose(0, 2, 1) @ (left / strengths.clip(min=RANK_TOLERANCE)[:, None, :]).transpose(0, 2, 1)
-    beta = weights @ partialled[:, :, -1:]
-    squared_errors = (partialled[:, :, -1:] - partialled[:, :, :-1] @ beta) ** 2
-
-    means = targets.sum(axis=1, keepdims=True) / n.clip(min=1)[:, None, None]
-    centered_squares = ((targets - means) ** 2 * present[:, :, None]).sum(axis=1)
-    varies = np.max(observed, 1, where=present, initial=-np.inf) > np.min(observed, 1, where=present, initial=np.inf)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        estimates = {
-            "k": k[:, None],
-            "beta": beta[:, :, 0] / lengths,
-            "se": np.sqrt((weights**2 @ squared_errors)[:, :, 0] * (n / (n - k))[:, None]) / lengths,
-            "r2": np.where(varies[:, None], 1 - squared_errors.sum(axis=1) / centered_squares[:, -1:], np.nan),
-            "regressor_sd": np.sqrt(centered_squares[:, :-1] / (n - 1)[:, None]) * lengths,
-            "regressor_rss": lengths**2 / (weights**2).sum(axis=2),
-        }
-    response_no, regressor_no = np.indices((len(n), len(lengths)))
-    kept = {name: np.where(determined[response_no], values, np.nan) for name, values in estimates.items()}
-    labels = {"response_no": response_no, "regressor_no": regressor_no, "n": n[response_no]}
-    return {name: values.ravel() for name, values in {**labels, **kept}.items()}
-
-
-def _partial_out(targets: np.ndarray, present: np.ndarray, controls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each response's targets less their projection on the controls over its own rows, and the controls' rank there.
-
-    The controls are factored once. Responses differ by a few rows only, so the basis is rotated until few of its
-    vectors touch those rows: the others stay orthonormal on every response's rows, and only the few are solved again.
-    """
-    basis = orthonormal_basis(controls)
-    optional_rows = ~present.all(axis=0)
-    rotation, _ = np.linalg.qr(basis[optional_rows].T, mode="complete")
-    affected, shared = np.split(basis @ rotation, [optional_rows.sum()], axis=1)
-
-    lost = affected[optional_rows] * ~present[:, optional_rows, None]
-    values, vectors = np.linalg.eigh(np.eye(affected.shape[1]) - lost.transpose(0, 2, 1) @ lost)
-    kept = values > GRAM_TOLERANCE
-    inverse = (vectors * (kept / values.clip(min=GRAM_TOLERANCE))[:, None, :]) @ vectors.transpose(0, 2, 1)
-    # The second pass removes the rounding error of the first.
-    for _ in range(2):
-        explained = shared @ (shared.T @ targets) + affected @ (inverse @ (affected.T @ targets))
-        targets = (targets - explained) * present[:, :, None]
-    return targets, shared.shape[1] + kept.sum(axis=1)

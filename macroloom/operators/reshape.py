@@ -75,9 +75,9 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def enrich(base: DataFrame, keys: Sequence[str], *others: DataFrame) -> DataFrame:
-    """Left-join tables that all have one row per key, so that no key can be heavy."""
-    return reduce(lambda joined, other: joined.join(other, list(keys), "left"), others, base)
+def enrich(base: DataFrame, keys: Sequence[str], *others: DataFrame, how: str = "left") -> DataFrame:
+    """Join tables that all have one row per key, so that no key can be heavy. ``how='full'`` keeps every key."""
+    return reduce(lambda joined, other: joined.join(other, list(keys), how), others, base)
 
 
 def row_counts(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom import catalog
-from macroloom.catalog import ECONOMY, ECONOMY_EVENT, ECONOMY_MONTH, MACRO_CONTROLS, MARKET_CONTROLS, STAFF_CONTROLS
+from macroloom.catalog import ECONOMY, ECONOMY_MONTH, MACRO_CONTROLS, MARKET_CONTROLS, STAFF_CONTROLS
 from macroloom.functions.dates import month_label
-from macroloom.functions.nested import vector
+from macroloom.functions.nested import record, vector
 from macroloom.functions.numbers import log_level
 from macroloom.functions.series import calendar_lags, event_lags
 from macroloom.functions.sql import all_present, element_of, named
-from macroloom.operators.projection import Projection, local_projections, outcome_paths
+from macroloom.operators.projection import Projection, horizon_responses, local_projections
 from macroloom.operators.regression import INTERCEPT, fitted_values
-from macroloom.operators.reshape import derive, derive_side_by_side, enrich, stack, union_all
+from macroloom.operators.reshape import aggregate, derive, derive_side_by_side, enrich, stack
 from macroloom.plans.estimation.sample import Sample, monthly_shock, shock_calendar, shock_history
 from macroloom.plans.monthly.macro import (
     EVENT_OVERLAY,
@@ -34,6 +34,7 @@ from macroloom.plans.shocks.event_table import (
     with_policy_shock,
     with_raw_terms,
 )
+from macroloom.plans.shocks.monthly import monthly_value
 from macroloom.plans.shocks.policy_component import FUTURES
 from macroloom.registry import job
 from macroloom.sources.tables import read_table, read_tables
@@ -46,16 +47,19 @@ IS_DETERMINED = "beta IS NOT NULL"
 EVENT_SHOCKS = {**{name: name for name in ("mp1", "ff4", "ed4", "mps", "bs", "ns", "brw")}, "ff2": "jk_ff2"}
 MANDATORY_CONTROLS = {"bs": MARKET_CONTROLS}
 
+OUTCOME_LEVELS = {
+    outcome: log_level(column) if outcome in catalog.LOG_OUTCOMES else column
+    for outcome, column in catalog.OUTCOMES.items()
+}
+OUTCOME_COLUMNS = tuple(catalog.OUTCOMES.values())
+
+_MONTH = (*ECONOMY_MONTH, "zlb", *OUTCOME_COLUMNS)
 _SWITCHES = ("include_zlb", "include_covid", "exclude_unscheduled")
 
 
-def outcome_levels(macro: DataFrame) -> DataFrame:
-    """One row per economy, outcome and month on record, with its ``level`` if it has one."""
-    levels = {
-        outcome: {"level": log_level(column) if outcome in catalog.LOG_OUTCOMES else column}
-        for outcome, column in catalog.OUTCOMES.items()
-    }
-    return stack(macro_calendar(macro, catalog.OUTCOMES.values()), ECONOMY_MONTH, ["outcome"], levels)
+def outcome_months(macro: DataFrame, controls: Sequence[str] = ()) -> DataFrame:
+    """The macro calendar with the columns that the outcomes are made of."""
+    return macro_calendar(macro, [*OUTCOME_COLUMNS, *controls])
 
 
 def shock_terms(spec: Projection, impute_zeros: bool = False, controls: str = vector([])) -> dict[str, str]:
@@ -67,31 +71,31 @@ def shock_terms(spec: Projection, impute_zeros: bool = False, controls: str = ve
 
 
 def project(
-    macro: DataFrame,
-    terms: DataFrame,
+    months: DataFrame,
+    terms: Mapping[str, str],
     spec: Projection,
     samples: Sequence[Sample] = (Sample(),),
-    models: Sequence[str] = (),
+    by: Sequence[str] = ECONOMY,
 ) -> DataFrame:
-    """Project the macro outcomes on monthly ``terms``, which also carry the flags that the samples go by."""
-    flagged = derive(terms, {"samples": f"array({', '.join(sample.includes for sample in samples)})"})
-    return local_projections(outcome_levels(macro), flagged, ECONOMY, "month_no", spec, models)
+    """Project the outcomes of all months on record on the ``regressors`` and ``controls`` that ``terms`` defines."""
+    flags = f"array({', '.join(sample.includes for sample in samples)})"
+    return local_projections(months, by, "month_no", OUTCOME_LEVELS, spec, samples=flags, **terms)
 
 
 def default_projection(macro: DataFrame, prepared: DataFrame, spec: Projection = Projection()) -> DataFrame:
     """The determined fits of the default shock on the default sample, with all their statistics."""
-    terms = derive(shock_calendar(macro_calendar(macro), prepared), shock_terms(spec))
-    return project(macro, terms, spec).where(IS_DETERMINED)
+    months = shock_calendar(outcome_months(macro), prepared)
+    return project(months, shock_terms(spec), spec).where(IS_DETERMINED)
 
 
 @job
 def outcome_horizon_responses(spark: SparkSession, data_dir: str, horizon: int = catalog.HORIZON) -> DataFrame:
     """The cumulative change of each macro outcome from the month before to every month up to ``horizon`` ahead."""
-    levels = outcome_levels(read_table(spark, data_dir, "macro_months"))
-    paths = outcome_paths(levels, [*ECONOMY, "outcome"], "month_no", Projection(horizon, outcome_lags=0))
-    steps = derive(paths, {"month": month_label("month_no")}).selectExpr("*", "posexplode(ahead) AS (h, level_ahead)")
-    responses = steps.selectExpr(*ECONOMY, "month", "outcome", "h", "level_ahead", "responses[h] AS response")
-    return responses.where("response IS NOT NULL")
+    months = outcome_months(read_table(spark, data_dir, "macro_months"))
+    levels = stack(months, ECONOMY_MONTH, ["outcome"], {name: {"level": sql} for name, sql in OUTCOME_LEVELS.items()})
+    return horizon_responses(levels, [*ECONOMY, "outcome"], "month_no", horizon).selectExpr(
+        *ECONOMY, f"{month_label('month_no')} AS month", "outcome", "h", "level_ahead", "response"
+    )
 
 
 @job
@@ -110,8 +114,9 @@ def local_projection_irf(
     """Impulse responses to a policy shock, with confidence bands. ``sample`` takes the fields of :class:`Sample`."""
     macro, prepared = read_tables(spark, data_dir, "macro_months", "prepared_events")
     spec = Projection(horizon, shock_lags, outcome_lags, confidence)
-    terms = derive(shock_calendar(macro_calendar(macro), prepared, shock, aggregation), shock_terms(spec, impute_zeros))
-    return project(macro, terms, spec, [Sample(**sample)]).where(IS_DETERMINED).select(*ECONOMY, *ESTIMATES, *BAND)
+    months = shock_calendar(outcome_months(macro), prepared, shock, aggregation)
+    fits = project(months, shock_terms(spec, impute_zeros), spec, [Sample(**sample)])
+    return fits.where(IS_DETERMINED).select(*ECONOMY, *ESTIMATES, *BAND)
 
 
 @job
@@ -132,10 +137,10 @@ def macro_control_projection(
     """
     macro, prepared = read_tables(spark, data_dir, "macro_months", "prepared_events")
     spec = Projection(**settings)
-    lagged = f"flatten({calendar_lags(vector(MACRO_CONTROLS), macro_lags, ECONOMY, 'month_no')})"
-    months = shock_calendar(macro_calendar(macro, MACRO_CONTROLS), prepared)
-    terms = derive(months, shock_terms(spec, impute_zeros=True, controls=lagged))
-    return project(macro, terms, spec).select(*ECONOMY, *ESTIMATES, *BAND)
+    lagged = calendar_lags(MACRO_CONTROLS, macro_lags, ECONOMY, "month_no")
+    months = shock_calendar(outcome_months(macro, MACRO_CONTROLS), prepared)
+    terms = shock_terms(spec, impute_zeros=True, controls=lagged)
+    return project(months, terms, spec).select(*ECONOMY, *ESTIMATES, *BAND)
 
 
 @job
@@ -147,10 +152,9 @@ def staff_control_projection(spark: SparkSession, data_dir: str, **settings: flo
     macro, prepared = read_tables(spark, data_dir, "macro_months", "prepared_events")
     editions = staff_controls(*read_tables(spark, data_dir, "landed_files", "staff_forecasts", optional=True))
     spec = Projection(**settings)
-    months = enrich(macro_calendar(macro), ECONOMY_MONTH, monthly_event_totals(prepared, STAFF_CONTROLS), editions)
-    controls = vector(EVENT_OVERLAY[name] for name in STAFF_CONTROLS)
-    terms = derive(shock_calendar(months, prepared), shock_terms(spec, controls=controls))
-    return project(macro, terms, spec).select(*ECONOMY, *ESTIMATES, *BAND)
+    months = enrich(outcome_months(macro), ECONOMY_MONTH, monthly_event_totals(prepared, STAFF_CONTROLS), editions)
+    terms = shock_terms(spec, controls=vector(EVENT_OVERLAY[name] for name in STAFF_CONTROLS))
+    return project(shock_calendar(months, prepared), terms, spec).select(*ECONOMY, *ESTIMATES, *BAND)
 
 
 @job
@@ -162,19 +166,18 @@ def shock_series_projections(spark: SparkSession, data_dir: str, **settings: flo
 
     events = announcements(prepared, ["main", "mp1", "ff4", "mps", "bs", *FUTURES, *MARKET_CONTROLS])
     events = with_policy_shock(with_raw_terms(with_outside_shocks(events, side), raw), prepared, side)
-    values = {
-        name: {"value": column, "mandatory": vector(MANDATORY_CONTROLS.get(name, []))}
-        for name, column in EVENT_SHOCKS.items()
-    }
-    by_event = stack(events, [*ECONOMY_EVENT, "month_no", "main"], ["series"], values)
-    months = macro_calendar(macro)
-    surprises = monthly_shock(by_event, "value", details=["mandatory"], by=series).join(months, list(ECONOMY_MONTH))
-    target = with_target_change(enrich(months, ECONOMY_MONTH, monthly_side_values(side, {"tffr": "tffr"})))
-    shocks = union_all(surprises, derive(target, {"series": "'dtffr'", "shock": "dtffr", "mandatory": vector([])}))
-
+    latest_main = {}
+    for name, column in EVENT_SHOCKS.items():
+        event = record({"shock": column, "mandatory": vector(MANDATORY_CONTROLS.get(name, []))})
+        latest_main[name] = monthly_value(f"if({column} IS NULL, NULL, {event})")
+    sources = aggregate(events, ECONOMY_MONTH, latest_main), monthly_side_values(side, {"tffr": "tffr"})
+    months = with_target_change(enrich(outcome_months(macro), ECONOMY_MONTH, *sources))
+
+    values = {name: {"shock": f"{name}.shock", "mandatory": f"{name}.mandatory"} for name in EVENT_SHOCKS}
+    shocks = stack(months, _MONTH, ["series"], {**values, "dtffr": {"shock": "dtffr", "mandatory": vector([])}})
     lags = vector(event_lags("shock", spec.shock_lags, series, "month_no"))
-    terms = derive(shocks, {"regressors": vector(["shock"]), "controls": f"concat({lags}, mandatory)"})
-    fits = project(macro, terms, spec, models=["series"]).where(IS_DETERMINED)
+    terms = {"regressors": vector(["shock"]), "controls": f"concat({lags}, mandatory)"}
+    fits = project(shocks, terms, spec, by=series).where(IS_DETERMINED)
     return fits.selectExpr(*ECONOMY, "series AS shock", *ESTIMATES, *BAND)
 
 
@@ -184,9 +187,9 @@ def two_factor_projection(spark: SparkSession, data_dir: str, **settings: float)
     macro, prepared, curve = read_tables(spark, data_dir, "macro_months", "prepared_events", "futures_curve")
     spec = Projection(**settings)
     events = with_curve_factors(announcements(prepared, ["main"]), curve).where(all_present(FACTORS))
-    pairs = monthly_shock(events, vector(FACTORS)).join(macro_calendar(macro), list(ECONOMY_MONTH))
+    months = enrich(outcome_months(macro), ECONOMY_MONTH, monthly_shock(events, vector(FACTORS)))
     lags = ", ".join([vector([]), *event_lags("shock", spec.shock_lags, ECONOMY, "month_no")])
-    fits = project(macro, derive(pairs, {"regressors": "shock", "controls": f"concat({lags})"}), spec)
+    fits = project(months, {"regressors": "shock", "controls": f"concat({lags})"}, spec)
     factor = element_of(FACTORS, "regressor_no")
     return fits.where(IS_DETERMINED).selectExpr(*ECONOMY, f"{factor} AS factor", *ESTIMATES, *BAND)
 
@@ -200,13 +203,12 @@ def whitened_projection(spark: SparkSession, data_dir: str, **settings: float) -
     """
     macro, prepared = read_tables(spark, data_dir, "macro_months", "prepared_events")
     spec = Projection(**settings)
-    months = shock_calendar(macro_calendar(macro), prepared, details=MARKET_CONTROLS)
-    known = ["shock", *MARKET_CONTROLS]
-    base = months.where(f"{Sample().includes} AND {all_present(known)}").select(*ECONOMY_MONTH, "zlb", *known)
-    explained = fitted_values(base, ECONOMY, "month_no", "shock", vector([INTERCEPT, *MARKET_CONTROLS]))
+    months = shock_calendar(outcome_months(macro), prepared, details=MARKET_CONTROLS)
+    sampled = months.selectExpr(*_MONTH, f"if({Sample().includes}, shock, NULL) AS shock", *MARKET_CONTROLS)
+    explained = fitted_values(sampled, ECONOMY, "month_no", "shock", vector([INTERCEPT, *MARKET_CONTROLS]))
     innovations = event_lags("shock - predicted", spec.shock_lags, ECONOMY, "month_no")
-    terms = derive(explained, {"regressors": vector(["shock"]), "controls": vector([*MARKET_CONTROLS, *innovations])})
-    return project(macro, terms, spec).where(IS_DETERMINED).select(*ECONOMY, *ESTIMATES, *BAND)
+    terms = {"regressors": vector(["shock"]), "controls": vector([*MARKET_CONTROLS, *innovations])}
+    return project(explained, terms, spec).where(IS_DETERMINED).select(*ECONOMY, *ESTIMATES, *BAND)
 
 
 @job
@@ -219,8 +221,8 @@ def projection_sample_sweep(spark: SparkSession, data_dir: str, **settings: floa
     spec = Projection(**settings)
     samples = [Sample(**dict(zip(_SWITCHES, values))) for values in product([False, True], repeat=len(_SWITCHES))]
     designs = {impute: shock_terms(spec, impute) for impute in (False, True)}
-    months = shock_calendar(macro_calendar(macro), prepared)
-    terms = derive_side_by_side(months, [*ECONOMY_MONTH, "zlb", "unscheduled"], ["impute_zeros"], designs)
-    fits = project(macro, terms, spec, samples, ["impute_zeros"]).where(IS_DETERMINED)
+    months = shock_calendar(outcome_months(macro), prepared)
+    variants = derive_side_by_side(months, [*_MONTH, "unscheduled"], ["impute_zeros"], designs)
+    fits = project(variants, {}, spec, samples, by=[*ECONOMY, "impute_zeros"]).where(IS_DETERMINED)
     switches = {name: element_of([getattr(sample, name) for sample in samples], "sample_no") for name in _SWITCHES}
     return fits.selectExpr(*ECONOMY, *named(switches), "impute_zeros", *ESTIMATES)

@@ -49,14 +49,12 @@ class Sample:
         return f"{self.excluded_by} IS NULL"
 
 
-def monthly_shock(
-    events: DataFrame, shock: str, aggregation: str = "main", details: Sequence[str] = (), by: Sequence[str] = ECONOMY
-) -> DataFrame:
+def monthly_shock(events: DataFrame, shock: str, aggregation: str = "main", details: Sequence[str] = ()) -> DataFrame:
     """Each month's ``shock``, with the date and ``details`` of the event behind it (the last one, for a sum)."""
     event = monthly_value(record(["event_date", *details]), "last" if aggregation == "sum" else aggregation)
     aggregates = {"shock": monthly_value(shock, aggregation), "event": event}
-    months = aggregate(events.where(f"{shock} IS NOT NULL"), [*by, "month_no"], aggregates)
-    return months.selectExpr(*by, "month_no", "shock", "event.*").where("shock IS NOT NULL")
+    months = aggregate(events.where(f"{shock} IS NOT NULL"), ECONOMY_MONTH, aggregates)
+    return months.selectExpr(*ECONOMY_MONTH, "shock", "event.*")
 
 
 def shock_calendar(
@@ -71,7 +69,7 @@ def shock_calendar(
 def shock_history(count: int, impute_zeros: bool = False) -> str:
     """The latest earlier shocks: those of the months that had one, or with ``impute_zeros`` of calendar months."""
     if impute_zeros:
-        return calendar_lags("shock_or_zero", count, ECONOMY, "month_no")
+        return calendar_lags(["shock_or_zero"], count, ECONOMY, "month_no")
     return vector(event_lags("shock", count, ECONOMY, "month_no"))
 
 

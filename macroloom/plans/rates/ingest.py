@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from macroloom.functions.sql import first_match, named, one_of
 from macroloom.operators.partitioning import materialize
 from macroloom.operators.reshape import derive, union_all
 from macroloom.registry import job
-from macroloom.sources.landed import CURVE_FEEDS, FEEDS, RATE_CSV_FEEDS, dated_records, parse_files
+from macroloom.sources.landed import CURVE_FEEDS, FEEDS, RATE_CSV_FEEDS, dated_records, numbered_records, record_dates
 from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.sources.tables import read_table
 
@@ -29,24 +29,23 @@ def check_files(files: DataFrame) -> DataFrame:
     aren't ok keep their content, so that setting them aside needs no second read.
     """
     known = one_of("feed", FEEDS)
-    parsed = union_all(parse_files(files, FEEDS), files.where(f"NOT {known}"))
+    parsed = union_all(record_dates(files, FEEDS), files.where(f"NOT {known}"))
     status = first_match(
         {
             f"NOT {known}": "'unknown_feed'",
             "content_size = 0": "'empty'",
             "dates IS NULL": "'unreadable'",
-            "size(dates) = 0": "'no_rows'",
+            "array_max(dates) IS NULL": "'no_rows'",
         },
         otherwise="'ok'",
     )
-    checked = derive(derive(parsed, {"dates": "array_compact(records.obs_date)"}), {"status": status})
-    return checked.selectExpr(
+    return derive(parsed, {"status": status}).selectExpr(
         "file_id",
         "economy_id",
         "feed",
         "status",
-        "bigint(coalesce(array_size(records), 0)) AS records",
-        "bigint(coalesce(array_size(dates), 0)) AS dated",
+        "bigint(coalesce(array_size(dates), 0)) AS records",
+        "bigint(coalesce(array_size(array_compact(dates)), 0)) AS dated",
         "array_min(dates) AS first_date",
         "array_max(dates) AS last_date",
         *named({name: f"if(status = 'ok', NULL, {name})" for name in CONTENT}),
@@ -78,7 +77,7 @@ def reference_rate_json_ingest(spark: SparkSession, data_dir: str, output_dir: s
 def stata_rate_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the overnight rates of the Stata files as a typed table that names each row's file and position."""
     columns = ["file_id", "record_no AS row_no", "economy_id", "obs_date", "rate"]
-    return _ingest(spark, data_dir, output_dir, ["ffr_dta"], columns, count_undated=True)
+    return _ingest(spark, data_dir, output_dir, ["ffr_dta"], columns, read=dated_records)
 
 
 @job
@@ -97,12 +96,12 @@ def _ingest(
     output_dir: str | None,
     feeds: Sequence[str],
     columns: Sequence[str],
-    count_undated: bool = False,
+    read: Callable[[DataFrame, Sequence[str]], DataFrame] = numbered_records,
 ) -> DataFrame:
     """Write the feeds' dated records, repeats included, and a report of the files that gave none."""
     files = read_table(spark, data_dir, "landed_files").where(one_of("feed", feeds))
     with OutputFolder(spark, output_dir).new_version() as version:
-        records = version.replace(RECORDS, dated_records(files, feeds, count_undated).selectExpr(*columns))
+        records = version.replace(RECORDS, read(files, feeds).selectExpr(*columns))
         productive = records.select("file_id").distinct()
         version.replace(FILES_WITHOUT_ROWS, files.drop(*CONTENT).join(productive, "file_id", "left_anti"))
     return records

@@ -52,7 +52,7 @@ def dated_responses(responses: DataFrame) -> DataFrame:
 
 def typed_responses(responses: DataFrame) -> DataFrame:
     """Each response's quarter and its revision cells as numbers; blanks and junk are null."""
-    return spread(responses, QUARTER).selectExpr(*QUARTER, *named(each(parse_number, CELL_COLUMNS)))
+    return responses.selectExpr(*QUARTER, *named(each(parse_number, CELL_COLUMNS)))
 
 
 def survey_cells(responses: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from macroloom.catalog import ECONOMY
 from macroloom.functions.nested import vector
 from macroloom.functions.numbers import exceeds
 from macroloom.functions.sql import all_present, literal, named
+from macroloom.operators.partitioning import spread
 from macroloom.operators.percentiles import BAND, MIN_BAND_VALUES
 from macroloom.operators.reshape import aggregate, aggregate_side_by_side, derive
 from macroloom.plans.revisions.responses import CELL, revision_cells, typed_responses
@@ -30,7 +31,7 @@ def yearly_revision_bands(responses: DataFrame) -> DataFrame:
             "n": f"count({revision})",
             "band": f"percentile_approx({revision}, {shares}, {PERCENTILE_ACCURACY})",
         }
-    typed = typed_responses(responses.where("survey_year IS NOT NULL"))
+    typed = typed_responses(spread(responses.where("survey_year IS NOT NULL"), ["survey_year", "survey_quarter"]))
     years = aggregate_side_by_side(typed, ["survey_year"], CELL, aggregates).where(f"n >= {MIN_BAND_VALUES}")
     return years.selectExpr("survey_year", *CELL, "n", *named({name: f"band[{i}]" for i, name in enumerate(BAND)}))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.catalog import CPI, ECONOMY, ERROR_HORIZON, GDP, REVISION_VARIABLES, RevisionVariable
 from macroloom.functions.numbers import exceeds, whole_percent
-from macroloom.operators.partitioning import reusable, skew_join
+from macroloom.operators.partitioning import reusable, skew_join, spread
 from macroloom.operators.percentiles import BAND, Measure, percentile_bands
 from macroloom.operators.reshape import aggregate
 from macroloom.plans.revisions.responses import CELL, QUARTER, dated_responses, revision_cells, typed_responses
@@ -32,8 +32,8 @@ def term_structure(
         for cell, (column, tolerance) in revision_cells(variables).items()
         if include_error or cell.horizon != ERROR_HORIZON
     }
-    bands = percentile_bands(typed_responses(dated_responses(responses)), QUARTER, CELL, measures, revisers_only)
-    return with_percent_revised(bands)
+    typed = typed_responses(spread(dated_responses(responses), QUARTER))
+    return with_percent_revised(percentile_bands(typed, QUARTER, CELL, measures, revisers_only))
 
 
 def with_percent_revised(bands: DataFrame) -> DataFrame:

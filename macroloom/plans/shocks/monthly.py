@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.catalog import ECONOMY, ECONOMY_EVENT, ECONOMY_MONTH
+from macroloom.catalog import ECONOMY, ECONOMY_MONTH
 from macroloom.functions.dates import month_label, month_of
 from macroloom.functions.series import first_valid, last_valid
 from macroloom.functions.sql import over
-from macroloom.operators.precedence import keep_last
-from macroloom.operators.reshape import aggregate_side_by_side, derive, stack
+from macroloom.operators.reshape import aggregate, aggregate_side_by_side, derive, stack
 from macroloom.plans.shocks.announcements import announcements
 from macroloom.plans.shocks.policy_component import event_shocks
 from macroloom.registry import job
@@ -47,20 +48,23 @@ def shocks_by_aggregation(prepared: DataFrame) -> DataFrame:
     return months.selectExpr(*ECONOMY, f"{month_label('month_no')} AS month", "shock", *aggregates["mp1"])
 
 
-def in_standard_deviations(monthly: DataFrame) -> DataFrame:
-    """Add ``shock_std``: ``shock_value`` over its series' standard deviation. Zero stays "no shock"."""
-    series = over([*ECONOMY, "shock"])
-    varies = f"min(shock_value) {series} < max(shock_value) {series}"
-    return derive(monthly, {"shock_std": f"if({varies}, try_divide(shock_value, stddev(shock_value) {series}), NULL)"})
-
-
 def monthly_raw_shocks(raw: DataFrame) -> DataFrame:
-    """Each month's latest main-event value of the raw supplier's published shocks."""
+    """Each month's latest main-event value of the raw supplier's published shocks, side by side."""
     main_events = derive(event_shocks(raw).where("main = 1"), {"month_no": month_of("event_date")})
-    values = {shock: {"shock_value": shock} for shock in STANDARDIZED_SHOCKS}
-    lines = stack(main_events, ["line_id", *ECONOMY_EVENT, "month_no"], ["shock"], values)
-    present = lines.where("shock_value IS NOT NULL")
-    return keep_last(present, [*ECONOMY_MONTH, "shock"], "struct(event_date, line_id)", ["shock_value"])
+    latest = {shock: last_valid(shock, "struct(event_date, line_id)") for shock in STANDARDIZED_SHOCKS}
+    return aggregate(main_events, ECONOMY_MONTH, latest)
+
+
+def in_standard_deviations(months: DataFrame, shocks: Sequence[str]) -> DataFrame:
+    """Give each shock column a row: its ``shock_value``, and that over the series' standard deviation.
+
+    Nothing is subtracted from ``shock_std``, so zero still means "no shock".
+    """
+    others = [name for name in months.columns if name not in shocks]
+    rows = stack(months, others, ["shock"], {shock: {"shock_value": shock} for shock in shocks})
+    series = over([*ECONOMY, "shock"])
+    varies = f"min(shock_value) {series} < max(shock_value) {series}"
+    return derive(rows, {"shock_std": f"if({varies}, try_divide(shock_value, stddev(shock_value) {series}), NULL)"})
 
 
 @job
@@ -72,5 +76,6 @@ def monthly_shock_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def standardized_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly shocks from the raw announcements on a common scale of one standard deviation."""
-    shocks = in_standard_deviations(monthly_raw_shocks(read_table(spark, data_dir, "raw_events")))
+    months = monthly_raw_shocks(read_table(spark, data_dir, "raw_events"))
+    shocks = in_standard_deviations(months, STANDARDIZED_SHOCKS).where("shock_value IS NOT NULL")
     return shocks.selectExpr(*ECONOMY, f"{month_label('month_no')} AS month", "shock", "shock_value", "shock_std")

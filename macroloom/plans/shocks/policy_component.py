@@ -12,7 +12,7 @@ from macroloom.catalog import ECONOMY, ECONOMY_EVENT, MARKET_CONTROLS
 from macroloom.functions.dates import month_label, month_of
 from macroloom.functions.nested import record
 from macroloom.functions.numbers import finite, rounded
-from macroloom.functions.sql import each, literal, named, over
+from macroloom.functions.sql import each, literal, named
 from macroloom.operators.components import component_score, moments, pool_moments, principal_components
 from macroloom.operators.partitioning import skew_join
 from macroloom.operators.reshape import derive
@@ -41,8 +41,7 @@ def prepared_shock_model(prepared: DataFrame, side: DataFrame) -> DataFrame:
     matched = skew_join(lines, outside_shocks(side, "count(1)"), ECONOMY_EVENT)
     weighted = derive(matched, {"weight": " * ".join(f"greatest({name}, 1)" for name in OUTSIDE_SHOCKS)})
     parts = derive(moments(weighted, [*ECONOMY, "weight"], FUTURES), {"n": "n * weight"})
-    pooled = pool_moments(parts, ECONOMY, "weight", "ROWS UNBOUNDED PRECEDING", len(FUTURES))
-    whole = derive(pooled, {"is_last": f"lead(weight) {over(ECONOMY, 'weight')} IS NULL"}).where("is_last")
+    whole = pool_moments(parts, ECONOMY, "weight", "ROWS UNBOUNDED PRECEDING").where("is_last_part")
     return principal_components(whole, ECONOMY, len(FUTURES), standardize=True)
 
 
@@ -81,7 +80,7 @@ def expanding_shock_scores(raw: DataFrame) -> DataFrame:
     economy_year = [*ECONOMY, "year"]
     lines = derive(typed_raw_lines(raw, ["main", *FUTURES]), {"year": "year(event_date)"})
     years = moments(lines, economy_year, FUTURES, fit="main = 1")
-    earlier = pool_moments(years, ECONOMY, "year", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING", len(FUTURES))
+    earlier = pool_moments(years, ECONOMY, "year", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     models = principal_components(earlier, economy_year, len(FUTURES), standardize=True)
     return skew_join(lines, models, economy_year).selectExpr(
         "line_id", *ECONOMY_EVENT, "n AS n_fit", f"if(n >= {MIN_FIT_LINES}, {SCORE}, NULL) AS score"

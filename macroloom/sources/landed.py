@@ -1,18 +1,18 @@
 """Reading downloaded files: CSV under differing headers, CSV after free text, JSON and Stata.
 
-A file is one row of ``landed_files`` and is parsed within that row, so parsing needs no shuffle, keeps the order of
-records and works on streams. No content can make it fail.
+A file is one row of ``landed_files``. It is cut into ``items`` (lines, elements or observations) within that row, so
+reading needs no shuffle, keeps the order of records and works on streams. No content can make it fail.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from macroloom.functions.dates import compact_date, iso_date
-from macroloom.functions.nested import record
 from macroloom.functions.numbers import finite, parse_number
 from macroloom.functions.sql import all_present, first_match, literal, one_of
 from macroloom.functions.text import (
@@ -26,13 +26,14 @@ from macroloom.operators.partitioning import spread
 from macroloom.operators.reshape import derive, derive_once, union_all
 from macroloom.sources.stata import stata_date, stata_observations
 
-# Everything a record can hold. Each layout fills some of these fields.
-FIELD_TYPES = {"obs_date": "date", "edition_date": "date", "rate": "double", "rate_1y": "double", "rate_2y": "double"}
+# A record is dated if it has all the dates that its layout calls for. Its other fields are numbers.
+DATE_FIELDS = ("obs_date", "edition_date")
 
 # Stands for the header's last column in a list of column names.
 LAST_COLUMN = None
 
-_CONTENT = without_byte_order_mark("file_text")
+ORIGIN = ("file_id", "economy_id", "feed")
+_TEXT = without_byte_order_mark("file_text")
 
 
 @dataclass(frozen=True)
@@ -46,17 +47,18 @@ class CsvLayout:
     header_prefix: str | None = None
     parse_date: Callable[[str], str] = iso_date
 
-    def records(self, shape: Sequence[str]) -> str:
-        positions = {field: self._position(names) for field, names in self.fields.items()}
-        cells = {field: f"get(item, int({position}) - 1)" for field, position in positions.items()}
-        rows = f"transform(slice(lines, 2, size(lines)), line -> {csv_cells('line')})"
-        typed = _typed_records(rows, _parsed(cells, self.parse_date), shape)
-        return f"if({all_present(positions.values())}, {typed}, NULL)"
+    @property
+    def lines(self) -> str:
+        return non_empty_lines(from_line_starting(_TEXT, self.header_prefix) if self.header_prefix else _TEXT)
 
-    @staticmethod
-    def _position(names: Sequence[str | None]) -> str:
-        found = ("size(header)" if name is LAST_COLUMN else f"array_position(header, {literal(name)})" for name in names)
-        return first_match({f"{position} > 0": position for position in found})
+    def position(self, field: str) -> str:
+        places = (f"array_position(header, {literal(name)})" if name else "size(header)" for name in self.fields[field])
+        return first_match({f"{place} > 0": f"int({place}) - 1" for place in places})
+
+    @property
+    def items(self) -> str:
+        readable = all_present(f"{field}_at" for field in self.fields)
+        return f"if({readable}, transform(slice(lines, 2, size(lines)), line -> {csv_cells('line')}), NULL)"
 
 
 @dataclass(frozen=True)
@@ -66,14 +68,20 @@ class JsonLayout:
     fields: Mapping[str, str]
     array: str
     element_type: str
+    parse_date: Callable[[str], str] = iso_date
 
-    def records(self, shape: Sequence[str]) -> str:
-        keys = ", ".join(f"{key}: string" for key in ("type", *self.fields.values()))
-        document = json_object(_CONTENT, f"{self.array}: array<struct<{keys}>>")
-        wanted = f"filter(coalesce(body.{self.array}, array()), element -> element.type = {literal(self.element_type)})"
-        cells = {field: f"item.{key}" for field, key in self.fields.items()}
-        typed = _typed_records(wanted, _parsed(cells, iso_date), shape)
-        return f"transform(array({document}), body -> if(body IS NULL, NULL, {typed}))[0]"
+    def position(self, field: str) -> str:
+        return str(list(self.fields).index(field))
+
+    @property
+    def items(self) -> str:
+        keys = literal(", ".join(f"{key} string" for key in ("type", *self.fields.values())))
+        # Elements are decoded one by one, so that an odd one spoils no others.
+        elements = f"transform(coalesce(body.{self.array}, array()), element -> from_json(element, {keys}))"
+        wanted = f"filter({elements}, element -> element.type = {literal(self.element_type)})"
+        cells = f"transform({wanted}, element -> array({', '.join(f'element.{key}' for key in self.fields.values())}))"
+        body = json_object(_TEXT, f"{self.array}: array<string>")
+        return f"transform(array({body}), body -> if(body IS NULL, NULL, {cells}))[0]"
 
 
 @dataclass(frozen=True)
@@ -82,13 +90,6 @@ class StataLayout:
 
     fields: Mapping[str, str]
 
-    def records(self, shape: Sequence[str]) -> str:
-        values = {
-            field: (stata_date if FIELD_TYPES[field] == "date" else finite)(f"item[{index}]")
-            for index, field in enumerate(self.fields)
-        }
-        return _typed_records("observations", values, shape)
-
 
 _YIELD_CURVE = CsvLayout({"obs_date": ["Date"], "rate_1y": ["SVENY01"], "rate_2y": ["SVENY02"]}, header_prefix="Date,")
 
@@ -107,64 +108,90 @@ RATE_CSV_FEEDS = ("ffr_csv", "bill_csv", "bill_mirror")
 CURVE_FEEDS = ("curve_web", "curve_local")
 
 
-def parse_files(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
-    """The files of the given feeds, with ``content_size`` and ``records`` added.
+class _Opened(NamedTuple):
+    """Files with ``content_size`` and ``items`` (null if unreadable), and how to read the fields of one ``item``."""
+
+    files: DataFrame
+    fields: Mapping[str, str]
 
-    ``records`` is null if the file can't be read or lacks a column. Otherwise it has one entry per data line, element
-    or observation, in file order; those without a valid date are null.
-    """
-    layouts = {feed: FEEDS[feed] for feed in feeds}
-    shape = [field for field in FIELD_TYPES if any(field in layout.fields for layout in layouts.values())]
-    binary = {feed: layout for feed, layout in layouts.items() if isinstance(layout, StataLayout)}
-    text = {feed: layout for feed, layout in layouts.items() if feed not in binary}
-    parsed = [_parse_stata(_of_feeds(files, [feed]), layout, shape) for feed, layout in binary.items()]
-    if text:
-        parsed.append(_parse_text(_of_feeds(files, text), text, shape))
-    return union_all(*parsed)
 
+def dated_records(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
+    """One row per dated record of the feeds' files. ``record_no`` is its place among all of its file's records."""
+    return union_all(*(_records(part, "posexplode(items)") for part in _open(files, feeds))).where("obs_date IS NOT NULL")
 
-def dated_records(files: DataFrame, feeds: Iterable[str], count_undated: bool = False) -> DataFrame:
-    """One row per dated record of the given feeds, with its file, economy and feed.
 
-    ``record_no`` numbers a file's dated records from 1, or all its records with ``count_undated``.
+def numbered_records(files: DataFrame, feeds: Iterable[str], keep_barren_files: bool = False) -> DataFrame:
+    """As :func:`dated_records`, but ``record_no`` counts dated records only, at the price of reading dates twice.
+
+    With ``keep_barren_files``, a file without any dated record gives one row of nulls.
     """
-    records = "records" if count_undated else "array_compact(records)"
-    origin = ("file_id", "economy_id", "feed")
-    rows = parse_files(files, feeds).selectExpr(*origin, f"posexplode({records}) AS (position, item)")
-    return rows.where("item IS NOT NULL").selectExpr(*origin, "position + 1 AS record_no", "item.*")
+    generator = "posexplode_outer" if keep_barren_files else "posexplode"
+    return union_all(
+        *(
+            _records(part, f"{generator}(filter(items, item -> {part.fields['obs_date']} IS NOT NULL))")
+            for part in _open(files, feeds)
+        )
+    )
 
 
-def _of_feeds(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
-    return spread(files.where(one_of("feed", feeds)), ["file_id"])
+def record_dates(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
+    """The feeds' files with their ``content_size`` and the array ``dates``, which has a null for each undated record.
 
+    The array itself is null if the file can't be read or lacks a column.
+    """
+    dated = (
+        derive_once(part.files, {"dates": f"transform(items, item -> {part.fields['obs_date']})"})
+        for part in _open(files, feeds)
+    )
+    return union_all(*(part.select(*files.columns, "content_size", "dates") for part in dated))
 
-def _parse_text(files: DataFrame, layouts: Mapping[str, CsvLayout | JsonLayout], shape: Sequence[str]) -> DataFrame:
-    """All text layouts share one scan of the file contents."""
-    tables = {
-        f"feed = {literal(feed)}": from_line_starting(_CONTENT, layout.header_prefix) if layout.header_prefix else _CONTENT
-        for feed, layout in layouts.items()
-        if isinstance(layout, CsvLayout)
-    }
-    if tables:
-        files = derive_once(files, {"lines": non_empty_lines(first_match(tables))})
-        files = derive_once(files, {"header": f"transform({csv_cells('get(lines, 0)')}, name -> trim(name))"})
-    records = first_match({f"feed = {literal(feed)}": layout.records(shape) for feed, layout in layouts.items()})
-    parsed = derive_once(files, {"records": records}).drop("lines", "header")
-    return derive(parsed, {"content_size": "coalesce(octet_length(file_text), 0)"})
 
+def _records(opened: _Opened, generator: str) -> DataFrame:
+    rows = opened.files.selectExpr("*", f"{generator} AS (position, item)")
+    return derive_once(rows, opened.fields).selectExpr(*ORIGIN, "position + 1 AS record_no", *opened.fields)
 
-def _parse_stata(files: DataFrame, layout: StataLayout, shape: Sequence[str]) -> DataFrame:
-    decoded = files.withColumn("observations", stata_observations("file_bytes", list(layout.fields.values())))
-    parsed = derive_once(decoded, {"records": layout.records(shape)}).drop("observations")
-    return derive(parsed, {"content_size": "coalesce(octet_length(file_bytes), 0)"})
 
+def _open(files: DataFrame, feeds: Iterable[str]) -> list[_Opened]:
+    def files_of(chosen: Iterable[str]) -> DataFrame:
+        return spread(files.where(one_of("feed", chosen)), ["file_id"])
 
-def _parsed(cells: Mapping[str, str], parse_date: Callable[[str], str]) -> dict[str, str]:
-    return {field: (parse_date if FIELD_TYPES[field] == "date" else parse_number)(cell) for field, cell in cells.items()}
+    layouts = {feed: FEEDS[feed] for feed in feeds}
+    text = {feed: layout for feed, layout in layouts.items() if not isinstance(layout, StataLayout)}
+    binary = [_open_stata(files_of([feed]), layout) for feed, layout in layouts.items() if feed not in text]
+    return [_open_text(files_of(text), text), *binary] if text else binary
+
+
+def _open_text(files: DataFrame, layouts: Mapping[str, CsvLayout | JsonLayout]) -> _Opened:
+    """All text layouts share one scan: an item is an array of cells, and ``<field>_at`` is a field's place in it."""
+    lines = {feed: layout.lines for feed, layout in layouts.items() if isinstance(layout, CsvLayout)}
+    if lines:
+        files = derive_once(files, {"lines": _by_feed(lines)})
+        files = derive(files, {"header": f"transform({csv_cells('get(lines, 0)')}, name -> trim(name))"})
+    positions, fields = {}, {}
+    for field in dict.fromkeys(field for layout in layouts.values() for field in layout.fields):
+        owners = {feed: layout for feed, layout in layouts.items() if field in layout.fields}
+        positions[f"{field}_at"] = _by_feed({feed: layout.position(field) for feed, layout in owners.items()})
+        cell = f"get(item, {field}_at)"
+        dates = {feed: layout.parse_date(cell) for feed, layout in owners.items()}
+        fields[field] = _by_feed(dates) if field in DATE_FIELDS else parse_number(cell)
+    for other in fields.keys() & set(DATE_FIELDS[1:]):
+        fields["obs_date"] = f"if({other}_at IS NULL OR {fields[other]} IS NOT NULL, {fields['obs_date']}, NULL)"
+    items = _by_feed({feed: layout.items for feed, layout in layouts.items()})
+    contents = {"items": items, "content_size": "coalesce(octet_length(file_text), 0)"}
+    return _Opened(derive_once(derive_once(files, positions), contents), fields)
+
+
+def _open_stata(files: DataFrame, layout: StataLayout) -> _Opened:
+    decoded = files.withColumn("observations", stata_observations("file_bytes", list(layout.fields.values())))
+    contents = {"items": "observations", "content_size": "coalesce(octet_length(file_bytes), 0)"}
+    fields = {
+        field: (stata_date if field in DATE_FIELDS else finite)(f"item[{index}]")
+        for index, field in enumerate(layout.fields)
+    }
+    return _Opened(derive_once(decoded, contents), fields)
 
 
-def _typed_records(items: str, values: Mapping[str, str], shape: Sequence[str]) -> str:
-    """Turn each ``item`` of an array into a record of the given shape, or into null if one of its dates is missing."""
-    typed = record({field: values.get(field, f"cast(NULL AS {FIELD_TYPES[field]})") for field in shape})
-    dated = all_present(f"typed.{field}" for field in values if FIELD_TYPES[field] == "date")
-    return f"transform(transform({items}, item -> {typed}), typed -> if({dated}, typed, NULL))"
+def _by_feed(expressions: Mapping[str, str]) -> str:
+    """Each file's own feed's expression, and null for other feeds. Feeds that agree share a branch."""
+    feeds = {value: [feed for feed in expressions if expressions[feed] == value] for value in expressions.values()}
+    return first_match({one_of("feed", names): value for value, names in feeds.items()})

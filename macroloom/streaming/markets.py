@@ -12,7 +12,7 @@ from macroloom.operators.reshape import aggregate, derive
 from macroloom.plans.monthly.macro import event_total
 from macroloom.plans.shocks.announcements import announcements
 from macroloom.registry import job
-from macroloom.sources.landed import RATE_CSV_FEEDS, parse_files
+from macroloom.sources.landed import RATE_CSV_FEEDS, numbered_records
 from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.sources.tables import stream_table
 from macroloom.streaming.runner import drain, keep_current, latest_rows_table
@@ -40,13 +40,12 @@ def _merge_months(rows: DataFrame) -> DataFrame:
 
 def latest_rates(files: DataFrame) -> DataFrame:
     """Per economy and CSV feed: its files, those without a record, and its newest non-null rate."""
-    candidate = "struct(item.obs_date AS latest_date, file_id, position, item.rate AS rate)"
-    per_file = parse_files(files, RATE_CSV_FEEDS).selectExpr(
-        *FEED,
-        "array_max(records.obs_date) IS NULL AS failed",
-        f"array_max(transform(records, (item, position) -> if(item.rate IS NULL, NULL, {candidate}))) AS latest",
-    )
-    feeds = aggregate(per_file, FEED, {"files": "count(1)", "failed_files": "count_if(failed)", "latest": "max(latest)"})
+    summary = {
+        "files": "count_if(record_no IS NULL OR record_no = 1)",
+        "failed_files": "count_if(record_no IS NULL)",
+        "latest": "max(struct(obs_date AS latest_date, file_id, record_no, rate)) FILTER (WHERE rate IS NOT NULL)",
+    }
+    feeds = aggregate(numbered_records(files, RATE_CSV_FEEDS, keep_barren_files=True), FEED, summary)
     return feeds.selectExpr(*FEED, "files", "failed_files", "latest.latest_date", "latest.rate", "latest.file_id")
 
 

@@ -241,11 +241,8 @@ def gap_first_stage(data_dir):
 def gap_response_decomposition(data_dir):
     rows = []
     for economy, shock, values, used, first in _first_stages(data_dir):
-        on_record = by_month(data_dir, "last_macro_lines").get(economy, {})
         parts = {"total": first.y, "explained": first.y - first.residuals, "residual": first.residuals}
-        designs = [
-            {t: [value, *_earlier(values, t)] for t, value in zip(used, part) if t in on_record} for part in parts.values()
-        ]
+        designs = [{t: [value, *_earlier(values, t)] for t, value in zip(used, part)} for part in parts.values()]
         for fits in zip(*(_fits(data_dir, economy, design) for design in designs)):
             if all(fit.determines(1) for _, fit in fits):
                 variation = [(ols(fit.x[:, 1:].tolist()).residuals ** 2).sum() for _, fit in fits]
