@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from macroloom.catalog import FORECAST_HORIZONS
 from macroloom.functions.numbers import rounded
-from macroloom.functions.sql import literal
+from macroloom.functions.sql import literal, quoted
 
 
 def vector(values: Iterable[str]) -> str:
@@ -16,7 +16,7 @@ def vector(values: Iterable[str]) -> str:
 
 def record(fields: Mapping[str, str] | Iterable[str]) -> str:
     """A struct of the given columns, or of a mapping from field name to expression."""
-    pairs = fields.items() if isinstance(fields, Mapping) else ((name, name) for name in fields)
+    pairs = fields.items() if isinstance(fields, Mapping) else ((name, quoted(name)) for name in fields)
     return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in pairs) + ")"
 
 

@@ -45,7 +45,7 @@ def map_series(
 
     ``df`` must have one row per series and period. The calendar then bounds what a call sees (420 rows for 35 years
     of months), however many raw lines the series was reduced from. Tables without that bound need an operator that
-    aggregates first, such as :func:`macroloom.operators.regression.simple_regression`.
+    aggregates first, such as :func:`macroloom.operators.regression.simple_regressions`.
     """
     output = StructType([*(df.schema[key] for key in by), *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(output)

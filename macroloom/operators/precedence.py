@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from macroloom.functions.nested import record
-from macroloom.functions.sql import first_match, literal, over
+from macroloom.functions.sql import first_match, literal, named, over, quoted
 from macroloom.operators.reshape import aggregate, derive
 
+Kept = Mapping[str, str] | Sequence[str] | None
 
-def keep_last(
-    df: DataFrame, keys: Sequence[str], order: str, columns: Mapping[str, str] | Sequence[str] | None = None
-) -> DataFrame:
-    """Per key, the whole row with the greatest ``order``, nulls included.
+# A few fixed-width columns are picked one by one in a hash table. Other rows are picked as a struct, which needs a sort.
+_FIXED_WIDTH = (NumericType, DateType, BooleanType)
+_MAX_HASHED_COLUMNS = 20
+
+
+def keep_last(df: DataFrame, keys: Sequence[str], order: str, columns: Kept = None) -> DataFrame:
+    """Per key, the whole row with the greatest ``order``, nulls included. Rows that tie must be copies.
 
     ``columns`` names or computes what is kept besides the keys; the default is everything. Each task reduces its own
     rows first, so a key that repeats heavily costs no more than any other.
@@ -22,9 +27,7 @@ def keep_last(
     return _keep_one(df, keys, "max_by", order, columns)
 
 
-def keep_first(
-    df: DataFrame, keys: Sequence[str], order: str, columns: Mapping[str, str] | Sequence[str] | None = None
-) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: str, columns: Kept = None) -> DataFrame:
     """As :func:`keep_last`, but the least ``order`` wins."""
     return _keep_one(df, keys, "min_by", order, columns)
 
@@ -46,9 +49,13 @@ def first_available(df: DataFrame, by: Sequence[str], candidates: Mapping[str, S
     return derive(derive(df, choices), values)
 
 
-def _keep_one(
-    df: DataFrame, keys: Sequence[str], pick: str, order: str, columns: Mapping[str, str] | Sequence[str] | None
-) -> DataFrame:
+def _keep_one(df: DataFrame, keys: Sequence[str], pick: str, order: str, columns: Kept) -> DataFrame:
     if columns is None:
         columns = [name for name in df.columns if name not in keys]
-    return aggregate(df, keys, {"winner": f"{pick}({record(columns)}, {order})"}).selectExpr(*keys, "winner.*")
+    values = named(columns) if isinstance(columns, Mapping) else map(quoted, columns)
+    rows = df.selectExpr(*keys, *values, f"{order} AS precedence")
+    fixed_width = all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema.fields[len(keys) :])
+    if fixed_width and len(columns) <= _MAX_HASHED_COLUMNS:
+        return aggregate(rows, keys, {name: f"{pick}({quoted(name)}, precedence)" for name in columns})
+    packed = rows.selectExpr(*keys, "precedence", f"{record(list(columns))} AS candidate")
+    return aggregate(packed, keys, {"winner": f"{pick}(candidate, precedence)"}).selectExpr(*keys, "winner.*")

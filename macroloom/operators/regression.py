@@ -11,22 +11,26 @@ from statistics import NormalDist
 import numpy as np
 from pyspark.sql import DataFrame
 
+from macroloom.functions.nested import record
 from macroloom.functions.sql import all_present, literal, named
 from macroloom.operators.least_squares import FIT_SCHEMA, fit_samples, orthonormal_basis
 from macroloom.operators.matrices import Columns, map_series
 from macroloom.operators.partitioning import reusable, skew_join
-from macroloom.operators.reshape import aggregate
+from macroloom.operators.reshape import LabelledColumns, aggregate, stack
 
 INTERCEPT = "1D"
 
 
-def simple_regression(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
+def simple_regressions(df: DataFrame, by: Sequence[str], labels: Sequence[str], pairs: LabelledColumns) -> DataFrame:
     """Regress ``y`` on an intercept and ``x`` in groups of any size, with two passes of built-in aggregates.
 
-    One row per group with a complete pair: ``n``, ``alpha``, ``beta``, ``se``, ``r2``, and the ranges ``x_range`` and
-    ``y_range`` by which callers judge whether the fit means anything.
+    ``pairs`` gives the ``x`` and ``y`` of each regression, under the values of its ``labels``. One row per group and
+    regression with a complete pair: ``n``, ``alpha``, ``beta``, ``se``, ``r2``, and the ranges ``x_range`` and
+    ``y_range`` by which callers judge whether the fit means anything. Rows multiply only after the join between the
+    passes, straight into partial aggregates.
     """
-    pairs = reusable(df.selectExpr(*by, f"{x} AS x", f"{y} AS y").where(all_present(["x", "y"])))
+    rows = reusable(df)
+    complete = all_present(["x", "y"])
     line = {
         "n": "count(1)",
         "x_mean": "avg(x)",
@@ -37,11 +41,17 @@ def simple_regression(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataF
         "y_range": "max(y) - min(y)",
         "beta": "try_divide(covar_pop(x, y), var_pop(x))",
     }
-    fitted = skew_join(pairs, aggregate(pairs, by, line), by, "inner")
+    numbered = stack(rows, by, ["pair_no"], dict(enumerate(pairs.values()))).where(complete)
+    lines = aggregate(numbered, [*by, "pair_no"], {"line": record(line)})
+    lines_by_group = aggregate(lines, by, {"lines": "map_from_entries(collect_list(struct(pair_no, line)))"})
+
+    with_lines = {label: {**pairs[label], "line": f"try_element_at(lines, {no})"} for no, label in enumerate(pairs)}
+    fitted = stack(skew_join(rows, lines_by_group, by, "inner"), by, labels, with_lines).where(complete)
     influence = "((x - x_mean) * (y - y_mean - beta * (x - x_mean)))"
     scores = {"score_squares": f"sum({influence} * {influence})", **{name: f"first({name})" for name in line}}
-    return aggregate(fitted, by, scores).selectExpr(
+    return aggregate(fitted.select("*", "line.*"), [*by, *labels], scores).selectExpr(
         *by,
+        *labels,
         "n",
         "y_mean - beta * x_mean AS alpha",
         "beta",

@@ -24,7 +24,8 @@ from macroloom.operators.reshape import aggregate, derive, enrich
 from macroloom.plans.monthly.macro import macro_calendar, monthly_side_values
 from macroloom.plans.shocks.curve_factors import FACTORS
 from macroloom.registry import job
-from macroloom.sources.tables import read_tables
+from macroloom.sources.outputs import OutputFolder, Table
+from macroloom.sources.tables import read_table, read_tables
 
 # The series that speaks for a month's flags, controls and staff forecasts, and the only one to cover unemployment.
 LEAD_SERIES = "bcff"
@@ -50,6 +51,10 @@ MONTH_HEADER = {
 _SERIES_COLUMNS = (*GAP_VECTORS, *LEVEL_VECTORS, *CONSENSUS_SHOCKS)
 _MONTH_COLUMNS = (*MARKET_CONTROLS, *STAFF_VECTORS, *MACRO_CONTROLS, *FACTORS)
 
+_HAS_NOWCAST = f"{finite('rgdp_0')} IS NOT NULL"
+
+CONSENSUS_EXPORT = Table("consensus", "csv", partition_by=("series",))
+
 
 def with_month(lines: DataFrame) -> DataFrame:
     """The lines with a valid ``ym``, with its ``month_no``."""
@@ -58,7 +63,7 @@ def with_month(lines: DataFrame) -> DataFrame:
 
 def series_months(consensus: DataFrame, series: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
     """One row per economy, month and series: its first line that has a current-quarter growth forecast."""
-    usable = with_month(consensus.where(f"{one_of('series', series)} AND {finite('rgdp_0')} IS NOT NULL"))
+    usable = with_month(consensus.where(f"{one_of('series', series)} AND {_HAS_NOWCAST}"))
     return keep_first(spread(usable, ECONOMY_MONTH), [*ECONOMY_MONTH, "series"], "line_id", columns)
 
 
@@ -135,3 +140,12 @@ def consensus_monthly_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def consensus_month_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consensus series nested into one record per month, in the shape that the snapshot publishes."""
     return month_records(read_consensus_months(spark, data_dir))
+
+
+@job
+def consensus_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the consensus lines with a growth nowcast as CSV, one folder per series, and return what it holds."""
+    consensus = read_table(spark, data_dir, "consensus_forecasts")
+    lines = spread(consensus.where(f"{one_of('series', CONSENSUS_SERIES)} AND {_HAS_NOWCAST}"), ["line_id"])
+    with OutputFolder(spark, output_dir).new_version() as version:
+        return version.replace(CONSENSUS_EXPORT, lines).select(*consensus.columns)

@@ -18,7 +18,7 @@ from macroloom.catalog import (
 )
 from macroloom.functions.nested import vector
 from macroloom.functions.sql import element_of, over
-from macroloom.operators.regression import INTERCEPT, confidence_band, fit_series, fitted_values, simple_regression
+from macroloom.operators.regression import INTERCEPT, confidence_band, fit_series, fitted_values, simple_regressions
 from macroloom.operators.reshape import derive, stack
 from macroloom.operators.timeseries import as_of_join
 from macroloom.plans.rates.daily import aligned_rates, daily_rates
@@ -123,5 +123,6 @@ def daily_rate_projection(
     events = announcements(prepared, ["mp1"]).select(*ECONOMY_EVENT, "mp1").where("mp1 IS NOT NULL")
     changes = window_responses(events, daily_rates(aligned_rates(files)), offsets)
     by = [*ECONOMY, "rate", "offset_days"]
-    fits = simple_regression(changes, by, "mp1", "rate_change").where(f"n >= {MIN_WINDOW_EVENTS} AND x_range > 0")
-    return derive(fits.select(*by, "n", "beta", "se"), confidence_band(confidence))
+    fits = simple_regressions(changes.select(*by, "mp1", "rate_change"), by, [], {(): {"x": "mp1", "y": "rate_change"}})
+    meaningful = fits.where(f"n >= {MIN_WINDOW_EVENTS} AND x_range > 0")
+    return derive(meaningful.select(*by, "n", "beta", "se"), confidence_band(confidence))

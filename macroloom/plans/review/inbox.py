@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.functions.sql import literal, named
+from macroloom.functions.sql import literal
 from macroloom.functions.text import json_object
 from macroloom.operators.partitioning import spread
 from macroloom.operators.precedence import keep_last
@@ -50,8 +50,8 @@ def current_suggestions(inbox: DataFrame, fields: Sequence[str] = SUGGESTION_FIE
     schema = literal(", ".join(f"{name} string" for name in ("id", *fields)))
     about = {"push_id": "push_id", "source_path": "envelope.source_path", "generated_at": "envelope.generated_at"}
     elements = f"transform(envelope.suggestions, element -> from_json(element, {schema}))"
-    pushes = usable.selectExpr("run_id", *named({**about, "elements": elements}))
-    rows = keep_last(pushes, ["run_id"], "push_id").selectExpr("*", "posexplode(elements) AS (position, element)")
+    newest = keep_last(usable, ["run_id"], "push_id", {**about, "elements": elements})
+    rows = newest.selectExpr("*", "posexplode(elements) AS (position, element)")
     return rows.selectExpr(
         "run_id",
         "position + 1 AS ordinal",

@@ -11,11 +11,11 @@ from macroloom.functions.dates import compact_date, quarter_number, quarter_of
 from macroloom.functions.nested import record
 from macroloom.functions.numbers import exceeds, finite
 from macroloom.functions.series import calendar_value
-from macroloom.functions.sql import all_present, each, literal
+from macroloom.functions.sql import all_present, each, named
 from macroloom.operators.partitioning import reusable, skew_join, spread
 from macroloom.operators.percentiles import Measure, percentile_bands
 from macroloom.operators.precedence import keep_last
-from macroloom.operators.reshape import derive, derive_side_by_side, pivot, stack
+from macroloom.operators.reshape import derive, derive_side_by_side, pivot, stack, union_all
 from macroloom.plans.revisions.responses import CELL, QUARTER
 from macroloom.plans.revisions.term_structure import with_percent_revised
 from macroloom.registry import job
@@ -34,6 +34,9 @@ FORECASTER = ("economy_id", "forecaster_id")
 ANSWER = (*FORECASTER, "survey_year", "survey_quarter")
 ECONOMY_QUARTER = (*ECONOMY, "quarter_no")
 
+_REPORT_YEAR = "survey_year + int(survey_quarter = 4)"
+_REPORT_QUARTER = "survey_quarter % 4 + 1"
+
 
 def survey_answers(responses: DataFrame, levels: Iterable[str] = (*LEVELS, LONG_RUN_LEVEL)) -> DataFrame:
     """Each forecaster's final answer per quarter (``quarter_no``): the highest response id, whole."""
@@ -43,25 +46,27 @@ def survey_answers(responses: DataFrame, levels: Iterable[str] = (*LEVELS, LONG_
     return derive(answers, {"quarter_no": quarter_number("survey_year", "survey_quarter")})
 
 
-def earlier_level(level: str, quarters: int = 1) -> str:
-    """The same forecaster's level that many calendar quarters before; a skipped quarter is never bridged."""
-    return calendar_value(level, -quarters, FORECASTER, "quarter_no")
-
+def _compared_with(level: str, earlier_level: str, quarters: int = 1) -> dict[str, str]:
+    return {"forecast": level, "previous": calendar_value(earlier_level, -quarters, FORECASTER, "quarter_no")}
 
-def level_revisions(answers: DataFrame) -> DataFrame:
-    """Each answer's change from the forecaster's earlier view of the same target period.
 
-    Horizon H compares with horizon H+1 of the quarter before. The ten-year forecast is asked in first quarters only,
-    and compares with the year before.
-    """
-    pairs = {
-        (variable, f"h{h}"): {"forecast": f"{variable}_{h}", "previous": earlier_level(f"{variable}_{h + 1}")}
+# Each level beside the same forecaster's earlier view of its target; a skipped quarter is never bridged. Horizon H was
+# horizon H+1 a quarter before. The ten-year forecast is asked in first quarters only.
+_COMPARISONS = {
+    **{
+        (variable, f"h{h}"): _compared_with(f"{variable}_{h}", f"{variable}_{h + 1}")
         for variable in LEVEL_VARIABLES
         for h in FORECAST_HORIZONS[:-1]
-    }
-    year_before = f"if(survey_quarter = 1, {earlier_level(LONG_RUN_LEVEL, quarters=4)}, NULL)"
-    pairs["pgdp", "10Y"] = {"forecast": LONG_RUN_LEVEL, "previous": year_before}
-    complete = derive_side_by_side(answers, ANSWER, CELL, pairs).where(all_present(["forecast", "previous"]))
+    },
+    ("pgdp", "10Y"): _compared_with(f"if(survey_quarter = 1, {LONG_RUN_LEVEL}, NULL)", LONG_RUN_LEVEL, quarters=4),
+}
+REVISIONS = {cell: f"{pair['forecast']} - {pair['previous']}" for cell, pair in _COMPARISONS.items()}
+NOWCAST_ERRORS = {variable: f"{variable}.value - {variable}_0" for variable in LEVEL_VARIABLES}
+
+
+def level_revisions(answers: DataFrame) -> DataFrame:
+    """Each answer's change from the forecaster's earlier view of the same target period."""
+    complete = derive_side_by_side(answers, ANSWER, CELL, _COMPARISONS).where(all_present(["forecast", "previous"]))
     return derive(complete, {"revision": "forecast - previous"})
 
 
@@ -89,8 +94,8 @@ def nowcast_misses(answers: DataFrame, side: DataFrame) -> DataFrame:
     return compared.where(all_present(["nowcast", "first_release"])).selectExpr(
         *ANSWER,
         "variable",
-        "survey_year + int(survey_quarter = 4) AS report_year",
-        "survey_quarter % 4 + 1 AS report_quarter",
+        f"{_REPORT_YEAR} AS report_year",
+        f"{_REPORT_QUARTER} AS report_quarter",
         "released_on",
         "nowcast",
         "first_release",
@@ -120,17 +125,18 @@ def gaps_to_staff(answers: DataFrame, staff: DataFrame) -> DataFrame:
 
 def level_term_structure(answers: DataFrame, side: DataFrame) -> DataFrame:
     """The term structure of the derived revisions, with nowcast errors under the quarter that reports them."""
-    errors = nowcast_misses(answers, side).selectExpr(
+    errors = {(variable, ERROR_HORIZON): error for variable, error in NOWCAST_ERRORS.items()}
+    columns = {cell: f"change_{index}" for index, cell in enumerate([*REVISIONS, *errors])}
+    revised = answers.selectExpr(*QUARTER, *named({columns[cell]: value for cell, value in REVISIONS.items()}))
+    reported = with_first_releases(answers, side).selectExpr(
         *ECONOMY,
-        "report_year AS survey_year",
-        "report_quarter AS survey_quarter",
-        "variable",
-        f"{literal(ERROR_HORIZON)} AS horizon",
-        "error AS revision",
+        f"{_REPORT_YEAR} AS survey_year",
+        f"{_REPORT_QUARTER} AS survey_quarter",
+        *named({columns[cell]: value for cell, value in errors.items()}),
     )
-    values = reusable(level_revisions(answers).select(*QUARTER, *CELL, "revision").unionByName(errors))
-    measure = Measure("revision", exceeds("revision", REVISION_TOLERANCE))
-    return with_percent_revised(percentile_bands(values, [*QUARTER, *CELL], [], {(): measure}))
+    measures = {cell: Measure(column, exceeds(column, REVISION_TOLERANCE)) for cell, column in columns.items()}
+    bands = percentile_bands(reusable(union_all(revised, reported)), QUARTER, CELL, measures)
+    return with_percent_revised(bands.where("total > 0"))
 
 
 @job

@@ -67,7 +67,7 @@ def event_shocks(raw: DataFrame) -> DataFrame:
     )
 
 
-def event_shock_records(shocks: DataFrame) -> DataFrame:
+def nest_controls(shocks: DataFrame) -> DataFrame:
     """The rows of :func:`event_shocks` with the market controls grouped under ``rtn``."""
     return derive(shocks, {"rtn": record(MARKET_CONTROLS)}).drop(*MARKET_CONTROLS)
 
@@ -94,10 +94,15 @@ def policy_shock_component(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def event_shocks_build(spark: SparkSession, data_dir: str, nested: bool = False) -> DataFrame:
-    """Raw text announcements as typed shocks; with ``nested``, the market controls form one group."""
-    shocks = event_shocks(read_table(spark, data_dir, "raw_events"))
-    return event_shock_records(shocks) if nested else shocks
+def event_shocks_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw text announcements as typed shocks, with a component fitted on the main events and applied to all."""
+    return event_shocks(read_table(spark, data_dir, "raw_events"))
+
+
+@job
+def event_shock_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed shocks as nested records with the market controls grouped, in the shape that the snapshot publishes."""
+    return nest_controls(event_shocks_build(spark, data_dir))
 
 
 @job

@@ -60,6 +60,7 @@ class Table:
     name: str
     format: str = "parquet"
     merge: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: tuple[str, ...] = ()
 
 
 class _Tables:
@@ -133,7 +134,8 @@ class Version(_Tables):
         target = Location(self.spark, f"{self.path}/{folder}")
         if table.format != "parquet":
             rows = _with_finite_numbers(rows)
-        rows.write.options(**FORMAT_OPTIONS[table.format]).format(table.format).save(target.path)
+        writer = rows.write.format(table.format).options(**FORMAT_OPTIONS[table.format])
+        writer.partitionBy(*table.partition_by).save(target.path)
         if not target.exists():
             raise MissingOutputError(f"Writing table {table.name} left nothing at {target.path}.")
         self._entries[table.name] = {"schema": rows.schema.jsonValue(), "folders": {**kept, folder: target.size()}}

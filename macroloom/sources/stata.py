@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 FIRST_DAY, LAST_DAY = -715_509, 2_936_549
 
 
-def read_stata(content: bytes | None, variables: Sequence[str] | None = None) -> pd.DataFrame | None:
-    """One data set, with missing-value codes as NaN; None if it is damaged or lacks one of the variables."""
+def read_stata(content: bytes | None, **options: object) -> pd.DataFrame | None:
+    """One data set, with missing-value codes as NaN; None if it is damaged or lacks one of the wanted ``columns``."""
     try:
-        return pd.read_stata(io.BytesIO(content), columns=variables, convert_dates=False, convert_categoricals=False)
+        return pd.read_stata(io.BytesIO(content), convert_categoricals=False, **options)
     except Exception:
         # The decoder has no error type of its own: damaged input surfaces as whatever its next step raises.
         return None
@@ -24,7 +24,7 @@ def stata_observations(content: str, variables: Sequence[str]) -> Column:
     """A file's observations as arrays of the given numeric variables; null if the file can't supply them."""
 
     def observations(data: bytes | None) -> list[list[float]] | None:
-        table = read_stata(data, variables)
+        table = read_stata(data, columns=variables, convert_dates=False)
         if table is None or not all(map(pd.api.types.is_numeric_dtype, table.dtypes)):
             return None
         return table.to_numpy(dtype=float).tolist()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from macroloom import catalog
 from macroloom.functions.sql import named
+from macroloom.sources.files import read_csv_table, read_downloads, read_stata_table
 from macroloom.sources.filesystem import Location
 
 
@@ -72,16 +73,26 @@ _COLUMNS = {
 }
 SCHEMAS = {table: ", ".join(parts) for table, parts in _COLUMNS.items()}
 
+# How a table is read, by the ending of its file or folder name. A folder without ending holds loose downloads.
+_READERS = {
+    ".parquet": lambda spark, path, schema: spark.read.schema(schema).parquet(path),
+    ".csv": read_csv_table,
+    ".dta": read_stata_table,
+}
+_LANDED_READERS = {**_READERS, "": lambda spark, path, _: read_downloads(spark, path)}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str, optional: bool = False) -> DataFrame:
-    """Read the file or folder ``<data_dir>/<table>.parquet``.
+    """Read the file or folder ``<data_dir>/<table>.parquet``, else ``.csv``, else ``.dta``.
 
     Columns that the files lack are null. An absent table is an error, or an empty table if it is ``optional``.
     """
-    location = _locate(spark, data_dir, table, optional)
-    if location is None:
+    if found := _locate(spark, data_dir, table):
+        path, read = found
+        return read(spark, path, SCHEMAS[table])
+    if optional:
         return empty_table(spark, SCHEMAS[table])
-    return spark.read.schema(SCHEMAS[table]).parquet(location.path)
+    raise MissingInputError(f"The input table {table} is absent from {data_dir}.")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str, optional: bool = False) -> list[DataFrame]:
@@ -91,12 +102,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str, optional: bool
 
 def has_tables(spark: SparkSession, data_dir: str, *tables: str) -> bool:
     """Whether the input folder holds all the given tables."""
-    return all(_locate(spark, data_dir, table, optional=True) for table in tables)
+    return all(_locate(spark, data_dir, table) for table in tables)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of the files that arrive in its folder."""
-    location = _locate(spark, data_dir, table, optional=False)
+    """Read a table as a stream of the Parquet files that arrive in its folder."""
+    location = Location(spark, f"{data_dir}/{table}.parquet")
+    if not location.exists():
+        raise MissingInputError(f"There is nothing to stream at {location.path}.")
     # A file stream needs a folder or a pattern, so a single file is named by a pattern that matches only itself.
     path = location.path if location.is_folder() else f"{data_dir}/{{{table}.parquet}}"
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
@@ -109,12 +122,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(*named(nulls)).limit(0)
 
 
-def _locate(spark: SparkSession, data_dir: str, table: str, optional: bool) -> Location | None:
-    location = Location(spark, f"{data_dir}/{table}.parquet")
-    if location.exists():
-        return location
+def _locate(spark: SparkSession, data_dir: str, table: str) -> tuple[str, Callable[..., DataFrame]] | None:
+    for ending, read in (_LANDED_READERS if table == "landed_files" else _READERS).items():
+        location = Location(spark, f"{data_dir}/{table}{ending}")
+        if location.exists():
+            return location.path, read
     if not Location(spark, str(data_dir)).exists():
         raise MissingInputError(f"The input folder {data_dir} does not exist.")
-    if optional:
-        return None
-    raise MissingInputError(f"The input table {table} is absent from {data_dir}.")
+    return None

@@ -77,6 +77,10 @@ def event_shocks_build(data_dir):
     return rows
 
 
+def event_shock_records(data_dir):
+    return [{**pick(row, *row.keys() - MARKET), "rtn": pick(row, *MARKET)} for row in event_shocks_build(data_dir)]
+
+
 def out_of_sample_shock_scores(data_dir):
     rows = []
     for lines in _raw_lines(data_dir):

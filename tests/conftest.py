@@ -7,9 +7,14 @@ import pytest
 
 from macroloom.operators.partitioning import HEAVY_KEY_SETTING, SMALL_INPUT_SETTING
 from macroloom.session import build_session
+from tests import made_up
 from tests.support import settings
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.001", help="the folder under TEST_DATA_DIR that all jobs are checked on")
+
+
 @pytest.fixture(scope="session")
 def spark():
     # The odd time zone shows that no result depends on the session's.
@@ -33,6 +38,12 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    """An input folder of small made-up tables with odd rows."""
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def large_input_plans(spark):
     """Plan as for a huge input: nothing counts as small, keys turn heavy early, and Spark broadcasts nothing unasked."""

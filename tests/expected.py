@@ -23,3 +23,4 @@ def assert_job_is_right(spark, name, data_dir):
         assert_same_rows(result, BRUTE_FORCE[name](str(data_dir)), SOLVER_TOLERANCE)
     else:
         assert_same_rows(result, cross_check(str(data_dir), name))
+    return result

@@ -5,14 +5,17 @@ import uuid
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from macroloom.cross_checks import cross_check_sql
+from macroloom.sources.filesystem import Location
 from macroloom.sources.tables import SCHEMAS
 
 
@@ -32,6 +35,21 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_commit(when=lambda: True, after=False):
+    """Make the block fail just before (or ``after``) an output version is committed."""
+    create_text = Location.create_text
+
+    def interrupted(location, text):
+        if after or not when():
+            create_text(location, text)
+        if when():
+            raise RuntimeError("stopped on purpose")
+
+    with patch.object(Location, "create_text", interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def frame(spark, schema, rows):
     """A DataFrame of tuples, of a size that Spark knows."""
     struct = StructType.fromDDL(schema)
