@@ -111,7 +111,10 @@ def local_projection_irf(
     impute_zeros: bool = False,
     **sample: object,
 ) -> DataFrame:
-    """Impulse responses to a policy shock, with confidence bands. ``sample`` takes the fields of :class:`Sample`."""
+    """Impulse responses to a policy shock, with confidence bands.
+
+    ``shock`` names a column of the prepared events, and ``sample`` takes the fields of :class:`Sample`.
+    """
     macro, prepared = read_tables(spark, data_dir, "macro_months", "prepared_events")
     spec = Projection(horizon, shock_lags, outcome_lags, confidence)
     months = shock_calendar(outcome_months(macro), prepared, shock, aggregation)

@@ -18,6 +18,8 @@ from macroloom.cross_checks import cross_check_sql
 from macroloom.sources.filesystem import Location
 from macroloom.sources.tables import SCHEMAS
 
+ROUNDING_TOLERANCE = 1e-9
+
 
 @contextmanager
 def settings(spark, values):
@@ -89,7 +91,7 @@ def cross_check(data_dir, name):
         return database.sql(cross_check_sql(name)).to_arrow_table().to_pylist(maps_as_pydicts="strict")
 
 
-def assert_same_rows(df, expected, tolerance=1e-9):
+def assert_same_rows(df, expected, tolerance=ROUNDING_TOLERANCE):
     """Compare a result with dicts in any order. Numbers may differ by the tolerance, but NaN never passes for null."""
     actual = df.toArrow().to_pylist(maps_as_pydicts="strict")
     assert len(actual) == len(expected)
