@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("input_dir", metavar="INPUT_DIR", help="folder with the input tables")
     parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="folder for this job's tables; reuse it between runs")
     parser.add_argument("options", nargs="*", type=_option, metavar="NAME=VALUE", help="parameters of the job")
-    parser.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="for jobs without tables of their own")
+    parser.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="for jobs that store no tables")
     chosen = parser.parse_intermixed_args(arguments)
     try:
         inspect.signature(jobs[chosen.job]).bind(None, chosen.input_dir, **dict(chosen.options))

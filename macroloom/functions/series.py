@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from macroloom.functions.nested import vector
-from macroloom.functions.sql import over
+from macroloom.functions.sql import let, over
 
 
 def first_valid(value: str, order: str, where: str = "true") -> str:
@@ -49,7 +49,7 @@ def calendar_lags(values: Sequence[str], count: int, by: Sequence[str], period:
     window = over(by, period, _periods_between(-count, -1))
     nearby = f"map_from_entries(collect_list(struct({period}, {vector(values)})) {window})"
     lagged = f"coalesce(try_element_at(nearby, {period} - steps), {vector(['NULL'] * len(values))})"
-    return f"transform(array({nearby}), nearby -> flatten(transform(sequence(1, {count}), steps -> {lagged})))[0]"
+    return let("nearby", nearby, f"flatten(transform(sequence(1, {count}), steps -> {lagged}))")
 
 
 def has_next_period(by: Sequence[str], period: str) -> str:

@@ -55,6 +55,11 @@ def first_match(branches: Mapping[str, str], otherwise: str = "NULL") -> str:
     return f"CASE {cases} ELSE {otherwise} END" if branches else otherwise
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def over(by: Sequence[str], order: str = "", frame: str = "") -> str:
     """A window clause."""
     ordering = f" ORDER BY {order} {frame}" if order else ""

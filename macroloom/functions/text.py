@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from macroloom.functions.sql import first_match, literal, one_of
+from macroloom.functions.sql import first_match, let, literal, one_of
 
 # Code points that count as white space: the ECMAScript set.
 WHITE_SPACE = (
@@ -31,7 +31,7 @@ TOKEN_PATTERN = rf"[{_SPACE_CLASS}]+|\\[A-Za-z@]+|[A-Za-z0-9_'-]+|(?s:.)"
 # HTML entities; the ampersand comes first so that the others are not escaped twice.
 HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#039;"}
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BOM}"
 
 # One CSV cell with the comma before it; commas between quotes belong to the cell.
 CSV_CELL = r',( *+"(?:[^"]++|"")*+" *+(?=,|\z)|[^,]*+)'
@@ -105,4 +105,4 @@ def json_object(text: str, fields: str) -> str:
     wrapped = f"""concat('{{"document":', {text}, ',"complete":true}}')"""
     schema = literal(f"document struct<{fields}>, complete boolean")
     parsed = f"from_json({wrapped}, {schema}, map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
-    return f"transform(array({parsed}), parsed -> if(parsed.complete, parsed.document, NULL))[0]"
+    return let("parsed", parsed, "if(parsed.complete, parsed.document, NULL)")

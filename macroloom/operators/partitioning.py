@@ -99,8 +99,13 @@ def heavy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sized.orderBy(F.desc("slices"), *keys).limit(MAX_HEAVY_KEYS)
 
 
-def slice_heavy_keys(df: DataFrame, heavy: DataFrame, keys: Sequence[str], unit: str) -> DataFrame:
-    """Add ``slice_no``, which is 0 for ordinary keys. Rows with the same key and ``unit`` share a slice."""
+def slice_heavy_keys(
+    df: DataFrame, heavy: DataFrame, keys: Sequence[str], unit: str = "spark_partition_id()"
+) -> DataFrame:
+    """Add ``slice_no``, which is 0 for ordinary keys. Rows with the same key and ``unit`` share a slice.
+
+    Slicing by input partition splits identical rows too, and a retried task slices them the same way.
+    """
     marked = df.join(F.broadcast(heavy), list(keys), "left")
     return derive(marked, {"slice_no": f"pmod(hash({unit}), coalesce(slices, 1))"}).drop("slices")
 
@@ -114,8 +119,23 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     if is_small(facts):
         return facts.join(lookup, list(keys), how)
     heavy = heavy_keys(facts, keys)
-    # Salting by input partition splits identical rows too, and a retried task salts them the same way.
-    salted = slice_heavy_keys(facts, heavy, keys, "spark_partition_id()")
-    marked = lookup.join(F.broadcast(heavy), list(keys), "left")
-    copies = derive(marked, {"slice_no": "explode(sequence(0, coalesce(slices, 1) - 1))"}).drop("slices")
-    return salted.join(copies, [*keys, "slice_no"], how).drop("slice_no")
+    copies = _copy_to_slices(lookup, heavy, keys).drop("slices")
+    return slice_heavy_keys(facts, heavy, keys).join(copies, [*keys, "slice_no"], how).drop("slice_no")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be heavy on either side. Its matches are then spread over a grid of tasks."""
+    if is_small(right):
+        return skew_join(left, right, keys)
+    heavy = heavy_keys(right, keys)
+    sliced = derive(slice_heavy_keys(right, heavy, keys), {"matched": "true"})
+    copies = _copy_to_slices(left, heavy, keys)
+    grid = {"slice_no": "right_slice_no", "slices": "right_slices"}
+    joined = skew_join(copies.withColumnsRenamed(grid), sliced.withColumnsRenamed(grid), [*keys, "right_slice_no"])
+    # A heavy key has matches, so a copy that met an empty slice is not an unmatched row.
+    return joined.where("matched OR right_slices IS NULL").drop("matched", *grid.values())
+
+
+def _copy_to_slices(df: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    marked = df.join(F.broadcast(heavy), list(keys), "left")
+    return derive(marked, {"slice_no": "explode(sequence(0, coalesce(slices, 1) - 1))"})

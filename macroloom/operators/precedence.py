@@ -13,7 +13,7 @@ from macroloom.operators.reshape import aggregate, derive
 
 Kept = Mapping[str, str] | Sequence[str] | None
 
-# A few fixed-width columns are picked one by one in a hash table. Other rows are picked as a struct, which needs a sort.
+# A few fixed-width columns are picked one by one in a hash table. Others are picked as a struct, which needs a sort.
 _FIXED_WIDTH = (NumericType, DateType, BooleanType)
 _MAX_HASHED_COLUMNS = 20
 

@@ -1,6 +1,7 @@
 WITH levels AS (
     SELECT economy_id, month, month_no, unnest(['unrate', 'ffr', 'ebp', 'cpi', 'pce', 'ip']) AS outcome,
-        unnest([unrate, ffr, ebp] || [100 * ln(if(price > 0, price, NULL)) FOR price IN [cpiaucsl, pcepi, indpro]]) AS level
+        unnest([unrate, ffr, ebp] || [100 * ln(if(price > 0, price, NULL)) FOR price IN [cpiaucsl, pcepi, indpro]])
+            AS level
     FROM last_macro_lines
 )
 SELECT now.economy_id, now.month, now.outcome, (ahead.month_no - now.month_no)::INTEGER AS h,

@@ -16,7 +16,7 @@ from macroloom.functions.series import calendar_lags, event_lags
 from macroloom.functions.sql import all_present, element_of, named
 from macroloom.operators.projection import Projection, horizon_responses, local_projections
 from macroloom.operators.regression import INTERCEPT, fitted_values
-from macroloom.operators.reshape import aggregate, derive, derive_side_by_side, enrich, stack
+from macroloom.operators.reshape import aggregate, derive_side_by_side, enrich, stack
 from macroloom.plans.estimation.sample import Sample, monthly_shock, shock_calendar, shock_history
 from macroloom.plans.monthly.macro import (
     EVENT_OVERLAY,
@@ -109,16 +109,18 @@ def local_projection_irf(
     shock: str = "mp1",
     aggregation: str = "main",
     impute_zeros: bool = False,
+    controls: Sequence[str] = (),
     **sample: object,
 ) -> DataFrame:
     """Impulse responses to a policy shock, with confidence bands.
 
-    ``shock`` names a column of the prepared events, and ``sample`` takes the fields of :class:`Sample`.
+    ``shock`` and any further ``controls`` name columns of the prepared events, and ``sample`` takes the fields of
+    :class:`Sample`.
     """
     macro, prepared = read_tables(spark, data_dir, "macro_months", "prepared_events")
     spec = Projection(horizon, shock_lags, outcome_lags, confidence)
-    months = shock_calendar(outcome_months(macro), prepared, shock, aggregation)
-    fits = project(months, shock_terms(spec, impute_zeros), spec, [Sample(**sample)])
+    months = shock_calendar(outcome_months(macro), prepared, shock, aggregation, controls)
+    fits = project(months, shock_terms(spec, impute_zeros, vector(controls)), spec, [Sample(**sample)])
     return fits.where(IS_DETERMINED).select(*ECONOMY, *ESTIMATES, *BAND)
 
 

@@ -1,6 +1,7 @@
 WITH map_lines AS (
     SELECT economy_id, line_no,
-        [CASE WHEN regexp_full_match(cell, '\d{8}') THEN try_strptime(cell, '%Y%m%d')::DATE END FOR cell IN cells] AS days,
+        [CASE WHEN regexp_full_match(cell, '\d{8}') THEN try_strptime(cell, '%Y%m%d')::DATE END FOR cell IN cells]
+            AS days,
         days[list_position(names, 'FOMCdate')] AS meeting_date,
         days[list_position(names, 'GBdate')] AS edition_date
     FROM csv_data_lines

@@ -1,6 +1,7 @@
 -- Every non-empty line after a text file's header, as trimmed cells beside the header's trimmed names.
 WITH files AS (
-    SELECT file_id, economy_id, feed, regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n') AS lines
+    SELECT file_id, economy_id, feed,
+        regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n') AS lines
     FROM landed_files
 ), numbered AS (
     SELECT file_id, economy_id, feed, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files

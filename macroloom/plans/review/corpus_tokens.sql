@@ -1,5 +1,6 @@
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(text, '[\t-\r\p{Z}\x{FEFF}]+|\\[A-Za-z@]+|[\w''-]+|(?s:.)') AS tokens FROM documents
+    SELECT doc_id, regexp_extract_all(text, '[\t-\r\p{Z}\x{FEFF}]+|\\[A-Za-z@]+|[\w''-]+|(?s:.)') AS tokens
+    FROM documents
 ), listed AS (
     SELECT doc_id, generate_subscripts(tokens, 1)::INTEGER AS token_no, unnest(tokens) AS token FROM split
 )

@@ -11,7 +11,7 @@ from macroloom.functions.dates import iso_date, month_of, slash_date
 from macroloom.functions.numbers import finite, parse_number
 from macroloom.functions.series import has_next_period
 from macroloom.functions.sql import each, literal, named
-from macroloom.operators.partitioning import skew_join
+from macroloom.operators.partitioning import many_to_many_join, reusable
 from macroloom.operators.precedence import keep_last
 from macroloom.operators.reshape import derive, derive_once, pivot
 from macroloom.registry import job
@@ -62,7 +62,7 @@ def shock_matches(prepared: DataFrame, side: DataFrame) -> DataFrame:
         lines = side.where(f"series = {literal(name)} AND obs_date IS NOT NULL").selectExpr(
             *ECONOMY, "obs_date AS event_date", f"line_id AS {name}_line_id", f"{finite('obs_value')} AS {name}"
         )
-        matches = skew_join(matches, lines, ECONOMY_EVENT)
+        matches = many_to_many_join(reusable(matches), lines, ECONOMY_EVENT)
     return matches.select("line_id", *ECONOMY_EVENT, *(f"{name}_line_id" for name in OUTSIDE_SHOCKS), *OUTSIDE_SHOCKS)
 
 

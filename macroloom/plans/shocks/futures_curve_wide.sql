@@ -10,5 +10,6 @@ WITH points AS (
     GROUP BY economy_id, curve_date
 )
 SELECT economy_id, curve_date, curve['FF2'] AS ff2, curve['ED2'] AS ed2, curve['ED3'] AS ed3, curve['ED4'] AS ed4,
-    curve['ED5'] AS ed5, curve['ED6'] AS ed6, curve['ED7'] AS ed7, curve['ED8'] AS ed8, cardinality(curve) = 8 AS complete
+    curve['ED5'] AS ed5, curve['ED6'] AS ed6, curve['ED7'] AS ed7, curve['ED8'] AS ed8,
+    cardinality(curve) = 8 AS complete
 FROM curves

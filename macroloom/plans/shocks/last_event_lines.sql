@@ -1,8 +1,10 @@
 -- Each announcement's last line, with its breakevens, and with numbers that aren't finite as null.
 WITH events AS (
     SELECT line_id, economy_id, event_date, main, unscheduled, nzlb, possible, scheduled,
-        CASE WHEN isfinite(COLUMNS(* EXCLUDE (line_id, economy_id, event_date, main, unscheduled, nzlb, possible, scheduled)))
-            THEN COLUMNS(* EXCLUDE (line_id, economy_id, event_date, main, unscheduled, nzlb, possible, scheduled)) END AS "\0"
+        CASE WHEN isfinite(
+            COLUMNS(* EXCLUDE (line_id, economy_id, event_date, main, unscheduled, nzlb, possible, scheduled)))
+            THEN COLUMNS(* EXCLUDE (line_id, economy_id, event_date, main, unscheduled, nzlb, possible, scheduled))
+            END AS "\0"
     FROM prepared_events
     WHERE event_date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY economy_id, event_date ORDER BY line_id DESC) = 1

@@ -15,7 +15,9 @@ WITH inputs AS (
     FROM forecaster_panel_build
     GROUP BY economy_id
 ), event_counts AS (
-    SELECT economy_id, count(try_strptime(trim(date_text, ' '), '%m/%d/%Y')) AS event_rows FROM raw_events GROUP BY economy_id
+    SELECT economy_id, count(try_strptime(trim(date_text, ' '), '%m/%d/%Y')) AS event_rows
+    FROM raw_events
+    GROUP BY economy_id
 )
 SELECT economy_id, coalesce(months, 0) AS months, coalesce(panel_rows, 0) AS panel_rows,
     coalesce(forecasters, 0) AS forecasters, coalesce(event_rows, 0) AS event_rows, first_month, last_month,

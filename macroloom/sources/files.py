@@ -4,7 +4,7 @@ Such files carry no ids, but "the last line wins" needs an order. It is taken fr
 from the position of the line.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,8 @@ _CHUNK = ("file_path", "block_start")
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV files with a common header as a table of the given schema. See :func:`conform` for names and types."""
     cells = spark.read.options(header=True, escape='"', enforceSchema=False).csv(path)
-    origin = ["_metadata.file_path", "_metadata.file_block_start AS block_start", "monotonically_increasing_id() AS row_no"]
-    return conform(cells.selectExpr("*", *origin), schema)
+    chunk = ["_metadata.file_path", "_metadata.file_block_start AS block_start"]
+    return conform(cells.selectExpr("*", *chunk, "monotonically_increasing_id() AS row_no"), schema)
 
 
 def read_stata_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -74,7 +74,8 @@ def conform(cells: DataFrame, schema: str) -> DataFrame:
     if fields[0].name not in found:
         cells = _with_line_numbers(cells)
         found[fields[0].name] = "string(line_no)"
-    return cells.selectExpr(*named({field.name: _typed(found.get(field.name, "string(NULL)"), field) for field in fields}))
+    typed = {field.name: _typed(found.get(field.name, "string(NULL)"), field) for field in fields}
+    return cells.selectExpr(*named(typed))
 
 
 def _typed(text: str, field: StructField) -> str:
@@ -95,7 +96,7 @@ def _with_line_numbers(cells: DataFrame) -> DataFrame:
     return placed.selectExpr("*", "rows_before + row_no - first_row_no + 1 AS line_no")
 
 
-def _with_rows_before(chunks: DataFrame, order: list[str] | tuple[str, ...]) -> DataFrame:
+def _with_rows_before(chunks: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``rows_before``, the total ``row_count`` of all earlier chunks, as a running sum in two levels."""
     ranges = materialize(chunks.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS range_no"))
     totals = aggregate(ranges, ["range_no"], {"range_rows": "sum(row_count)"})

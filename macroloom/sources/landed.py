@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from macroloom.functions.dates import compact_date, iso_date
 from macroloom.functions.numbers import finite, parse_number
-from macroloom.functions.sql import all_present, first_match, literal, one_of
+from macroloom.functions.sql import all_present, first_match, let, literal, one_of
 from macroloom.functions.text import (
     csv_cells,
     from_line_starting,
@@ -49,14 +49,17 @@ class CsvLayout:
 
     @property
     def lines(self) -> str:
+        """The header and the non-empty lines after it."""
         return non_empty_lines(from_line_starting(_TEXT, self.header_prefix) if self.header_prefix else _TEXT)
 
     def position(self, field: str) -> str:
+        """The field's place in the column ``header``, from 0; null if it has none."""
         places = (f"array_position(header, {literal(name)})" if name else "size(header)" for name in self.fields[field])
         return first_match({f"{place} > 0": f"int({place}) - 1" for place in places})
 
     @property
     def items(self) -> str:
+        """The cells of each data line; null unless the header has every field."""
         readable = all_present(f"{field}_at" for field in self.fields)
         return f"if({readable}, transform(slice(lines, 2, size(lines)), line -> {csv_cells('line')}), NULL)"
 
@@ -71,17 +74,18 @@ class JsonLayout:
     parse_date: Callable[[str], str] = iso_date
 
     def position(self, field: str) -> str:
+        """The field's place in an item."""
         return str(list(self.fields).index(field))
 
     @property
     def items(self) -> str:
+        """The fields of each element that counts, as text; null unless the file is a JSON object."""
         keys = literal(", ".join(f"{key} string" for key in ("type", *self.fields.values())))
         # Elements are decoded one by one, so that an odd one spoils no others.
         elements = f"transform(coalesce(body.{self.array}, array()), element -> from_json(element, {keys}))"
         wanted = f"filter({elements}, element -> element.type = {literal(self.element_type)})"
         cells = f"transform({wanted}, element -> array({', '.join(f'element.{key}' for key in self.fields.values())}))"
-        body = json_object(_TEXT, f"{self.array}: array<string>")
-        return f"transform(array({body}), body -> if(body IS NULL, NULL, {cells}))[0]"
+        return let("body", json_object(_TEXT, f"{self.array}: array<string>"), f"if(body IS NULL, NULL, {cells})")
 
 
 @dataclass(frozen=True)
@@ -117,7 +121,8 @@ class _Opened(NamedTuple):
 
 def dated_records(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
     """One row per dated record of the feeds' files. ``record_no`` is its place among all of its file's records."""
-    return union_all(*(_records(part, "posexplode(items)") for part in _open(files, feeds))).where("obs_date IS NOT NULL")
+    records = (_records(part, "posexplode(items)") for part in _open(files, feeds))
+    return union_all(*records).where("obs_date IS NOT NULL")
 
 
 def numbered_records(files: DataFrame, feeds: Iterable[str], keep_barren_files: bool = False) -> DataFrame:
@@ -174,8 +179,9 @@ def _open_text(files: DataFrame, layouts: Mapping[str, CsvLayout | JsonLayout])
         cell = f"get(item, {field}_at)"
         dates = {feed: layout.parse_date(cell) for feed, layout in owners.items()}
         fields[field] = _by_feed(dates) if field in DATE_FIELDS else parse_number(cell)
-    for other in fields.keys() & set(DATE_FIELDS[1:]):
-        fields["obs_date"] = f"if({other}_at IS NULL OR {fields[other]} IS NOT NULL, {fields['obs_date']}, NULL)"
+    if "edition_date" in fields:
+        lacks_edition = f"edition_date_at IS NOT NULL AND {fields['edition_date']} IS NULL"
+        fields["obs_date"] = f"if({lacks_edition}, NULL, {fields['obs_date']})"
     items = _by_feed({feed: layout.items for feed, layout in layouts.items()})
     contents = {"items": items, "content_size": "coalesce(octet_length(file_text), 0)"}
     return _Opened(derive_once(derive_once(files, positions), contents), fields)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.functions.sql import named
-from macroloom.operators.partitioning import materialize
 from macroloom.operators.reshape import aggregate, derive, enrich
 from macroloom.plans.review.decisions import DECISION, FOLD_CLICKS, IS_EDIT, IS_SEND, SUGGESTION
 from macroloom.plans.review.inbox import current_suggestions
@@ -61,12 +60,12 @@ def stream_review_progress(
         so_far = review_progress(suggestions, start.read(CLICKS) if start.has(CLICKS) else no_clicks)
         start.replace(PROGRESS, derive(so_far, {"batch_id": "-1L"}))
 
-    def recount_changed_runs(version: Version, updates: DataFrame) -> None:
-        batch = materialize(updates)
-        version.upsert(CLICKS, batch)
+    def recount_changed_runs(version: Version, batch: DataFrame) -> None:
+        version.upsert(CLICKS, batch.persist())
         changed = batch.select(*RUN, "batch_id").distinct()
         affected = (rows.join(changed, list(RUN), "left_semi") for rows in (suggestions, version.read(CLICKS)))
         version.upsert(PROGRESS, review_progress(*affected).join(changed, list(RUN)))
+        batch.unpersist()
 
     actions = stream_table(spark, data_dir, "review_actions", files_per_batch)
     drain(folded_actions(actions), output, recount_changed_runs)

@@ -72,8 +72,9 @@ def varx_coefficients(data_dir):
         n, k = model.x.shape
         for equation, betas, errors in zip(VARIABLES, coefficients.T, residuals.T):
             about = {"economy_id": model.economy, "equation": equation, "n": n, "k": k}
+            about["resid_var"] = errors @ errors / (n - k)
             for (term, lag), beta in zip(model.terms, betas):
-                rows.append({**about, "term": term, "lag_months": lag, "beta": beta, "resid_var": errors @ errors / (n - k)})
+                rows.append({**about, "term": term, "lag_months": lag, "beta": beta})
     return rows
 
 

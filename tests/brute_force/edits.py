@@ -67,7 +67,8 @@ def suggestion_token_diff(data_dir):
 
 def suggestion_redlines(data_dir):
     def side(steps, **templates):
-        return "".join(templates.get(op, "").format(html.escape(token).replace("&#x27;", "&#039;")) for op, token in steps)
+        escaped = ((op, html.escape(token).replace("&#x27;", "&#039;")) for op, token in steps)
+        return "".join(templates.get(op, "").format(token) for op, token in escaped)
 
     return [
         {
@@ -81,7 +82,8 @@ def suggestion_redlines(data_dir):
 
 def edit_volume_report(data_dir):
     named = ("grammar", "style", "content")
-    labelled = [{**row, "group": row["category"] if row["category"] in named else "other"} for row in _compared(data_dir)]
+    compared = _compared(data_dir)
+    labelled = [{**row, "group": row["category"] if row["category"] in named else "other"} for row in compared]
     rows = []
     for (group, status), suggestions in grouped(labelled, "group", "status").items():
         ops = Counter(op for row in suggestions for op, _ in row["steps"])

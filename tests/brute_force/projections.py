@@ -43,7 +43,8 @@ def _fits(data_dir, economy, design, in_levels=False):
     """For a design of month -> regressors, each outcome's and horizon's fit with twelve outcome lags added."""
     for outcome, level in _levels(by_month(data_dir, "last_macro_lines").get(economy, {})).items():
         lags = {
-            t: [level.get(t - k) if in_levels else _change(level, t - k - 1, t - k) for k in range(1, 13)] for t in design
+            t: [level.get(t - k) if in_levels else _change(level, t - k - 1, t - k) for k in range(1, 13)]
+            for t in design
         }
         for h in range(25):
             ahead = {t: level.get(t + h) if in_levels else _change(level, t - 1, t + h) for t in design}
@@ -231,7 +232,8 @@ def _first_stages(data_dir):
 
 def gap_first_stage(data_dir):
     return [
-        {"economy_id": economy, "shock": shock, "variable": name, **pick(fit.estimate(i), "n", "beta", "se"), "r2": fit.r2}
+        {"economy_id": economy, "shock": shock, "variable": name, "r2": fit.r2}
+        | pick(fit.estimate(i), "n", "beta", "se")
         for economy, shock, _, _, fit in _first_stages(data_dir)
         if fit.determines(1, 2, 3) and np.ptp(fit.y) > 0
         for i, name in enumerate(GAP_VARIABLES, start=1)

@@ -72,7 +72,7 @@ def file_records(file):
     """The (date, values...) of each record; None if the file can't be read."""
     if file["feed"] == "ffr_dta":
         return _stata_records(file["file_bytes"])
-    text = (file["file_text"] or "").removeprefix("﻿")
+    text = (file["file_text"] or "").removeprefix("\N{BOM}")
     return _json_records(text) if file["feed"] == "ffr_json" else _csv_records(file["feed"], text)
 
 
@@ -133,10 +133,9 @@ def overnight_rate_splice(data_dir):
     for economy in grouped(table_rows(data_dir, "landed_files"), "economy_id"):
         old, new = (_feed_days(data_dir)[economy, feed] for feed in ("ffr_dta", "ffr_json"))
         for day, (file_id, (rate,)) in {**old, **new}.items():
-            origin = {"feed": "ffr_json" if day in new else "ffr_dta", "file_id": file_id}
-            rows.append(
-                {"economy_id": economy, "obs_date": day, "rate_ffr": rate, **origin, "in_both": day in old and day in new}
-            )
+            feed = "ffr_json" if day in new else "ffr_dta"
+            origin = {"feed": feed, "file_id": file_id, "in_both": day in old and day in new}
+            rows.append({"economy_id": economy, "obs_date": day, "rate_ffr": rate, **origin})
     return rows
 
 
@@ -188,7 +187,8 @@ def daily_window_responses(data_dir):
 
 def response_snapshot_publish(data_dir):
     files, events, macro = (
-        grouped(table_rows(data_dir, name), "economy_id") for name in ("landed_files", "prepared_events", "macro_months")
+        grouped(table_rows(data_dir, name), "economy_id")
+        for name in ("landed_files", "prepared_events", "macro_months")
     )
     written = {
         "daily_rows": grouped(daily_rates_build(data_dir), "economy_id"),

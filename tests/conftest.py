@@ -10,6 +10,8 @@ from macroloom.session import build_session
 from tests import made_up
 from tests.support import settings
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the folder under TEST_DATA_DIR that all jobs are checked on")
@@ -23,6 +25,9 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests run many different plans on few rows, so compiling dominates.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -46,7 +51,7 @@ def odd_tables(spark, tmp_path_factory):
 
 @pytest.fixture
 def large_input_plans(spark):
-    """Plan as for a huge input: nothing counts as small, keys turn heavy early, and Spark broadcasts nothing unasked."""
+    """Plan as for a huge input: nothing counts as small, keys turn heavy early, and nothing is broadcast unasked."""
     with settings(spark, {SMALL_INPUT_SETTING: 0, HEAVY_KEY_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 

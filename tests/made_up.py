@@ -18,7 +18,8 @@ from tests.support import add_rows
 
 NOT_FINITE = [None, float("nan"), float("inf"), float("-inf")]
 JUNK = [None, "", " ", ".", "NA", "#N/A", "NaN", "inf", "1e999", "1.5x"]
-WORDS = ["lorem", "it's", "x-ray", "\\cite", "{a}", "<b>", "&amp;", '"', "é", "🙂", " ", "\u0085", "\n", "  ", "\\"]
+WORDS = ["lorem", "it's", "x-ray", "\\cite", "{a}", "<b>", "&amp;", '"', "é", "🙂", "\N{NBSP}", "\N{NEL}", "\n", "\\"]
+ACTION_KINDS = ["accept", "reject", "reset", "save", "send", "publish", "Accept", None]
 MOMENT = datetime.datetime(2025, 3, 9, 2, 30, 0, 999)
 
 
@@ -100,7 +101,8 @@ class _Tables:
     def consensus_forecasts(self):
         for economy, month in self._delivered(self.months):
             for series in ("bcff", "bcei", "combined"):
-                label = {"series": self._maybe(series, ["BCFF", "panel"]), "ym": self._maybe(str(month)[:7], [None, ".-."])}
+                ym = self._maybe(str(month)[:7], [None, ".-."])
+                label = {"series": self._maybe(series, ["BCFF", "panel"]), "ym": ym}
                 flags = {"possible": self._flag(1), "nzlb": self._flag(1)}
                 yield {**self._doubles("consensus_forecasts"), "economy_id": economy, **label, **flags}
 
@@ -118,7 +120,8 @@ class _Tables:
         for economy, month in self._delivered(self.months):
             for sheet in ("gRGDP", "gPGDP", "UNEMP", "unemp"):
                 edition = self._maybe(month and f"{month:%Y%m%d}", ["20200230", "nan", None], 0.01)
-                yield {**self._doubles("staff_forecasts", 0.01), "economy_id": economy, "sheet": sheet, "gbdate": edition}
+                forecasts = self._doubles("staff_forecasts", 0.01)
+                yield {**forecasts, "economy_id": economy, "sheet": sheet, "gbdate": edition}
 
     def prepared_events(self):
         for economy, day in self._delivered(self.events):
@@ -136,14 +139,16 @@ class _Tables:
         for economy, day in self._delivered(self.events):
             spellings = [f"{day:%m/%d/%Y}", f"{day}", f" {day} 14:00:00", "2/30/2020", "TBD"] if day else [None]
             row = {name: self._maybe(str(self._number(0)), JUNK, 0.01) for name in cells}
-            row.update(main=self._maybe("1", ["0", " 1.0 ", "1.9", "NA"], 0.1), unscheduled=self._maybe("0", ["1", "."]))
-            row.update(economy_id=economy, date_text=self._maybe(day and f"{day.month}/{day.day}/{day.year}", spellings))
+            row["main"] = self._maybe("1", ["0", " 1.0 ", "1.9", "NA"], 0.1)
+            row["date_text"] = self._maybe(day and f"{day.month}/{day.day}/{day.year}", spellings)
+            row.update(economy_id=economy, unscheduled=self._maybe("0", ["1", "."]))
             yield {**row, "ed2": "0.1"} if economy == 2 else row
 
     def futures_curve(self):
         for economy, day in self._delivered(self.events):
             for horizon in ("FF2", "ED2", "ED3", "ED4", "ED5", "ED6", "ED7", "ED8", "ed4"):
-                yield {**self._doubles("futures_curve", 0.003), "economy_id": economy, "curve_date": day, "horizon": horizon}
+                point = self._doubles("futures_curve", 0.003)
+                yield {**point, "economy_id": economy, "curve_date": day, "horizon": horizon}
 
     def macro_months(self):
         for economy, month in self._delivered(self.months[:110] + self.months[111:]):
@@ -179,15 +184,18 @@ class _Tables:
             cells = ([str(day), *(self._cell() or "" for _ in header.split("\n")[-1].split(",")[1:])] for day in days)
             return self.random.choice(["\n", "\r\n"]).join([header, "", *map(",".join, cells), "total,1", str(days[0])])
 
-        rates = [{"type": self._maybe("EFFR", ["REPO"]), "effectiveDate": str(d), "percentRate": self._cell()} for d in days]
-        yield {"feed": "ffr_json", "file_text": "﻿" + json.dumps({"refRates": rates[len(days) // 2 :]})}
+        rates = [
+            {"type": self._maybe("EFFR", ["REPO"]), "effectiveDate": str(day), "percentRate": self._cell()}
+            for day in days
+        ]
+        yield {"feed": "ffr_json", "file_text": "\N{BOM}" + json.dumps({"refRates": rates[len(days) // 2 :]})}
         observations = {"fomc": [*map(stata_days, days), None], "FFR": [None, *(self._number(0) for _ in days)]}
         yield {"feed": "ffr_dta", "file_bytes": stata_file(**observations)}
         yield {"feed": "bill_mirror", "file_text": table("date,unit,close")}
         if economy < 3:
             yield {"feed": "curve_local", "file_text": table("note\n2020-01-01,1,2\nDate,SVENY02,SVENY01")}
         if economy == 1:
-            yield {"feed": "ffr_csv", "file_text": table("﻿observation_date, DFF")}
+            yield {"feed": "ffr_csv", "file_text": table("\N{BOM}observation_date, DFF")}
             yield {"feed": "bill_csv", "file_text": table("date,DGS3MO")}
             yield {"feed": "curve_web", "file_text": table("Date,SVENY01,SVENY02")}
 
@@ -205,9 +213,11 @@ class _Tables:
             ]
             payload = json.dumps({"run_id": f"run {run}", "source_path": "paper.tex", "suggestions": suggestions})
             yield {"pushed_at": MOMENT, "payload": payload}
-            for unusable in (payload[:-2], payload + "}", f"[{payload}]", f'{{"run_id": "run {run}", "suggestions": []}}'):
+            idle = json.dumps({"run_id": f"run {run}", "suggestions": []})
+            for unusable in (payload[:-2], payload + "}", f"[{payload}]", idle):
                 yield {"pushed_at": MOMENT, "payload": unusable}
-        for payload in (None, "", "{}", '{"run_id": 7, "suggestions": [{}]}', '{"run_id": "odd", "suggestions": [1, null]}'):
+        odd_runs = [{"run_id": 7, "suggestions": [{}]}, {"run_id": "odd", "suggestions": [1, None]}]
+        for payload in (None, "", "{}", *map(json.dumps, odd_runs)):
             yield {"pushed_at": MOMENT, "payload": payload}
 
     def review_actions(self):
@@ -216,7 +226,7 @@ class _Tables:
                 "action_id": number,
                 "run_id": f"run {self.random.choice([1, 2, 2, 3, 9])}",
                 "suggestion_id": self._maybe(f"s{self.random.randrange(14)}", [None], 0.1),
-                "action_kind": self.random.choice(["accept", "reject", "reset", "save", "send", "publish", "Accept", None]),
+                "action_kind": self.random.choice(ACTION_KINDS),
                 "replacement_text": self._text(),
                 "acted_at": MOMENT + datetime.timedelta(seconds=self.random.randrange(20)),
             }

@@ -103,7 +103,8 @@ def assert_same_rows(df, expected, tolerance=ROUNDING_TOLERANCE):
     for found, wanted in zip(sorted(actual, key=identity), sorted(expected, key=identity)):
         if found != wanted:
             assert found.keys() == wanted.keys()
-            different = {name: (found[name], wanted[name]) for name in found if not _close(found[name], wanted[name], tolerance)}
+            pairs = {name: (found[name], wanted[name]) for name in found}
+            different = {name: pair for name, pair in pairs.items() if not _close(*pair, tolerance)}
             assert not different, {name: found[name] for name in exact}
 
 

@@ -19,22 +19,23 @@ TOKEN_LISTS = st.lists(st.sampled_from("abc"), max_size=12)
 
 
 def test_token_kinds(spark):
-    text = frame(spark, "id int, text string", [(1, "it's  \\cite{a-b}\\🙂\u0085"), (2, ""), (3, None)])
+    text = frame(spark, "id int, text string", [(1, "it's \N{NBSP}\\cite{a-b}\\🙂\N{NEL}"), (2, ""), (3, None)])
     assert [row[1:] for row in tuples(tokenize(text, ["id"], "text"), "token_no", "token", "kind")] == [
         ("it's", "word"),
-        ("  ", "space"),
+        (" \N{NBSP}", "space"),
         ("\\cite", "command"),
         ("{", "other"),
         ("a-b", "word"),
         ("}", "other"),
         ("\\", "other"),
         ("🙂", "other"),
-        ("\u0085", "other"),
+        ("\N{NEL}", "other"),
     ]
 
 
 def test_removal_goes_first_on_a_tie():
-    assert list(edit_script("a b", "b a")) == [("remove", "a"), ("remove", " "), ("equal", "b"), ("add", " "), ("add", "a")]
+    expected = [("remove", "a"), ("remove", " "), ("equal", "b"), ("add", " "), ("add", "a")]
+    assert list(edit_script("a b", "b a")) == expected
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
@@ -59,13 +60,15 @@ def test_a_script_rebuilds_both_sides_of_a_long_text(spark):
 
 
 def push(push_id, *suggestion_ids):
-    return {"push_id": push_id, "payload": json.dumps({"run_id": "r", "suggestions": [{"id": i} for i in suggestion_ids]})}
+    suggestions = [{"id": name} for name in suggestion_ids]
+    return {"push_id": push_id, "payload": json.dumps({"run_id": "r", "suggestions": suggestions})}
 
 
 def test_a_newer_push_replaces_its_run_and_only_malformed_pushes_are_reported(spark, tmp_path):
     data_dir, output_dir = add_rows(tmp_path, "review_inbox", [push(1, "a", "b")]), str(tmp_path / "out")
     review_inbox_load(spark, data_dir, output_dir)
-    add_rows(tmp_path, "review_inbox", [push(2, "c"), {"push_id": 3, "payload": "{}"}, {"push_id": 4, "payload": '{"run'}])
+    idle, cut_off = {"push_id": 3, "payload": "{}"}, {"push_id": 4, "payload": '{"run'}
+    add_rows(tmp_path, "review_inbox", [push(2, "c"), idle, cut_off])
     assert tuples(review_inbox_load(spark, data_dir, output_dir), "suggestion_id") == [("c",)]
     assert tuples(OutputFolder(spark, output_dir).read(MALFORMED_PUSHES), "push_id") == [(4,)]
 
@@ -73,10 +76,13 @@ def test_a_newer_push_replaces_its_run_and_only_malformed_pushes_are_reported(sp
 def test_the_outbox_holds_one_record_per_run_as_last_sent(spark, tmp_path):
     def click(action_id, kind, text=None):
         at = datetime.datetime(2025, 3, 4, 12, 0, action_id)
-        return dict(action_id=action_id, run_id="r", suggestion_id="a", action_kind=kind, replacement_text=text, acted_at=at)
+        target = {"run_id": "r", "suggestion_id": "a"}
+        return {"action_id": action_id, **target, "action_kind": kind, "replacement_text": text, "acted_at": at}
 
     data_dir = add_rows(tmp_path, "review_inbox", [push(1, "b", "a")])
-    for clicks in ([click(1, "accept", "x"), click(2, "send")], [click(3, "save", "y"), click(4, "publish"), click(5, "reject")]):
+    first_visit = [click(1, "accept", "x"), click(2, "send")]
+    second_visit = [click(3, "save", "y"), click(4, "publish"), click(5, "reject")]
+    for clicks in (first_visit, second_visit):
         add_rows(tmp_path, "review_actions", clicks)
         review_decisions_export(spark, data_dir, str(tmp_path / "out"))
     [folder] = OutputFolder(spark, tmp_path / "out").folders(OUTBOX)

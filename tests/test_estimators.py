@@ -28,11 +28,13 @@ from tests.support import frame, tuples
 def test_batched_fits_equal_separate_fits_on_degenerate_designs(seed, rows, regressors, controls):
     random = np.random.default_rng(seed)
     # Few distinct values make redundant and spanned columns common.
-    design = random.integers(0, 2, (rows, regressors + controls)) * 10.0 ** random.integers(-3, 4, regressors + controls)
+    width = regressors + controls
+    design = random.integers(0, 2, (rows, width)) * 10.0 ** random.integers(-3, 4, width)
     responses = np.where(random.random((rows, 4)) < 0.25, np.nan, random.normal(size=(rows, 4)))
     others = np.column_stack([np.ones(rows), design[:, regressors:]])
     for batch in fit_samples(responses, design[:, :regressors], others, np.ones((rows, 1), bool)):
-        for n, k, beta, se, response, regressor in zip(*map(batch.get, ["n", "k", "beta", "se", "response_no", "regressor_no"])):
+        columns = (batch[name] for name in ("n", "k", "beta", "se", "response_no", "regressor_no"))
+        for n, k, beta, se, response, regressor in zip(*columns):
             fit = ols(np.column_stack([responses[:, response], design])[~np.isnan(responses[:, response])].tolist())
             assert n == fit.n
             if fit.determines(*range(1, regressors + 1)):
@@ -59,8 +61,9 @@ def test_projections_recover_a_planted_response_in_every_series(spark):
 
 def test_projection_settings_are_parameters(spark, data_root):
     options = {"horizon": 1, "shock_lags": 0, "outcome_lags": 2, "confidence": 0.95, "aggregation": "sum"}
-    fits = local_projection_irf(spark, str(data_root / "sf0.001"), impute_zeros=True, include_zlb=True, **options)
-    assert set(tuples(fits, "h", "k", "round((hi - beta) / se, 2)")) == {(0, 4, 1.96), (1, 4, 1.96)}
+    options.update(impute_zeros=True, include_zlb=True, controls=["nfp_surp"])
+    fits = local_projection_irf(spark, str(data_root / "sf0.001"), **options)
+    assert set(tuples(fits, "h", "k", "round((hi - beta) / se, 2)")) == {(0, 5, 1.96), (1, 5, 1.96)}
     with pytest.raises(ValueError, match="aggregation"):
         local_projection_irf(spark, str(data_root / "sf0.001"), aggregation="mean")
 
@@ -68,7 +71,8 @@ def test_projection_settings_are_parameters(spark, data_root):
 def test_the_parts_of_a_decomposed_response_add_up(spark, data_root):
     parts = gap_response_decomposition(spark, str(data_root / "sf0.001"), horizon=3)
     signed = parts.selectExpr("shock", "outcome", "h", "if(component = 'total', -beta, contribution) AS part")
-    [(responses, worst)] = tuples(signed.groupBy("shock", "outcome", "h").sum("part"), "count(1)", "max(abs(`sum(part)`))")
+    balances = signed.groupBy("shock", "outcome", "h").sum("part")
+    [(responses, worst)] = tuples(balances, "count(1)", "max(abs(`sum(part)`))")
     assert responses > 0 and worst < 1e-9
 
 
@@ -76,7 +80,8 @@ def test_pooled_regression_is_accurate_far_from_zero(spark, either_plan):
     random = np.random.default_rng(1)
     x = random.normal(size=200)
     y = 2 * x + random.normal(size=200) * x
-    rows = [*((1, a + 1e6, b - 1e6) for a, b in zip(x, y)), (1, None, 1.0), (2, 5.0, 1.0), (2, 5.0, 2.0), (3, None, None)]
+    odd_rows = [(1, None, 1.0), (2, 5.0, 1.0), (2, 5.0, 2.0), (3, None, None)]
+    rows = [*((1, a + 1e6, b - 1e6) for a, b in zip(x, y)), *odd_rows]
     pairs = frame(spark, "key int, a double, b double", rows)
     fits = simple_regressions(pairs, ["key"], [], {(): {"x": "a", "y": "b"}})
     expected = ols(zip(y, x))
@@ -87,7 +92,8 @@ def test_pooled_regression_is_accurate_far_from_zero(spark, either_plan):
 
 def test_pooled_moments_equal_those_of_all_rows(spark):
     data = np.random.default_rng(2).normal(1e5, [1, 2, 0], (60, 3)) @ [[1, 0.5, 0], [0, 1, 0], [0, 0, 1]]
-    rows = frame(spark, "key int, part int, a double, b double, c double", [(1, i % 7, *row) for i, row in enumerate(data)])
+    in_parts = [(1, index % 7, *row) for index, row in enumerate(data)]
+    rows = frame(spark, "key int, part int, a double, b double, c double", in_parts)
     pooled = pool_moments(moments(rows, ["key", "part"], ["a", "b", "c"]), ["key"], "part", "ROWS UNBOUNDED PRECEDING")
     [model] = principal_components(pooled.where("is_last_part"), ["key"], 3, standardize=True).collect()
     correlation = np.corrcoef(data[:, :2].T)[0, 1]

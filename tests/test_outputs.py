@@ -73,7 +73,8 @@ def merge_out_of_order(spark, tmp_path, merge, rows):
 def test_the_rate_history_does_not_depend_on_its_loads(spark, odd_tables, tmp_path, large_input_plans):
     output = merge_out_of_order(spark, tmp_path, merge_downloads, read_table(spark, odd_tables, "landed_files"))
     assert_same_rows(rate_history(output), cross_check(odd_tables, "rate_history_upsert"))
-    assert output.read(MERGED_FILES).count() == sum(row["files"] for row in cross_check(odd_tables, "stream_latest_rates"))
+    feeds = cross_check(odd_tables, "stream_latest_rates")
+    assert output.read(MERGED_FILES).count() == sum(feed["files"] for feed in feeds)
 
 
 def test_the_macro_table_does_not_depend_on_its_loads(spark, odd_tables, tmp_path):
@@ -91,7 +92,8 @@ def published_records(output, table):
     def refuse(constant):
         raise AssertionError(f"{constant} is not JSON")
 
-    lines = [line for part in sorted(Path(*output.folders(table)).glob("*.json")) for line in part.read_text().splitlines()]
+    parts = sorted(Path(*output.folders(table)).glob("*.json"))
+    lines = [line for part in parts for line in part.read_text().splitlines()]
     return [json.loads(line, parse_constant=refuse) for line in lines]
 
 
@@ -116,7 +118,8 @@ def test_publishing_the_forecast_snapshot_again_changes_only_the_build_time(spar
         forecasts.forecast_snapshot_publish(spark, odd_tables, str(tmp_path))
         output = OutputFolder(spark, tmp_path)
         records = {name: published_records(output, Table(name)) for name in output.table_names()}
-        return {**output.metadata, "built_at": None}, {name: sorted(map(json.dumps, rows)) for name, rows in records.items()}
+        texts = {name: sorted(map(json.dumps, rows)) for name, rows in records.items()}
+        return {**output.metadata, "built_at": None}, texts
 
     metadata, records = publish()
     assert metadata["defaults"] == {"series": "bcff", "first_year": 1988, "include_zlb": True}
@@ -129,7 +132,8 @@ def test_the_command_line_stores_a_result_and_explains_mistakes(spark, odd_table
     cli.main(["shock_lag_design", odd_tables, str(tmp_path), "--format", "json", "shock_lags=2"])
     assert capsys.readouterr().out.startswith(f"shock_lag_design\t{tmp_path}/v000001-")
     assert len(published_records(OutputFolder(spark, tmp_path), Table("shock_lag_design"))[0]["event_lags"]) == 2
-    for arguments, message in (([odd_tables, "out", "lags=2"], "lags"), ([str(tmp_path / "absent"), "out"], "does not exist")):
+    mistakes = {"lags": [odd_tables, "out", "lags=2"], "does not exist": [str(tmp_path / "absent"), "out"]}
+    for message, arguments in mistakes.items():
         with pytest.raises(SystemExit):
             cli.main(["shock_lag_design", *arguments])
         assert message in capsys.readouterr().err

@@ -53,7 +53,8 @@ def tables(request, odd_tables, data_root):
 
 def test_estimated_bands_stay_within_their_rank_error(spark, tables):
     revisions = [row for row in cross_check(tables, "revision_values") if row["revised"] and row["survey_year"]]
-    groups = {key: rows for key, rows in grouped(revisions, "survey_year", "variable", "horizon").items() if len(rows) > 1}
+    cells = grouped(revisions, "survey_year", "variable", "horizon")
+    groups = {key: rows for key, rows in cells.items() if len(rows) > 1}
     bands = tuples(approx_revision_bands(spark, tables))
     assert [band[:3] for band in bands] == sorted(groups)
     for band in bands:
@@ -65,7 +66,8 @@ def test_estimated_bands_stay_within_their_rank_error(spark, tables):
 
 
 def test_forecaster_estimates_are_close(spark, tables):
-    named = [row for row in table_rows(tables, "survey_responses") if None not in (row["forecaster_id"], row["survey_year"])]
+    responses = table_rows(tables, "survey_responses")
+    named = [row for row in responses if None not in (row["forecaster_id"], row["survey_year"])]
     periods = [{**row, "period": period} for row in named for period in (str(row["survey_year"]), "all")]
     groups = grouped(periods, "economy_id", "period")
     estimates = tuples(approx_distinct_forecasters(spark, tables))
@@ -76,5 +78,6 @@ def test_forecaster_estimates_are_close(spark, tables):
 
 
 def test_forecaster_estimates_hold_for_large_groups(spark):
-    responses = spark.range(900_000).selectExpr("1 AS economy_id", "id div 450000 AS survey_year", "id % 300000 AS forecaster_id")
-    assert [row.forecasters for row in distinct_forecasters(responses).collect()] == pytest.approx([300_000] * 3, rel=0.05)
+    columns = ["1 AS economy_id", "id div 450000 AS survey_year", "id % 300000 AS forecaster_id"]
+    estimates = distinct_forecasters(spark.range(900_000).selectExpr(*columns))
+    assert [row.forecasters for row in estimates.collect()] == pytest.approx([300_000] * 3, rel=0.05)

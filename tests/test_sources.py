@@ -22,7 +22,7 @@ ELEMENT = '{"type": "EFFR", "effectiveDate": "2020-01-02", "percentRate": true}'
 
 # Feed, content, and the expected status, records and dated records.
 FILES = [
-    ("ffr_csv", '﻿\r\n\r\nnote, DFF ,date\r\n"a,b",1.5,"2020-01-02"\r\n \r\nx,2\r\n', "ok", 3, 1),
+    ("ffr_csv", '\N{BOM}\r\n\r\nnote, DFF ,date\r\n"a,b",1.5,"2020-01-02"\r\n \r\nx,2\r\n', "ok", 3, 1),
     ("ffr_csv", "date,DFF\n", "no_rows", 0, 0),
     ("ffr_csv", "date,dff\n2020-01-02,1", "unreadable", 0, 0),
     ("ffr_csv", "\n", "unreadable", 0, 0),
@@ -54,7 +54,8 @@ def test_files_are_judged_and_quarantined_with_their_content(spark, downloads, t
     checks = landed_file_validation(spark, downloads, str(tmp_path / "out"))
     assert [row[1:] for row in tuples(checks, "file_id", "status", "records", "dated")] == [file[2:] for file in FILES]
     quarantine = OutputFolder(spark, tmp_path / "out").read(QUARANTINE)
-    kept = [text if data is None else bytes(data) for _, text, data in tuples(quarantine, "file_id", "file_text", "file_bytes")]
+    contents = tuples(quarantine, "file_id", "file_text", "file_bytes")
+    kept = [text if data is None else bytes(data) for _, text, data in contents]
     assert kept == [content for _, content, status, *_ in FILES if status != "ok"]
 
 
@@ -90,8 +91,9 @@ def test_absent_optional_inputs_are_empty_and_required_ones_an_error(spark, down
 def test_csv_tables_are_typed_and_numbered_in_file_order(spark, tmp_path):
     folder = tmp_path / "macro_months.csv"
     folder.mkdir()
-    header = "﻿Economy_ID, DATEN ,ZLB,UNRATE,extra\r\n"
-    (folder / "a.csv").write_text(header + "".join(f"1,1/2/2020,1.0,{n},x\r\n" for n in range(1, 2001)), "utf-8", newline="")
+    header = "\N{BOM}Economy_ID, DATEN ,ZLB,UNRATE,extra\r\n"
+    lines = "".join(f"1,1/2/2020,1.0,{n},x\r\n" for n in range(1, 2001))
+    (folder / "a.csv").write_text(header + lines, "utf-8", newline="")
     (folder / "b.csv").write_text(header + "\r\n1,2020-01-02,.,NA\r\n", "utf-8", newline="")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
         rows = tuples(read_table(spark, str(tmp_path), "macro_months"), "line_id", "daten", "zlb", "unrate", "ffr")

@@ -24,7 +24,8 @@ STREAMS = {
 def test_a_stream_resumes_without_losing_or_repeating_rows(spark, odd_tables, tmp_path, stream):
     rows = list(table_rows(odd_tables, STREAMS[stream]))
     random.Random(0).shuffle(rows)
-    data_dir, output_dir = add_rows(tmp_path, "review_inbox", table_rows(odd_tables, "review_inbox")), str(tmp_path / "out")
+    data_dir = add_rows(tmp_path, "review_inbox", table_rows(odd_tables, "review_inbox"))
+    output_dir = str(tmp_path / "out")
     for part in range(2):
         add_rows(data_dir, STREAMS[stream], rows[part::3])
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from macroloom.operators import partitioning
-from macroloom.operators.partitioning import heavy_keys, skew_join, slice_heavy_keys, split_by_range
+from macroloom.operators.partitioning import heavy_keys, many_to_many_join, skew_join, slice_heavy_keys, split_by_range
 from macroloom.operators.percentiles import Measure, percentile_bands
 from macroloom.operators.precedence import first_available, keep_first, keep_last
 from macroloom.operators.timeseries import as_of_join, contiguous_blocks, fill_calendar, vintage_revisions
@@ -24,7 +24,8 @@ def test_a_winning_row_keeps_its_nulls(spark, value_type):
 def test_a_source_is_chosen_whole(spark):
     days = frame(spark, "key int, t int, main int, spare int", [(1, 1, 5, 8), (1, 2, None, 9), (2, 1, None, 7)])
     chosen = first_available(days, ["key"], {"rate": ["main", "spare"]})
-    assert tuples(chosen, "key", "t", "rate", "rate_source") == [(1, 1, 5, "main"), (1, 2, None, "main"), (2, 1, 7, "spare")]
+    expected = [(1, 1, 5, "main"), (1, 2, None, "main"), (2, 1, 7, "spare")]
+    assert tuples(chosen, "key", "t", "rate", "rate_source") == expected
 
 
 @pytest.fixture
@@ -39,6 +40,11 @@ def test_salting_changes_no_join_result(spark, large_input_plans, skewed, how):
     assert tuples(skew_join(skewed, lookup, ["key"], how)) == tuples(skewed.join(lookup, "key", how))
 
 
+def test_a_key_may_be_heavy_on_both_sides(spark, large_input_plans, skewed):
+    right = spark.range(0, 90, numPartitions=2).selectExpr("if(id < 60, id % 2 * 5, id % 15) AS key", "id AS found")
+    assert tuples(many_to_many_join(skewed, right, ["key"])) == tuples(skewed.join(right, "key", "left"))
+
+
 def test_only_heavy_keys_are_sliced(large_input_plans, skewed):
     sliced = slice_heavy_keys(skewed, heavy_keys(skewed, ["key"]), ["key"], "id")
     assert tuples(sliced.groupBy("key", "slice_no").count(), "max(count)")[0][0] < 30
@@ -55,7 +61,8 @@ def test_ranges_cover_every_row_once(spark):
 def test_bands_of_heavy_groups_are_exact(spark, large_input_plans, monkeypatch, most_heavy_keys):
     monkeypatch.setattr(partitioning, "MAX_HEAVY_KEYS", most_heavy_keys)
     value = "CASE key WHEN 1 THEN double(hash(id) % 3) ELSE hash(id) / 1e9 END AS v"
-    rows = spark.range(0, 600_000, numPartitions=8).selectExpr("id", "if(id < 9, 2, id % 2) AS key").selectExpr("key", value)
+    keyed = spark.range(0, 600_000, numPartitions=8).selectExpr("id", "if(id < 9, 2, id % 2) AS key")
+    rows = keyed.selectExpr("key", value)
     with settings(spark, {partitioning.HEAVY_KEY_SETTING: 50_000}):
         measures = {"all": Measure("v"), "rare": Measure("v", "v > 2.146")}
         bands = percentile_bands(rows, ["key"], ["measure"], measures).collect()
@@ -71,7 +78,8 @@ def test_bands_of_heavy_groups_are_exact(spark, large_input_plans, monkeypatch,
 
 def test_calendars_and_blocks(spark):
     months = frame(spark, "key int, t int, v int", [(1, t, t) for t in (1, 2, 5, 7, 8)])
-    assert tuples(fill_calendar(months.where("t < 7"), ["key"], "t"), "t", "v") == [(1, 1), (2, 2), (3, None), (4, None), (5, 5)]
+    filled = fill_calendar(months.where("t < 7"), ["key"], "t")
+    assert tuples(filled, "t", "v") == [(1, 1), (2, 2), (3, None), (4, None), (5, 5)]
     blocks = tuples(contiguous_blocks(months, ["key"], "t"), "block_no", "periods", "gap_before", "is_longest")
     assert blocks == [(1, 2, None, True), (2, 1, 2, False), (3, 2, 1, False)]
 
@@ -88,7 +96,13 @@ def test_as_of_join_skips_null_observations(spark):
 
 @pytest.mark.parametrize(("strict", "after_a_skipped_quarter"), [(False, (0.5, 0.0)), (True, (None, None))])
 def test_revisions_follow_the_target_quarter(spark, strict, after_a_skipped_quarter):
-    rows = [(1, 1, 1.0, 2.0, 3.0), (2, 1, 1.5, 2.5, 3.0), (3, 2, 3.0, 3.5, 4.0), (4, 4, 4.0, 4.0, 4.0), (5, 3, 1.0, 1.0, 1.0)]
+    rows = [
+        (1, 1, 1.0, 2.0, 3.0),
+        (2, 1, 1.5, 2.5, 3.0),
+        (3, 2, 3.0, 3.5, 4.0),
+        (4, 4, 4.0, 4.0, 4.0),
+        (5, 3, 1.0, 1.0, 1.0),
+    ]
     editions = frame(spark, "no int, quarter int, b1 double, f0 double, f1 double", rows).selectExpr("*", "1 AS key")
     revised = vintage_revisions(editions, ["key"], "no", "quarter", ["b1", "f0", "f1"], strict)
     expected = [(None, None), (0.5, 0.5), (0.5, 0.5), after_a_skipped_quarter, (None, None)]
