@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.catalog import ECONOMY
-from macroloom.functions.nested import vector
 from macroloom.functions.numbers import exceeds
 from macroloom.functions.sql import all_present, literal, named
 from macroloom.operators.partitioning import spread
@@ -15,25 +14,25 @@ from macroloom.plans.revisions.responses import CELL, revision_cells, typed_resp
 from macroloom.registry import job
 from macroloom.sources.tables import read_table
 
-# Percentiles are off by at most one rank in this many.
-PERCENTILE_ACCURACY = 1000
+# KLL sketches of this size are off by about 0.1 percent in rank, and take 100 KB each.
+PERCENTILE_SKETCH_SIZE = 4096
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
 
 
 def yearly_revision_bands(responses: DataFrame) -> DataFrame:
     """Estimated bands of each year's revisions, pooled over economies, where there are at least two."""
-    shares = vector(map(literal, BAND.values()))
     aggregates = {}
     for cell, (column, tolerance) in revision_cells().items():
         revision = f"if({exceeds(column, tolerance)}, {column}, NULL)"
         aggregates[cell] = {
             "n": f"count({revision})",
-            "band": f"percentile_approx({revision}, {shares}, {PERCENTILE_ACCURACY})",
+            "sketch": f"kll_sketch_agg_double({revision}, {PERCENTILE_SKETCH_SIZE})",
         }
     typed = typed_responses(spread(responses.where("survey_year IS NOT NULL"), ["survey_year", "survey_quarter"]))
     years = aggregate_side_by_side(typed, ["survey_year"], CELL, aggregates).where(f"n >= {MIN_BAND_VALUES}")
-    return years.selectExpr("survey_year", *CELL, "n", *named({name: f"band[{i}]" for i, name in enumerate(BAND)}))
+    band = {name: f"kll_sketch_get_quantile_double(sketch, {literal(share)})" for name, share in BAND.items()}
+    return years.selectExpr("survey_year", *CELL, "n", *named(band))
 
 
 def distinct_forecasters(responses: DataFrame) -> DataFrame:

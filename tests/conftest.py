@@ -5,12 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from macroloom.operators.partitioning import HEAVY_KEY_SETTING, SMALL_INPUT_SETTING
 from macroloom.session import build_session
 from tests import made_up
-from tests.support import settings
-
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+from tests.support import LARGE_INPUT_PLANS, settings
 
 
 def pytest_addoption(parser):
@@ -25,9 +22,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tests run many different plans on few rows, so compiling dominates.
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -51,8 +45,8 @@ def odd_tables(spark, tmp_path_factory):
 
 @pytest.fixture
 def large_input_plans(spark):
-    """Plan as for a huge input: nothing counts as small, keys turn heavy early, and nothing is broadcast unasked."""
-    with settings(spark, {SMALL_INPUT_SETTING: 0, HEAVY_KEY_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    """Plan as for a huge input."""
+    with settings(spark, LARGE_INPUT_PLANS):
         yield
 
 

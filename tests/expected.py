@@ -3,7 +3,7 @@
 from macroloom.cross_checks import cross_check_names
 from macroloom.registry import all_jobs
 from tests.brute_force import autoregression, edits, projections, rates, regressions, shocks
-from tests.support import ROUNDING_TOLERANCE, assert_same_rows, cross_check
+from tests.support import ROUNDING_TOLERANCE, cross_check
 
 BRUTE_FORCE = {
     name: getattr(module, name)
@@ -21,10 +21,5 @@ def expected_rows(name, data_dir):
     return BRUTE_FORCE[name](data_dir) if name in BRUTE_FORCE else cross_check(data_dir, name)
 
 
-def assert_job_is_right(spark, name, data_dir, needs_rows=False):
-    """Run a job, compare its result, and return it."""
-    expected = expected_rows(name, str(data_dir))
-    assert expected or not needs_rows
-    result = all_jobs()[name](spark, str(data_dir))
-    assert_same_rows(result, expected, SOLVER_TOLERANCE if name in BRUTE_FORCE else ROUNDING_TOLERANCE)
-    return result
+def tolerance(name):
+    return SOLVER_TOLERANCE if name in BRUTE_FORCE else ROUNDING_TOLERANCE

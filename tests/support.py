@@ -15,11 +15,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from macroloom.cross_checks import cross_check_sql
+from macroloom.operators.partitioning import HEAVY_KEY_SETTING, SMALL_INPUT_SETTING
 from macroloom.sources.filesystem import Location
 from macroloom.sources.tables import SCHEMAS
 
 ROUNDING_TOLERANCE = 1e-9
 
+# Nothing counts as small, keys turn heavy early, and nothing is broadcast unasked.
+LARGE_INPUT_PLANS = {SMALL_INPUT_SETTING: 0, HEAVY_KEY_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @contextmanager
 def settings(spark, values):
@@ -91,11 +95,12 @@ def cross_check(data_dir, name):
         return database.sql(cross_check_sql(name)).to_arrow_table().to_pylist(maps_as_pydicts="strict")
 
 
-def assert_same_rows(df, expected, tolerance=ROUNDING_TOLERANCE):
+def assert_same_rows(result, expected, tolerance=ROUNDING_TOLERANCE):
     """Compare a result with dicts in any order. Numbers may differ by the tolerance, but NaN never passes for null."""
-    actual = df.toArrow().to_pylist(maps_as_pydicts="strict")
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    actual = table.to_pylist(maps_as_pydicts="strict")
     assert len(actual) == len(expected)
-    exact = [name for name, kind in df.dtypes if "double" not in kind]
+    exact = [field.name for field in table.schema if "double" not in str(field.type)]
 
     def identity(row):
         return [(row[name] is None, row[name]) for name in exact]
