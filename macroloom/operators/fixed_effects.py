@@ -77,6 +77,7 @@ class _NormalEquations:
 
     @classmethod
     def of_units(cls, rows: pa.Table) -> "_NormalEquations":
+        """The sums over one slice, which holds all rows of its units."""
         periods, period_no = np.unique(to_numpy(rows["period"]), return_inverse=True)
         _, unit_no, sizes = np.unique(to_numpy(rows["unit"]), return_inverse=True, return_counts=True)
         centered = to_numpy(rows["centered"])
@@ -100,6 +101,7 @@ class _NormalEquations:
         return pa.record_batch({**keys, **{name: pa.array([value]) for name, value in sums.items()}})
 
     def __add__(self, other: "_NormalEquations") -> "_NormalEquations":
+        """The sums over both sets of units, on the union of their periods."""
         periods = np.union1d(self.periods, other.periods)
         size = len(periods) + len(self.matrix) - len(self.periods)
         matrix = np.zeros((size, size))

@@ -52,7 +52,9 @@ def map_series(
     keys, result_names = list(by), output.names[len(by) :]
 
     def solve_series(rows: pa.Table) -> pa.Table:
-        order = np.argsort(to_numpy(rows[period]))
+        _, order = np.unique(to_numpy(rows[period]), return_index=True)
+        if len(order) < len(rows):
+            raise ValueError(f"A series has several rows for one {period}; reduce it to one row per period first.")
         parts = list(solve({name: to_numpy(rows[name])[order] for name in rows.column_names if name not in keys}))
         if not parts:
             return arrow_schema.empty_table()

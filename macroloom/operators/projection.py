@@ -55,9 +55,9 @@ def local_projections(
     period: str,
     outcomes: Mapping[str, str],
     spec: Projection,
-    regressors: str = "regressors",
-    controls: str = "controls",
-    samples: str = "samples",
+    regressors: str,
+    controls: str,
+    samples: str = "array(true)",
 ) -> DataFrame:
     """Project each of the ``outcomes`` (name -> level) on a series' shocks, at every horizon and on every sample.
 

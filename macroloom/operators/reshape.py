@@ -76,7 +76,11 @@ def union_all(*frames: DataFrame) -> DataFrame:
 
 
 def enrich(base: DataFrame, keys: Sequence[str], *others: DataFrame, how: str = "left") -> DataFrame:
-    """Join tables that all have one row per key, so that no key can be heavy. ``how='full'`` keeps every key."""
+    """Join tables with one row per key to a ``base`` that has no heavy keys. ``how='full'`` keeps every key.
+
+    That holds once a table is reduced to one row per day or month. Raw lines need
+    :func:`macroloom.operators.partitioning.skew_join`.
+    """
     return reduce(lambda joined, other: joined.join(other, list(keys), how), others, base)
 
 

@@ -88,6 +88,25 @@ def default_projection(macro: DataFrame, prepared: DataFrame, spec: Projection =
     return project(months, shock_terms(spec), spec).where(IS_DETERMINED)
 
 
+def shock_series_calendar(macro: DataFrame, prepared: DataFrame, side: DataFrame, raw: DataFrame) -> DataFrame:
+    """The macro calendar once per shock ``series``, with its ``shock`` and the vector of its ``mandatory`` controls.
+
+    Each event series takes the month's latest main event that has a value for it.
+    """
+    events = announcements(prepared, ["main", "mp1", "ff4", "mps", "bs", *FUTURES, *MARKET_CONTROLS])
+    events = with_policy_shock(with_raw_terms(with_outside_shocks(events, side), raw), prepared, side)
+    latest_main = {}
+    for name, column in EVENT_SHOCKS.items():
+        event = record({"shock": column, "mandatory": vector(MANDATORY_CONTROLS.get(name, []))})
+        latest_main[name] = monthly_value(f"if({column} IS NULL, NULL, {event})")
+    surprises = aggregate(events, ECONOMY_MONTH, latest_main)
+    months = enrich(outcome_months(macro), ECONOMY_MONTH, surprises, monthly_side_values(side, {"tffr": "tffr"}))
+
+    series = {name: {"shock": f"{name}.shock", "mandatory": f"{name}.mandatory"} for name in EVENT_SHOCKS}
+    series["dtffr"] = {"shock": "dtffr", "mandatory": vector([])}
+    return stack(with_target_change(months), _MONTH, ["series"], series)
+
+
 @job
 def outcome_horizon_responses(spark: SparkSession, data_dir: str, horizon: int = catalog.HORIZON) -> DataFrame:
     """The cumulative change of each macro outcome from the month before to every month up to ``horizon`` ahead."""
@@ -168,21 +187,9 @@ def shock_series_projections(spark: SparkSession, data_dir: str, **settings: flo
     macro, prepared = read_tables(spark, data_dir, "macro_months", "prepared_events")
     side, raw = read_tables(spark, data_dir, "side_series", "raw_events", optional=True)
     spec, series = Projection(**settings), [*ECONOMY, "series"]
-
-    events = announcements(prepared, ["main", "mp1", "ff4", "mps", "bs", *FUTURES, *MARKET_CONTROLS])
-    events = with_policy_shock(with_raw_terms(with_outside_shocks(events, side), raw), prepared, side)
-    latest_main = {}
-    for name, column in EVENT_SHOCKS.items():
-        event = record({"shock": column, "mandatory": vector(MANDATORY_CONTROLS.get(name, []))})
-        latest_main[name] = monthly_value(f"if({column} IS NULL, NULL, {event})")
-    sources = aggregate(events, ECONOMY_MONTH, latest_main), monthly_side_values(side, {"tffr": "tffr"})
-    months = with_target_change(enrich(outcome_months(macro), ECONOMY_MONTH, *sources))
-
-    values = {name: {"shock": f"{name}.shock", "mandatory": f"{name}.mandatory"} for name in EVENT_SHOCKS}
-    shocks = stack(months, _MONTH, ["series"], {**values, "dtffr": {"shock": "dtffr", "mandatory": vector([])}})
     lags = vector(event_lags("shock", spec.shock_lags, series, "month_no"))
     terms = {"regressors": vector(["shock"]), "controls": f"concat({lags}, mandatory)"}
-    fits = project(shocks, terms, spec, by=series).where(IS_DETERMINED)
+    fits = project(shock_series_calendar(macro, prepared, side, raw), terms, spec, by=series).where(IS_DETERMINED)
     return fits.selectExpr(*ECONOMY, "series AS shock", *ESTIMATES, *BAND)
 
 
@@ -228,6 +235,7 @@ def projection_sample_sweep(spark: SparkSession, data_dir: str, **settings: floa
     designs = {impute: shock_terms(spec, impute) for impute in (False, True)}
     months = shock_calendar(outcome_months(macro), prepared)
     variants = derive_side_by_side(months, [*_MONTH, "unscheduled"], ["impute_zeros"], designs)
-    fits = project(variants, {}, spec, samples, by=[*ECONOMY, "impute_zeros"]).where(IS_DETERMINED)
+    terms = {"regressors": "regressors", "controls": "controls"}
+    fits = project(variants, terms, spec, samples, by=[*ECONOMY, "impute_zeros"]).where(IS_DETERMINED)
     switches = {name: element_of([getattr(sample, name) for sample in samples], "sample_no") for name in _SWITCHES}
     return fits.selectExpr(*ECONOMY, *named(switches), "impute_zeros", *ESTIMATES)

@@ -9,7 +9,7 @@ from macroloom.operators.components import moments, pool_moments, principal_comp
 from macroloom.operators.fixed_effects import two_way_regression
 from macroloom.operators.least_squares import fit_samples
 from macroloom.operators.projection import Projection, local_projections
-from macroloom.operators.regression import simple_regressions
+from macroloom.operators.regression import fitted_values, simple_regressions
 from macroloom.plans.estimation.gap_studies import gap_response_decomposition
 from macroloom.plans.estimation.projections import local_projection_irf
 from macroloom.plans.estimation.vector_autoregression import (
@@ -59,6 +59,12 @@ def test_projections_recover_a_planted_response_in_every_series(spark):
         assert fit.se < 0.1 * fit.strength
 
 
+def test_a_series_with_repeated_periods_is_refused(spark):
+    lines = frame(spark, "key int, t int, y double", [(1, 1, 1.0), (1, 1, 2.0)])
+    with pytest.raises(Exception, match="one row per period"):
+        fitted_values(lines, ["key"], "t", "y", "array(1D)").collect()
+
+
 def test_projection_settings_are_parameters(spark, data_root):
     options = {"horizon": 1, "shock_lags": 0, "outcome_lags": 2, "confidence": 0.95, "aggregation": "sum"}
     options.update(impute_zeros=True, include_zlb=True, controls=["nfp_surp"])
