@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.operators.reshape import aggregate, derive
-from macroloom.session import new_work_folder
+from macroloom.session import SHUFFLE_PARTITIONS, new_work_folder
 
 SMALL_INPUT_SETTING = "spark.macroloom.smallInputBytes"
 HEAVY_KEY_SETTING = "spark.macroloom.heavyKeyRows"
@@ -69,7 +69,7 @@ def partition_for_compute(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    tasks = cores if is_small(df) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = cores if is_small(df) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     return df.repartition(tasks, *keys)
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,7 @@ SETTINGS = {
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -54,5 +56,22 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         return [future.result() for future in running]
 
 
+@contextmanager
+def state_partitions_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """Give streams started in this block one state store per core at most. A cluster's setting is left alone.
+
+    Adaptive execution can't merge state partitions, and each of them writes files of its own in every batch.
+    """
+    configured, cores = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if configured <= cores or not _runs_on_one_machine(spark):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 def _runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -17,9 +17,11 @@ class Location:
         self.path = path
 
     def exists(self) -> bool:
+        """Whether anything is at this location."""
         return self._files.exists(self._path)
 
     def is_folder(self) -> bool:
+        """Whether a folder is at this location."""
         return self._files.isDirectory(self._path)
 
     def names(self) -> list[str]:
@@ -33,6 +35,7 @@ class Location:
         return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
+        """The whole file, as UTF-8."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

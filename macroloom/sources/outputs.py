@@ -72,9 +72,11 @@ class _Tables:
         self._entries = entries
 
     def table_names(self) -> list[str]:
+        """The names of all tables held."""
         return sorted(self._entries)
 
     def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
         return table.name in self._entries
 
     def folders(self, table: Table) -> list[str]:

@@ -23,7 +23,10 @@ PROGRESS = latest_rows_table("progress", RUN)
 
 
 def folded_actions(actions: DataFrame) -> DataFrame:
-    """Each suggestion's folded clicks and their distinct number. A run's sends fold under a null suggestion id."""
+    """Each suggestion's folded clicks and their distinct number. A run's sends fold under a null suggestion id.
+
+    A copy may come at any time, so an exact count has to remember every id. That state is spread by id, not by run.
+    """
     distinct = actions.where(f"({IS_EDIT}) OR {IS_SEND}").dropDuplicates(["action_id"])
     keyed = derive(distinct, {"suggestion_id": f"if({IS_SEND}, NULL, suggestion_id)"})
     return aggregate(keyed, SUGGESTION, {**FOLD_CLICKS, "actions": "count(1)"})

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from macroloom.operators.precedence import keep_last
 from macroloom.operators.reshape import derive
+from macroloom.session import state_partitions_for_one_machine
 from macroloom.sources.outputs import OutputFolder, Table, Version
 from macroloom.sources.tables import empty_table
 
@@ -31,7 +32,9 @@ def drain(stream: DataFrame, output: OutputFolder, write: WriteBatch) -> None:
             write(version, derive(batch, {"batch_id": f"{batch_id}L"}))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output.path}/_stream")
-    writer.foreachBatch(commit).trigger(availableNow=True).start().awaitTermination()
+    with state_partitions_for_one_machine(output.spark):
+        query = writer.foreachBatch(commit).trigger(availableNow=True).start()
+    query.awaitTermination()
     if not output.version:
         commit(empty_table(output.spark, stream.schema.toDDL()), -1)
 

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from macroloom.session import SHUFFLE_PARTITIONS
 from macroloom.streaming.markets import stream_latest_rates, stream_monthly_event_totals
 from macroloom.streaming.reviews import stream_decision_state, stream_review_progress
 from macroloom.streaming.surveys import stream_nowcast_revisions, stream_revision_shares
-from tests.support import add_rows, assert_same_rows, cross_check, stop_at_commit, table_rows
+from tests.support import add_rows, assert_same_rows, cross_check, settings, stop_at_commit, table_rows
 
 STREAMS = {
     stream_decision_state: "review_actions",
@@ -39,6 +40,13 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, odd_tables, tm
     assert_same_rows(stream(spark, data_dir, output_dir), cross_check(odd_tables, stream.__name__))
 
 
+def test_one_machine_gets_no_more_state_stores_than_cores(spark, odd_tables, tmp_path):
+    with settings(spark, {SHUFFLE_PARTITIONS: 2000}):
+        stream_decision_state(spark, odd_tables, str(tmp_path))
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "2000"
+    assert len(list(tmp_path.glob("_stream/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "prepared_events.parquet").mkdir()
     assert stream_monthly_event_totals(spark, str(tmp_path)).isEmpty()
