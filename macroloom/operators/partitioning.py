@@ -10,7 +10,9 @@ Two session settings steer this. They change plans, never results.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,9 @@ from pyspark.sql import functions as F
 
 from macroloom.operators.reshape import aggregate, derive
 from macroloom.session import SHUFFLE_PARTITIONS, new_work_folder
+from macroloom.sources.filesystem import Location
+
+Materialize = Callable[[DataFrame], DataFrame]
 
 SMALL_INPUT_SETTING = "spark.macroloom.smallInputBytes"
 HEAVY_KEY_SETTING = "spark.macroloom.heavyKeyRows"
@@ -75,9 +80,17 @@ def partition_for_compute(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, into the shared work folder, where it survives the loss of any executor."""
-    path = new_work_folder(df.sparkSession, "intermediate")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, new_work_folder(df.sparkSession, "intermediate"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
+    """A :func:`materialize` for tables that nothing reads after this block. They are removed when it ends."""
+    folder = new_work_folder(spark, "scratch")
+    try:
+        yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        Location(spark, folder).remove()
 
 
 def reusable(df: DataFrame) -> DataFrame:
@@ -111,16 +124,14 @@ def slice_heavy_keys(
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner, left or semi join in which one key may hold any share of ``facts``.
+    """An inner, left, semi or anti join in which one key may hold any share of ``facts``.
 
-    Heavy keys are salted, and only their ``lookup`` rows are copied. Adaptive execution can't be relied on here: it
-    doesn't split a join whose other side comes straight from an aggregation on the join keys.
+    Adaptive execution splits a heavy partition only if both sides of the join come straight from a shuffle, which a
+    ``lookup`` that was just aggregated by the same keys does not. Joining on the keys' hash as well gives each side,
+    and whatever follows the join, a shuffle of its own.
     """
-    if is_small(facts):
-        return facts.join(lookup, list(keys), how)
-    heavy = heavy_keys(facts, keys)
-    copies = _copy_to_slices(lookup, heavy, keys).drop("slices")
-    return slice_heavy_keys(facts, heavy, keys).join(copies, [*keys, "slice_no"], how).drop("slice_no")
+    route = {"key_route": f"hash({', '.join(keys)})"}
+    return derive(facts, route).join(derive(lookup, route), [*route, *keys], how).drop(*route)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -139,3 +150,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 def _copy_to_slices(df: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
     marked = df.join(F.broadcast(heavy), list(keys), "left")
     return derive(marked, {"slice_no": "explode(sequence(0, coalesce(slices, 1) - 1))"})
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

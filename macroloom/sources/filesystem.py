@@ -34,6 +34,10 @@ class Location:
         """The bytes stored at or under this location."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def remove(self) -> None:
+        """Delete the file or folder. Only for locations that this run named and made itself."""
+        self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         """The whole file, as UTF-8."""
         stream = self._files.open(self._path)
