@@ -170,7 +170,8 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "words": f"regexp_extract_all(text, {literal(WORD)}, 0)",
         "lines": f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})",
     }
-    split = derive_once(derive_once(texts, parts), {"windows": _sorted_windows("words")})
+    keyed = derive_once(derive_once(texts, parts), {"keys": _window_keys("words")})
+    split = derive_once(keyed, {"windows": _suspect_windows("words", "keys")})
     signals = {
         "n_words": "size(words)",
         "word_chars": "length(array_join(words, ''))",
@@ -179,7 +180,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _words_in_repeats("windows"),
         "n_lines": "size(lines)",
         "n_distinct_words": "size(array_distinct(words))",
-        "n_stop_words": f"size(filter(words, word -> {one_of('word', STOP_WORDS)}))",
+        "n_stop_words": f"size(filter(words, word -> {_is_stop_word('word')}))",
         "n_plain_words": _matches(r"(?<!\S)[(\"“„«¿¡]?\p{L}[\p{L}\p{M}'’-]*+[.,;:!?]?[)\"”“»]?[.,]?(?!\S)"),
         "n_capital_words": _matches(r"\p{Lu}{2,}+(?!\p{Ll})"),
         "n_sentences": _matches(r"[.!?](?<![.!?]{2})(?!\S)"),
@@ -191,10 +192,24 @@ def _matches(pattern: str) -> str:
     return f"regexp_count(text, {literal(pattern)})"
 
 
-def _sorted_windows(words: str) -> str:
-    """Every three-word window and its ``start``, sorted so that equal windows are neighbours."""
-    window = f"named_struct('words', concat_ws(' ', word, {words}[at + 1], {words}[at + 2]), 'start', at)"
-    return f"sort_array(transform(slice({words}, 1, greatest(size({words}) - 2, 0)), (word, at) -> {window}))"
+def _is_stop_word(word: str) -> str:
+    """Spark looks strings up in a tree, but numbers in a hash table. So most words are turned away by their hash."""
+    hashes = ", ".join(f"hash({literal(stop_word)})" for stop_word in STOP_WORDS)
+    return f"hash({word}) IN ({hashes}) AND {one_of(word, STOP_WORDS)}"
+
+
+def _window_keys(words: str) -> str:
+    """For each three-word window one number, with its hash above its start. Numbers sort far faster than strings."""
+    key = f"shiftleft(bigint(hash(word, {words}[at + 1], {words}[at + 2])), 32) | at"
+    return f"sort_array(transform(slice({words}, 1, greatest(size({words}) - 2, 0)), (word, at) -> {key}))"
+
+
+def _suspect_windows(words: str, keys: str) -> str:
+    """The ``words`` and ``start`` of the windows whose hash repeats, sorted so that equal windows are neighbours."""
+    same_hash = " OR ".join(f"shiftright(key ^ get({keys}, at {step}), 32) = 0" for step in ("- 1", "+ 1"))
+    starts = f"transform(filter({keys}, (key, at) -> {same_hash}), key -> int(key & {2**31 - 1}))"
+    window = f"named_struct('words', concat_ws(' ', {words}[at], {words}[at + 1], {words}[at + 2]), 'start', at)"
+    return f"sort_array(transform({starts}, at -> {window}))"
 
 
 def _words_in_repeats(windows: str) -> str:
