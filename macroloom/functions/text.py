@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import uuid
 
 from macroloom.functions.sql import first_match, let, literal, one_of
 
@@ -37,6 +38,8 @@ BYTE_ORDER_MARK = "\N{BOM}"
 CSV_CELL = r',( *+"(?:[^"]++|"")*+" *+(?=,|\z)|[^,]*+)'
 QUOTED_CELL = r'(?s)^ *"(.*)" *\z'
 
+_UNGUESSABLE_NAME = f"n{uuid.uuid4().hex}"
+
 
 def tokens(text: str) -> str:
     """The text as an array of tokens that join back into exactly that text."""
@@ -99,10 +102,12 @@ def csv_cells(line: str) -> str:
 def json_object(text: str, fields: str) -> str:
     """The given fields of a well-formed JSON object; null for any other text.
 
-    ``from_json`` alone returns the leading fields of a cut-off document and ignores trailing text. So the document is
-    wrapped in an object whose last field is only reached if everything before it parses.
+    ``from_json`` alone returns the leading fields of a cut-off document and ignores trailing text. So the text is put
+    in an array, before an end marker. Both have a random name, which the text can't imitate, and so the text is one
+    whole value exactly if the marker comes second.
     """
-    wrapped = f"""concat('{{"document":', {text}, ',"complete":true}}')"""
-    schema = literal(f"document struct<{fields}>, complete boolean")
+    name = _UNGUESSABLE_NAME
+    wrapped = f"""concat('{{"{name}":[', {text}, ',{{"{name}":true}}]}}')"""
+    schema = literal(f"{name} array<struct<{fields}, {name}: boolean>>")
     parsed = f"from_json({wrapped}, {schema}, map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
-    return let("parsed", parsed, "if(parsed.complete, parsed.document, NULL)")
+    return let("items", f"{parsed}.{name}", f"if(get(items, 1).{name}, items[0], NULL)")
