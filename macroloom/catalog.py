@@ -7,6 +7,9 @@ ECONOMY = ("economy_id",)
 ECONOMY_MONTH = ("economy_id", "month_no")
 ECONOMY_EVENT = ("economy_id", "event_date")
 
+# The id of the one economy that a table without an economy column describes.
+SOLE_ECONOMY = 1
+
 # Quarters ahead that a forecast vector covers; 0 is the current quarter.
 FORECAST_HORIZONS = range(5)
 
@@ -58,12 +61,17 @@ CONSENSUS_SHOCKS = ("mp1", "ff4", "ed4", "mps", "mp1_std", "ff4_std", "ed4_std",
 # Default settings of the impulse responses.
 HORIZON = 24
 SHOCK_LAGS = 8
+WHITENING_LAGS = 8
 OUTCOME_LAGS = 12
 MACRO_LAGS = 12
 CONFIDENCE = 0.9
 SAMPLE_YEARS = (1993, 2025)
 PANDEMIC_MONTHS = ((2020, 3), (2021, 3))
 
+# Scaled responses answer a shock that moves the policy rate, or the two-year yield, by this many basis points.
+POLICY_MOVE_BP = 50
+YIELD_MOVE_BP = 10
+
 # First year of the forecast-gap studies.
 GAP_FIRST_YEAR = 1988
 

@@ -31,6 +31,11 @@ def slash_date(text: str) -> str:
     return f"try_to_date({_if_shaped(text, pattern)}, 'M/d/yyyy')"
 
 
+def any_date(text: str) -> str:
+    """The date spelled ``yyyy-MM-dd``, with or without a time, or ``M/d/yyyy``; else null."""
+    return f"coalesce({iso_date(text, allow_time=True)}, {slash_date(text)})"
+
+
 def is_month_label(text: str) -> str:
     """Whether the text is exactly ``yyyy-MM``."""
     pattern = literal(r"^\d{4}-(?:0[1-9]|1[0-2])\z")

@@ -61,6 +61,7 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def over(by: Sequence[str], order: str = "", frame: str = "") -> str:
-    """A window clause."""
+    """A window clause. Without ``by``, all rows are one series."""
+    partitioning = f"PARTITION BY {', '.join(by)}" if by else ""
     ordering = f" ORDER BY {order} {frame}" if order else ""
-    return f"OVER (PARTITION BY {', '.join(by)}{ordering})"
+    return f"OVER ({partitioning}{ordering})"

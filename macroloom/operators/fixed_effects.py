@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.nested import vector
 from macroloom.functions.sql import all_present, named, over
 from macroloom.operators.matrices import to_numpy
-from macroloom.operators.partitioning import heavy_keys, is_small, partition_for_compute, reusable, slice_heavy_keys
+from macroloom.operators.partitioning import partition_for_compute, slice_heavy_keys
 from macroloom.operators.reshape import derive
 
 # Partial sums that one task merges.
@@ -37,12 +37,7 @@ def two_way_regression(
     ``n``, ``units`` and ``periods`` and the array ``beta``, which is null unless the data determine all of it.
     """
     values = [*regressors, response]
-    panel = reusable(df.where(all_present(values)))
-    if is_small(panel):
-        sliced, merge_levels = derive(panel, {"slice_no": "0"}), []
-    else:
-        sliced = slice_heavy_keys(panel, heavy_keys(panel, by), by, unit)
-        merge_levels = [f"int(slice_no div {MERGE_FAN_IN})", "0"]
+    sliced = slice_heavy_keys(df.where(all_present(values)), by, unit)
     slices = [*by, "slice_no"]
     own = over([*slices, unit])
     deviations = vector(f"if(min({v}) {own} < max({v}) {own}, {v} - avg({v}) {own}, 0D)" for v in values)
@@ -63,7 +58,7 @@ def two_way_regression(
 
     schema = "".join(f"{key} {df.schema[key].dataType.simpleString()}, " for key in by) + _SUMS_SCHEMA
     sums = centered.groupBy(*slices).applyInArrow(sum_units, schema)
-    for parent in merge_levels:
+    for parent in (f"int(slice_no div {MERGE_FAN_IN})", "0"):
         sums = derive(sums, {"slice_no": parent}).groupBy(*slices).applyInArrow(merge, schema)
     solved = sums.withColumn("beta", solve("cross_products"))
     return solved.selectExpr(*by, "n", "units", "bigint(size(periods)) AS periods", "beta")

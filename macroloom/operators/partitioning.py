@@ -1,70 +1,49 @@
 """Keeping tasks even: heavy keys are split, tiny inputs are spread, shared intermediates are written once.
 
-Two session settings steer this. They change plans, never results.
-
-``spark.macroloom.smallInputBytes``
-    Inputs up to this size fit one task whatever their keys, so no pass is spent on looking for heavy ones.
-``spark.macroloom.heavyKeyRows``
-    A key with more rows than this is split into slices of about that many rows.
+Every operator has one plan, whatever the size of its input. The session setting ``spark.macroloom.heavyKeyRows`` says
+how many rows of one key a task should get where keys are sliced. It never changes a result.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from macroloom.operators.reshape import aggregate, derive
-from macroloom.session import SHUFFLE_PARTITIONS, new_work_folder
+from macroloom.functions.sql import quoted
+from macroloom.operators.reshape import aggregate, derive, row_counts
+from macroloom.session import SHUFFLE_PARTITIONS, new_work_folder, runs_on_one_machine
 from macroloom.sources.filesystem import Location
 
 Materialize = Callable[[DataFrame], DataFrame]
 
-SMALL_INPUT_SETTING = "spark.macroloom.smallInputBytes"
 HEAVY_KEY_SETTING = "spark.macroloom.heavyKeyRows"
 
-# Bounds every broadcast that the library asks for. Lighter keys beyond it take the ordinary, equally exact path.
-MAX_HEAVY_KEYS = 100_000
-
 # Spark doesn't cut files into pieces smaller than this.
 MIN_SPLIT_BYTES = 4 << 20
 
 
-def small_input_bytes(spark: SparkSession) -> int:
-    """The size up to which an input counts as small."""
-    return int(spark.conf.get(SMALL_INPUT_SETTING, str(128 << 20)))
-
-
 def heavy_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key counts as heavy."""
+    """The number of rows above which a key is sliced."""
     return int(spark.conf.get(HEAVY_KEY_SETTING, "250000"))
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The total size of everything ``df`` reads, from metadata. A source of unknown size counts as huge."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
-
-
-def is_small(df: DataFrame) -> bool:
-    """Whether everything ``df`` reads would fit one task."""
-    return input_bytes(df) <= small_input_bytes(df.sparkSession)
-
-
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Use all cores for costly work on an input too small for Spark to split, which a micro-batch usually is.
+    """Use all cores for costly work on files too small for Spark to split, which a micro-batch usually is.
 
-    Larger inputs are left as they are.
+    Other inputs are left as they are.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.isStreaming or input_bytes(df) <= min(cores * MIN_SPLIT_BYTES, small_input_bytes(spark)):
-        return df.repartition(cores, *keys)
-    return df
+    if not df.isStreaming:
+        files = df.inputFiles()
+        if not 0 < len(files) < cores or sum(Location.of_uri(spark, f).size() for f in files) > cores * MIN_SPLIT_BYTES:
+            return df
+    return df.repartition(cores, *keys)
 
 
 def partition_for_compute(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,7 +53,7 @@ def partition_for_compute(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    tasks = cores if is_small(df) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    tasks = cores if runs_on_one_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     return df.repartition(tasks, *keys)
 
 
@@ -93,11 +72,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
         Location(spark, folder).remove()
 
 
-def reusable(df: DataFrame) -> DataFrame:
-    """Prepare ``df`` for several passes: materialize it, unless computing it again is cheaper."""
-    return df if is_small(df) else materialize(df)
-
-
 def split_by_range(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
     """Cut ``df`` into equally wide ranges of a whole-number column, lowest first. Each scan skips the other ranges."""
     low, high = df.selectExpr(f"coalesce(min({column}), 0)", f"coalesce(max({column}), 0)").first()
@@ -105,24 +79,6 @@ def split_by_range(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
     return [df.where(f"{column} BETWEEN {start} AND {end - 1}") for start, end in pairwise(starts)]
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The heaviest keys, at most ``MAX_HEAVY_KEYS``, with the number of ``slices`` that each needs."""
-    limit = heavy_key_rows(df.sparkSession)
-    sized = aggregate(df, keys, {"slices": f"int(ceil(count(1) / {limit}))"}).where("slices > 1")
-    return sized.orderBy(F.desc("slices"), *keys).limit(MAX_HEAVY_KEYS)
-
-
-def slice_heavy_keys(
-    df: DataFrame, heavy: DataFrame, keys: Sequence[str], unit: str = "spark_partition_id()"
-) -> DataFrame:
-    """Add ``slice_no``, which is 0 for ordinary keys. Rows with the same key and ``unit`` share a slice.
-
-    Slicing by input partition splits identical rows too, and a retried task slices them the same way.
-    """
-    marked = df.join(F.broadcast(heavy), list(keys), "left")
-    return derive(marked, {"slice_no": f"pmod(hash({unit}), coalesce(slices, 1))"}).drop("slices")
-
-
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold any share of ``facts``.
 
@@ -130,26 +86,43 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     ``lookup`` that was just aggregated by the same keys does not. Joining on the keys' hash as well gives each side,
     and whatever follows the join, a shuffle of its own.
     """
-    route = {"key_route": f"hash({', '.join(keys)})"}
+    route = {"key_route": f"hash({', '.join(keys) or 0})"}
     return derive(facts, route).join(derive(lookup, route), [*route, *keys], how).drop(*route)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which a key may be heavy on either side. Its matches are then spread over a grid of tasks."""
-    if is_small(right):
-        return skew_join(left, right, keys)
-    heavy = heavy_keys(right, keys)
-    sliced = derive(slice_heavy_keys(right, heavy, keys), {"matched": "true"})
-    copies = _copy_to_slices(left, heavy, keys)
-    grid = {"slice_no": "right_slice_no", "slices": "right_slices"}
-    joined = skew_join(copies.withColumnsRenamed(grid), sliced.withColumnsRenamed(grid), [*keys, "right_slice_no"])
-    # A heavy key has matches, so a copy that met an empty slice is not an unmatched row.
-    return joined.where("matched OR right_slices IS NULL").drop("matched", *grid.values())
+def slice_heavy_keys(df: DataFrame, keys: Sequence[str], unit: str) -> DataFrame:
+    """Add ``slice_no``, which is 0 for ordinary keys. Rows with the same key and ``unit`` share a slice."""
+    sizes = aggregate(df, keys, {"slices": f"int(ceil(count(1) / {heavy_key_rows(df.sparkSession)}))"})
+    marked = skew_join(df, sizes.where("slices > 1"), keys)
+    return derive(marked, {"slice_no": f"pmod(hash({unit}), coalesce(slices, 1))"}).drop("slices")
 
 
-def _copy_to_slices(df: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    marked = df.join(F.broadcast(heavy), list(keys), "left")
-    return derive(marked, {"slice_no": "explode(sequence(0, coalesce(slices, 1) - 1))"})
+def many_to_many_join(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Left joins that give every combination of a key's matches, in tasks that are sized by their output.
+
+    Each table's rows of a key are cut into slices so small that one slice of every table makes about ``heavyKeyRows``
+    combinations. The slices span a grid, and each cell of it is joined on its own.
+    """
+    tables = {f"rows_{number}": table for number, table in enumerate([base, *others])}
+    sizes = row_counts(tables, keys)
+    slice_rows = math.ceil(heavy_key_rows(base.sparkSession) ** (1 / len(tables)))
+    slices = {name: f"greatest(ceil({name} / {slice_rows}), 1L)" for name in tables}
+    cell = [*keys, *(f"slice_of_{name}" for name in tables)]
+
+    def in_cells(own: str) -> DataFrame:
+        rows, row_hash = skew_join(tables[own], sizes, keys), f"xxhash64({', '.join(map(quoted, tables[own].columns))})"
+        for name, count in slices.items():
+            numbers = f"pmod({row_hash}, {count})" if name == own else f"explode(sequence(0L, {count} - 1))"
+            rows = derive(rows, {f"slice_of_{name}": numbers})
+        return partition_for_compute(rows, cell)
+
+    first, *rest = tables
+    joined = in_cells(first)
+    for name in rest:
+        matches = derive(in_cells(name).drop(*tables), {"matched": "true"})
+        # A cell may be empty by chance. That makes a row unmatched only if its key has no matches at all.
+        joined = joined.join(matches, cell, "left").where(f"matched OR coalesce({name}, 0) = 0").drop("matched")
+    return joined.drop(*tables, *cell[len(keys) :])
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Exact percentile bands for groups of any size."""
+"""Exact percentile bands for groups of any size.
+
+The input is read once and reduced to a count per group and value. Ranks come from running totals in two levels: over a
+group's value ranges, and then inside the few ranges that hold a wanted rank. So no task sees all values of a group.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +10,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from macroloom.functions.nested import vector
-from macroloom.functions.sql import literal
-from macroloom.operators.partitioning import heavy_key_rows, heavy_keys, is_small
-from macroloom.operators.reshape import Label, LabelledColumns, aggregate, aggregate_side_by_side, derive
+from macroloom.functions.sql import element_of, literal, named, over
+from macroloom.operators.reshape import Label, aggregate, derive, stack
 
 BAND = {"p5": 0.05, "p50": 0.5, "p95": 0.95}
 MIN_BAND_VALUES = 2
 
-# The sketch that brackets a heavy group's percentiles is off by at most one rank in this many.
-SKETCH_ACCURACY = 100_000
+# Value ranges are 0.001 wide near zero, and a tenth of a percent wide far from it.
+_RANGE = "coalesce(floor(1000 * signum(value) * log1p(abs(value))), 0L)"
 
 
 @dataclass(frozen=True)
@@ -40,58 +41,49 @@ def percentile_bands(
     The keys of ``measures`` fill the ``labels`` columns. ``total`` counts a measure's values and ``n`` the marked
     ones. The band covers the marked values, or all of them without ``marked_only``, and is null below two values.
     """
-    counts, values = {}, {}
-    for label, measure in measures.items():
-        marked = f"if({measure.marked}, {measure.value}, NULL)"
-        counts[label] = {"total": f"count({measure.value})", "n": f"count({marked})"}
-        values[label] = marked if marked_only else measure.value
-    if is_small(df):
-        bands = _sorted_bands(df, keys, labels, counts, values)
-    else:
-        heavy = F.broadcast(heavy_keys(df, keys))
-        ordinary = _sorted_bands(df.join(heavy, list(keys), "left_anti"), keys, labels, counts, values)
-        bracketed = _bracketed_bands(df.join(heavy, list(keys), "left_semi"), keys, labels, counts, values)
-        bands = ordinary.unionByName(bracketed)
-    enough = f"{'n' if marked_only else 'total'} >= {MIN_BAND_VALUES}"
-    return derive(bands, {name: f"if({enough}, {name}, NULL)" for name in BAND})
-
-
-def _sorted_bands(
-    df: DataFrame, keys: Sequence[str], labels: Sequence[str], counts: LabelledColumns, values: Mapping[Label, str]
-) -> DataFrame:
-    """Bands for groups of checked size, read off each group's sorted values."""
-    aggregates = {label: {**counts[label], "sorted": f"sort_array(collect_list({values[label]}))"} for label in values}
-    groups = aggregate_side_by_side(df, keys, labels, aggregates)
-    return derive(groups, {name: _interpolate("sorted", share) for name, share in BAND.items()}).drop("sorted")
-
+    group, size = [*keys, "measure_no"], "n" if marked_only else "total"
+    positions = {name: f"({literal(share)} * ({size} - 1))" for name, share in BAND.items()}
+    counts = _value_counts(df, keys, list(measures.values()), marked_only)
+    ranks = [f"{edge}({position})" for position in positions.values() for edge in ("floor", "ceil")]
 
-def _interpolate(values: str, share: float) -> str:
-    position = f"({literal(share)} * (size({values}) - 1))"
-    below, above = (f"get({values}, int({edge}({position})))" for edge in ("floor", "ceil"))
-    return f"{below} + ({above} - {below}) * ({position} - floor({position}))"
+    inside = counts.join(_ranges_with(ranks, counts, group), [*group, "value_range"])
+    ranked = derive(inside, {"next_rank": f"first_rank + sum(weight) {over([*group, 'value_range'], 'value')}"})
+    percentiles = {name: f"if({size} >= {MIN_BAND_VALUES}, {_interpolate(at)}, NULL)" for name, at in positions.items()}
+    names = zip(*(label if isinstance(label, tuple) else (label,) for label in measures))
+    return aggregate(ranked, [*group, "total", "n"], percentiles).selectExpr(
+        *keys, *named({label: element_of(each, "measure_no") for label, each in zip(labels, names)}), "total", "n", *BAND
+    )
 
 
-def _bracketed_bands(
-    df: DataFrame, keys: Sequence[str], labels: Sequence[str], counts: LabelledColumns, values: Mapping[Label, str]
-) -> DataFrame:
-    """Bands for heavy groups, without gathering their values.
+def _value_counts(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure], marked_only: bool) -> DataFrame:
+    """How many ``times`` each group has each ``value``, which is null for cells that are absent or outside the band.
 
-    A sketch first brackets each percentile between two values. Clamping the group into that bracket leaves the
-    percentile unchanged, but collapses all other values onto the two ends, so the exact aggregate, which keeps one
-    count per distinct value, holds only the sliver in between.
+    ``marked`` is null for absent cells, and ``weight`` counts the cells inside the band.
     """
-    many = heavy_key_rows(df.sparkSession)
-    margin = 2 / SKETCH_ACCURACY + 2 / many
-    edges = vector(literal(min(max(share + side, 0.0), 1.0)) for share in BAND.values() for side in (-margin, margin))
-    sketches, aggregates = {}, {}
-    for index, (label, value) in enumerate(values.items()):
-        bracket = f"bracket_{index}"
-        # A measure with few values needs no bracket, and the margin would be too narrow for it.
-        sketches[bracket] = f"if(count({value}) > {many}, percentile_approx({value}, {edges}, {SKETCH_ACCURACY}), NULL)"
-        aggregates[label] = dict(counts[label])
-        for slot, (name, share) in enumerate(BAND.items()):
-            clamped = f"least(greatest({value}, {bracket}[{2 * slot}]), {bracket}[{2 * slot + 1}])"
-            aggregates[label][name] = f"percentile(if({value} IS NULL, NULL, {clamped}), {literal(share)})"
-    # One row per heavy key, and those are limited in number.
-    brackets = F.broadcast(aggregate(df, keys, sketches))
-    return aggregate_side_by_side(df.join(brackets, list(keys)), keys, labels, aggregates)
+    cells = {
+        number: {
+            "value": f"if({measure.marked}, {measure.value}, NULL)" if marked_only else measure.value,
+            "marked": f"if({measure.value} IS NULL, NULL, ({measure.marked}) <=> true)",
+        }
+        for number, measure in enumerate(measures)
+    }
+    long = stack(df, keys, ["measure_no"], cells)
+    counts = aggregate(long, long.columns, {"times": "count(1)"})
+    return derive(counts, {"value_range": _RANGE, "weight": "if(value IS NULL, 0, times)"})
+
+
+def _ranges_with(ranks: Sequence[str], counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's lowest range and those that hold one of the ranks, with their ``first_rank`` and the group's counts."""
+    sums = {"weight": "sum(weight)", "total": "sum(if(marked IS NULL, 0, times))", "n": "sum(if(marked, times, 0))"}
+    in_order = over(group, "value_range", "ROWS UNBOUNDED PRECEDING")
+    whole = over(group, "value_range", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    totals = {"first_rank": f"sum(weight) {in_order} - weight", "total": f"sum(total) {whole}", "n": f"sum(n) {whole}"}
+    holds = (f"{rank} - first_rank BETWEEN 0 AND weight - 1" for rank in ranks)
+    ranges = derive(aggregate(counts, [*group, "value_range"], sums), totals)
+    return ranges.where(" OR ".join(["first_rank = 0", *holds])).drop("weight")
+
+
+def _interpolate(position: str) -> str:
+    """Aggregate: the value at a fractional rank, counted from 0."""
+    below, above = (f"min(if(next_rank > {edge}({position}), value, NULL))" for edge in ("floor", "ceil"))
+    return f"{below} + ({above} - {below}) * ({position} - floor({position}))"

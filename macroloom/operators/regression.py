@@ -15,7 +15,7 @@ from macroloom.functions.nested import record
 from macroloom.functions.sql import all_present, literal, named
 from macroloom.operators.least_squares import FIT_SCHEMA, fit_samples, orthonormal_basis
 from macroloom.operators.matrices import Columns, map_series
-from macroloom.operators.partitioning import reusable, skew_join
+from macroloom.operators.partitioning import skew_join
 from macroloom.operators.reshape import LabelledColumns, aggregate, stack
 
 INTERCEPT = "1D"
@@ -29,7 +29,6 @@ def simple_regressions(df: DataFrame, by: Sequence[str], labels: Sequence[str],
     ``y_range`` by which callers judge whether the fit means anything. Rows multiply only after the join between the
     passes, straight into partial aggregates.
     """
-    rows = reusable(df)
     complete = all_present(["x", "y"])
     line = {
         "n": "count(1)",
@@ -41,12 +40,12 @@ def simple_regressions(df: DataFrame, by: Sequence[str], labels: Sequence[str],
         "y_range": "max(y) - min(y)",
         "beta": "try_divide(covar_pop(x, y), var_pop(x))",
     }
-    numbered = stack(rows, by, ["pair_no"], dict(enumerate(pairs.values()))).where(complete)
+    numbered = stack(df, by, ["pair_no"], dict(enumerate(pairs.values()))).where(complete)
     lines = aggregate(numbered, [*by, "pair_no"], {"line": record(line)})
     lines_by_group = aggregate(lines, by, {"lines": "map_from_entries(collect_list(struct(pair_no, line)))"})
 
     with_lines = {label: {**pairs[label], "line": f"try_element_at(lines, {no})"} for no, label in enumerate(pairs)}
-    fitted = stack(skew_join(rows, lines_by_group, by, "inner"), by, labels, with_lines).where(complete)
+    fitted = stack(skew_join(df, lines_by_group, by, "inner"), by, labels, with_lines).where(complete)
     influence = "((x - x_mean) * (y - y_mean - beta * (x - x_mean)))"
     scores = {"score_squares": f"sum({influence} * {influence})", **{name: f"first({name})" for name in line}}
     return aggregate(fitted.select("*", "line.*"), [*by, *labels], scores).selectExpr(
@@ -94,8 +93,8 @@ def fit_series(
 def fitted_values(df: DataFrame, by: Sequence[str], period: str, response: str, regressors: str) -> DataFrame:
     """Add the least-squares prediction of ``response`` from the array ``regressors``, fitted per series.
 
-    ``df`` has one row per series and period, and only plain columns. ``n_fit`` counts the series' complete rows, and
-    ``predicted`` is null on the others.
+    ``df`` has one row per series and period, and only plain columns. ``n_fit`` counts the series' complete rows,
+    ``k_fit`` is the regressors' rank over them, and ``predicted`` is null on the others.
     """
     carried = [field for field in df.schema if field.name not in by]
 
@@ -104,11 +103,12 @@ def fitted_values(df: DataFrame, by: Sequence[str], period: str, response: str,
         basis = orthonormal_basis(series["regressors"][complete])
         predicted = np.full(len(complete), np.nan)
         predicted[complete] = basis @ (basis.T @ series[response][complete])
-        yield {**series, "n_fit": np.full(len(complete), complete.sum()), "predicted": predicted}
+        n_fit, k_fit = (np.full(len(complete), size) for size in basis.shape)
+        yield {**series, "n_fit": n_fit, "k_fit": k_fit, "predicted": predicted}
 
     schema = "".join(f"{field.name} {field.dataType.simpleString()}, " for field in carried)
     design = df.selectExpr("*", f"{regressors} AS regressors")
-    return map_series(design, by, period, predict, schema + "n_fit bigint, predicted double")
+    return map_series(design, by, period, predict, schema + "n_fit bigint, k_fit int, predicted double")
 
 
 def confidence_band(confidence: float) -> dict[str, str]:

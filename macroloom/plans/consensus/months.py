@@ -147,5 +147,4 @@ def consensus_csv_export(spark: SparkSession, data_dir: str, output_dir: str | N
     """Export the consensus lines with a growth nowcast as CSV, one folder per series, and return what it holds."""
     consensus = read_table(spark, data_dir, "consensus_forecasts")
     lines = spread(consensus.where(f"{one_of('series', CONSENSUS_SERIES)} AND {_HAS_NOWCAST}"), ["line_id"])
-    with OutputFolder(spark, output_dir).new_version() as version:
-        return version.replace(CONSENSUS_EXPORT, lines).select(*consensus.columns)
+    return OutputFolder(spark, output_dir).export(CONSENSUS_EXPORT, lines).select(*consensus.columns)

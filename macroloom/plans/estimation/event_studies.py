@@ -50,13 +50,14 @@ def asset_responses(events: DataFrame, assets: Sequence[str] = ASSETS, confidenc
 def window_responses(events: DataFrame, daily: DataFrame, offsets: Sequence[int] = WINDOW_DAYS) -> DataFrame:
     """Each daily rate's change from just before an event to ``offset_days`` after it, beside the event's columns.
 
-    Both ends take the rate's latest recent observation; the later end must not predate the event.
+    Both ends take the rate's latest recent observation. The earlier one's age counts from the event itself, and the
+    later one must not predate the event.
     """
     days = derive(events, {"offset_days": f"explode(array(-1, {', '.join(map(str, offsets))}))"})
     probes = derive(days, {"obs_date": "date_add(event_date, offset_days)"})
     observed = {rate: {"after_date": f"{rate}_date", "value": rate} for rate in DAILY_RATES}
     found = stack(as_of_join(probes, daily, ECONOMY, "obs_date", DAILY_RATES), probes.columns, ["rate"], observed)
-    recent = found.where(f"datediff(obs_date, after_date) <= {STALE_AFTER_DAYS}")
+    recent = found.where(f"datediff(greatest(obs_date, event_date), after_date) <= {STALE_AFTER_DAYS}")
     eve = f"max(if(offset_days < 0, struct(after_date, value), NULL)) {over([*ECONOMY_EVENT, 'rate'])}"
     spans = derive(recent, {"eve": eve}).where("eve IS NOT NULL AND after_date >= event_date")
     return spans.selectExpr(

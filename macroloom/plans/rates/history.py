@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.functions.sql import literal, one_of
-from macroloom.operators.reshape import aggregate
+from macroloom.operators.reshape import aggregate, derive
 from macroloom.registry import job
+from macroloom.sources.files import DOWNLOAD_NAME
 from macroloom.sources.landed import RATE_CSV_FEEDS, dated_records
 from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.sources.tables import read_table
@@ -16,21 +17,19 @@ SERIES_DAY = ("economy_id", "feed", "obs_date")
 
 def _merge_days(rows: DataFrame) -> DataFrame:
     """The newest file gives a date's rate and the oldest its first rate, in whatever order they are merged."""
-    return aggregate(
-        rows,
-        SERIES_DAY,
-        {
-            "rate": "max_by(rate, file_id)",
-            "first_rate": "min_by(first_rate, first_file_id)",
-            "file_id": "max(file_id)",
-            "first_file_id": "min(first_file_id)",
-            "files": "sum(files)",
-        },
-    )
+    aggregates = {
+        "rate": "max_by(rate, file_id)",
+        "first_rate": "min_by(first_rate, first_file_id)",
+        "file_id": "max(file_id)",
+        "first_file_id": "min(first_file_id)",
+        "files": "sum(files)",
+    }
+    return derive(aggregate(rows, SERIES_DAY, aggregates), {"restated": "rate IS DISTINCT FROM first_rate"})
 
 
-HISTORY = Table("rate_history", merge=_merge_days)
-MERGED_FILES = Table("merged_files", merge=lambda file_ids: file_ids)
+# Updates restate recent days and have recent ids, so they touch few buckets.
+HISTORY = Table("rate_history", bucket_by=("year(obs_date)",), merge=_merge_days)
+MERGED_FILES = Table("merged_files", bucket_by=("file_id DIV 100000",), keys=("file_id",))
 
 
 def merge_downloads(output: OutputFolder, files: DataFrame) -> None:
@@ -39,21 +38,31 @@ def merge_downloads(output: OutputFolder, files: DataFrame) -> None:
     The history and the list of merged files are committed together, so a file is neither lost nor counted twice,
     wherever a run stops.
     """
-    fresh = files.where(one_of("feed", RATE_CSV_FEEDS))
+    is_loose = DOWNLOAD_NAME in files.columns
+    fresh = derive(files, {} if is_loose else {DOWNLOAD_NAME: "string(NULL)"}).where(one_of("feed", RATE_CSV_FEEDS))
     if output.has(MERGED_FILES):
-        fresh = fresh.join(output.read(MERGED_FILES), "file_id", "left_anti")
-    records = dated_records(fresh, RATE_CSV_FEEDS)
+        merged = output.read(MERGED_FILES)
+        fresh = _new_loose_files(fresh, merged) if is_loose else fresh.join(merged, "file_id", "left_anti")
+    records = dated_records(fresh.drop(DOWNLOAD_NAME), RATE_CSV_FEEDS)
     file_days = aggregate(records, [*SERIES_DAY, "file_id"], {"rate": "max_by(rate, record_no)"})
     load = _merge_days(file_days.selectExpr("*", "rate AS first_rate", "file_id AS first_file_id", "1L AS files"))
     with output.new_version() as version:
-        version.upsert_all({HISTORY: load, MERGED_FILES: fresh.select("file_id")})
+        version.upsert_all({HISTORY: load, MERGED_FILES: fresh.select("file_id", DOWNLOAD_NAME)})
+
+
+def _new_loose_files(files: DataFrame, merged: DataFrame) -> DataFrame:
+    """The loose downloads that aren't merged yet, with ids above all that are.
+
+    A folder's files are numbered anew in every listing, so the history knows them by name and keeps the ids it gave.
+    """
+    fresh = files.join(merged, DOWNLOAD_NAME, "left_anti")
+    (highest,), (lowest,) = merged.selectExpr("max(file_id)").first(), fresh.selectExpr("min(file_id)").first()
+    return derive(fresh, {"file_id": f"file_id + {max(0, (highest or 0) + 1 - (lowest or 0))}"})
 
 
 def rate_history(output: OutputFolder) -> DataFrame:
     """The stored history: each date's current and first rate, and how many files have the date."""
-    return output.read(HISTORY).selectExpr(
-        *SERIES_DAY, "rate", "first_rate", "file_id", "files", "rate IS DISTINCT FROM first_rate AS restated"
-    )
+    return output.read(HISTORY).drop("first_file_id")
 
 
 @job

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.functions.sql import first_match, named, one_of
-from macroloom.operators.partitioning import materialize
+from macroloom.operators.partitioning import scratch_tables
 from macroloom.operators.reshape import derive, union_all
 from macroloom.registry import job
 from macroloom.sources.landed import CURVE_FEEDS, FEEDS, RATE_CSV_FEEDS, dated_records, numbered_records, record_dates
@@ -83,9 +83,9 @@ def stata_rate_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def landed_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every download against its feed's layout, and quarantine those that can't serve as a source."""
-    checked = materialize(check_files(read_table(spark, data_dir, "landed_files")))
-    tables = {FILE_CHECKS: checked.drop(*CONTENT), QUARANTINE: checked.where("status != 'ok'")}
-    with OutputFolder(spark, output_dir).new_version() as version:
+    with scratch_tables(spark) as scratch, OutputFolder(spark, output_dir).new_version() as version:
+        checked = scratch(check_files(read_table(spark, data_dir, "landed_files")))
+        tables = {FILE_CHECKS: checked.drop(*CONTENT), QUARANTINE: checked.where("status != 'ok'")}
         checks, _ = version.replace_all(tables)
     return checks
 

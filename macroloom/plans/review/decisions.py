@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.functions.sql import first_match, literal, named, one_of
 from macroloom.operators.partitioning import split_by_range
-from macroloom.operators.reshape import aggregate
+from macroloom.operators.reshape import aggregate, derive
 from macroloom.registry import job
 from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.sources.tables import read_table
@@ -38,22 +38,26 @@ def fold_clicks(actions: DataFrame) -> DataFrame:
     return aggregate(actions.where(IS_EDIT), SUGGESTION, FOLD_CLICKS)
 
 
+def _with_decision(folds: DataFrame) -> DataFrame:
+    return derive(folds, {**DECISION, "last_action_id": "last_click.action_id"})
+
+
 def _merge_folds(folds: DataFrame) -> DataFrame:
-    return aggregate(folds, SUGGESTION, {name: f"max({name})" for name in FOLD_CLICKS})
+    return _with_decision(aggregate(folds, SUGGESTION, {name: f"max({name})" for name in FOLD_CLICKS}))
 
 
-DECISIONS = Table("decisions", merge=_merge_folds)
+DECISIONS = Table("decisions", bucket_by=("run_id",), merge=_merge_folds)
 
 
 def merge_actions(output: OutputFolder, actions: DataFrame) -> None:
     """Merge one load of clicks into the stored decisions. A repeated load changes nothing."""
     with output.new_version() as version:
-        version.upsert(DECISIONS, fold_clicks(actions))
+        version.upsert(DECISIONS, _with_decision(fold_clicks(actions)))
 
 
 def stored_decisions(output: OutputFolder) -> DataFrame:
     """The current status and text of every suggestion that was ever clicked."""
-    return output.read(DECISIONS).selectExpr(*SUGGESTION, *named(DECISION), "last_click.action_id AS last_action_id")
+    return output.read(DECISIONS).drop(*FOLD_CLICKS)
 
 
 @job

@@ -37,8 +37,8 @@ def outbox_records(suggestions: DataFrame, actions: DataFrame) -> DataFrame:
 def review_decisions_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON record per sent run, and return the written decisions, one per row."""
     inbox, actions = read_tables(spark, data_dir, "review_inbox", "review_actions")
-    with OutputFolder(spark, output_dir).new_version() as version:
-        written = version.replace(OUTBOX, outbox_records(current_suggestions(inbox, DECIDED_FIELDS), actions))
+    records = outbox_records(current_suggestions(inbox, DECIDED_FIELDS), actions)
+    written = OutputFolder(spark, output_dir).export(OUTBOX, records)
     return written.selectExpr("*", "posexplode(decisions) AS (position, decision)").selectExpr(
         "run_id",
         "position + 1 AS ordinal",

@@ -12,7 +12,7 @@ from macroloom.functions.nested import record
 from macroloom.functions.numbers import exceeds, finite
 from macroloom.functions.series import calendar_value
 from macroloom.functions.sql import all_present, each, named
-from macroloom.operators.partitioning import reusable, skew_join, spread
+from macroloom.operators.partitioning import skew_join, spread
 from macroloom.operators.percentiles import Measure, percentile_bands
 from macroloom.operators.precedence import keep_last
 from macroloom.operators.reshape import derive, derive_side_by_side, pivot, stack, union_all
@@ -135,7 +135,7 @@ def level_term_structure(answers: DataFrame, side: DataFrame) -> DataFrame:
         *named({columns[cell]: value for cell, value in errors.items()}),
     )
     measures = {cell: Measure(column, exceeds(column, REVISION_TOLERANCE)) for cell, column in columns.items()}
-    bands = percentile_bands(reusable(union_all(revised, reported)), QUARTER, CELL, measures)
+    bands = percentile_bands(union_all(revised, reported), QUARTER, CELL, measures)
     return with_percent_revised(bands.where("total > 0"))
 
 
@@ -149,18 +149,18 @@ def forecaster_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def nowcast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each forecaster's nowcast fell from the first official release for that quarter."""
     responses, side = read_tables(spark, data_dir, "survey_responses", "side_series")
-    return nowcast_misses(reusable(survey_answers(responses, NOWCASTS)), side)
+    return nowcast_misses(survey_answers(responses, NOWCASTS), side)
 
 
 @job
 def staff_survey_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the staff forecast lies from each forecaster's, by quarter, variable and horizon."""
     responses, staff = read_tables(spark, data_dir, "survey_responses", "staff_forecasts")
-    return gaps_to_staff(reusable(survey_answers(responses, LEVELS)), staff)
+    return gaps_to_staff(survey_answers(responses, LEVELS), staff)
 
 
 @job
 def level_revision_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision term structure of the variables that come without ready revisions."""
     responses, side = read_tables(spark, data_dir, "survey_responses", "side_series")
-    return level_term_structure(reusable(survey_answers(responses)), side)
+    return level_term_structure(survey_answers(responses), side)

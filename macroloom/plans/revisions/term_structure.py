@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.catalog import CPI, ECONOMY, ERROR_HORIZON, GDP, REVISION_VARIABLES, RevisionVariable
 from macroloom.functions.numbers import exceeds, whole_percent
-from macroloom.operators.partitioning import reusable, skew_join, spread
+from macroloom.operators.partitioning import skew_join, spread
 from macroloom.operators.percentiles import BAND, Measure, percentile_bands
 from macroloom.operators.reshape import aggregate
 from macroloom.plans.revisions.responses import CELL, QUARTER, dated_responses, revision_cells, typed_responses
@@ -32,7 +32,7 @@ def term_structure(
         for cell, (column, tolerance) in revision_cells(variables).items()
         if include_error or cell.horizon != ERROR_HORIZON
     }
-    typed = typed_responses(spread(dated_responses(responses), QUARTER))
+    typed = typed_responses(spread(dated_responses(responses), ["response_id"]))
     return with_percent_revised(percentile_bands(typed, QUARTER, CELL, measures, revisers_only))
 
 
@@ -76,4 +76,4 @@ def revision_bands_all_respondents(spark: SparkSession, data_dir: str) -> DataFr
 @job
 def latest_quarter_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both term structures for each economy's newest survey quarter: the view that a report opens with."""
-    return term_structure(reusable(latest_quarter(read_table(spark, data_dir, "survey_responses"))))
+    return term_structure(latest_quarter(read_table(spark, data_dir, "survey_responses")))

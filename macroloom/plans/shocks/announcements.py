@@ -7,11 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.catalog import BREAKEVENS, ECONOMY, ECONOMY_EVENT
-from macroloom.functions.dates import iso_date, month_of, slash_date
+from macroloom.functions.dates import any_date, month_of, slash_date
 from macroloom.functions.numbers import finite, parse_number
 from macroloom.functions.series import has_next_period
 from macroloom.functions.sql import each, literal, named
-from macroloom.operators.partitioning import many_to_many_join, reusable
+from macroloom.operators.partitioning import many_to_many_join
 from macroloom.operators.precedence import keep_last
 from macroloom.operators.reshape import derive, derive_once, pivot
 from macroloom.registry import job
@@ -57,12 +57,13 @@ def outside_shocks(side: DataFrame, cell: str = f"max_by({finite('obs_value')},
 
 def shock_matches(prepared: DataFrame, side: DataFrame) -> DataFrame:
     """Every dated line with each combination of its outside matches. A series without a match gives nulls."""
-    matches = dated_lines(prepared).select("line_id", *ECONOMY_EVENT)
-    for name in OUTSIDE_SHOCKS:
-        lines = side.where(f"series = {literal(name)} AND obs_date IS NOT NULL").selectExpr(
+    outside = [
+        side.where(f"series = {literal(name)} AND obs_date IS NOT NULL").selectExpr(
             *ECONOMY, "obs_date AS event_date", f"line_id AS {name}_line_id", f"{finite('obs_value')} AS {name}"
         )
-        matches = many_to_many_join(reusable(matches), lines, ECONOMY_EVENT)
+        for name in OUTSIDE_SHOCKS
+    ]
+    matches = many_to_many_join(dated_lines(prepared).select("line_id", *ECONOMY_EVENT), outside, ECONOMY_EVENT)
     return matches.select("line_id", *ECONOMY_EVENT, *(f"{name}_line_id" for name in OUTSIDE_SHOCKS), *OUTSIDE_SHOCKS)
 
 
@@ -77,8 +78,7 @@ def raw_terms(raw: DataFrame) -> DataFrame:
 
     ``ff2_next_month_row`` is 1 if the next calendar month, which the second contract covers, has an announcement.
     """
-    day = f"coalesce({iso_date('date_text', allow_time=True)}, {slash_date('date_text')})"
-    dated = derive_once(raw, {"event_date": day}).where("event_date IS NOT NULL")
+    dated = derive_once(raw, {"event_date": any_date("date_text")}).where("event_date IS NOT NULL")
     terms = keep_last(dated, ECONOMY_EVENT, "line_id", {name: parse_number(cell) for name, cell in RAW_TERMS.items()})
     return derive(terms, {"ff2_next_month_row": f"int({has_next_period(ECONOMY, month_of('event_date'))})"})
 

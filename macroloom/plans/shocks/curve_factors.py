@@ -8,7 +8,6 @@ from macroloom.catalog import ECONOMY
 from macroloom.functions.numbers import finite
 from macroloom.functions.sql import all_present, literal, named
 from macroloom.operators.components import component_score, moments, oriented, principal_components
-from macroloom.operators.partitioning import reusable
 from macroloom.operators.reshape import derive, pivot, stack
 from macroloom.registry import job
 from macroloom.sources.tables import read_table
@@ -45,7 +44,7 @@ def curve_model(curves: DataFrame) -> DataFrame:
 
 def factor_scores(points: DataFrame) -> DataFrame:
     """Both factors for every complete curve of the economies that have a model."""
-    curves = reusable(wide_curves(points).where("complete"))
+    curves = wide_curves(points).where("complete")
     scores = {factor: component_score(list(POINTS), f"loading_{n}") for n, factor in enumerate(FACTORS, start=1)}
     return curves.join(curve_model(curves), list(ECONOMY)).selectExpr(*CURVE_DAY, *named(scores))
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,27 +27,30 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_STREAM_START = threading.Lock()
+_FIRST_FOLDER = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. They give the same results on any other session."""
     builder = SparkSession.builder.appName("macroloom").config(map={**SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    if not _runs_on_one_machine(spark):
-        # The streams accept any lateness, so their state outgrows executor memory.
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE_STORE)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Without that setting, a session on one machine uses a temporary folder that lasts as long as this process.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not _runs_on_one_machine(spark):
+        if not runs_on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="macroloom-")
-        spark.sparkContext.setCheckpointDir(root)
+        with _FIRST_FOLDER:
+            root = _temporary_root().name
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
@@ -57,21 +62,38 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
 
 @contextmanager
-def state_partitions_for_one_machine(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in this block one state store per core at most. A cluster's setting is left alone.
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for the streams started in this block, which take a copy. The session is then put back as it was.
 
-    Adaptive execution can't merge state partitions, and each of them writes files of its own in every batch.
+    The streams accept any lateness, so their state outgrows memory: it goes to disk, unless the session names a state
+    store of its own. One machine gets one store per core at most, since each writes files in every batch.
     """
-    configured, cores = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
-    if configured <= cores or not _runs_on_one_machine(spark):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, cores)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
-
-
-def _runs_on_one_machine(spark: SparkSession) -> bool:
+    with _STREAM_START:
+        wanted = {} if spark.conf.get(STATE_STORE, None) else {STATE_STORE: DISK_STATE_STORE}
+        cores = spark.sparkContext.defaultParallelism
+        if runs_on_one_machine(spark) and int(spark.conf.get(SHUFFLE_PARTITIONS)) > cores:
+            wanted[SHUFFLE_PARTITIONS] = str(cores)
+        before = {name: spark.conf.get(name, None) for name in wanted}
+        try:
+            _apply(spark, wanted)
+            yield
+        finally:
+            _apply(spark, before)
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@cache
+def _temporary_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="macroloom-", ignore_cleanup_errors=True)

@@ -10,21 +10,43 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, DoubleType, IntegralType, StructField, StructType
 
-from macroloom.functions.dates import iso_date, slash_date
+from macroloom.catalog import SOLE_ECONOMY
+from macroloom.functions.dates import any_date
 from macroloom.functions.numbers import parse_number
-from macroloom.functions.sql import named, over, quoted
+from macroloom.functions.sql import literal, named, over, quoted
+from macroloom.functions.text import csv_cells, without_byte_order_mark
 from macroloom.operators.partitioning import materialize, skew_join
+from macroloom.operators.precedence import keep_first
 from macroloom.operators.reshape import aggregate
 from macroloom.sources.stata import read_stata
 
+# The column that tells loose downloads apart for good: the file's path within the folder, and its modification time.
+DOWNLOAD_NAME = "download_name"
+
 _CHUNK = ("file_path", "block_start")
+_POSITION = ("_metadata.file_path", "_metadata.file_block_start AS block_start", "monotonically_increasing_id() AS row_no")
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV files with a common header as a table of the given schema. See :func:`conform` for names and types."""
     cells = spark.read.options(header=True, escape='"', enforceSchema=False).csv(path)
-    chunk = ["_metadata.file_path", "_metadata.file_block_start AS block_start"]
-    return conform(cells.selectExpr("*", *chunk, "monotonically_increasing_id() AS row_no"), schema)
+    return conform(cells.selectExpr("*", *_POSITION), schema)
+
+
+def read_csv_lines(spark: SparkSession, patterns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files whose headers may differ. Files of any size are split, so a cell must not hold a line break.
+
+    Returns each file's lower-cased column ``names``, and its data lines as ``cells`` with those ``names``. Both have
+    the ``file_path``. ``record_no`` numbers the data lines within a file, and ``line_no`` across all files.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(list(patterns))
+    lines = _with_line_numbers(text.where(f"{without_byte_order_mark('value')} != ''").selectExpr("value", *_POSITION))
+    names = f"transform({csv_cells(without_byte_order_mark('value'))}, name -> lower(trim(name))) AS names"
+    first_lines = keep_first(lines, ["file_path"], "line_no", ["line_no", "value"])
+    headers = materialize(first_lines.selectExpr("file_path", "line_no AS header_no", names))
+    data = skew_join(lines, headers, ["file_path"], "inner").where("line_no > header_no")
+    numbers = ("line_no", "line_no - header_no AS record_no")
+    return headers, data.selectExpr("file_path", *numbers, "names", f"{csv_cells('value')} AS cells")
 
 
 def read_stata_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -47,7 +69,7 @@ def read_stata_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     """Read ``<path>/economy_id=<id>/feed=<feed>/<file>`` as the table ``landed_files``, numbered by modification time.
 
-    A file keeps its id as long as files are only added.
+    Ids shift when a file lands with an older time, so jobs that remember files go by the column ``DOWNLOAD_NAME``.
     """
     files = spark.read.format("binaryFile").load(path)
     listing = files.selectExpr("modificationTime", "path", "1 AS row_count")
@@ -60,6 +82,8 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
         "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01') AS fetched_at",
         f"if({is_stata}, NULL, make_valid_utf8(string(content))) AS file_text",
         f"if({is_stata}, content, NULL) AS file_bytes",
+        f"concat(regexp_extract(path, {literal('.*/(economy_id=.*)')}), '@', unix_millis(modificationTime))"
+        f" AS {DOWNLOAD_NAME}",
     )
 
 
@@ -67,10 +91,11 @@ def conform(cells: DataFrame, schema: str) -> DataFrame:
     """Type text cells by a table's schema.
 
     Names match whatever their case and surrounding spaces. Absent columns and cells that don't fit their type are null.
-    If the schema's first column, the id, is absent, it numbers the rows from 1 in file order.
+    If the schema's first column, the id, is absent, it numbers the rows from 1 in file order. If ``economy_id`` is
+    absent, the rows are those of one economy.
     """
     fields = StructType.fromDDL(schema).fields
-    found = {name.strip().lower(): quoted(name) for name in cells.columns}
+    found = {"economy_id": f"'{SOLE_ECONOMY}'"} | {name.strip().lower(): quoted(name) for name in cells.columns}
     if fields[0].name not in found:
         cells = _with_line_numbers(cells)
         found[fields[0].name] = "string(line_no)"
@@ -82,7 +107,7 @@ def _typed(text: str, field: StructField) -> str:
     if isinstance(field.dataType, DoubleType):
         return parse_number(text)
     if isinstance(field.dataType, DateType):
-        return f"coalesce({iso_date(text, allow_time=True)}, {slash_date(text)})"
+        return any_date(text)
     # Going through a decimal accepts "1.0" and still keeps every digit of a long id.
     exact = f"try_cast({text} AS decimal(38, 6))" if isinstance(field.dataType, IntegralType) else text
     return f"try_cast({exact} AS {field.dataType.simpleString()})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,15 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """The location that Spark reports as a percent-encoded URI."""
+        return cls(spark, unquote(uri))
+
+    def has_matches(self) -> bool:
+        """Whether anything fits this location's path, read as a pattern."""
+        return bool(self._files.globStatus(self._path))
+
     def exists(self) -> bool:
         """Whether anything is at this location."""
         return self._files.exists(self._path)
@@ -34,6 +44,12 @@ class Location:
         """The bytes stored at or under this location."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def move_to(self, target: Location) -> None:
+        """Rename the file or folder to a location that is free."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"Another writer created {target.path} first.")
+
     def remove(self) -> None:
         """Delete the file or folder. Only for locations that this run named and made itself."""
         self._files.delete(self._path, True)
@@ -55,5 +71,4 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(f"Another writer created {self.path} first.")
+        draft.move_to(self)

@@ -7,7 +7,8 @@ lives::
     <output>/_commits/000001.json
 
 Readers follow the newest commit, so a job that stops halfway leaves the previous state intact and can simply be run
-again. Nothing is ever deleted; :meth:`OutputFolder.superseded_folders` tells a retention job what may go.
+again. The folders that a commit lists hold the table's rows exactly once, so any tool can read them. No output is ever
+deleted; :meth:`OutputFolder.superseded_folders` tells a retention job what may go.
 """
 
 from __future__ import annotations
@@ -25,9 +26,14 @@ from pyspark.sql.types import DoubleType, StructType
 
 from macroloom.functions.numbers import finite
 from macroloom.functions.sql import named, quoted
-from macroloom.operators.partitioning import small_input_bytes
+from macroloom.operators.partitioning import scratch_tables
+from macroloom.operators.reshape import derive
 from macroloom.session import new_work_folder, run_together
 from macroloom.sources.filesystem import Location
+from macroloom.sources.tables import empty_table
+
+# The number of buckets that a new table gets. The default is one per core.
+BUCKETS_SETTING = "spark.macroloom.tableBuckets"
 
 # JSON keeps explicit nulls, and CSV returns text exactly as it was written.
 FORMAT_OPTIONS = {
@@ -53,14 +59,17 @@ class MissingOutputError(FileNotFoundError):
 class Table:
     """A table in an output folder.
 
-    Tables that take upserts need ``merge``, which reduces the rows of several loads to one row per key. Its result
-    must not depend on how the loads are grouped.
+    Tables that take upserts are stored in buckets, by a hash of the expressions ``bucket_by``. These must follow from
+    a row's key, and should keep together what changes together. A loaded row replaces the stored one with the same
+    ``keys``; or else ``merge`` reduces stored and loaded rows to one per key.
     """
 
     name: str
     format: str = "parquet"
-    merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    keys: tuple[str, ...] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
 
 class _Tables:
@@ -87,16 +96,33 @@ class _Tables:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with the schema that they were written with."""
-        folders = self.folders(table)
-        rows = self._scan(table, folders)
-        return table.merge(rows) if len(folders) > 1 else rows
+        return self._scan(table, self.folders(table))
+
+    def read_buckets_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The part of a bucketed table that holds the keys of ``rows``. Other buckets are not opened."""
+        return self._scan(table, [f"{self.path}/{folder}" for folder in self._folders_of(table, rows)])
+
+    def _folders_of(self, table: Table, rows: DataFrame) -> list[str]:
+        touched = {bucket for (bucket,) in rows.selectExpr(self._bucket(table)).distinct().collect()}
+        return [folder for folder, bucket in self._entries[table.name]["folders"].items() if bucket in touched]
+
+    def _bucket(self, table: Table) -> str:
+        return f"pmod(xxhash64({', '.join(table.bucket_by)}), {self._bucket_count(table)})"
+
+    def _bucket_count(self, table: Table) -> int:
+        if self.has(table):
+            return self._entries[table.name]["buckets"]
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entries[table.name]["schema"])
+        if not folders:
+            return empty_table(self.spark, schema.toDDL())
         for folder in folders:
             if not Location(self.spark, folder).exists():
                 raise MissingOutputError(f"The files of table {table.name} are absent from {folder}.")
-        reader = self.spark.read.schema(StructType.fromJson(self._entries[table.name]["schema"]))
-        return reader.options(**FORMAT_OPTIONS[table.format]).format(table.format).load(list(folders))
+        reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[table.format])
+        return reader.format(table.format).load(list(folders))
 
 
 class Version(_Tables):
@@ -116,31 +142,51 @@ class Version(_Tables):
         return run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
     def upsert(self, table: Table, load: DataFrame) -> None:
-        """Merge a load with one row per key into the table.
-
-        The load is merged with the table's recent and small folders only, so that its cost follows its own size and
-        not the table's. Older, larger folders stay in place and are merged on reading.
-        """
-        sizes = self._entries[table.name]["folders"] if self.has(table) else {}
-        settled = settled_count(list(sizes.values()), small_input_bytes(self.spark))
-        if settled < len(sizes):
-            load = table.merge(self._scan(table, self.folders(table)[settled:]).unionByName(load))
-        self._write(table, load, kept=dict(list(sizes.items())[:settled]))
+        """Merge a load with one row per key into a bucketed table. Only the buckets that it touches are rewritten."""
+        if not self.has(table):
+            self._write(table, load, kept={})
+            return
+        with scratch_tables(self.spark) as scratch:
+            load = scratch(load)
+            touched = self._folders_of(table, load)
+            stored = self._scan(table, [f"{self.path}/{folder}" for folder in touched])
+            if table.merge:
+                merged = table.merge(stored.unionByName(load))
+            else:
+                merged = stored.join(load, list(table.keys), "left_anti").select(*load.columns).union(load)
+            folders = self._entries[table.name]["folders"]
+            self._write(table, merged, kept={name: folders[name] for name in sorted(folders.keys() - set(touched))})
 
     def upsert_all(self, loads: Mapping[Table, DataFrame]) -> None:
         """:meth:`upsert` for several independent tables at once."""
         run_together(self.spark, *(partial(self.upsert, table, load) for table, load in loads.items()))
 
+    def move_to_fixed_path(self, table: Table) -> None:
+        """Put a table that was just replaced at ``<output>/<name>``. What was there is kept under ``_superseded``."""
+        [written], fixed = self.folders(table), Location(self.spark, f"{self.path}/{table.name}")
+        if fixed.exists():
+            fixed.move_to(Location(self.spark, f"{self.path}/_superseded/{table.name}-before-{self._folder}"))
+        Location(self.spark, written).move_to(fixed)
+        self._entries[table.name] = {**self._entries[table.name], "folders": {table.name: None}}
+
     def _write(self, table: Table, rows: DataFrame, kept: Mapping[str, int]) -> None:
-        folder = f"{self._folder}/{table.name}"
+        """Write rows to new folders, and list those with the ``kept`` ones, each with its bucket."""
+        folder, entry = f"{self._folder}/{table.name}", {"schema": rows.schema.jsonValue()}
         target = Location(self.spark, f"{self.path}/{folder}")
         if table.format != "parquet":
             rows = _with_finite_numbers(rows)
+        if table.bucket_by:
+            rows = derive(rows, {"bucket": self._bucket(table)}).hint("rebalance", "bucket")
         writer = rows.write.format(table.format).options(**FORMAT_OPTIONS[table.format])
-        writer.partitionBy(*table.partition_by).save(target.path)
+        writer.partitionBy(*(["bucket"] if table.bucket_by else table.partition_by)).save(target.path)
         if not target.exists():
             raise MissingOutputError(f"Writing table {table.name} left nothing at {target.path}.")
-        self._entries[table.name] = {"schema": rows.schema.jsonValue(), "folders": {**kept, folder: target.size()}}
+        if table.bucket_by:
+            buckets = (int(name.removeprefix("bucket=")) for name in target.names() if name.startswith("bucket="))
+            written = {f"{folder}/bucket={bucket}": bucket for bucket in buckets}
+            self._entries[table.name] = {**entry, "buckets": self._bucket_count(table), "folders": {**kept, **written}}
+        else:
+            self._entries[table.name] = {**entry, "folders": {folder: None}}
 
 
 class OutputFolder(_Tables):
@@ -165,12 +211,23 @@ class OutputFolder(_Tables):
         self._commit_file(number).create_text(json.dumps({"metadata": metadata, "tables": entries}, allow_nan=False))
         self.version, self._entries, self.metadata = number, entries, metadata
 
+    def export(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of ``<output>/<name>``, for readers that know one path, and return them as read back.
+
+        The earlier export stays in place until the new one is complete.
+        """
+        with self.new_version() as version:
+            version.replace(table, rows)
+            version.move_to_fixed_path(table)
+        return self.read(table)
+
     def superseded_folders(self) -> list[str]:
-        """Version folders that the current state doesn't use: replaced ones, and those of stopped runs."""
+        """Folders that the current state doesn't use: replaced ones, and those of stopped runs."""
         in_use = {folder.partition("/")[0] for entry in self._entries.values() for folder in entry["folders"]}
         versions = (re.fullmatch(r"v(\d+)-\w+", name) for name in Location(self.spark, self.path).names())
         finished = (version[0] for version in versions if version and int(version[1]) <= self.version)
-        return [f"{self.path}/{name}" for name in finished if name not in in_use]
+        exports = (f"_superseded/{name}" for name in Location(self.spark, f"{self.path}/_superseded").names())
+        return [f"{self.path}/{name}" for name in (*finished, *exports) if name not in in_use]
 
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{number:06d}.json")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -75,7 +76,7 @@ SCHEMAS = {table: ", ".join(parts) for table, parts in _COLUMNS.items()}
 
 # How a table is read, by the ending of its file or folder name. A folder without ending holds loose downloads.
 _READERS = {
-    ".parquet": lambda spark, path, schema: spark.read.schema(schema).parquet(path),
+    ".parquet": lambda spark, path, schema: spark.read.schema(_parquet_schema(schema)).parquet(path),
     ".csv": read_csv_table,
     ".dta": read_stata_table,
 }
@@ -85,7 +86,8 @@ _LANDED_READERS = {**_READERS, "": lambda spark, path, _: read_downloads(spark,
 def read_table(spark: SparkSession, data_dir: str, table: str, optional: bool = False) -> DataFrame:
     """Read the file or folder ``<data_dir>/<table>.parquet``, else ``.csv``, else ``.dta``.
 
-    Columns that the files lack are null. An absent table is an error, or an empty table if it is ``optional``.
+    Files without ``economy_id`` describe one economy; other columns that they lack are null. An absent table is an
+    error, or an empty table if it is ``optional``.
     """
     if found := _locate(spark, data_dir, table):
         path, read = found
@@ -113,7 +115,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     # A file stream needs a folder or a pattern, so a single file is named by a pattern that matches only itself.
     path = location.path if location.is_folder() else f"{data_dir}/{{{table}.parquet}}"
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
+    return spark.readStream.schema(_parquet_schema(SCHEMAS[table])).options(**options).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -122,6 +124,15 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(*named(nulls)).limit(0)
 
 
+@cache
+def _parquet_schema(schema: str) -> StructType:
+    """The schema with a default for ``economy_id``, which Spark's reader fills in where a file lacks the column."""
+    fields = StructType.fromDDL(schema)
+    if "economy_id" in fields.names:
+        fields["economy_id"].metadata = {"EXISTS_DEFAULT": f"{catalog.SOLE_ECONOMY}L"}
+    return fields
+
+
 def _locate(spark: SparkSession, data_dir: str, table: str) -> tuple[str, Callable[..., DataFrame]] | None:
     for ending, read in (_LANDED_READERS if table == "landed_files" else _READERS).items():
         location = Location(spark, f"{data_dir}/{table}{ending}")

@@ -15,7 +15,7 @@ from macroloom.registry import job
 from macroloom.sources.landed import RATE_CSV_FEEDS, numbered_records
 from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.sources.tables import stream_table
-from macroloom.streaming.runner import drain, keep_current, latest_rows_table
+from macroloom.streaming.runner import drain, keep_current
 
 TOTALLED = ("mp1", "ust2y", "sp500", *MARKET_CONTROLS)
 FEED = (*ECONOMY, "feed")
@@ -49,8 +49,8 @@ def latest_rates(files: DataFrame) -> DataFrame:
     return feeds.selectExpr(*FEED, "files", "failed_files", "latest.latest_date", "latest.rate", "latest.file_id")
 
 
-MONTHLY_TOTALS = Table("monthly_totals", merge=_merge_months)
-LATEST_RATES = latest_rows_table("latest_rates", FEED)
+MONTHLY_TOTALS = Table("monthly_totals", bucket_by=("left(month, 4)",), merge=_merge_months)
+LATEST_RATES = Table("latest_rates", bucket_by=FEED, keys=FEED)
 
 
 @job

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.functions.sql import named
+from macroloom.functions.sql import named, over
+from macroloom.operators.partitioning import scratch_tables, skew_join
+from macroloom.operators.precedence import keep_last
 from macroloom.operators.reshape import aggregate, derive, enrich
 from macroloom.plans.review.decisions import DECISION, FOLD_CLICKS, IS_EDIT, IS_SEND, SUGGESTION
 from macroloom.plans.review.inbox import current_suggestions
@@ -12,14 +14,21 @@ from macroloom.plans.review.queue import DECIDED_FIELDS, IS_DONE, STATUS_COUNTS,
 from macroloom.registry import job
 from macroloom.sources.outputs import OutputFolder, Table, Version
 from macroloom.sources.tables import SCHEMAS, empty_table, read_table, stream_table
-from macroloom.streaming.runner import drain, keep_current, latest_rows_table
+from macroloom.streaming.runner import drain, keep_current
 
 RUN = ("run_id",)
 
-DECISIONS = latest_rows_table("decisions", SUGGESTION)
-SUGGESTIONS = Table("suggestions")
-CLICKS = latest_rows_table("clicks", SUGGESTION)
-PROGRESS = latest_rows_table("progress", RUN)
+
+def _newest_pushes(suggestions: DataFrame) -> DataFrame:
+    ranked = derive(suggestions, {"is_newest": f"push_id = max(push_id) {over(RUN)}"})
+    return ranked.where("is_newest").drop("is_newest").distinct()
+
+
+DECISIONS = Table("decisions", bucket_by=RUN, keys=SUGGESTION)
+SUGGESTIONS = Table("suggestions", bucket_by=RUN, merge=_newest_pushes)
+LOADED_PUSHES = Table("loaded_pushes", bucket_by=("push_id DIV 100000",), keys=("push_id",))
+CLICKS = Table("clicks", bucket_by=RUN, merge=lambda folds: keep_last(folds, SUGGESTION, "actions"))
+PROGRESS = Table("progress", bucket_by=RUN, keys=RUN)
 
 
 def folded_actions(actions: DataFrame) -> DataFrame:
@@ -54,22 +63,34 @@ def stream_decision_state(
 def stream_review_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each review run's progress up to date. The suggestions are loaded at the start of each call."""
+    """Keep each review run's progress up to date. New pushes are loaded at the start of each call."""
     output = OutputFolder(spark, output_dir)
-    inbox = read_table(spark, data_dir, "review_inbox")
     with output.new_version() as start:
-        suggestions = start.replace(SUGGESTIONS, current_suggestions(inbox, DECIDED_FIELDS))
-        no_clicks = folded_actions(empty_table(spark, SCHEMAS["review_actions"]))
-        so_far = review_progress(suggestions, start.read(CLICKS) if start.has(CLICKS) else no_clicks)
-        start.replace(PROGRESS, derive(so_far, {"batch_id": "-1L"}))
-
-    def recount_changed_runs(version: Version, batch: DataFrame) -> None:
-        version.upsert(CLICKS, batch.persist())
-        changed = batch.select(*RUN, "batch_id").distinct()
-        affected = (rows.join(changed, list(RUN), "left_semi") for rows in (suggestions, version.read(CLICKS)))
-        version.upsert(PROGRESS, review_progress(*affected).join(changed, list(RUN)))
-        batch.unpersist()
-
+        _load_new_pushes(start, read_table(spark, data_dir, "review_inbox"))
     actions = stream_table(spark, data_dir, "review_actions", files_per_batch)
-    drain(folded_actions(actions), output, recount_changed_runs)
-    return output.read(PROGRESS).drop("batch_id")
+    drain(folded_actions(actions), output, lambda version, batch: _upsert_and_recount(version, CLICKS, batch))
+    return output.read(PROGRESS)
+
+
+def _load_new_pushes(version: Version, inbox: DataFrame) -> None:
+    """Parse the pushes from the earliest unseen one on. Finding that one reads no payload."""
+    if version.has(LOADED_PUSHES):
+        unseen = inbox.select("push_id").join(version.read(LOADED_PUSHES), "push_id", "left_anti")
+        (earliest,) = unseen.selectExpr("min(push_id)").first()
+        if earliest is None:
+            return
+        inbox = inbox.where(f"push_id >= {earliest}")
+    else:
+        version.replace(CLICKS, folded_actions(empty_table(version.spark, SCHEMAS["review_actions"])))
+    version.upsert(LOADED_PUSHES, inbox.select("push_id"))
+    _upsert_and_recount(version, SUGGESTIONS, current_suggestions(inbox, DECIDED_FIELDS))
+
+
+def _upsert_and_recount(version: Version, table: Table, load: DataFrame) -> None:
+    """Store new suggestions or clicks, and count their runs again. Only the buckets of those runs are read."""
+    with scratch_tables(version.spark) as scratch:
+        load = scratch(load)
+        version.upsert(table, load)
+        changed = load.select(*RUN).distinct()
+        stored = (version.read_buckets_of(source, changed) for source in (SUGGESTIONS, CLICKS))
+        version.upsert(PROGRESS, review_progress(*(skew_join(rows, changed, RUN, "left_semi") for rows in stored)))

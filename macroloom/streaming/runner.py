@@ -2,37 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from macroloom.operators.precedence import keep_last
-from macroloom.operators.reshape import derive
-from macroloom.session import state_partitions_for_one_machine
+from macroloom.session import stream_settings
 from macroloom.sources.outputs import OutputFolder, Table, Version
 from macroloom.sources.tables import empty_table
 
 WriteBatch = Callable[[Version, DataFrame], None]
 
 
-def latest_rows_table(name: str, keys: Sequence[str]) -> Table:
-    """A table in which the row with a key's highest ``batch_id`` counts."""
-    return Table(name, merge=lambda rows: keep_last(rows, keys, "batch_id"))
-
-
 def drain(stream: DataFrame, output: OutputFolder, write: WriteBatch) -> None:
-    """Pass all new or updated rows of the stream, with their ``batch_id``, to ``write``; one version per batch.
+    """Pass all new or updated rows of the stream to ``write``, with one version per batch.
 
     Offsets and state are kept inside the output folder, so the next run resumes where this one ended. A batch may be
     written again after a stop, and ``write`` must then leave the same result.
     """
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
+    def commit(batch: DataFrame, _batch_id: int) -> None:
         with output.new_version() as version:
-            write(version, derive(batch, {"batch_id": f"{batch_id}L"}))
+            write(version, batch)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output.path}/_stream")
-    with state_partitions_for_one_machine(output.spark):
+    with stream_settings(output.spark):
         query = writer.foreachBatch(commit).trigger(availableNow=True).start()
     query.awaitTermination()
     if not output.version:
@@ -40,6 +33,6 @@ def drain(stream: DataFrame, output: OutputFolder, write: WriteBatch) -> None:
 
 
 def keep_current(updates: DataFrame, output: OutputFolder, table: Table) -> DataFrame:
-    """Upsert the updated rows of a streaming aggregation into a :func:`latest_rows_table`, and return that table."""
+    """Upsert the updated rows of a streaming aggregation into a table, and return that table."""
     drain(updates, output, lambda version, batch: version.upsert(table, batch))
-    return output.read(table).drop("batch_id")
+    return output.read(table)

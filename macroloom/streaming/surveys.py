@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macroloom.catalog import ECONOMY
 from macroloom.functions.nested import record
 from macroloom.functions.numbers import exceeds, whole_percent
 from macroloom.functions.sql import named
@@ -14,7 +15,7 @@ from macroloom.plans.revisions.responses import CELL, QUARTER, dated_responses,
 from macroloom.registry import job
 from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.sources.tables import stream_table
-from macroloom.streaming.runner import drain, keep_current, latest_rows_table
+from macroloom.streaming.runner import drain, keep_current
 
 _LEVELS = (*NOWCASTS, *NEXT_QUARTER_LEVELS)
 
@@ -51,8 +52,8 @@ def _merge_forecasters(rows: DataFrame) -> DataFrame:
     return latest_revisions(keep_last(answers, [*FORECASTER, "quarter_no"], "response_id"))
 
 
-REVISION_SHARES = latest_rows_table("revision_shares", [*QUARTER, *CELL])
-NOWCAST_REVISIONS = Table("nowcast_revisions", merge=_merge_forecasters)
+REVISION_SHARES = Table("revision_shares", bucket_by=("survey_year", "survey_quarter"), keys=(*QUARTER, *CELL))
+NOWCAST_REVISIONS = Table("nowcast_revisions", bucket_by=ECONOMY, merge=_merge_forecasters)
 
 
 @job

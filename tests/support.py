@@ -15,14 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from macroloom.cross_checks import cross_check_sql
-from macroloom.operators.partitioning import HEAVY_KEY_SETTING, SMALL_INPUT_SETTING
+from macroloom.operators.partitioning import HEAVY_KEY_SETTING
 from macroloom.sources.filesystem import Location
 from macroloom.sources.tables import SCHEMAS
 
 ROUNDING_TOLERANCE = 1e-9
 
-# Nothing counts as small, keys turn heavy early, and nothing is broadcast unasked.
-LARGE_INPUT_PLANS = {SMALL_INPUT_SETTING: 0, HEAVY_KEY_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
+# Keys turn heavy early, and nothing is broadcast unasked.
+LARGE_INPUT_PLANS = {HEAVY_KEY_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @contextmanager
@@ -113,6 +113,17 @@ def assert_same_rows(result, expected, tolerance=ROUNDING_TOLERANCE):
             assert not different, {name: found[name] for name in exact}
 
 
+def assert_stored(output, table, expected):
+    """Compare the files that an output folder lists for a table, as any other tool would read them, with dicts."""
+    assert_same_rows(output.spark.read.parquet(*output.folders(table)).select(*expected[0]), expected)
+
+
+def final_plan(df):
+    """The plan that adaptive execution settled on."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def _close(found, wanted, tolerance):
     if isinstance(found, dict) and isinstance(wanted, dict):
         return found.keys() == wanted.keys() and all(_close(found[key], wanted[key], tolerance) for key in found)

@@ -8,7 +8,7 @@ from macroloom.plans.revisions.sketches import approx_distinct_forecasters, appr
 from macroloom.plans.revisions.term_structure import cpi_revision_term_structure, gdp_revision_term_structure
 from macroloom.sources.outputs import OutputFolder
 from tests.brute_force.basics import grouped
-from tests.support import add_rows, cross_check, table_rows, tuples
+from tests.support import add_rows, cross_check, final_plan, settings, table_rows, tuples
 
 QUARTER = {"survey_year": 2020, "survey_quarter": 1}
 
@@ -30,11 +30,11 @@ def test_term_structure_by_hand(spark, tmp_path, job, revisers_only, expected):
     assert rows["h-1"] == (0, 0, None, None, None, None)
 
 
-def test_the_flagship_reads_only_its_own_columns_and_shuffles_once(spark, data_root, capsys):
-    cpi_revision_term_structure(spark, str(data_root / "sf0.001")).explain("formatted")
-    plan = capsys.readouterr().out
+def test_the_flagship_reads_only_its_own_columns_and_parses_them_once(spark, data_root, either_plan):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(cpi_revision_term_structure(spark, str(data_root / "sf0.001")))
     assert "rrgdp" not in plan and "IsNotNull(survey_year)" in plan
-    assert plan.count("+- Exchange") == 1
+    assert (plan.count("FileScan"), plan.count("Generate"), plan.count("collect_list")) == (1, 1, 0)
 
 
 def test_loading_cells_again_replaces_the_table(spark, tmp_path):

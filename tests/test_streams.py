@@ -5,30 +5,33 @@ from pathlib import Path
 
 import pytest
 
-from macroloom.session import SHUFFLE_PARTITIONS
+from macroloom.session import SHUFFLE_PARTITIONS, STATE_STORE
+from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.streaming.markets import stream_latest_rates, stream_monthly_event_totals
 from macroloom.streaming.reviews import stream_decision_state, stream_review_progress
 from macroloom.streaming.surveys import stream_nowcast_revisions, stream_revision_shares
-from tests.support import add_rows, assert_same_rows, cross_check, settings, stop_at_commit, table_rows
+from tests.support import add_rows, assert_same_rows, assert_stored, cross_check, settings, stop_at_commit, table_rows
 
+# Stream -> the table that it reads, and the one that it keeps.
 STREAMS = {
-    stream_decision_state: "review_actions",
-    stream_review_progress: "review_actions",
-    stream_revision_shares: "survey_responses",
-    stream_nowcast_revisions: "survey_responses",
-    stream_monthly_event_totals: "prepared_events",
-    stream_latest_rates: "landed_files",
+    stream_decision_state: ("review_actions", "decisions"),
+    stream_review_progress: ("review_actions", "progress"),
+    stream_revision_shares: ("survey_responses", "revision_shares"),
+    stream_nowcast_revisions: ("survey_responses", "nowcast_revisions"),
+    stream_monthly_event_totals: ("prepared_events", "monthly_totals"),
+    stream_latest_rates: ("landed_files", "latest_rates"),
 }
 
 
 @pytest.mark.parametrize("stream", STREAMS)
 def test_a_stream_resumes_without_losing_or_repeating_rows(spark, odd_tables, tmp_path, stream):
-    rows = list(table_rows(odd_tables, STREAMS[stream]))
+    source, kept = STREAMS[stream]
+    rows, pushes = list(table_rows(odd_tables, source)), table_rows(odd_tables, "review_inbox")
     random.Random(0).shuffle(rows)
-    data_dir = add_rows(tmp_path, "review_inbox", table_rows(odd_tables, "review_inbox"))
+    data_dir = add_rows(tmp_path, "review_inbox", pushes[1::2])
     output_dir = str(tmp_path / "out")
     for part in range(2):
-        add_rows(data_dir, STREAMS[stream], rows[part::3])
+        add_rows(data_dir, source, rows[part::3])
 
     # The second batch is written and committed, but the stream stops before it can note that, and so repeats it.
     def is_second_batch():
@@ -36,15 +39,19 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, odd_tables, tm
 
     with stop_at_commit(when=is_second_batch, after=True):
         stream(spark, data_dir, output_dir, files_per_batch=1)
-    add_rows(data_dir, STREAMS[stream], rows[2::3])
+    add_rows(data_dir, source, rows[2::3])
+    add_rows(data_dir, "review_inbox", pushes[::2])
     assert_same_rows(stream(spark, data_dir, output_dir), cross_check(odd_tables, stream.__name__))
+    assert_stored(OutputFolder(spark, output_dir), Table(kept), cross_check(odd_tables, stream.__name__))
 
 
-def test_one_machine_gets_no_more_state_stores_than_cores(spark, odd_tables, tmp_path):
+def test_state_is_kept_on_disk_in_no_more_stores_than_one_machine_has_cores(spark, odd_tables, tmp_path):
     with settings(spark, {SHUFFLE_PARTITIONS: 2000}):
         stream_decision_state(spark, odd_tables, str(tmp_path))
         assert spark.conf.get(SHUFFLE_PARTITIONS) == "2000"
     assert len(list(tmp_path.glob("_stream/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert "RocksDB" in (tmp_path / "_stream" / "offsets" / "0").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
 
 
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):

@@ -5,12 +5,13 @@ import datetime
 import numpy as np
 import pytest
 
-from macroloom.operators import partitioning
-from macroloom.operators.partitioning import heavy_keys, many_to_many_join, skew_join, slice_heavy_keys, split_by_range
+from macroloom.operators.partitioning import many_to_many_join, skew_join, slice_heavy_keys, split_by_range
 from macroloom.operators.percentiles import Measure, percentile_bands
 from macroloom.operators.precedence import first_available, keep_first, keep_last
 from macroloom.operators.timeseries import as_of_join, contiguous_blocks, fill_calendar, vintage_revisions
-from tests.support import frame, settings, tuples
+from macroloom.plans.estimation.event_studies import window_responses
+from macroloom.plans.shocks.announcements import shock_matches
+from tests.support import final_plan, frame, settings, tuples
 
 
 @pytest.mark.parametrize("value_type", ["int", "string"])
@@ -35,18 +36,38 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_salting_changes_no_join_result(spark, large_input_plans, skewed, how):
+def test_a_skew_join_gives_the_plain_result(spark, large_input_plans, skewed, how):
     lookup = spark.range(600).selectExpr("id % 300 AS key", "id AS found")
     assert tuples(skew_join(skewed, lookup, ["key"], how)) == tuples(skewed.join(lookup, "key", how))
 
 
+def test_a_heavy_key_is_split_between_an_aggregated_lookup_and_a_later_aggregation(spark, large_input_plans, skewed):
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    eager = {f"spark.sql.adaptive.{name}": 1 for name in (*sizes, "skewJoin.skewedPartitionFactor")}
+    with settings(spark, {**eager, "spark.sql.adaptive.forceOptimizeSkewedJoin": False}):
+        joined = skew_join(skewed, skewed.groupBy("key").count(), ["key"])
+        assert "skew=true" in final_plan(joined.groupBy("key").sum("id", "count"))
+
+
+def test_the_combinations_of_one_day_are_spread_over_tasks(spark):
+    day = ("id AS line_id", "1L AS economy_id")
+    prepared = spark.range(200).selectExpr(*day, "DATE'2020-01-02' AS event_date")
+    side = spark.range(400).selectExpr(*day, "DATE'2020-01-02' AS obs_date", "if(id < 200, 'brw', 'ns') AS series")
+    matches = shock_matches(prepared, side.selectExpr("*", "1D AS obs_value"))
+    code = "(line_id * 200 + brw_line_id) * 200 + ns_line_id - 200 AS code"
+    tasks = matches.selectExpr("spark_partition_id() AS task", code, "1 AS one").groupBy("task").sum("one", "code")
+    _, sizes, codes = zip(*tasks.collect())
+    assert (sum(sizes), sum(codes)) == (200**3, sum(range(200**3)))
+    assert max(sizes) < 3 * sum(sizes) / spark.sparkContext.defaultParallelism
+
+
 def test_a_key_may_be_heavy_on_both_sides(spark, large_input_plans, skewed):
     right = spark.range(0, 90, numPartitions=2).selectExpr("if(id < 60, id % 2 * 5, id % 15) AS key", "id AS found")
-    assert tuples(many_to_many_join(skewed, right, ["key"])) == tuples(skewed.join(right, "key", "left"))
+    assert tuples(many_to_many_join(skewed, [right], ["key"])) == tuples(skewed.join(right, "key", "left"))
 
 
 def test_only_heavy_keys_are_sliced(large_input_plans, skewed):
-    sliced = slice_heavy_keys(skewed, heavy_keys(skewed, ["key"]), ["key"], "id")
+    sliced = slice_heavy_keys(skewed, ["key"], "id")
     assert tuples(sliced.groupBy("key", "slice_no").count(), "max(count)")[0][0] < 30
     assert tuples(sliced.where("key != 0"), "max(slice_no)") == [(0,)]
 
@@ -57,15 +78,12 @@ def test_ranges_cover_every_row_once(spark):
     assert [part.count() for part in split_by_range(spark.range(0), "id", 2)] == [0, 0]
 
 
-@pytest.mark.parametrize("most_heavy_keys", [partitioning.MAX_HEAVY_KEYS, 1])
-def test_bands_of_heavy_groups_are_exact(spark, large_input_plans, monkeypatch, most_heavy_keys):
-    monkeypatch.setattr(partitioning, "MAX_HEAVY_KEYS", most_heavy_keys)
+def test_bands_of_heavy_groups_are_exact(spark, either_plan):
     value = "CASE key WHEN 1 THEN double(hash(id) % 3) ELSE hash(id) / 1e9 END AS v"
     keyed = spark.range(0, 600_000, numPartitions=8).selectExpr("id", "if(id < 9, 2, id % 2) AS key")
     rows = keyed.selectExpr("key", value)
-    with settings(spark, {partitioning.HEAVY_KEY_SETTING: 50_000}):
-        measures = {"all": Measure("v"), "rare": Measure("v", "v > 2.146")}
-        bands = percentile_bands(rows, ["key"], ["measure"], measures).collect()
+    measures = {"all": Measure("v"), "rare": Measure("v", "v > 2.146")}
+    bands = percentile_bands(rows, ["key"], ["measure"], measures).collect()
     values = rows.toArrow().to_pandas().groupby("key")["v"]
     assert len(bands) == 6
     for band in bands:
@@ -94,6 +112,16 @@ def test_as_of_join_skips_null_observations(spark):
     assert found == [(day(1), None, None), (day(2), 1.0, day(2)), (day(5), 1.0, day(2))]
 
 
+@pytest.mark.parametrize(("before", "after", "found"), [(7, 7, True), (8, 7, False), (7, 8, False), (1, 0, True)])
+def test_each_end_of_a_window_may_be_seven_days_old(spark, before, after, found):
+    event = datetime.date(2020, 1, 10)
+    days = [event - datetime.timedelta(before), event + datetime.timedelta(30 - after)]
+    rates = "rate_ffr double, rate_3m double, rate_1y double, rate_2y double"
+    daily = frame(spark, f"economy_id bigint, obs_date date, {rates}", [(1, days[0], 1.0), (1, days[1], 1.5)])
+    responses = window_responses(frame(spark, "economy_id bigint, event_date date", [(1, event)]), daily)
+    assert tuples(responses, "offset_days", "before_date", "after_date", "rate_change") == [(30, *days, 0.5)] * found
+
+
 @pytest.mark.parametrize(("strict", "after_a_skipped_quarter"), [(False, (0.5, 0.0)), (True, (None, None))])
 def test_revisions_follow_the_target_quarter(spark, strict, after_a_skipped_quarter):
     rows = [
