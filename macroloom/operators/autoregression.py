@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,11 @@ from macroloom.operators.partitioning import partition_for_compute
 
 MIN_INSTRUMENT_PERIODS = 3
 
+_RESPONSE_SCHEMA = (
+    "instrument string, variable string, h int, n bigint, k int, n_instrument bigint, "
+    "response double, first_stage_f double, raw_impact double, lo double, hi double"
+)
+
 
 @dataclass(frozen=True)
 class Autoregression:
@@ -76,51 +81,36 @@ def proxy_responses(
     by: Sequence[str],
     period: str,
     model: Autoregression,
-    instrument: str,
+    instruments: Mapping[str, str],
     horizon: int,
     draws: int = 0,
     confidence: float = 0.95,
 ) -> DataFrame:
-    """Responses to the shock that the instrument picks out, scaled so that the first variable starts at 1.
+    """Responses to the shock that each of the ``instruments`` picks out, scaled so that the first variable starts at 1.
 
-    One row per series, ``variable`` and ``h``; series that can't be fitted or identified give none. With ``draws``,
-    ``lo`` and ``hi`` are fixed-design wild-bootstrap bands (Gonçalves and Kilian 2004). The signs are seeded by the
-    series' key, so reruns and retried tasks agree.
+    One row per series, ``instrument``, ``variable`` and ``h``; series that can't be fitted or identified give none.
+    ``raw_impact`` is the first variable's move on a shock of one standard deviation. With ``draws``, ``lo`` and ``hi``
+    are fixed-design wild-bootstrap bands (Gonçalves and Kilian 2004). The signs are seeded by the series' key, so
+    reruns and retried tasks agree.
     """
-    variables, lag_terms = list(model.variables), len(model.variables) * model.lags
+    names, variables, lags = list(instruments), list(model.variables), model.lags
 
     def respond(series: Columns) -> Iterator[Columns]:
         fit = _Fit(series)
-        proxy = series["instrument"][fit.rows]
-        seen = np.isfinite(proxy)
-        if fit.status != "fitted" or seen.sum() < MIN_INSTRUMENT_PERIODS or np.ptp(proxy[seen]) == 0:
+        if fit.status != "fitted":
             return
         # The first row of signs flips nothing, and so gives the estimate itself.
-        signs = np.random.default_rng(series["seed"][0]).choice([-1.0, 1.0], (draws + 1, len(proxy)))
+        signs = np.random.default_rng(series["seed"][0]).choice([-1.0, 1.0], (draws + 1, fit.rows.sum()))
         signs[0] = 1.0
-        coefficients, covariances = fit.with_flipped_residuals(signs, proxy)
-        identified = covariances[:, 0] != 0
-        if not identified[0]:
-            return
-        impacts = covariances[identified] / covariances[identified, :1]
-        paths = _trace(coefficients[identified, 1 : 1 + lag_terms], impacts, horizon)
-        tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-        lo, hi = np.quantile(paths[1:], tails, axis=0) if len(paths) > 1 else np.full((2, paths.shape[1]), np.nan)
-        explained = np.corrcoef(fit.residuals[seen, 0], proxy[seen])[0, 1] ** 2
-        strength = (seen.sum() - 2) * explained / (1 - explained) if explained < 1 else np.nan
-        yield {
-            "variable": np.tile(variables, horizon + 1),
-            "h": np.repeat(np.arange(horizon + 1), len(variables)),
-            "n_instrument": np.full(len(lo), seen.sum()),
-            "response": paths[0],
-            "first_stage_f": np.full(len(lo), strength),
-            "lo": lo,
-            "hi": hi,
-        }
+        steps = {"variable": np.tile(variables, horizon + 1), "h": np.repeat(np.arange(horizon + 1), len(variables))}
+        for name, proxy in zip(names, series["instruments"][fit.rows].T):
+            if found := fit.identify(proxy, signs, lags, horizon, confidence):
+                row = {"instrument": name, **steps, **found}
+                yield {column: np.broadcast_to(values, len(steps["h"])) for column, values in row.items()}
 
-    seed = f"shiftrightunsigned(xxhash64({', '.join(by)}), 1)"
-    schema = "variable string, h int, n_instrument bigint, response double, first_stage_f double, lo double, hi double"
-    return map_series(model.design(df, by, period, instrument=instrument, seed=seed), by, period, respond, schema)
+    seed = f"shiftrightunsigned(xxhash64({', '.join(by) or 0}), 1)"
+    design = model.design(df, by, period, instruments=vector(instruments.values()), seed=seed)
+    return map_series(design, by, period, respond, _RESPONSE_SCHEMA)
 
 
 class _Fit:
@@ -143,6 +133,37 @@ class _Fit:
             self.coefficients = self.estimator @ outcomes
             self.residuals = outcomes - self.regressors @ self.coefficients
 
+    def identify(self, proxy: np.ndarray, signs: np.ndarray, lags: int, horizon: int, confidence: float) -> dict:
+        """The responses that an instrument identifies, their band and its strength; nothing if it identifies none."""
+        seen = np.isfinite(proxy)
+        if seen.sum() < MIN_INSTRUMENT_PERIODS or np.ptp(proxy[seen]) == 0:
+            return {}
+        coefficients, covariances = self.with_flipped_residuals(signs, proxy)
+        identified = covariances[:, 0] != 0
+        if not identified[0]:
+            return {}
+        impacts = covariances[identified] / covariances[identified, :1]
+        paths = _trace(coefficients[identified, 1 : 1 + lags * impacts.shape[1]], impacts, horizon)
+        tails = [(1 - confidence) / 2, (1 + confidence) / 2]
+        lo, hi = np.quantile(paths[1:], tails, axis=0) if len(paths) > 1 else (np.nan, np.nan)
+        explained = np.corrcoef(self.residuals[seen, 0], proxy[seen])[0, 1] ** 2
+        return {
+            **dict(zip("nk", self.regressors.shape)),
+            "n_instrument": seen.sum(),
+            "response": paths[0],
+            "first_stage_f": (seen.sum() - 2) * explained / (1 - explained) if explained < 1 else np.nan,
+            "raw_impact": self.unit_shock(impacts[0]),
+            "lo": lo,
+            "hi": hi,
+        }
+
+    def unit_shock(self, impact: np.ndarray) -> float:
+        """The multiple of ``impact`` that is one standard deviation; NaN if the residuals' covariance is singular."""
+        n, k = self.regressors.shape
+        if min(n - k, orthonormal_basis(self.residuals).shape[1]) < len(impact):
+            return np.nan
+        return (impact @ np.linalg.solve(self.residuals.T @ self.residuals / (n - k), impact)) ** -0.5
+
     def with_flipped_residuals(self, signs: np.ndarray, proxy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per row of signs: the refitted coefficients, and the new residuals' cross-products with the instrument.
 

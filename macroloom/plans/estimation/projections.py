@@ -10,32 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from macroloom import catalog
 from macroloom.catalog import ECONOMY, ECONOMY_MONTH, MACRO_CONTROLS, MARKET_CONTROLS, STAFF_CONTROLS
 from macroloom.functions.dates import month_label
-from macroloom.functions.nested import record, vector
+from macroloom.functions.nested import vector
 from macroloom.functions.numbers import log_level
 from macroloom.functions.series import calendar_lags, event_lags
 from macroloom.functions.sql import all_present, element_of, named
 from macroloom.operators.projection import Projection, horizon_responses, local_projections
 from macroloom.operators.regression import INTERCEPT, fitted_values
-from macroloom.operators.reshape import aggregate, derive_side_by_side, enrich, stack
+from macroloom.operators.reshape import derive_side_by_side, enrich, stack
 from macroloom.plans.estimation.sample import Sample, monthly_shock, shock_calendar, shock_history
-from macroloom.plans.monthly.macro import (
-    EVENT_OVERLAY,
-    macro_calendar,
-    monthly_event_totals,
-    monthly_side_values,
-    with_target_change,
-)
+from macroloom.plans.monthly.macro import EVENT_OVERLAY, macro_calendar, monthly_event_totals
 from macroloom.plans.monthly.staff import staff_controls
 from macroloom.plans.shocks.announcements import announcements
 from macroloom.plans.shocks.curve_factors import FACTORS
-from macroloom.plans.shocks.event_table import (
-    with_curve_factors,
-    with_outside_shocks,
-    with_policy_shock,
-    with_raw_terms,
-)
-from macroloom.plans.shocks.monthly import monthly_value
-from macroloom.plans.shocks.policy_component import FUTURES
+from macroloom.plans.shocks.event_table import with_curve_factors
 from macroloom.registry import job
 from macroloom.sources.tables import read_table, read_tables
 
@@ -43,10 +30,6 @@ ESTIMATES = ("outcome", "h", "n", "k", "beta", "se")
 BAND = ("lo", "hi")
 IS_DETERMINED = "beta IS NOT NULL"
 
-# Shock series -> event column. The series 'bs' is defined net of the market controls, so it always brings them along.
-EVENT_SHOCKS = {**{name: name for name in ("mp1", "ff4", "ed4", "mps", "bs", "ns", "brw")}, "ff2": "jk_ff2"}
-MANDATORY_CONTROLS = {"bs": MARKET_CONTROLS}
-
 OUTCOME_LEVELS = {
     outcome: log_level(column) if outcome in catalog.LOG_OUTCOMES else column
     for outcome, column in catalog.OUTCOMES.items()
@@ -88,25 +71,6 @@ def default_projection(macro: DataFrame, prepared: DataFrame, spec: Projection =
     return project(months, shock_terms(spec), spec).where(IS_DETERMINED)
 
 
-def shock_series_calendar(macro: DataFrame, prepared: DataFrame, side: DataFrame, raw: DataFrame) -> DataFrame:
-    """The macro calendar once per shock ``series``, with its ``shock`` and the vector of its ``mandatory`` controls.
-
-    Each event series takes the month's latest main event that has a value for it.
-    """
-    events = announcements(prepared, ["main", "mp1", "ff4", "mps", "bs", *FUTURES, *MARKET_CONTROLS])
-    events = with_policy_shock(with_raw_terms(with_outside_shocks(events, side), raw), prepared, side)
-    latest_main = {}
-    for name, column in EVENT_SHOCKS.items():
-        event = record({"shock": column, "mandatory": vector(MANDATORY_CONTROLS.get(name, []))})
-        latest_main[name] = monthly_value(f"if({column} IS NULL, NULL, {event})")
-    surprises = aggregate(events, ECONOMY_MONTH, latest_main)
-    months = enrich(outcome_months(macro), ECONOMY_MONTH, surprises, monthly_side_values(side, {"tffr": "tffr"}))
-
-    series = {name: {"shock": f"{name}.shock", "mandatory": f"{name}.mandatory"} for name in EVENT_SHOCKS}
-    series["dtffr"] = {"shock": "dtffr", "mandatory": vector([])}
-    return stack(with_target_change(months), _MONTH, ["series"], series)
-
-
 @job
 def outcome_horizon_responses(spark: SparkSession, data_dir: str, horizon: int = catalog.HORIZON) -> DataFrame:
     """The cumulative change of each macro outcome from the month before to every month up to ``horizon`` ahead."""
@@ -117,32 +81,6 @@ def outcome_horizon_responses(spark: SparkSession, data_dir: str, horizon: int =
     )
 
 
-@job
-def local_projection_irf(
-    spark: SparkSession,
-    data_dir: str,
-    horizon: int = catalog.HORIZON,
-    shock_lags: int = catalog.SHOCK_LAGS,
-    outcome_lags: int = catalog.OUTCOME_LAGS,
-    confidence: float = catalog.CONFIDENCE,
-    shock: str = "mp1",
-    aggregation: str = "main",
-    impute_zeros: bool = False,
-    controls: Sequence[str] = (),
-    **sample: object,
-) -> DataFrame:
-    """Impulse responses to a policy shock, with confidence bands.
-
-    ``shock`` and any further ``controls`` name columns of the prepared events, and ``sample`` takes the fields of
-    :class:`Sample`.
-    """
-    macro, prepared = read_tables(spark, data_dir, "macro_months", "prepared_events")
-    spec = Projection(horizon, shock_lags, outcome_lags, confidence)
-    months = shock_calendar(outcome_months(macro), prepared, shock, aggregation, controls)
-    fits = project(months, shock_terms(spec, impute_zeros, vector(controls)), spec, [Sample(**sample)])
-    return fits.where(IS_DETERMINED).select(*ECONOMY, *ESTIMATES, *BAND)
-
-
 @job
 def level_projection_irf(spark: SparkSession, data_dir: str, **settings: float) -> DataFrame:
     """Impulse responses estimated in levels instead of cumulative changes."""
@@ -181,18 +119,6 @@ def staff_control_projection(spark: SparkSession, data_dir: str, **settings: flo
     return project(shock_calendar(months, prepared), terms, spec).select(*ECONOMY, *ESTIMATES, *BAND)
 
 
-@job
-def shock_series_projections(spark: SparkSession, data_dir: str, **settings: float) -> DataFrame:
-    """Impulse responses to each single-valued shock series, the change of the target rate included."""
-    macro, prepared = read_tables(spark, data_dir, "macro_months", "prepared_events")
-    side, raw = read_tables(spark, data_dir, "side_series", "raw_events", optional=True)
-    spec, series = Projection(**settings), [*ECONOMY, "series"]
-    lags = vector(event_lags("shock", spec.shock_lags, series, "month_no"))
-    terms = {"regressors": vector(["shock"]), "controls": f"concat({lags}, mandatory)"}
-    fits = project(shock_series_calendar(macro, prepared, side, raw), terms, spec, by=series).where(IS_DETERMINED)
-    return fits.selectExpr(*ECONOMY, "series AS shock", *ESTIMATES, *BAND)
-
-
 @job
 def two_factor_projection(spark: SparkSession, data_dir: str, **settings: float) -> DataFrame:
     """Impulse responses to both futures-curve factors, from one joint fit."""

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.catalog import ECONOMY, HORIZON, VAR_CONTROLS, VAR_OUTCOMES
+from macroloom.catalog import ECONOMY, ECONOMY_MONTH, HORIZON, SAMPLE_YEARS, VAR_CONTROLS, VAR_OUTCOMES
 from macroloom.functions.sql import element_of
 from macroloom.operators.autoregression import Autoregression, fit_autoregression, proxy_responses
+from macroloom.operators.partitioning import scratch_tables
+from macroloom.operators.reshape import stack
 from macroloom.plans.estimation.sample import Sample, shock_calendar
+from macroloom.plans.estimation.shock_series import (
+    MANDATORY_CONTROLS,
+    SINGLE_SHOCKS,
+    catalogued,
+    read_shock_events,
+    with_monthly_shocks,
+)
 from macroloom.plans.monthly.macro import read_macro_outcomes
 from macroloom.registry import job
 from macroloom.sources.outputs import OutputFolder, Table
@@ -19,6 +31,10 @@ BOOTSTRAP_CONFIDENCE = 0.95
 
 MODELS = Table("models")
 UNFITTED_ECONOMIES = Table("unfitted_economies")
+RESPONSES = Table("responses")
+
+SWITCHES = ("include_zlb", "include_covid", "with_controls")
+_SURPRISE = {"mp1": "shock"}
 
 
 def monthly_model(lags: int = LAGS) -> Autoregression:
@@ -58,7 +74,7 @@ def varx_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None
 def proxy_var_irf(spark: SparkSession, data_dir: str, lags: int = LAGS, horizon: int = HORIZON) -> DataFrame:
     """Responses to the policy shock that raises the two-year yield by one point, and the instrument's strength."""
     months = _instrumented_months(spark, data_dir)
-    responses = proxy_responses(months, ECONOMY, "month_no", monthly_model(lags), "shock", horizon)
+    responses = proxy_responses(months, ECONOMY, "month_no", monthly_model(lags), _SURPRISE, horizon)
     return responses.select(*ECONOMY, "variable", "h", "n_instrument", "response", "first_stage_f")
 
 
@@ -76,10 +92,50 @@ def proxy_var_bootstrap_bands(
     Flipping residuals and instrument together understates the uncertainty of the impact (Jentsch and Lunsford 2019),
     so the bands run narrow at short horizons.
     """
-    months = _instrumented_months(spark, data_dir)
-    responses = proxy_responses(months, ECONOMY, "month_no", monthly_model(lags), "shock", horizon, draws, confidence)
+    months, model = _instrumented_months(spark, data_dir), monthly_model(lags)
+    responses = proxy_responses(months, ECONOMY, "month_no", model, _SURPRISE, horizon, draws, confidence)
     return responses.select(*ECONOMY, "variable", "h", "response", "lo", "hi")
 
 
+@job
+def configured_proxy_var(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    instruments: str | Sequence[str] = SINGLE_SHOCKS,
+    years: tuple[int, int] = SAMPLE_YEARS,
+    include_zlb: bool | None = None,
+    include_covid: bool | None = None,
+    with_controls: bool | None = None,
+    lags: int = LAGS,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Instrument-identified responses for any catalogued shocks, samples and controls, and a report of what won't fit.
+
+    A switch that isn't set is tried both ways. Each combination is fitted once, for all instruments.
+    """
+    shocks, by = catalogued(instruments, SINGLE_SHOCKS), [*ECONOMY, *SWITCHES]
+    choices = ([False, True] if switch is None else [switch] for switch in (include_zlb, include_covid, with_controls))
+    samples = {switches: {"usable": Sample(years, *switches[:2]).includes} for switches in product(*choices)}
+    model = Autoregression(VAR_OUTCOMES, [_if_controlled(name) for name in VAR_CONTROLS], lags, "usable")
+    values = {name: f"{name}_0" for name in shocks}
+    proxies = {name: _if_controlled(value) if name in MANDATORY_CONTROLS else value for name, value in values.items()}
+    wide = with_monthly_shocks(read_macro_outcomes(spark, data_dir), read_shock_events(spark, data_dir, shocks), shocks)
+    with scratch_tables(spark) as scratch, OutputFolder(spark, output_dir).new_version() as version:
+        months = scratch(wide.select(*ECONOMY_MONTH, "zlb", *VAR_OUTCOMES, *VAR_CONTROLS, *values.values()))
+        variants = stack(months, months.columns, SWITCHES, samples)
+        unfitted = fit_autoregression(variants, by, "month_no", model).where("status != 'fitted'")
+        tables = {
+            RESPONSES: proxy_responses(variants, by, "month_no", model, proxies, horizon).drop("lo", "hi"),
+            UNFITTED_ECONOMIES: unfitted.select(*by, "status", "n", "k"),
+        }
+        responses, _ = version.replace_all(tables)
+    return responses
+
+
+def _if_controlled(value: str) -> str:
+    return f"if(with_controls, {value}, NULL)"
+
+
 def _instrumented_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return shock_calendar(read_macro_outcomes(spark, data_dir), read_table(spark, data_dir, "prepared_events"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.catalog import ECONOMY, ECONOMY_MONTH
+from macroloom.catalog import ECONOMY, ECONOMY_EVENT, ECONOMY_MONTH
 from macroloom.functions.dates import month_label, month_of
 from macroloom.functions.series import first_valid, last_valid
 from macroloom.functions.sql import over
@@ -55,14 +55,30 @@ def monthly_raw_shocks(raw: DataFrame) -> DataFrame:
     return aggregate(main_events, ECONOMY_MONTH, latest)
 
 
-def in_standard_deviations(months: DataFrame, shocks: Sequence[str]) -> DataFrame:
+def raw_shocks_by_aggregation(raw: DataFrame) -> DataFrame:
+    """The raw supplier's published shocks side by side, per economy, month and ``aggregation``.
+
+    A day counts once, with each shock's last non-null value; for 'main', the last among its main lines.
+    """
+    last_lines = {
+        **{shock: last_valid(shock, "line_id") for shock in STANDARDIZED_SHOCKS},
+        **{f"main_{shock}": last_valid(shock, "line_id", where="main = 1") for shock in STANDARDIZED_SHOCKS},
+    }
+    days = derive(aggregate(event_shocks(raw), ECONOMY_EVENT, last_lines), {"month_no": month_of("event_date")})
+    values = {"main": {shock: monthly_value(f"main_{shock}", "last") for shock in STANDARDIZED_SHOCKS}}
+    for mode in AGGREGATIONS[1:]:
+        values[f"month-{mode}"] = {shock: monthly_value(shock, mode) for shock in STANDARDIZED_SHOCKS}
+    return aggregate_side_by_side(days, ECONOMY_MONTH, ["aggregation"], values)
+
+
+def in_standard_deviations(months: DataFrame, shocks: Sequence[str], by: Sequence[str] = ECONOMY) -> DataFrame:
     """Give each shock column a row: its ``shock_value``, and that over the series' standard deviation.
 
     Nothing is subtracted from ``shock_std``, so zero still means "no shock".
     """
     others = [name for name in months.columns if name not in shocks]
     rows = stack(months, others, ["shock"], {shock: {"shock_value": shock} for shock in shocks})
-    series = over([*ECONOMY, "shock"])
+    series = over([*by, "shock"])
     varies = f"min(shock_value) {series} < max(shock_value) {series}"
     return derive(rows, {"shock_std": f"if({varies}, try_divide(shock_value, stddev(shock_value) {series}), NULL)"})
 

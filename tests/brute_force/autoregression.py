@@ -1,5 +1,6 @@
 """The vector autoregression equation by equation, and its bootstrap by refitting every draw."""
 
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -7,6 +8,7 @@ import numpy as np
 from tests.brute_force.basics import MARKET, complete
 from tests.brute_force.projections import by_month
 from tests.brute_force.regressions import rank
+from tests.brute_force.studies import SHOCKS, monthly_shocks
 
 VARIABLES = ["var_y2", "var_logcpi", "var_logip", "var_ebp"]
 LAGS = range(1, 13)
@@ -46,22 +48,24 @@ class Model(NamedTuple):
         return np.array(paths)
 
 
-def models(data_dir):
+def models(data_dir, include_zlb=True, include_covid=False, with_controls=True, instrument="mp1"):
     for economy, months in by_month(data_dir, "macro_outcomes_build").items():
         usable = {
             t
             for t, month in months.items()
             if "1993-01" <= month["month"] <= "2025-12"
-            and not "2020-03" <= month["month"] <= "2021-03"
+            and (include_covid or not "2020-03" <= month["month"] <= "2021-03")
+            and (include_zlb or by_month(data_dir, "last_macro_lines")[economy][t]["zlb"] != 1)
             and complete(month[name] for name in VARIABLES)
         }
         fitted = [t for t in sorted(usable) if all(t - lag in usable for lag in LAGS)]
         controls = [f"varctl_{name}" for name in MARKET if len({months[t][f"varctl_{name}"] or 0 for t in fitted}) > 1]
-        terms = [*((name, lag) for name in VARIABLES for lag in LAGS), *((name, 0) for name in controls)]
+        terms = [*((name, lag) for name in VARIABLES for lag in LAGS), *((name, 0) for name in controls * with_controls)]
         x = np.array([[1, *(months[t - lag][name] or 0 for name, lag in terms)] for t in fitted], dtype=float)
         if len(fitted) > len(terms) + 1 and rank(x) == len(terms) + 1:
             y = np.array([[months[t][name] for name in VARIABLES] for t in fitted])
-            shocks = [by_month(data_dir, "estimation_sample")[economy][t]["shock"] for t in fitted]
+            values, _ = monthly_shocks(data_dir, economy, instrument)
+            shocks = [values.get(t) for t in fitted]
             yield Model(economy, [("intercept", 0), *terms], x, y, np.array(shocks, dtype=float))
 
 
@@ -79,8 +83,24 @@ def varx_coefficients(data_dir):
 
 
 def proxy_var_irf(data_dir):
+    return _responses(models(data_dir))
+
+
+def configured_proxy_var(data_dir):
     rows = []
-    for model in models(data_dir):
+    for *switches, instrument in product(*[[False, True]] * 3, SHOCKS):
+        labels = dict(zip(["include_zlb", "include_covid", "with_controls"], switches), instrument=instrument)
+        for model in models(data_dir, **labels) if labels["with_controls"] or instrument != "bs" else []:
+            if responses := _responses([model]):
+                (n, k), errors, impact = model.x.shape, model.fit()[1], model.responses()[0]
+                size = (impact @ np.linalg.inv(errors.T @ errors / (n - k)) @ impact) ** -0.5 if n - k >= 4 else None
+                rows += [{**row, **labels, "n": n, "k": k, "raw_impact": size} for row in responses]
+    return rows
+
+
+def _responses(fitted):
+    rows = []
+    for model in fitted:
         seen = ~np.isnan(model.instrument)
         if seen.sum() >= 3 and np.ptp(model.instrument[seen]) > 0:
             r = np.corrcoef(model.instrument[seen], model.fit()[1][seen, 0])[0, 1]

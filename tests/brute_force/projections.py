@@ -6,15 +6,13 @@ from collections import defaultdict
 from functools import cache
 from itertools import product
 
-import numpy as np
-
 from macroloom.catalog import MACRO_CONTROLS, STAFF_CONTROLS
-from tests.brute_force.basics import MARKET, complete, finite, grouped, month_no, pick
+from tests.brute_force.basics import MARKET, complete, grouped, month_no, pick
 from tests.brute_force.regressions import Z90, asset_response_table, ols
-from tests.brute_force.shocks import event_table_build, standardized_shocks
+from tests.brute_force.shocks import event_table_build
 from tests.support import cross_check, table_rows
 
-GAP_VARIABLES = ["cpi", "rgdp", "ffr"]
+SPOT_HORIZONS = (0, 24)
 
 
 @cache
@@ -39,21 +37,21 @@ def _change(level, start, end):
     return level[end] - level[start] if complete([level.get(start), level.get(end)]) else None
 
 
-def _fits(data_dir, economy, design, in_levels=False):
+def outcome_fits(data_dir, economy, design, in_levels=False, horizons=range(25)):
     """For a design of month -> regressors, each outcome's and horizon's fit with twelve outcome lags added."""
     for outcome, level in _levels(by_month(data_dir, "last_macro_lines").get(economy, {})).items():
         lags = {
             t: [level.get(t - k) if in_levels else _change(level, t - k - 1, t - k) for k in range(1, 13)]
             for t in design
         }
-        for h in range(25):
+        for h in horizons:
             ahead = {t: level.get(t + h) if in_levels else _change(level, t - 1, t + h) for t in design}
             fit = ols([ahead[t], *design[t], *lags[t]] for t in design)
             if fit:
                 yield {"economy_id": economy, "outcome": outcome, "h": h}, fit
 
 
-def _determined(fits, **labels):
+def determined(fits, **labels):
     return [{**key, **labels, **fit.estimate(1)} for key, fit in fits if fit.determines(1)]
 
 
@@ -62,7 +60,7 @@ def _all(fits):
     return [{**key, **(fit.estimate(1) if fit.determines(1) else {"n": fit.n, **blank})} for key, fit in fits]
 
 
-def _earlier(series, t):
+def earlier(series, t):
     """The eight latest values before month t, padded with None."""
     values = [value for month, value in sorted(series.items(), reverse=True) if month < t and value is not None]
     return (values + [None] * 8)[:8]
@@ -76,7 +74,7 @@ def _shock_design(months, chosen, impute_zeros=False):
     if impute_zeros:
         return {t: [months.get(t - k, {}).get("shock_or_zero") for k in range(9)] for t in chosen}
     shocks = {t: month["shock"] for t, month in months.items()}
-    return {t: [shocks[t], *_earlier(shocks, t)] for t in chosen}
+    return {t: [shocks[t], *earlier(shocks, t)] for t in chosen}
 
 
 def _samples(data_dir):
@@ -93,7 +91,7 @@ def local_projection_irf(data_dir, in_levels=False):
     return [
         row
         for economy, months in _samples(data_dir)
-        for row in _determined(_fits(data_dir, economy, _shock_design(months, _included(months)), in_levels))
+        for row in determined(outcome_fits(data_dir, economy, _shock_design(months, _included(months)), in_levels))
     ]
 
 
@@ -108,7 +106,7 @@ def macro_control_projection(data_dir):
         design = _shock_design(months, _included(months), impute_zeros=True)
         for t, regressors in design.items():
             regressors += [lines.get(t - k, {}).get(name) for k in range(1, 13) for name in MACRO_CONTROLS]
-        rows += _all(_fits(data_dir, economy, design))
+        rows += _all(outcome_fits(data_dir, economy, design))
     return rows
 
 
@@ -118,7 +116,7 @@ def staff_control_projection(data_dir):
         design = _shock_design(months, _included(months))
         for t, regressors in design.items():
             regressors += [by_month(data_dir, "monthly_macro_build")[economy][t][name] for name in STAFF_CONTROLS]
-        rows += _all(_fits(data_dir, economy, design))
+        rows += _all(outcome_fits(data_dir, economy, design))
     return rows
 
 
@@ -133,11 +131,11 @@ def shock_series_projections(data_dir):
                 sources = _main_events(data_dir, economy, months, column)
             values = {t: source[column] for t, source in sources.items()}
             design = {
-                t: [values[t], *_earlier(values, t), *(sources[t][name] for name in (MARKET if shock == "bs" else []))]
+                t: [values[t], *earlier(values, t), *(sources[t][name] for name in (MARKET if shock == "bs" else []))]
                 for t in _included(months)
                 if t in values
             }
-            rows += _determined(_fits(data_dir, economy, design), shock=shock)
+            rows += determined(outcome_fits(data_dir, economy, design), shock=shock)
     return rows
 
 
@@ -146,8 +144,8 @@ def two_factor_projection(data_dir):
     for economy, months in _samples(data_dir):
         events = _main_events(data_dir, economy, months, "gss_pc1", "gss_pc2")
         one, two = ({t: event[name] for t, event in events.items()} for name in ("gss_pc1", "gss_pc2"))
-        design = {t: [one[t], two[t], *_earlier(one, t), *_earlier(two, t)] for t in _included(months) if t in events}
-        for key, fit in _fits(data_dir, economy, design):
+        design = {t: [one[t], two[t], *earlier(one, t), *earlier(two, t)] for t in _included(months) if t in events}
+        for key, fit in outcome_fits(data_dir, economy, design):
             if fit.determines(1, 2):
                 rows += [{**key, "factor": f"gss_pc{column}", **fit.estimate(column)} for column in (1, 2)]
     return rows
@@ -161,7 +159,7 @@ def whitened_projection(data_dir):
         base = {t: values for t, values in known.items() if complete(values)}
         if base:
             innovations = dict(zip(base, ols(base.values()).residuals))
-            rows += _determined(_fits(data_dir, economy, {t: [*base[t], *_earlier(innovations, t)] for t in base}))
+            rows += determined(outcome_fits(data_dir, economy, {t: [*base[t], *earlier(innovations, t)] for t in base}))
     return rows
 
 
@@ -178,8 +176,8 @@ def projection_sample_sweep(data_dir):
                 and (zlb or lines[t]["zlb"] != 1)
                 and not (scheduled_only and month["unscheduled"])
             ]
-            fits = _fits(data_dir, economy, _shock_design(months, chosen, zeros))
-            rows += _determined(
+            fits = outcome_fits(data_dir, economy, _shock_design(months, chosen, zeros))
+            rows += determined(
                 fits, include_zlb=zlb, include_covid=covid, exclude_unscheduled=scheduled_only, impute_zeros=zeros
             )
     return [{name: value for name, value in row.items() if name not in ("lo", "hi")} for row in rows]
@@ -189,7 +187,7 @@ def scaled_impulse_responses(data_dir):
     assets = grouped(asset_response_table(data_dir), "economy_id", "asset")
     rows = []
     for economy, months in _samples(data_dir):
-        fits = list(_fits(data_dir, economy, _shock_design(months, _included(months))))
+        fits = list(outcome_fits(data_dir, economy, _shock_design(months, _included(months))))
         factors = {"ust2y_10bp": 0.1 / row["beta"] for row in assets[economy, "ust2y"] if row["beta"]}
         for key, fit in fits:
             if (key["outcome"], key["h"]) == ("ffr", 0) and fit.determines(1):
@@ -198,57 +196,8 @@ def scaled_impulse_responses(data_dir):
                 factors["shock_sd"] = statistics.stdev(fit.x[:, 1])
                 if fit.beta[1]:
                     factors["ffr_50bp"] = 0.5 / fit.beta[1]
-        for row, (mode, factor) in product(_determined(fits), factors.items()):
+        for row, (mode, factor) in product(determined(fits), factors.items()):
             beta, se = row["beta"] * factor, row["se"] * abs(factor)
             scaled = {"factor": factor, "beta": beta, "se": se, "lo": beta - Z90 * se, "hi": beta + Z90 * se}
             rows.append({**pick(row, "economy_id", "outcome", "h"), "scale_mode": mode, **scaled})
     return rows
-
-
-def _first_stages(data_dir):
-    """Each economy's standardized shock series, the months that have all mean gaps, and the fit over those."""
-    series = defaultdict(dict)
-    for row in standardized_shocks(data_dir):
-        series[row["economy_id"], row["shock"]][month_no(row["month"])] = row["shock_value"]
-    for line in table_rows(data_dir, "side_series"):
-        if line["series"] in ("gss_pc1", "gss_pc2") and line["obs_date"]:
-            value = finite(line["obs_value"])
-            series[line["economy_id"], line["series"]].setdefault(month_no(line["obs_date"]), value and round(value, 5))
-    gaps = {
-        (row["economy_id"], month_no(row["month"])): [
-            np.nanmean(np.array(row[f"cbi_{name}"], dtype=float)) for name in GAP_VARIABLES
-        ]
-        for row in cross_check(data_dir, "consensus_monthly_build")
-        if row["series"] == "bcff" and row["year"] >= 1988 and complete(row[f"cbi_{name}"] for name in GAP_VARIABLES)
-    }
-    for (economy, shock), values in series.items():
-        values = {t: value for t, value in values.items() if value is not None}
-        used = [t for t in values if (economy, t) in gaps]
-        if len(set(values.values())) > 1 and len(used) >= 10:
-            spread = statistics.stdev(values.values())
-            standardized = {t: value / spread for t, value in values.items()}
-            yield economy, shock, standardized, used, ols([standardized[t], *gaps[economy, t]] for t in used)
-
-
-def gap_first_stage(data_dir):
-    return [
-        {"economy_id": economy, "shock": shock, "variable": name, "r2": fit.r2}
-        | pick(fit.estimate(i), "n", "beta", "se")
-        for economy, shock, _, _, fit in _first_stages(data_dir)
-        if fit.determines(1, 2, 3) and np.ptp(fit.y) > 0
-        for i, name in enumerate(GAP_VARIABLES, start=1)
-    ]
-
-
-def gap_response_decomposition(data_dir):
-    rows = []
-    for economy, shock, values, used, first in _first_stages(data_dir):
-        parts = {"total": first.y, "explained": first.y - first.residuals, "residual": first.residuals}
-        designs = [{t: [value, *_earlier(values, t)] for t, value in zip(used, part)} for part in parts.values()]
-        for fits in zip(*(_fits(data_dir, economy, design) for design in designs)):
-            if all(fit.determines(1) for _, fit in fits):
-                variation = [(ols(fit.x[:, 1:].tolist()).residuals ** 2).sum() for _, fit in fits]
-                for component, (key, fit), own in zip(parts, fits, variation):
-                    share = {"weight": own / variation[0], "contribution": fit.beta[1] * own / variation[0]}
-                    rows.append({**key, "shock": shock, "component": component, **fit.estimate(1), **share})
-    return rows

@@ -10,6 +10,8 @@ from tests.brute_force.shocks import event_table_build, standardized_shocks
 from tests.support import cross_check
 
 Z90 = 1.6448536269514722
+ASSETS = "ust3m ust6m ust2y ust5y ust10y ust30y bei5y bei10y bei30y sp500 usdjpy".split()
+ASSETS += [f"jk_ed{n}" for n in range(2, 9)]
 
 
 class Fit(NamedTuple):
@@ -87,10 +89,9 @@ def orthogonalized_shocks(data_dir):
 
 
 def asset_response_table(data_dir):
-    yields = ["ust3m", "ust6m", "ust2y", "ust5y", "ust10y", "ust30y", "bei5y", "bei10y", "bei30y"]
     rows = []
     for economy, events in grouped(event_table_build(data_dir), "economy_id").items():
-        for asset in [*yields, "sp500", "usdjpy", *(f"jk_ed{n}" for n in range(2, 9))]:
+        for asset in ASSETS:
             fit = ols(_values(events, asset, "mp1", *MARKET))
             if fit and fit.determines(1):
                 rows.append({"economy_id": economy, "asset": asset, **fit.estimate(1)})

@@ -2,17 +2,23 @@
 
 from macroloom.cross_checks import cross_check_names
 from macroloom.registry import all_jobs
-from tests.brute_force import autoregression, edits, projections, rates, regressions, shocks
+from tests.brute_force import autoregression, edits, gaps, projections, rates, regressions, shocks, studies
 from tests.support import ROUNDING_TOLERANCE, cross_check
 
 BRUTE_FORCE = {
     name: getattr(module, name)
-    for module in (autoregression, edits, projections, rates, regressions, shocks)
+    for module in (autoregression, edits, gaps, projections, rates, regressions, shocks, studies)
     for name in all_jobs()
     if hasattr(module, name)
 }
 EXACT_JOBS = sorted(name for name in all_jobs() if name in BRUTE_FORCE or name in cross_check_names())
 
+# Brute force takes minutes for all the fits of these jobs, so it checks every design at a few horizons.
+COMPARED_ROWS = {
+    "configured_projection": f"h IN {projections.SPOT_HORIZONS}",
+    "gap_response_decomposition": f"h IN {projections.SPOT_HORIZONS} OR {gaps.CHECKED_THROUGHOUT}",
+}
+
 # Two sound solvers agree to about this on the worst-conditioned designs.
 SOLVER_TOLERANCE = 1e-6
 

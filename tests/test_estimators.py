@@ -5,22 +5,27 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from macroloom.functions.series import calendar_lags
 from macroloom.operators.components import moments, pool_moments, principal_components
 from macroloom.operators.fixed_effects import two_way_regression
 from macroloom.operators.least_squares import fit_samples
 from macroloom.operators.projection import Projection, local_projections
 from macroloom.operators.regression import fitted_values, simple_regressions
 from macroloom.plans.estimation.gap_studies import gap_response_decomposition
-from macroloom.plans.estimation.projections import local_projection_irf
+from macroloom.plans.estimation.scaling import configured_projection
+from macroloom.plans.estimation.shock_series import SINGLE_SHOCKS
+from macroloom.plans.estimation.studies import local_projection_irf
 from macroloom.plans.estimation.vector_autoregression import (
     UNFITTED_ECONOMIES,
+    configured_proxy_var,
     proxy_var_bootstrap_bands,
     varx_coefficients,
 )
 from macroloom.sources.outputs import OutputFolder
 from tests.brute_force.autoregression import VARIABLES, models
 from tests.brute_force.regressions import ols
-from tests.support import frame, tuples
+from tests.expected import SOLVER_TOLERANCE, expected_rows
+from tests.support import assert_same_rows, frame, tuples
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -74,12 +79,43 @@ def test_projection_settings_are_parameters(spark, data_root):
         local_projection_irf(spark, str(data_root / "sf0.001"), aggregation="mean")
 
 
-def test_the_parts_of_a_decomposed_response_add_up(spark, data_root):
-    parts = gap_response_decomposition(spark, str(data_root / "sf0.001"), horizon=3)
-    signed = parts.selectExpr("shock", "outcome", "h", "if(component = 'total', -beta, contribution) AS part")
-    balances = signed.groupBy("shock", "outcome", "h").sum("part")
-    [(responses, worst)] = tuples(balances, "count(1)", "max(abs(`sum(part)`))")
-    assert responses > 0 and worst < 1e-9
+def test_one_shock_at_a_time_gives_the_catalogued_series(spark, odd_tables):
+    together = tuples(configured_projection(spark, odd_tables, horizon=1).drop("spec", "factor"))
+    for shock in SINGLE_SHOCKS:
+        alone = tuples(local_projection_irf(spark, odd_tables, shock=shock, horizon=1))
+        assert alone == [pytest.approx((economy, *fit)) for economy, name, *fit in together if name == shock]
+    with pytest.raises(ValueError, match="choose among"):
+        local_projection_irf(spark, odd_tables, shock="ff9")
+
+
+def test_the_pair_of_factors_and_the_two_year_scale_can_be_configured(spark, odd_tables):
+    fits = configured_projection(spark, odd_tables, shocks=["gss", "mp1", "dtffr"], scale="ust2y", scale_target=20).cache()
+    pair = fits.where("shock LIKE 'gss%'").drop("spec", "factor").withColumnRenamed("shock", "factor")
+    assert_same_rows(pair, expected_rows("two_factor_projection", odd_tables), SOLVER_TOLERANCE)
+    scaled = expected_rows("scaled_impulse_responses", odd_tables)
+    [ten_points] = {row["factor"] for row in scaled if (row["economy_id"], row["scale_mode"]) == (1, "ust2y_10bp")}
+    factors = dict(tuples(fits.where("economy_id = 1"), "shock", "factor"))
+    assert (factors["mp1"], factors.get("dtffr")) == (pytest.approx(2 * ten_points), None)
+
+
+def test_a_single_series_needs_no_key(spark):
+    rows = [(1, t, *values) for t, values in enumerate(np.random.default_rng(4).normal(size=(60, 2)))]
+    series = frame(spark, "key int, t int, x double, y double", rows)
+
+    def estimates(by):
+        spec, pairs = Projection(horizon=1, outcome_lags=1), {(): {"x": "x", "y": "y"}}
+        fits = local_projections(series, by, "t", {"y": "y"}, spec, "array(x)", calendar_lags(["x"], 2, by, "t"))
+        return tuples(fits, "beta") + tuples(simple_regressions(series, by, [], pairs), "beta")
+
+    assert np.allclose(estimates([]), estimates(["key"]))
+
+
+def test_the_parts_of_a_decomposed_response_add_up_in_all_series(spark, data_root):
+    parts = gap_response_decomposition(spark, str(data_root / "sf0.01"), horizon=3)
+    signed = parts.selectExpr("*", "if(component = 'total', -beta, contribution) AS part")
+    balances = signed.groupBy("economy_id", "series", "shock", "aggregation", "outcome", "h").sum("part")
+    [(series, worst)] = tuples(balances, "count(DISTINCT series)", "max(abs(`sum(part)`))")
+    assert series == 3 and worst < 1e-9
 
 
 def test_pooled_regression_is_accurate_far_from_zero(spark, either_plan):
@@ -141,3 +177,10 @@ def test_economies_without_a_model_are_reported(spark, odd_tables, tmp_path):
     varx_coefficients(spark, odd_tables, str(tmp_path))
     report = OutputFolder(spark, tmp_path).read(UNFITTED_ECONOMIES)
     assert tuples(report, "economy_id", "status") == [(2, "too_few_periods"), (3, "too_few_periods")]
+
+
+def test_sample_switches_of_the_autoregression_are_parameters(spark, odd_tables, tmp_path):
+    options = {"instruments": "ff4", "years": (2019, 2020), "include_zlb": True, "with_controls": False}
+    assert configured_proxy_var(spark, odd_tables, str(tmp_path), **options).isEmpty()
+    report = OutputFolder(spark, tmp_path).read(UNFITTED_ECONOMIES).where("economy_id = 1")
+    assert tuples(report, "include_covid", "status") == [(False, "too_few_periods"), (True, "too_few_periods")]

@@ -1,20 +1,27 @@
 """Versions, upserts and recovery after a stop."""
 
+import csv
+import io
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from macroloom import cli
+from macroloom.plans.consensus.months import consensus_csv_export
+from macroloom.plans.consensus.panel import panel_csv_export
 from macroloom.plans.monthly.store import MONTHS, UNDATED_LINES, merge_macro_lines
-from macroloom.plans.rates.history import MERGED_FILES, merge_downloads, rate_history
-from macroloom.plans.review.decisions import merge_actions, stored_decisions
+from macroloom.plans.rates.history import HISTORY, MERGED_FILES, merge_downloads, rate_history, rate_history_upsert
+from macroloom.plans.rates.ingest import landed_file_validation
+from macroloom.plans.review.decisions import DECISIONS, merge_actions, stored_decisions
 from macroloom.plans.snapshots import forecasts, responses
 from macroloom.session import new_work_folder
-from macroloom.sources.outputs import MissingOutputError, OutputFolder, Table, settled_count
+from macroloom.sources.filesystem import Location
+from macroloom.sources.outputs import BUCKETS_SETTING, MissingOutputError, OutputFolder, Table
 from macroloom.sources.tables import MissingInputError, read_table
-from tests.support import assert_same_rows, cross_check, stop_at_commit, tuples
+from tests.support import assert_same_rows, assert_stored, cross_check, settings, stop_at_commit, tuples
 
 NUMBERS = Table("numbers")
 
@@ -41,14 +48,48 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
         pass
 
 
-def test_upserts_keep_folders_and_rewrites_logarithmic():
-    sizes, written = [], 0
-    for _ in range(1000):
-        settled = settled_count(sizes, small=1)
-        sizes[settled:] = [sum(sizes[settled:]) + 10]
-        written += sizes[-1]
-        assert len(sizes) <= 12
-    assert written <= 10 * sum(sizes)
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    table, output = Table("squares", bucket_by=("id",), keys=("id",)), OutputFolder(spark, tmp_path)
+    with settings(spark, {BUCKETS_SETTING: 5}), output.new_version() as version:
+        version.upsert(table, spark.range(100).selectExpr("id", "id * id AS square"))
+    before = set(output.folders(table))
+    with output.new_version() as version:
+        version.upsert(table, spark.range(7, 8).selectExpr("id", "-1L AS square"))
+    assert (len(before), len(before & set(output.folders(table)))) == (5, 4)
+    assert_stored(output, table, [{"id": n, "square": -1 if n == 7 else n * n} for n in range(100)])
+    assert output.read(Table("squares")).count() == 100
+    assert len(output.read_buckets_of(table, spark.range(7, 8)).inputFiles()) == 1
+
+
+@pytest.mark.parametrize(("export", "name"), [(panel_csv_export, "panel"), (consensus_csv_export, "consensus")])
+def test_a_second_export_takes_the_place_of_the_first(spark, odd_tables, tmp_path, export, name):
+    counts = [export(spark, odd_tables, str(tmp_path)).count() for _ in range(2)]
+    files = [part.read_bytes().decode() for part in (tmp_path / name).rglob("*.csv")]
+    assert counts == [sum(len(list(csv.DictReader(io.StringIO(text, newline="")))) for text in files)] * 2
+    assert sum("_superseded" in folder for folder in OutputFolder(spark, tmp_path).superseded_folders()) == 1
+
+
+def test_a_download_that_lands_with_an_old_time_is_merged_once(spark, tmp_path):
+    folder = tmp_path / "landed_files" / "economy_id=1" / "feed=ffr_csv"
+    folder.mkdir(parents=True)
+    for name, second, day in (("m.csv", 5, 1), ("a.csv", 5, 2), ("z.csv", 1, 3)):
+        (folder / name).write_text(f"date,DFF\n2020-01-0{day},{day}\n2020-01-09,{day}")
+        os.utime(folder / name, (second, second))
+        history = rate_history_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+    found = tuples(history, "day(obs_date)", "rate", "first_rate", "files")
+    assert found == [(1, 1, 1, 1), (2, 2, 2, 1), (3, 3, 3, 1), (9, 3, 1, 3)]
+
+
+def test_a_job_removes_its_scratch_tables(spark, odd_tables, tmp_path):
+    work = Location(spark, new_work_folder(spark, "probe").rpartition("/")[0])
+    before = work.names()
+    landed_file_validation(spark, odd_tables, str(tmp_path))
+    assert work.names() == before
+
+
+def test_one_machine_gets_a_work_folder_without_a_change_to_its_session():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert Path(new_work_folder(session, "step")).parent.is_dir() and not session.conf
 
 
 def test_a_cluster_needs_a_shared_work_folder():
@@ -73,6 +114,7 @@ def merge_out_of_order(spark, tmp_path, merge, rows):
 def test_the_rate_history_does_not_depend_on_its_loads(spark, odd_tables, tmp_path, large_input_plans):
     output = merge_out_of_order(spark, tmp_path, merge_downloads, read_table(spark, odd_tables, "landed_files"))
     assert_same_rows(rate_history(output), cross_check(odd_tables, "rate_history_upsert"))
+    assert_stored(output, HISTORY, cross_check(odd_tables, "rate_history_upsert"))
     feeds = cross_check(odd_tables, "stream_latest_rates")
     assert output.read(MERGED_FILES).count() == sum(feed["files"] for feed in feeds)
 
@@ -80,12 +122,14 @@ def test_the_rate_history_does_not_depend_on_its_loads(spark, odd_tables, tmp_pa
 def test_the_macro_table_does_not_depend_on_its_loads(spark, odd_tables, tmp_path):
     output = merge_out_of_order(spark, tmp_path, merge_macro_lines, read_table(spark, odd_tables, "macro_months"))
     assert_same_rows(output.read(MONTHS), cross_check(odd_tables, "macro_months_merge"))
+    assert_stored(output, MONTHS, cross_check(odd_tables, "macro_months_merge"))
     assert tuples(output.read(UNDATED_LINES), "economy_id") == [(4,)]
 
 
 def test_stored_decisions_do_not_depend_on_their_loads(spark, odd_tables, tmp_path):
     output = merge_out_of_order(spark, tmp_path, merge_actions, read_table(spark, odd_tables, "review_actions"))
     assert_same_rows(stored_decisions(output), cross_check(odd_tables, "decision_log_upsert"))
+    assert_stored(output, DECISIONS, cross_check(odd_tables, "decision_log_upsert"))
 
 
 def published_records(output, table):
@@ -105,6 +149,8 @@ def test_the_response_snapshot_needs_only_its_required_inputs(spark, odd_tables,
     manifest = responses.response_snapshot_publish(spark, str(tmp_path), str(tmp_path / "out"))
     output = OutputFolder(spark, tmp_path / "out")
     assert output.metadata["defaults"]["horizon"] == 24 and output.metadata["built_at"].endswith("Z")
+    assert output.metadata["rate_outcomes"]["tb3m"]["panel_label"] == "3M"
+    assert output.metadata["defaults"]["scale_targets"]["ffr"] == 50 and not output.metadata["defaults"]["whiten"]
     assert tuples(manifest.where("status = 'published'"), "economy_id") == [(1,), (2,)]
     for table, date in ((responses.DAILY, "obs_date"), (responses.EVENTS, "event_date"), (responses.MONTHLY, "daten")):
         records = published_records(output, table)
