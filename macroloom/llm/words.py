@@ -54,9 +54,10 @@ class Words:
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Add up, for each text, a row of ``values`` per word. ``values`` has one row for each distinct word."""
-        sums = np.zeros((len(self.counts), *values.shape[1:]))
-        filled = self.counts > 0
-        sums[filled] = np.add.reduceat(values.take(self.codes, axis=0), self.bounds[:-1][filled])
+        if values.ndim > 1:
+            return np.column_stack([self.totals(np.ascontiguousarray(column)) for column in values.T])
+        sums, filled = np.zeros(len(self.counts)), self.counts > 0
+        sums[filled] = np.add.reduceat(values.take(self.codes), self.bounds[:-1][filled])
         return sums
 
 
