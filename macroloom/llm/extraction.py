@@ -34,20 +34,6 @@ class BlockClassifier:
 
     tree: Tree
 
-    @classmethod
-    def fit(cls, labelled: DataFrame, most_rows: int = 100_000, depth: int = 8, min_leaf: int = 2) -> BlockClassifier:
-        """Train on up to ``most_rows`` rows like those of :func:`page_blocks`, each with a boolean ``is_main``.
-
-        The sample takes whole pages. Rows with a null are left out; without any rows, every block counts as main text.
-        """
-        columns = ("page_id", "position", "n_words", "link_density", "heading", "region", "is_main")
-        rows = labelled.select(*columns).dropna().orderBy(F.xxhash64("page_id"), *columns).limit(most_rows).collect()
-        pages = [
-            [Block("", row.n_words, row.link_density, row.heading, REGIONS.index(row.region)) for row in page]
-            for _, page in groupby(rows, attrgetter("page_id"))
-        ]
-        return cls(Tree.fit(_features(pages), np.array([row.is_main for row in rows], bool), depth, min_leaf))
-
     def extract(self, pages: pa.Array) -> tuple[list[str], list[int], list[int]]:
         """Each page's main text, its number of blocks, and how many of them are main text."""
         blocks = [text_blocks(html) for html in as_list(pages)]
@@ -56,6 +42,20 @@ class BlockClassifier:
         return ["\n".join(texts) for texts in kept], [len(page) for page in blocks], [len(texts) for texts in kept]
 
 
+def train_block_classifier(labelled: DataFrame, most_rows: int = 100_000, depth: int = 8, min_leaf: int = 2) -> BlockClassifier:
+    """Train on up to ``most_rows`` rows like those of :func:`page_blocks`, each with a boolean ``is_main``.
+
+    The sample takes whole pages. Rows with a null are left out; without any rows, every block counts as main text.
+    """
+    columns = ("page_id", "position", "n_words", "link_density", "heading", "region", "is_main")
+    rows = labelled.select(*columns).dropna().orderBy(F.xxhash64("page_id"), *columns).limit(most_rows).collect()
+    pages = [
+        [Block("", row.n_words, row.link_density, row.heading, REGIONS.index(row.region)) for row in page]
+        for _, page in groupby(rows, attrgetter("page_id"))
+    ]
+    return BlockClassifier(Tree.fit(_features(pages), np.array([row.is_main for row in rows], bool), depth, min_leaf))
+
+
 def starter_blocks(spark: SparkSession) -> DataFrame:
     """A small labelled table to start from: the blocks of typical page layouts, with and without telling markup."""
     return packaged_table(spark, "labelled_blocks.csv", f"page_id bigint, position int, {_BLOCK}, is_main boolean")

@@ -41,30 +41,6 @@ class LanguageModel:
     log_priors: np.ndarray
     probabilities: np.ndarray
 
-    @classmethod
-    def fit(
-        cls, labelled: DataFrame, vocabulary_file: str | Path, docs_per_language: int = 2000, iterations: int = 3
-    ) -> LanguageModel:
-        """Learn from ``text`` and ``lang`` of up to ``docs_per_language`` documents each, chosen by a hash.
-
-        Rows with a null ``lang`` or without a letter are left out. Priors come from all other rows.
-        ``vocabulary_file`` is a ``.tiktoken`` file; it is read where the job is submitted and travels with the model.
-        """
-        usable = labelled.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset="lang")
-        usable = usable.where(F.col("text").rlike(r"\p{L}"))
-        sizes = dict(sorted(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
-        vocabulary = Vocabulary.read(vocabulary_file)
-        probabilities = np.full((vocabulary.n_pieces, len(sizes)), 1 / vocabulary.n_pieces)
-        if sizes:
-            with scratch_tables(labelled.sparkSession) as scratch:
-                words = scratch(_word_counts(sample_per_label(usable, "lang", sizes, docs_per_language), list(sizes)))
-                for _ in range(iterations):
-                    probabilities = _reestimate(words, vocabulary, probabilities)
-        priors = np.array([size / sum(sizes.values()) for size in sizes.values()])
-        return cls(vocabulary, tuple(sizes), np.log(priors), probabilities)
-
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Each text's most probable language and its posterior probability."""
         if not self.languages:
@@ -83,6 +59,30 @@ class LanguageModel:
         return words.totals(runs.totals(by_run))
 
 
+def train_language_model(
+    labelled: DataFrame, vocabulary_file: str | Path, docs_per_language: int = 2000, iterations: int = 3
+) -> LanguageModel:
+    """Learn from ``text`` and ``lang`` of up to ``docs_per_language`` documents each, chosen by a hash.
+
+    Rows with a null ``lang`` or without a letter are left out. Priors come from all other rows.
+    ``vocabulary_file`` is a ``.tiktoken`` file; it is read where the job is submitted and travels with the model.
+    """
+    usable = labelled.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset="lang")
+    usable = usable.where(F.col("text").rlike(r"\p{L}"))
+    sizes = dict(sorted(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
+    vocabulary = Vocabulary.read(vocabulary_file)
+    probabilities = np.full((vocabulary.n_pieces, len(sizes)), 1 / vocabulary.n_pieces)
+    if sizes:
+        with scratch_tables(labelled.sparkSession) as scratch:
+            words = scratch(_word_counts(sample_per_label(usable, "lang", sizes, docs_per_language), list(sizes)))
+            for _ in range(iterations):
+                probabilities = _reestimate(words, vocabulary, probabilities)
+    priors = np.array([size / sum(sizes.values()) for size in sizes.values()])
+    return LanguageModel(vocabulary, tuple(sizes), np.log(priors), probabilities)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score`` to a table with ``text``, without a shuffle.
 

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.functions.sql import named, one_of
 from macroloom.llm.exact_dedup import exact_copies
-from macroloom.llm.extraction import BlockClassifier, extract_main_text, starter_blocks
-from macroloom.llm.language import LanguageModel, identify_language
+from macroloom.llm.extraction import extract_main_text, starter_blocks, train_block_classifier
+from macroloom.llm.language import identify_language, train_language_model
 from macroloom.llm.licenses import scan_licenses
 from macroloom.llm.mixing import mix_sources
 from macroloom.llm.near_dedup import near_copies
 from macroloom.llm.packing import pack_pieces, token_pieces
 from macroloom.llm.quality import judge_quality
 from macroloom.llm.tokens import tokenizer_file
-from macroloom.llm.toxicity import ToxicityModel, score_toxicity
-from macroloom.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls, starter_urls
+from macroloom.llm.toxicity import score_toxicity, train_toxicity_model
+from macroloom.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, starter_urls, train_url_model
 from macroloom.operators.reshape import derive
 
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -65,14 +65,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page's URL, by the longest rule that fits or else by the classifier."""
-    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), UrlModel.fit(starter_urls(spark)), URL_RULES)
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), train_url_model(starter_urls(spark)), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "p_block")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each page's article, without menus, adverts, comments and other boilerplate."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    extracted = extract_main_text(pages, BlockClassifier.fit(starter_blocks(spark)))
+    extracted = extract_main_text(pages, train_block_classifier(starter_blocks(spark)))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
@@ -105,7 +105,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's toxicity. The labels of a third of the documents are held out, to measure it on."""
     docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1, of=3)
-    model = ToxicityModel.fit(docs, read_corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}"))
+    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(f"NOT {held_out}"))
     digest = {"held_out": held_out, "score": "score", "predicted": f"int(score >= {TOXIC_SCORE}D)"}
     return score_toxicity(docs, model).selectExpr("doc_id", *named(digest), "size(hits) AS n_hits")
 
@@ -113,7 +113,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Predict each document's language. A fifth of the documents are held out, to measure it on."""
     docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, of=5)
-    model = LanguageModel.fit(docs.where(f"NOT {held_out}"), tokenizer_file(LANGUAGE_VOCABULARY, tokenizer_dir))
+    model = train_language_model(docs.where(f"NOT {held_out}"), tokenizer_file(LANGUAGE_VOCABULARY, tokenizer_dir))
     return identify_language(docs, model).selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score")
 
 

@@ -51,31 +51,6 @@ class ToxicityModel:
     finder: AbuseFinder
     weights: tuple[float, ...] = _PRIOR_WEIGHTS
 
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        most_docs: int = 20_000,
-        most_terms: int = 4000,
-        seed_words: Sequence[str] = SEED_WORDS,
-    ) -> ToxicityModel:
-        """Learn from the texts of up to ``most_docs`` rows of ``labels`` (``doc_id``, and ``toxic`` as 0 or 1).
-
-        The ``most_terms`` words that lean furthest to toxic documents are tried as terms. Labels with a null are left
-        out, and copies of a text count once. Without labels the model has the ``seed_words`` alone.
-        """
-        chosen = bounded_sample(labels.selectExpr("doc_id", "boolean(toxic) AS toxic").dropna(), most_docs)
-        # The sample is bounded, so its ids may be broadcast.
-        labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        with scratch_tables(docs.sparkSession) as scratch:
-            sample = scratch(_without_copies(labelled))
-            finder = _learn_lexicon(scratch(_word_uses(sample)), seed_words, most_terms)
-            measured = with_fields(sample, text_udf(cls(finder).measure, "evidence double, n_words bigint")("text"))
-            rows = np.array(sorted(measured.select("evidence", "n_words", "toxic").collect())).reshape(-1, 3)
-        features = SparseRows.of(_features(rows[:, 0], rows[:, 1]))
-        return cls(finder, tuple(fit_logistic(features, rows[:, 2], np.array(_PRIOR_WEIGHTS), penalty=0.5).tolist()))
-
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's evidence and number of words."""
         words = Words.of(texts)
@@ -92,6 +67,30 @@ class ToxicityModel:
         return scores, pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
 
 
+def train_toxicity_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    most_docs: int = 20_000,
+    most_terms: int = 4000,
+    seed_words: Sequence[str] = SEED_WORDS,
+) -> ToxicityModel:
+    """Learn from the texts of up to ``most_docs`` rows of ``labels`` (``doc_id``, and ``toxic`` as 0 or 1).
+
+    The ``most_terms`` words that lean furthest to toxic documents are tried as terms. Labels with a null are left
+    out, and copies of a text count once. Without labels the model has the ``seed_words`` alone.
+    """
+    chosen = bounded_sample(labels.selectExpr("doc_id", "boolean(toxic) AS toxic").dropna(), most_docs)
+    # The sample is bounded, so its ids may be broadcast.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    with scratch_tables(docs.sparkSession) as scratch:
+        sample = scratch(_without_copies(labelled))
+        finder = _learn_lexicon(scratch(_word_uses(sample)), seed_words, most_terms)
+        measured = with_fields(sample, text_udf(ToxicityModel(finder).measure, "evidence double, n_words bigint")("text"))
+        rows = np.array(sorted(measured.select("evidence", "n_words", "toxic").collect())).reshape(-1, 3)
+    features = SparseRows.of(_features(rows[:, 0], rows[:, 1]))
+    return ToxicityModel(finder, tuple(fit_logistic(features, rows[:, 2], np.array(_PRIOR_WEIGHTS), penalty=0.5).tolist()))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and the array ``hits`` to a table with ``text``, without a shuffle.
 

@@ -53,19 +53,19 @@ class UrlModel:
 
     weights: np.ndarray
 
-    @classmethod
-    def fit(cls, labelled: DataFrame, most_rows: int = 20_000, penalty: float = 0.2) -> UrlModel:
-        """Train on up to ``most_rows`` rows of ``url`` and the boolean ``blocked``. Rows with a null are left out."""
-        complete = labelled.selectExpr("url", "boolean(blocked) AS blocked").dropna()
-        sample = split_urls(bounded_sample(complete, most_rows)).toArrow()
-        features = _hashed_ngrams(sample["host"].combine_chunks(), sample["path"].combine_chunks())
-        return cls(fit_logistic(features, sample["blocked"].to_numpy(), np.zeros(HASH_BUCKETS), penalty, BASE_LOG_ODDS))
-
     def score(self, hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray]:
         """The probability that each URL should be blocked."""
         return (sigmoid(BASE_LOG_ODDS + _hashed_ngrams(hosts, paths).times(self.weights)),)
 
 
+def train_url_model(labelled: DataFrame, most_rows: int = 20_000, penalty: float = 0.2) -> UrlModel:
+    """Train on up to ``most_rows`` rows of ``url`` and the boolean ``blocked``. Rows with a null are left out."""
+    complete = labelled.selectExpr("url", "boolean(blocked) AS blocked").dropna()
+    sample = split_urls(bounded_sample(complete, most_rows)).toArrow()
+    features = _hashed_ngrams(sample["host"].combine_chunks(), sample["path"].combine_chunks())
+    return UrlModel(fit_logistic(features, sample["blocked"].to_numpy(), np.zeros(HASH_BUCKETS), penalty, BASE_LOG_ODDS))
+
+
 def starter_urls(spark: SparkSession) -> DataFrame:
     """A small labelled table to start from. It blocks gambling, pill, adult, advert, spam, fraud and piracy sites."""
     return packaged_table(spark, "labelled_urls.csv", "blocked boolean, url string")

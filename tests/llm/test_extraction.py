@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from macroloom.llm.decision_tree import Tree
-from macroloom.llm.extraction import BlockClassifier, extract_main_text, page_blocks, starter_blocks
+from macroloom.llm.extraction import extract_main_text, page_blocks, starter_blocks, train_block_classifier
 from macroloom.llm.html_blocks import text_blocks
 from macroloom.llm.queries import main_texts
 from tests.llm.corpora import LONG_TEXT, prose, with_clashing_columns
@@ -36,7 +36,7 @@ PAGES = {
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    return BlockClassifier.fit(starter_blocks(spark))
+    return train_block_classifier(starter_blocks(spark))
 
 
 def article_of(page):
@@ -81,7 +81,7 @@ def test_a_tree_trained_on_own_pages_uses_the_neighbours(spark):
     rows = [(n, f"<p>{prose(n, 30 + n)}<p>in<p>{LINKS}<p>out<p>{LINKS}") for n in range(30)]
     pages = frame(spark, "page_id bigint, html string", rows)
     labelled = page_blocks(pages.where("page_id < 20")).selectExpr("*", "position < 2 AS is_main")
-    held_out = extract_main_text(pages.where("page_id >= 20"), BlockClassifier.fit(labelled))
+    held_out = extract_main_text(pages.where("page_id >= 20"), train_block_classifier(labelled))
     assert tuples(held_out, "page_id", "text") == [(n, f"{prose(n, 30 + n)}\nin") for n in range(20, 30)]
 
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from macroloom.llm.lexicon import Lexicon
 from macroloom.llm.queries import toxicity_scores
-from macroloom.llm.toxicity import ToxicityModel, score_toxicity
+from macroloom.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, documents, edit_distance, edited, prose, with_clashing_columns
 from tests.support import frame, table_rows, tuples
 
@@ -16,7 +16,7 @@ LABELS = "doc_id bigint, toxic int"
 
 @pytest.fixture(scope="module")
 def untrained(spark):
-    return ToxicityModel.fit(documents(spark, []), frame(spark, LABELS, []))
+    return train_toxicity_model(documents(spark, []), frame(spark, LABELS, []))
 
 
 def score(model, text):
@@ -72,14 +72,14 @@ def test_new_terms_are_learned_but_not_from_copies_of_one_text(spark):
     texts += [edited(rant, 1, n) for n in range(20)]
     rows = list(enumerate(texts + [prose(n, 90) for n in range(100, 160)]))
     labels = frame(spark, LABELS, [(n, int(n < len(texts))) for n, _ in rows] + [(None, 1), (0, None), (0, 1)])
-    model = ToxicityModel.fit(documents(spark, rows), labels)
+    model = train_toxicity_model(documents(spark, rows), labels)
     assert score(model, f"{prose(500, 50)} grobnack zarfle") >= 0.7
     assert not any(term.word.startswith("harmless") for term in model.finder.terms)
 
 
 def test_odd_rows(spark, untrained):
     docs = with_clashing_columns(documents(spark, [*ODD_DOCUMENTS, (100, f"{LONG_TEXT} you ID1OT.")]))
-    model = ToxicityModel.fit(docs, frame(spark, LABELS, [(n, 0) for n in range(15)]))
+    model = train_toxicity_model(docs, frame(spark, LABELS, [(n, 0) for n in range(15)]))
     scored = score_toxicity(docs, model)
     assert tuples(scored, "score BETWEEN 0 AND 1") == [(True,)] * (len(ODD_DOCUMENTS) + 1)
     hits = scored.selectExpr("doc_id", "inline(hits)").drop("abuse")

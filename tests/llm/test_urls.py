@@ -3,7 +3,7 @@ import re
 import pytest
 
 from macroloom.llm.queries import URL_RULES, url_verdicts
-from macroloom.llm.urls import BASE_LOG_ODDS, UrlModel, UrlRule, judge_urls, starter_urls
+from macroloom.llm.urls import BASE_LOG_ODDS, UrlRule, judge_urls, starter_urls, train_url_model
 from tests.llm.corpora import in_order, with_clashing_columns
 from tests.support import frame, table_rows, tuples
 
@@ -19,7 +19,7 @@ ODD_URLS = [
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return UrlModel.fit(starter_urls(spark))
+    return train_url_model(starter_urls(spark))
 
 
 def brute_force(url):
@@ -60,7 +60,7 @@ def test_a_rule_overrides_the_model_and_the_first_of_a_tie_wins(spark, model):
 
 
 def test_empty_tables(spark):
-    untrained = UrlModel.fit(frame(spark, "url string, blocked boolean", [(None, True), ("https://a.org/", None)]))
+    untrained = train_url_model(frame(spark, "url string, blocked boolean", [(None, True), ("https://a.org/", None)]))
     urls = frame(spark, "url string", [("https://a.org/",)])
     log_odds, verdict = tuples(judge_urls(urls, untrained), "ln(p_block / (1 - p_block))", "verdict")[0]
     assert (log_odds, verdict) == (pytest.approx(BASE_LOG_ODDS), "allow")
