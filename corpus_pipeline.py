@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.llm.exact_dedup import drop_exact_copies
-from macroloom.llm.language import LanguageModel, keep_languages
+from macroloom.llm.language import keep_languages, train_language_model
 from macroloom.llm.mixing import Recipe, resample_sources
 from macroloom.llm.near_dedup import drop_near_copies
 from macroloom.llm.packing import pack_pieces
@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without letters go. A null ``lang`` is no reason to go, but if no document has one, nothing can
     be learned and none stays.
     """
-    return keep_languages(docs, LanguageModel.fit(docs, tokenizer_file(LANGUAGE_VOCABULARY)))
+    return keep_languages(docs, train_language_model(docs, tokenizer_file(LANGUAGE_VOCABULARY)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
