@@ -31,6 +31,8 @@ SMOOTHING = 0.01
 # Bounds the bytes times languages that one lattice holds probabilities for.
 LATTICE_CELLS = 1 << 21
 
+_LETTER = r"\p{L}"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -47,7 +49,7 @@ class LanguageModel:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         log_odds = self.log_likelihoods(texts) + self.log_priors
         posteriors = 1 / np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         names = np.array([*self.languages, UNDETERMINED], object)
         return names[np.where(has_letter, log_odds.argmax(axis=1), -1)].tolist(), posteriors * has_letter
 
@@ -68,7 +70,7 @@ def train_language_model(
     ``vocabulary_file`` is a ``.tiktoken`` file; it is read where the job is submitted and travels with the model.
     """
     usable = labelled.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset="lang")
-    usable = usable.where(F.col("text").rlike(r"\p{L}"))
+    usable = usable.where(F.col("text").rlike(_LETTER))
     sizes = dict(sorted(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
@@ -99,8 +101,11 @@ def keep_languages(
 ) -> DataFrame:
     """The rows that :func:`identify_language` puts in a ``wanted`` language with ``min_score`` or more, unchanged.
 
-    By default every language that the model learned is wanted, and ``und`` is not.
+    By default every language that the model learned is wanted, and ``und`` is not. A model that learned none has no
+    grounds to reject a language, so by default it keeps every text with a letter.
     """
+    if wanted is None and not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     wanted = set(model.languages) - {UNDETERMINED} if wanted is None else wanted
     prediction = _prediction(model)
     return docs.where(prediction["lang_pred"].isin(sorted(wanted)) & (prediction["score"] >= min_score))
