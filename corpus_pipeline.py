@@ -25,8 +25,8 @@ MIXTURE = Recipe(target_entropy=1.0, max_epochs=1.0, budget_share=0.9)
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that have a ``lang``, and keep the texts that are probably in one of them.
 
-    Null texts and texts without letters go. A null ``lang`` is no reason to go, but if no document has one, nothing can
-    be learned and none stays.
+    Null texts and texts without letters go. A null ``lang`` is no reason to go. If no document has one, nothing can be
+    learned, and all other texts stay.
     """
     return keep_languages(docs, train_language_model(docs, tokenizer_file(LANGUAGE_VOCABULARY)))
 
