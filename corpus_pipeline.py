@@ -21,6 +21,9 @@ from macroloom.operators.partitioning import materialize, scratch_tables
 # Copies were just removed, so nothing is repeated. A tenth of the words is given up to level the sources.
 MIXTURE = Recipe(target_entropy=1.0, max_epochs=1.0, budget_share=0.9)
 
+# By default Spark hands Python up to 64 MB of text at a time, and both sides hold several copies outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that have a ``lang``, and keep the texts that are probably in one of them.
@@ -28,11 +31,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without letters go. A null ``lang`` is no reason to go. If no document has one, nothing can be
     learned, and all other texts stay.
     """
+    _use_small_batches(spark)
     return keep_languages(docs, train_language_model(docs, tokenizer_file(LANGUAGE_VOCABULARY)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in the case of A-Z, keep one row with the largest ``doc_id``. Null counts as empty."""
+    _use_small_batches(spark)
     return drop_exact_copies(docs)
 
 
@@ -41,6 +46,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null and wordless texts are linked with nothing, and stay.
     """
+    _use_small_batches(spark)
     return drop_near_copies(docs, shingle_words=5, percent=80)
 
 
@@ -54,6 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one piece that holds only the end-of-document id.
     """
+    _use_small_batches(spark)
     return pack_pieces(checksummed_pieces(docs))
 
 
@@ -74,3 +81,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Set the batch size, unless the session has its own. It must outlast the stage's call, whose result is lazy."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
