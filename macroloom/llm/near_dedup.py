@@ -102,7 +102,8 @@ def _components(
     followers = members.where("node != leader")
     roots = connected_components(links(_leader_tiles(followers, block_seats)), scratch)
     labelled = derive(followers.where("n_members > 2").join(roots, "node", "left"), {"label": "coalesce(root, node)"})
-    return connected_components(roots.union(links(_component_tiles(scratch(labelled), block_seats))), scratch)
+    pooled = scratch(_pool_large_buckets(scratch(labelled), block_seats))
+    return connected_components(roots.union(links(_component_tiles(pooled, block_seats))), scratch)
 
 
 def _leader_tiles(followers: DataFrame, block_seats: int) -> DataFrame:
@@ -113,21 +114,36 @@ def _leader_tiles(followers: DataFrame, block_seats: int) -> DataFrame:
     return derive(seated, {"answers": "NOT asks", "label": "node", "band": "0"})
 
 
-def _component_tiles(labelled: DataFrame, block_seats: int) -> DataFrame:
-    """Tiles of two blocks of a bucket. Blocks of the bucket's largest component are never paired with each other."""
+def _unsettled(labelled: DataFrame, block_seats: int) -> DataFrame:
+    """The members of buckets that span several components, with the largest one and the numbers of blocks."""
     parts = aggregate(labelled, ["bucket", "label"], {"seats": "sum(seats)"})
     layout = {
         "main_label": "max(struct(seats, label)).label",
         "main_blocks": f"ceil(max(seats) / {block_seats})",
         "other_blocks": f"ceil((sum(seats) - max(seats)) / {block_seats})",
     }
-    unsettled = skew_join(labelled, aggregate(parts, ["bucket"], layout).where("other_blocks > 0"), ["bucket"], "inner")
+    return skew_join(labelled, aggregate(parts, ["bucket"], layout).where("other_blocks > 0"), ["bucket"], "inner")
+
+
+def _pool_large_buckets(labelled: DataFrame, block_seats: int) -> DataFrame:
+    """Merge the large buckets that have the same largest component.
+
+    A large group of copies fills a bucket in every band, each time with much the same members. Pooled, they are tiled
+    once instead of once per band. A pool holds all pairs of its buckets, and as band 0 it leaves none to other tiles.
+    """
+    is_large = f"bucket_seats > {block_seats}"
+    pools = (f"if({is_large}, xxhash64(main_label), bucket) AS bucket", f"if({is_large}, 0, band) AS band")
+    return _unsettled(labelled, block_seats).selectExpr(*pools, "node", "label", "seats").distinct()
+
+
+def _component_tiles(labelled: DataFrame, block_seats: int) -> DataFrame:
+    """Tiles of two blocks of a bucket. Blocks of the bucket's largest component are never paired with each other."""
     in_main, draw = "label = main_label", "xxhash64(node)"
     blocks = {
         "block": f"if({in_main}, other_blocks + pmod({draw}, main_blocks), pmod({draw}, other_blocks))",
         "opposite": f"explode(sequence(0L, other_blocks + if({in_main}, 0, main_blocks) - 1))",
     }
-    return derive(unsettled, blocks).selectExpr(
+    return derive(_unsettled(labelled, block_seats), blocks).selectExpr(
         "xxhash64(bucket, least(block, opposite), greatest(block, opposite)) AS tile",
         *("node", "block <= opposite AS asks", "block >= opposite AS answers", "label", "band"),
     )
