@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from macroloom.llm import bin_completion
 from macroloom.llm.pinned import PinnedRows
-from macroloom.llm.tokens import ID_TYPE, TextEncoder
+from macroloom.llm.tokens import CACHED_WORDS, ID_TYPE, TextEncoder
 from macroloom.llm.words import slices, whole_text
 from macroloom.operators.partitioning import materialize
 from macroloom.operators.reshape import aggregate
@@ -24,18 +24,26 @@ SEQUENCE_TOKENS = 4096
 _PLACEMENT = ("sequence_id", "offset")
 
 
-def token_pieces(docs: DataFrame, tokenizer: str | Path, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(
+    docs: DataFrame,
+    tokenizer: str | Path,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    cached_words: int = CACHED_WORDS,
+) -> DataFrame:
     """Tokenize each document, append ``end_id``, and cut those that are longer than ``capacity`` into full pieces.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit numbers). Only the last piece of a document may be short. The ``tokenizer`` file is
-    read where the job is submitted and travels with it.
+    read where the job is submitted and travels with it. A task remembers the ids of up to ``cached_words`` words,
+    which trades memory for time and never changes the result.
 
     A null or empty text gives one piece with ``end_id`` alone. Null and repeated ids are carried along, and a repeated
     row gives its pieces again. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
-    cut = partial(_cut, definition=Path(tokenizer).read_text("utf-8"), end_id=end_id, capacity=capacity)
+    new_encoder = partial(TextEncoder, Path(tokenizer).read_text("utf-8"), cached_words)
+    cut = partial(_cut, new_encoder=new_encoder, end_id=end_id, capacity=capacity)
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
@@ -76,8 +84,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoder, end, width = TextEncoder(definition), np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+def _cut(
+    batches: Iterator[pa.RecordBatch], new_encoder: Callable[[], TextEncoder], end_id: int, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    # Workers are reused, and Arrow keeps the memory that their earlier tasks freed.
+    pa.default_memory_pool().release_unused()
+    encoder, end, width = new_encoder(), np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         documents = (ids + end for ids in encoder.encode(part["text"]))
         cuts = [

@@ -49,9 +49,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_pieces(checksummed_pieces(read_corpus_table(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
-def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, **options: int) -> DataFrame:
     """The documents' token pieces under the production tokenizer, each with the ``ids_crc32`` of its ``ids``."""
-    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
+    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, **options)
     return derive(pieces, {"ids_crc32": "crc32(ids)"})
 
 

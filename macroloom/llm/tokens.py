@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from macroloom.llm.words import Words, as_bytes, as_list
 
 ID_TYPE = np.dtype("<u4")
+# A remembered word takes about 150 bytes.
 CACHED_WORDS = 500_000
 
 # Latin-1 letters, then ASCII punctuation without the apostrophe of contractions and the bracket of special tokens.
@@ -40,12 +41,13 @@ class TextEncoder:
     not, texts go through it whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
+        self._cached_words = cached_words
         probe = pa.array([_PROBE])
         self.works_by_word = self._by_word(probe) == self._whole(probe)
 
@@ -71,7 +73,7 @@ class TextEncoder:
             ids = array("I", [token.id for token in self._merge(spelled)]).tobytes()
         else:
             ids = b"".join([self._known.get(part) or self._learn(part) for part in (letters, plain[2]) if part])
-        if len(self._known) < CACHED_WORDS:
+        if len(self._known) < self._cached_words:
             self._known[word] = ids
         return ids
 
