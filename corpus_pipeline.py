@@ -23,6 +23,8 @@ MIXTURE = Recipe(target_entropy=1.0, max_epochs=1.0, budget_share=0.9)
 
 # By default Spark hands Python up to 64 MB of text at a time, and both sides hold several copies outside the heap.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+# By the last stage the executors' heaps are at their full size, so tokenizing gets less memory than on its own.
+CACHED_WORDS = 100_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is one piece that holds only the end-of-document id.
     """
     _use_small_batches(spark)
-    return pack_pieces(checksummed_pieces(docs))
+    return pack_pieces(checksummed_pieces(docs, cached_words=CACHED_WORDS))
 
 
 STAGES = [
