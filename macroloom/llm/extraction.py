@@ -42,7 +42,9 @@ class BlockClassifier:
         return ["\n".join(texts) for texts in kept], [len(page) for page in blocks], [len(texts) for texts in kept]
 
 
-def train_block_classifier(labelled: DataFrame, most_rows: int = 100_000, depth: int = 8, min_leaf: int = 2) -> BlockClassifier:
+def train_block_classifier(
+    labelled: DataFrame, most_rows: int = 100_000, depth: int = 8, min_leaf: int = 2
+) -> BlockClassifier:
     """Train on up to ``most_rows`` rows like those of :func:`page_blocks`, each with a boolean ``is_main``.
 
     The sample takes whole pages. Rows with a null are left out; without any rows, every block counts as main text.

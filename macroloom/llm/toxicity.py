@@ -85,10 +85,12 @@ def train_toxicity_model(
     with scratch_tables(docs.sparkSession) as scratch:
         sample = scratch(_without_copies(labelled))
         finder = _learn_lexicon(scratch(_word_uses(sample)), seed_words, most_terms)
-        measured = with_fields(sample, text_udf(ToxicityModel(finder).measure, "evidence double, n_words bigint")("text"))
+        measure = text_udf(ToxicityModel(finder).measure, "evidence double, n_words bigint")
+        measured = with_fields(sample, measure("text"))
         rows = np.array(sorted(measured.select("evidence", "n_words", "toxic").collect())).reshape(-1, 3)
     features = SparseRows.of(_features(rows[:, 0], rows[:, 1]))
-    return ToxicityModel(finder, tuple(fit_logistic(features, rows[:, 2], np.array(_PRIOR_WEIGHTS), penalty=0.5).tolist()))
+    weights = fit_logistic(features, rows[:, 2], np.array(_PRIOR_WEIGHTS), penalty=0.5)
+    return ToxicityModel(finder, tuple(weights.tolist()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -63,7 +63,8 @@ def train_url_model(labelled: DataFrame, most_rows: int = 20_000, penalty: float
     complete = labelled.selectExpr("url", "boolean(blocked) AS blocked").dropna()
     sample = split_urls(bounded_sample(complete, most_rows)).toArrow()
     features = _hashed_ngrams(sample["host"].combine_chunks(), sample["path"].combine_chunks())
-    return UrlModel(fit_logistic(features, sample["blocked"].to_numpy(), np.zeros(HASH_BUCKETS), penalty, BASE_LOG_ODDS))
+    blocked = sample["blocked"].to_numpy()
+    return UrlModel(fit_logistic(features, blocked, np.zeros(HASH_BUCKETS), penalty, BASE_LOG_ODDS))
 
 
 def starter_urls(spark: SparkSession) -> DataFrame:
