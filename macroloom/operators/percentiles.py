@@ -50,9 +50,8 @@ def percentile_bands(
     ranked = derive(inside, {"next_rank": f"first_rank + sum(weight) {over([*group, 'value_range'], 'value')}"})
     percentiles = {name: f"if({size} >= {MIN_BAND_VALUES}, {_interpolate(at)}, NULL)" for name, at in positions.items()}
     names = zip(*(label if isinstance(label, tuple) else (label,) for label in measures))
-    return aggregate(ranked, [*group, "total", "n"], percentiles).selectExpr(
-        *keys, *named({label: element_of(each, "measure_no") for label, each in zip(labels, names)}), "total", "n", *BAND
-    )
+    labelling = named({label: element_of(each, "measure_no") for label, each in zip(labels, names)})
+    return aggregate(ranked, [*group, "total", "n"], percentiles).selectExpr(*keys, *labelling, "total", "n", *BAND)
 
 
 def _value_counts(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure], marked_only: bool) -> DataFrame:
@@ -73,7 +72,7 @@ def _value_counts(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure
 
 
 def _ranges_with(ranks: Sequence[str], counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each group's lowest range and those that hold one of the ranks, with their ``first_rank`` and the group's counts."""
+    """Each group's lowest range and those that hold a rank, with their ``first_rank`` and the group's counts."""
     sums = {"weight": "sum(weight)", "total": "sum(if(marked IS NULL, 0, times))", "n": "sum(if(marked, times, 0))"}
     in_order = over(group, "value_range", "ROWS UNBOUNDED PRECEDING")
     whole = over(group, "value_range", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")

@@ -77,4 +77,5 @@ def economy_folders_load(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _patterns(spark: SparkSession, folder: str, table: str) -> list[str]:
-    return [path for path in (f"{folder}/{table}.csv", f"{folder}/table={table}") if Location(spark, path).has_matches()]
+    layouts = (f"{folder}/{table}.csv", f"{folder}/table={table}")
+    return [path for path in layouts if Location(spark, path).has_matches()]

@@ -24,7 +24,11 @@ from macroloom.sources.stata import read_stata
 DOWNLOAD_NAME = "download_name"
 
 _CHUNK = ("file_path", "block_start")
-_POSITION = ("_metadata.file_path", "_metadata.file_block_start AS block_start", "monotonically_increasing_id() AS row_no")
+_POSITION = (
+    "_metadata.file_path",
+    "_metadata.file_block_start AS block_start",
+    "monotonically_increasing_id() AS row_no",
+)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -212,7 +212,7 @@ class OutputFolder(_Tables):
         self.version, self._entries, self.metadata = number, entries, metadata
 
     def export(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of ``<output>/<name>``, for readers that know one path, and return them as read back.
+        """Make ``rows`` the content of ``<output>/<name>``, for readers that know one path, and read them back.
 
         The earlier export stays in place until the new one is complete.
         """

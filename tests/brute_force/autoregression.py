@@ -60,7 +60,7 @@ def models(data_dir, include_zlb=True, include_covid=False, with_controls=True,
         }
         fitted = [t for t in sorted(usable) if all(t - lag in usable for lag in LAGS)]
         controls = [f"varctl_{name}" for name in MARKET if len({months[t][f"varctl_{name}"] or 0 for t in fitted}) > 1]
-        terms = [*((name, lag) for name in VARIABLES for lag in LAGS), *((name, 0) for name in controls * with_controls)]
+        terms = [(name, lag) for name in VARIABLES for lag in LAGS] + [(name, 0) for name in controls if with_controls]
         x = np.array([[1, *(months[t - lag][name] or 0 for name, lag in terms)] for t in fitted], dtype=float)
         if len(fitted) > len(terms) + 1 and rank(x) == len(terms) + 1:
             y = np.array([[months[t][name] for name in VARIABLES] for t in fitted])

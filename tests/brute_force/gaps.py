@@ -56,7 +56,7 @@ def gap_shock_split(data_dir):
         values = values if key["aggregation"] == "none" else _standardized(values)
         for exclude_zlb in (False, True):
             candidates = {t: month for t, month in months.items() if month["nzlb"] or not exclude_zlb}
-            slots = {t: [x for v in VARIABLES for x in month[f"cbi_{v}"] or [None] * 5] for t, month in candidates.items()}
+            slots = {t: [x for v in VARIABLES for x in m[f"cbi_{v}"] or [None] * 5] for t, m in candidates.items()}
             ever = [slot for slot in range(20) if any(gaps[slot] is not None for gaps in slots.values())]
             data = {t: [values.get(t), *(gaps[slot] for slot in ever)] for t, gaps in slots.items()}
             used = [t for t in data if complete(data[t])]
@@ -69,7 +69,7 @@ def gap_shock_split(data_dir):
 
 
 def _first_stages(data_dir):
-    """Each study's standardized shock, its variables, the months that have all their mean gaps, and the fit on those."""
+    """Each study's standardized shock, its variables, the months with all their mean gaps, and the fit on those."""
     for key, values, months in _studies(data_dir):
         values = _standardized(values)
         variables = [name for name in VARIABLES if any(month[f"cbi_{name}"] for month in months.values())]
@@ -95,8 +95,9 @@ def gap_response_decomposition(data_dir):
         parts = {"total": first.y, "explained": first.y - first.residuals, "residual": first.residuals}
         lags = {t: earlier(values, t) for t in used}
         designs = [{t: [value, *lags[t]] for t, value in zip(used, part)} for part in parts.values()]
-        horizons = range(25) if study["series"] == "bcff" and study["aggregation"] in ("main", "none") else SPOT_HORIZONS
-        for fits in zip(*(outcome_fits(data_dir, study["economy_id"], design, horizons=horizons) for design in designs)):
+        throughout = study["series"] == "bcff" and study["aggregation"] in ("main", "none")
+        economy, horizons = study["economy_id"], range(25) if throughout else SPOT_HORIZONS
+        for fits in zip(*(outcome_fits(data_dir, economy, design, horizons=horizons) for design in designs)):
             if all(fit.determines(1) for _, fit in fits):
                 variation = [(ols(fit.x[:, 1:].tolist()).residuals ** 2).sum() for _, fit in fits]
                 for component, (key, fit), own in zip(parts, fits, variation):

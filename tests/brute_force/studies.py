@@ -87,7 +87,8 @@ def scaled_asset_responses(data_dir):
         impacts = outcome_fits(data_dir, economy, _design(data_dir, economy, shock, "default"), horizons=[0])
         policy_factor = _anchored_factors(impacts).get("ffr_50bp")
         for controls in [MARKET] if shock == "bs" else [MARKET, []]:
-            fits = {a: ols([event[name] for name in (a, _column(shock), *controls)] for event in events) for a in ASSETS}
+            regressors = (_column(shock), *controls)
+            fits = {asset: ols([event[name] for name in (asset, *regressors)] for event in events) for asset in ASSETS}
             fits = {asset: fit for asset, fit in fits.items() if fit and fit.determines(1)}
             two_year = fits["ust2y"].beta[1] if "ust2y" in fits else 0
             about = {"economy_id": economy, "shock": shock, "with_controls": bool(controls)}
@@ -96,7 +97,7 @@ def scaled_asset_responses(data_dir):
                 for mode, factor in factors.items():
                     if factor is not None:
                         beta, se = fit.beta[1] * factor, fit.se[1] * abs(factor)
-                        scaled = {"factor": factor, "beta": beta, "se": se, "lo": beta - Z90 * se, "hi": beta + Z90 * se}
+                        scaled = dict(factor=factor, beta=beta, se=se, lo=beta - Z90 * se, hi=beta + Z90 * se)
                         rows.append({**about, "scale_mode": mode, "asset": asset, "n": fit.n, "k": fit.k, **scaled})
     return rows
 

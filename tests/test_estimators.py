@@ -89,7 +89,8 @@ def test_one_shock_at_a_time_gives_the_catalogued_series(spark, odd_tables):
 
 
 def test_the_pair_of_factors_and_the_two_year_scale_can_be_configured(spark, odd_tables):
-    fits = configured_projection(spark, odd_tables, shocks=["gss", "mp1", "dtffr"], scale="ust2y", scale_target=20).cache()
+    options = {"shocks": ["gss", "mp1", "dtffr"], "scale": "ust2y", "scale_target": 20}
+    fits = configured_projection(spark, odd_tables, **options).cache()
     pair = fits.where("shock LIKE 'gss%'").drop("spec", "factor").withColumnRenamed("shock", "factor")
     assert_same_rows(pair, expected_rows("two_factor_projection", odd_tables), SOLVER_TOLERANCE)
     scaled = expected_rows("scaled_impulse_responses", odd_tables)
