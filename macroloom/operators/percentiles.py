@@ -46,7 +46,8 @@ def percentile_bands(
     counts = _value_counts(df, keys, list(measures.values()), marked_only)
     ranks = [f"{edge}({position})" for position in positions.values() for edge in ("floor", "ceil")]
 
-    inside = counts.join(_ranges_with(ranks, counts, group), [*group, "value_range"])
+    # Spark's estimate overlooks that every input row became several cells, and would broadcast the counts.
+    inside = counts.hint("merge").join(_ranges_with(ranks, counts, group), [*group, "value_range"])
     ranked = derive(inside, {"next_rank": f"first_rank + sum(weight) {over([*group, 'value_range'], 'value')}"})
     percentiles = {name: f"if({size} >= {MIN_BAND_VALUES}, {_interpolate(at)}, NULL)" for name, at in positions.items()}
     names = zip(*(label if isinstance(label, tuple) else (label,) for label in measures))
