@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
 from macroloom.functions.numbers import finite
-from macroloom.functions.sql import named, quoted
+from macroloom.functions.sql import literal, named, quoted
 from macroloom.operators.partitioning import scratch_tables
 from macroloom.operators.reshape import derive
 from macroloom.session import new_work_folder, run_together
@@ -141,6 +141,17 @@ class Version(_Tables):
         """:meth:`replace` for several independent tables at once."""
         return run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
+    def replace_split(self, rows: DataFrame, condition: str, matching: Table, others: Table) -> list[DataFrame]:
+        """:meth:`replace` for two plain Parquet tables that divide ``rows`` between them, which are computed once."""
+        folder = f"{self._folder}/{matching.name}"
+        target = Location(self.spark, f"{self.path}/{folder}")
+        routed = derive(rows, {"part": f"if({condition}, {literal(matching.name)}, {literal(others.name)})"})
+        routed.write.partitionBy("part").parquet(target.path)
+        for table in (matching, others):
+            folders = {f"{folder}/{name}": None for name in target.names() if name == f"part={table.name}"}
+            self._entries[table.name] = {"schema": rows.schema.jsonValue(), "folders": folders}
+        return [self.read(matching), self.read(others)]
+
     def upsert(self, table: Table, load: DataFrame) -> None:
         """Merge a load with one row per key into a bucketed table. Only the buckets that it touches are rewritten."""
         if not self.has(table):
@@ -233,16 +244,6 @@ class OutputFolder(_Tables):
         return Location(self.spark, f"{self.path}/_commits/{number:06d}.json")
 
 
-def settled_count(sizes: Sequence[int], small: int) -> int:
-    """How many of a table's folders, oldest first, an upsert leaves in place.
-
-    A folder stays while it is large and outweighs all newer ones together. That keeps the number of folders, and the
-    number of times a row is rewritten, logarithmic in the size of the table.
-    """
-    outgrown = (index for index, size in enumerate(sizes) if size <= max(small, sum(sizes[index + 1 :])))
-    return next(outgrown, len(sizes))
-
-
 def _with_finite_numbers(rows: DataFrame) -> DataFrame:
     """Text formats have no portable spelling for NaN or infinity."""
     doubles = {field.name for field in rows.schema if field.dataType == DoubleType()}

@@ -8,13 +8,13 @@ import pytest
 
 from macroloom.plans.monthly.macro import macro_outcomes_build
 from macroloom.plans.monthly.staff import staff_controls_build
-from macroloom.plans.rates.daily import ECONOMIES_WITHOUT_SOURCE, daily_rates_build
+from macroloom.plans.rates.daily import ECONOMIES_WITHOUT_SOURCE, WITHHELD_DAYS, aligned_rates, daily_rates_build
 from macroloom.plans.rates.ingest import FILES_WITHOUT_ROWS, QUARANTINE, landed_file_validation, rate_csv_ingest
 from macroloom.sources.landed import FEEDS, dated_records
 from macroloom.sources.outputs import OutputFolder
 from macroloom.sources.tables import MissingInputError, read_table
 from tests.made_up import stata_days, stata_file
-from tests.support import add_rows, settings, tuples
+from tests.support import add_rows, final_plan, settings, tuples
 
 DAY = datetime.date(2020, 1, 2)
 STATA = stata_file(fomc=[None, stata_days(DAY)], FFR=[1.0, None])
@@ -80,6 +80,23 @@ def test_barren_files_and_economies_without_a_source_are_reported(spark, downloa
     assert tuples(OutputFolder(spark, tmp_path / "daily").read(ECONOMIES_WITHOUT_SOURCE)) == [(2, None, None, None)]
 
 
+def test_days_of_an_economy_without_every_source_are_withheld(spark, tmp_path):
+    data_dir = add_rows(tmp_path, "landed_files", [{"feed": "ffr_csv", "file_text": "date,DFF\n2020-01-02,1.5"}])
+    assert daily_rates_build(spark, data_dir, str(tmp_path / "daily")).collect() == []
+    output = OutputFolder(spark, tmp_path / "daily")
+    assert tuples(output.read(WITHHELD_DAYS), "string(obs_date)", "rate_ffr") == [("2020-01-02", 1.5)]
+    assert tuples(output.read(ECONOMIES_WITHOUT_SOURCE)) == [(1, "ffr_csv", None, None)]
+
+
+@pytest.mark.parametrize("older_id", [-(2**63), -1, 2**63 - 2])
+def test_the_newest_file_wins_a_date_whatever_its_id(spark, tmp_path, older_id):
+    texts = ["date,DFF" + "\n2020-01-02,1" * 3, "date,DFF\n2020-01-02,2\n2020-01-02,3"]
+    rows = [{"file_id": older_id + n, "feed": "ffr_csv", "file_text": text} for n, text in enumerate(texts)]
+    aligned = aligned_rates(read_table(spark, add_rows(tmp_path, "landed_files", rows), "landed_files"))
+    assert tuples(aligned, "rate_ffr") == [(3.0,)]
+    assert "SortAggregate" not in final_plan(aligned)
+
+
 def test_absent_optional_inputs_are_empty_and_required_ones_an_error(spark, downloads):
     with pytest.raises(MissingInputError, match="macro_months"):
         macro_outcomes_build(spark, downloads)
