@@ -143,7 +143,7 @@ class Version(_Tables):
 
     def replace_split(self, rows: DataFrame, condition: str, matching: Table, others: Table) -> list[DataFrame]:
         """:meth:`replace` for two plain Parquet tables that divide ``rows`` between them, which are computed once."""
-        folder = f"{self._folder}/{matching.name}"
+        folder = f"{self._folder}/{matching.name}_and_{others.name}"
         target = Location(self.spark, f"{self.path}/{folder}")
         routed = derive(rows, {"part": f"if({condition}, {literal(matching.name)}, {literal(others.name)})"})
         routed.write.partitionBy("part").parquet(target.path)

@@ -35,6 +35,7 @@ def test_the_flagship_reads_only_its_own_columns_and_parses_them_once(spark, dat
         plan = final_plan(cpi_revision_term_structure(spark, str(data_root / "sf0.001")))
     assert "rrgdp" not in plan and "IsNotNull(survey_year)" in plan
     assert (plan.count("FileScan"), plan.count("Generate"), plan.count("collect_list")) == (1, 1, 0)
+    assert "Broadcast" not in plan
 
 
 def test_loading_cells_again_replaces_the_table(spark, tmp_path):
