@@ -3,6 +3,9 @@
 All languages share one fixed, public vocabulary of byte pieces, and each has its own probabilities for them. A text's
 likelihood under a language is the sum over all ways to cut it into pieces, which the forward algorithm gives. The
 probabilities are learned by expectation-maximisation, with the expectation step spread over the cluster.
+
+A background model, which likes all pieces equally, competes with the languages. Without it, a text in an unknown script
+would go with certainty to whichever language fits it least badly.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # This share of every language's probability is spread evenly over the vocabulary, for pieces that it wasn't seen with.
 SMOOTHING = 0.01
+# The background finds a piece this many times likelier than a language does that wasn't seen with it. So it only wins
+# where most of a text is foreign to every language. Its prior odds protect texts of a word or two.
+BACKGROUND_ADVANTAGE = 10
+BACKGROUND_ODDS = 0.001
 # Bounds the bytes times languages that one lattice holds probabilities for.
 LATTICE_CELLS = 1 << 21
 
@@ -44,20 +51,30 @@ class LanguageModel:
     probabilities: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Each text's most probable language and its posterior probability."""
+        """Each text's most probable language and its posterior, scaled down by as much as the background beats it."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        log_odds = self.log_likelihoods(texts) + self.log_priors
-        posteriors = 1 / np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).sum(axis=1)
+        scored = self._forward(texts, self._with_background)
+        log_odds, background = scored[:, :-1] + self.log_priors, scored[:, -1] + np.log(BACKGROUND_ODDS)
+        familiarity = np.exp(np.minimum(log_odds.max(axis=1) - background, 0))
+        posteriors = familiarity / np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         names = np.array([*self.languages, UNDETERMINED], object)
         return names[np.where(has_letter, log_odds.argmax(axis=1), -1)].tolist(), posteriors * has_letter
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row for each text and a column for each language."""
+        return self._forward(texts, self.probabilities)
+
+    @property
+    def _with_background(self) -> np.ndarray:
+        n_pieces = self.vocabulary.n_pieces
+        return np.column_stack([self.probabilities, np.full(n_pieces, BACKGROUND_ADVANTAGE * SMOOTHING / n_pieces)])
+
+    def _forward(self, texts: pa.Array, probabilities: np.ndarray) -> np.ndarray:
         words, runs, spellings = _letter_runs(texts)
-        parts = (spellings[rows] for rows in _lattice_slices(spellings, self.probabilities))
-        by_run = np.vstack([Lattice(self.vocabulary, part).log_likelihoods(self.probabilities) for part in parts])
+        parts = (spellings[rows] for rows in _lattice_slices(spellings, probabilities))
+        by_run = np.vstack([Lattice(self.vocabulary, part).log_likelihoods(probabilities) for part in parts])
         return words.totals(runs.totals(by_run))
 
 
@@ -89,9 +106,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score`` to a table with ``text``, without a shuffle.
 
     Only the text's letters count, lower-cased. A null text, a text without letters, and any text under a model that
-    learned no language, is ``und`` with score 0. Texts of any length are scored whole. A tie goes to the language that
-    sorts first. Repeated rows get the same result. The new columns replace those of the same name, and an empty table
-    gives no rows.
+    learned no language, is ``und`` with score 0. A text in a script that no language was seen with gets the nearest
+    language and a score near 0. Texts of any length are scored whole. A tie goes to the language that sorts first.
+    Repeated rows get the same result. The new columns replace those of the same name, and an empty table gives no rows.
     """
     return with_fields(docs, _prediction(model))
 
