@@ -30,7 +30,7 @@ _STAND_INS = "*@$!#"
 
 @dataclass(frozen=True)
 class Term:
-    """An abusive word, and how sure a match with 0, 1, ... edits is, from 0 to 1. More edits are no match."""
+    """An abusive word or stem, and how sure a match with 0, 1, ... edits is, from 0 to 1. More edits are no match."""
 
     word: str
     strengths: tuple[float, ...]

@@ -2,6 +2,7 @@
 
 Each word is a Levenshtein automaton, kept as one bit vector per number of edits (Wu and Manber 1992). The automata of
 many words walk down the lexicon's trie together, and a word leaves a branch as soon as its automaton dies there.
+A term that ends in ``*`` is a stem, and stands for its inflected forms: the automaton need only accept their beginning.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ import numpy as np
 from macroloom.llm.words import as_code_points, owners_of, positions_in
 
 MOST_EDITS = 2
+ANY_ENDING = "*"
+LONGEST_ENDING = 4
 # An automaton has one bit for each character of its word and one more, in 64 bits.
-LONGEST_TERM = 62 - MOST_EDITS
+LONGEST_TERM = 62 - MOST_EDITS - LONGEST_ENDING
 # Bounds the letters times words that character masks are held for.
 _MASK_CELLS = 1 << 22
 
@@ -31,17 +34,23 @@ class _Node:
 
 
 class Lexicon:
-    """Terms, each with the number of insertions, deletions and substitutions within which a word matches it."""
+    """Terms, each with the number of insertions, deletions and substitutions within which a word matches it.
+
+    The ``*`` of a stem takes the last 1 to ``LONGEST_ENDING`` characters of a word, at no cost in edits.
+    """
 
     def __init__(self, terms: Sequence[str], max_edits: Sequence[int]):
-        if any(not 0 < len(term) <= LONGEST_TERM for term in terms) or max(max_edits, default=0) > MOST_EDITS:
+        spelled = [term.removesuffix(ANY_ENDING) for term in terms]
+        if any(not 0 < len(term) <= LONGEST_TERM for term in spelled) or max(max_edits, default=0) > MOST_EDITS:
             raise ValueError(f"Terms need 1 to {LONGEST_TERM} characters, and may allow {MOST_EDITS} edits at most.")
-        self._terms, self._max_edits = list(terms), list(max_edits)
-        self._letters = {letter: row for row, letter in enumerate(sorted(set("".join(terms))))}
+        self._terms, self._max_edits = spelled, list(max_edits)
+        self._is_stem = [term.endswith(ANY_ENDING) for term in terms]
+        self._letters = {letter: row for row, letter in enumerate(sorted(set("".join(spelled))))}
 
     def matches(self, words: Sequence[str]) -> np.ndarray:
         """Three rows: the numbers of a word and of a term that it is close enough to, and their edit distance."""
-        longest = max((len(term) + edits for term, edits in zip(self._terms, self._max_edits)), default=0)
+        entries = zip(self._terms, self._max_edits, self._is_stem)
+        longest = max((len(term) + edits + is_stem * LONGEST_ENDING for term, edits, is_stem in entries), default=0)
         eligible = np.flatnonzero([0 < len(word) <= longest for word in words])
         at_once = _MASK_CELLS // (len(self._letters) + 1)
         found = [np.empty((3, 0), np.int64)]
@@ -65,6 +74,7 @@ class Lexicon:
     def _walk(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """Bit ``i`` of ``states[d]`` says that a word's first ``i`` characters are within ``d`` edits of the path."""
         masks, final = self._masks(words)
+        before_ending = sum(final >> ending for ending in range(1, LONGEST_ENDING + 1))
         start = [np.full(len(words), (2 << edits) - 1, np.uint64) for edits in range(self._root.reach + 1)]
         pending = [(letter, child, np.arange(len(words)), start) for letter, child in self._root.children.items()]
         while pending:
@@ -76,7 +86,8 @@ class Lexicon:
             if len(alive) < len(live):
                 live, states = live.take(alive), [state.take(alive) for state in states]
             for term in node.terms:
-                accepts = (np.stack(states[: self._max_edits[term] + 1]) & final[live]) > 0
+                accepting = before_ending if self._is_stem[term] else final
+                accepts = (np.stack(states[: self._max_edits[term] + 1]) & accepting[live]) > 0
                 yield live[accepts[-1]], term, accepts.argmax(axis=0)[accepts[-1]]
             pending += [(letter, child, live, states) for letter, child in node.children.items()]
 

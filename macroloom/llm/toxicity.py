@@ -1,7 +1,7 @@
 """Toxicity scores from a lexicon that tolerates misspellings and knows quotation from abuse.
 
-Labelled documents teach the model three things: which words mark toxic documents, how many edits each of them can
-bear before it matches ordinary words, and how much evidence makes a document toxic.
+Labelled documents teach the model three things: which words and stems mark toxic documents, how many edits each of
+them can bear before it matches ordinary words, and how much evidence makes a document toxic.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from macroloom.llm.abuse import AbuseFinder, Hits, Term, bare_words
 from macroloom.llm.frames import bounded_sample, with_fields
-from macroloom.llm.lexicon import LONGEST_TERM, Lexicon
+from macroloom.llm.lexicon import ANY_ENDING, LONGEST_ENDING, LONGEST_TERM, Lexicon
 from macroloom.llm.logistic import SparseRows, fit_logistic, sigmoid
 from macroloom.llm.shingles import shingle_sets
 from macroloom.llm.words import Words, as_list, positions_in, slices, text_udf, whole_text
@@ -37,6 +37,10 @@ SEED_INNOCENT = (
 # A learned term needs this many toxic uses, of itself and its near spellings, and this share of all their uses.
 MIN_TOXIC_USES = 5
 MIN_TOXIC_SHARE = 0.6
+# A learned stem needs this many letters, and this many different forms in this many different toxic documents.
+MIN_STEM_LETTERS = 4
+MIN_STEM_FORMS = 4
+MIN_STEM_DOCUMENTS = 3
 
 # Intercept, evidence and evidence per hundred words, before any label is seen.
 _PRIOR_WEIGHTS = (-4.0, 5.0, 0.5)
@@ -76,15 +80,17 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of up to ``most_docs`` rows of ``labels`` (``doc_id``, and ``toxic`` as 0 or 1).
 
-    The ``most_terms`` words that lean furthest to toxic documents are tried as terms. Labels with a null are left
-    out, and copies of a text count once. Without labels the model has the ``seed_words`` alone.
+    The ``most_terms`` words and as many stems that lean furthest to toxic documents are tried as terms. A stem also
+    catches forms that no labelled document has. Labels with a null are left out, and copies of a text count once.
+    Without labels the model has the ``seed_words`` alone, which may be stems such as ``idiot*``.
     """
     chosen = bounded_sample(labels.selectExpr("doc_id", "boolean(toxic) AS toxic").dropna(), most_docs)
     # The sample is bounded, so its ids may be broadcast.
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with scratch_tables(docs.sparkSession) as scratch:
         sample = scratch(_without_copies(labelled))
-        finder = _learn_lexicon(scratch(_word_uses(sample)), seed_words, most_terms)
+        uses = scratch(_word_uses(sample))
+        finder = _learn_lexicon(uses, _learn_stems(uses, sample.where("toxic"), most_terms), seed_words, most_terms)
         measure = text_udf(ToxicityModel(finder).measure, "evidence double, n_words bigint")
         measured = with_fields(sample, measure("text"))
         rows = np.array(sorted(measured.select("evidence", "n_words", "toxic").collect())).reshape(-1, 3)
@@ -141,15 +147,21 @@ def _word_uses(sample: DataFrame) -> DataFrame:
     return aggregate(sample.mapInArrow(count, "word string, toxic bigint, clean bigint"), ["word"], _USES)
 
 
-def _learn_lexicon(uses: DataFrame, seed_words: Sequence[str], most_terms: int) -> AbuseFinder:
-    leaning = uses.where(f"toxic > clean AND length(word) BETWEEN 3 AND {LONGEST_TERM}")
-    best = leaning.orderBy(F.expr("toxic / (clean + 1)").desc(), F.xxhash64("word")).take(most_terms)
-    tried = {word: _edits_worth_trying(word) for word in [*seed_words, *(row.word for row in best)]}
-    rings = defaultdict(lambda: np.zeros((3, 2)))
-    for term, edits, *counts in aggregate(_near_spellings(uses, tried), ["term", "edits"], _USES).collect():
-        rings[term][edits] = counts
-    judged = ((word, _strengths(rings[word][: edits + 1], word in seed_words)) for word, edits in tried.items())
-    terms = [Term(word, strengths) for word, strengths in judged if strengths]
+def _learn_stems(uses: DataFrame, toxic_docs: DataFrame, most_terms: int) -> list[Term]:
+    """The stems whose forms mark toxic documents. Many forms in a single document prove nothing."""
+    candidates = _unnested(_most_toxic(_stem_uses(uses), "toxic - clean", most_terms))
+    if not candidates:
+        return []
+    scored = score_toxicity(toxic_docs, ToxicityModel(AbuseFinder([Term(stem, (1.0,)) for stem in candidates], ())))
+    documents = scored.selectExpr("explode(array_distinct(hits.term)) AS stem").groupBy("stem").count()
+    return _proven_terms(uses, sorted(stem for stem, count in documents.collect() if count >= MIN_STEM_DOCUMENTS))
+
+
+def _learn_lexicon(uses: DataFrame, stems: Sequence[Term], seed_words: Sequence[str], most_terms: int) -> AbuseFinder:
+    # The forms of a stem would make each other's near spellings look toxic, so words are judged without them.
+    forms = _near_spellings(uses, {stem.word: 0 for stem in stems}).where(~F.col("word").isin(*seed_words))
+    others = uses.join(forms, "word", "left_anti")
+    terms = [*_proven_terms(others, _most_toxic(others, "toxic / (clean + 1)", most_terms), seed_words), *stems]
 
     ordinary = uses.where("clean > toxic + 1")
     near = _near_spellings(ordinary, {term.word: len(term.strengths) - 1 for term in terms})
@@ -157,8 +169,44 @@ def _learn_lexicon(uses: DataFrame, seed_words: Sequence[str], most_terms: int)
     return AbuseFinder(terms, [*SEED_INNOCENT, *(row.word for row in innocent)])
 
 
-def _edits_worth_trying(word: str) -> int:
-    return 0 if len(word) < 4 else 1 if len(word) < 7 else 2
+def _stem_uses(uses: DataFrame) -> DataFrame:
+    """The uses of all forms together, for each stem that has several forms in toxic documents."""
+    cut = uses.selectExpr("*", f"explode(sequence(length(word) - {LONGEST_ENDING}, length(word) - 1)) AS letters")
+    stem = f"concat(left(word, letters), '{ANY_ENDING}') AS word"
+    stems = cut.where(f"letters >= {MIN_STEM_LETTERS}").selectExpr(stem, *_USES)
+    return aggregate(stems, ["word"], {**_USES, "forms": "count_if(toxic > 0)"}).where(f"forms >= {MIN_STEM_FORMS}")
+
+
+def _most_toxic(uses: DataFrame, lean: str, most_terms: int) -> list[str]:
+    leaning = uses.where(f"toxic > clean AND length(word) BETWEEN 3 AND {LONGEST_TERM}")
+    best = leaning.orderBy(F.expr(lean).desc(), F.length("word").desc(), F.xxhash64("word"))
+    return [row.word for row in best.take(most_terms)]
+
+
+def _unnested(stems: Sequence[str]) -> list[str]:
+    """Of stems that begin with one another, the first."""
+    kept, covered = {}, set()
+    for stem in stems:
+        beginnings = {stem[:letters] + ANY_ENDING for letters in range(1, len(stem))}
+        if stem not in covered and kept.keys().isdisjoint(beginnings):
+            kept[stem] = None
+            covered |= beginnings
+    return list(kept)
+
+
+def _proven_terms(uses: DataFrame, candidates: Sequence[str], seed_words: Sequence[str] = ()) -> list[Term]:
+    """The candidates and seed words that the uses of their spellings bear out."""
+    tried = {word: _edits_worth_trying(word) for word in [*seed_words, *candidates]}
+    rings = defaultdict(lambda: np.zeros((3, 2)))
+    for term, edits, *counts in aggregate(_near_spellings(uses, tried), ["term", "edits"], _USES).collect():
+        rings[term][edits] = counts
+    judged = ((word, _strengths(rings[word][: edits + 1], word in seed_words)) for word, edits in tried.items())
+    return [Term(word, strengths) for word, strengths in judged if strengths]
+
+
+def _edits_worth_trying(term: str) -> int:
+    letters = len(term.removesuffix(ANY_ENDING))
+    return 0 if letters < 4 else 1 if letters < 7 else 2
 
 
 def _near_spellings(uses: DataFrame, max_edits: dict[str, int]) -> DataFrame:

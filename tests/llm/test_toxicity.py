@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from macroloom.llm.lexicon import Lexicon
+from macroloom.llm.lexicon import LONGEST_ENDING, Lexicon
 from macroloom.llm.queries import toxicity_scores
 from macroloom.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, documents, edit_distance, edited, prose, with_clashing_columns
@@ -34,6 +34,15 @@ def test_the_lexicon_matches_like_the_edit_distance(terms, words):
     assert sorted(Lexicon(list(terms), list(terms.values())).matches(words).T.tolist()) == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.text("abé", min_size=1, max_size=5), st.integers(0, 2), st.lists(st.text("abé😀", min_size=1, max_size=12)))
+def test_a_stem_matches_like_the_edit_distance_of_a_word_without_its_ending(stem, most_edits, words):
+    endings = range(1, LONGEST_ENDING + 1)
+    distances = [min(edit_distance(word[:-ending], stem) for ending in endings) for word in words]
+    expected = [[number, 0, edits] for number, edits in enumerate(distances) if edits <= most_edits]
+    assert sorted(Lexicon([f"{stem}*"], [most_edits]).matches(words).T.tolist()) == expected
+
+
 @pytest.mark.parametrize("text", ["You are a stupid idiot.", "what a st*pid 1diot!!", "STUPlD, worthles moronn..."])
 def test_insults_are_caught_however_they_are_spelled(untrained, text):
     assert score(untrained, text) >= 0.7
@@ -77,6 +86,16 @@ def test_new_terms_are_learned_but_not_from_copies_of_one_text(spark):
     assert not any(term.word.startswith("harmless") for term in model.finder.terms)
 
 
+def test_a_learned_stem_catches_a_form_that_no_label_shows(spark):
+    forms = [f"grobnak{ending}" for ending in ("a", "em", "ovi", "uch", "y", "isch", "ou", "ete")]
+    texts = [f"{prose(n, 60)} {forms[n % 8]} {prose(-n, 9)} {forms[(n + 3) % 8]}" for n in range(1, 13)]
+    rows = list(enumerate(texts + [f"{prose(n, 70)} grobian" for n in range(100, 160)]))
+    labels = frame(spark, LABELS, [(n, int(n < len(texts))) for n, _ in rows])
+    model = train_toxicity_model(documents(spark, rows), labels, seed_words=())
+    assert score(model, f"{prose(500, 50)} grobnakzzzz grobnikqqq grobnakwwww") >= 0.7
+    assert score(model, f"{prose(500, 50)} grobian grobian") < 0.3
+
+
 def test_odd_rows(spark, untrained):
     docs = with_clashing_columns(documents(spark, [*ODD_DOCUMENTS, (100, f"{LONG_TEXT} you ID1OT.")]))
     model = train_toxicity_model(docs, frame(spark, LABELS, [(n, 0) for n in range(15)]))
