@@ -12,12 +12,16 @@ from macroloom.sources.tables import empty_table
 
 WriteBatch = Callable[[Version, DataFrame], None]
 
+# How often an always-on stream looks for new files, such as "5 minutes". Without it, a stream ends once it is current.
+INTERVAL_SETTING = "spark.macroloom.streamInterval"
+
 
 def drain(stream: DataFrame, output: OutputFolder, write: WriteBatch) -> None:
     """Pass all new or updated rows of the stream to ``write``, with one version per batch.
 
     Offsets and state are kept inside the output folder, so the next run resumes where this one ended. A batch may be
-    written again after a stop, and ``write`` must then leave the same result.
+    written again after a stop, and ``write`` must then leave the same result. If the session has an
+    ``INTERVAL_SETTING``, the call returns only when the stream is stopped.
     """
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
@@ -25,8 +29,10 @@ def drain(stream: DataFrame, output: OutputFolder, write: WriteBatch) -> None:
             write(version, batch)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output.path}/_stream")
+    interval = output.spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with stream_settings(output.spark):
-        query = writer.foreachBatch(commit).trigger(availableNow=True).start()
+        query = writer.foreachBatch(commit).trigger(**trigger).start()
     query.awaitTermination()
     if not output.version:
         commit(empty_table(output.spark, stream.schema.toDDL()), -1)

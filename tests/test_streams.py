@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, the batch boundaries and the stops in between."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from macroloom.session import SHUFFLE_PARTITIONS, STATE_STORE
 from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.streaming.markets import stream_latest_rates, stream_monthly_event_totals
 from macroloom.streaming.reviews import stream_decision_state, stream_review_progress
+from macroloom.streaming.runner import INTERVAL_SETTING
 from macroloom.streaming.surveys import stream_nowcast_revisions, stream_revision_shares
 from tests.support import add_rows, assert_same_rows, assert_stored, cross_check, settings, stop_at_commit, table_rows
 
@@ -57,3 +59,22 @@ def test_state_is_kept_on_disk_in_no_more_stores_than_one_machine_has_cores(spar
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "prepared_events.parquet").mkdir()
     assert stream_monthly_event_totals(spark, str(tmp_path)).isEmpty()
+
+
+def test_an_always_on_stream_takes_in_files_until_it_is_stopped(spark, odd_tables, tmp_path):
+    clicks = table_rows(odd_tables, "review_actions")
+    data_dir = add_rows(tmp_path, "review_actions", clicks[::2])
+    [late] = Path(add_rows(tmp_path / "late", "review_actions", clicks[1::2])).glob("*/*.parquet")
+    with settings(spark, {INTERVAL_SETTING: "1 second"}), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_decision_state, spark, data_dir, str(tmp_path / "out"))
+        while not (spark.streams.active or running.done()):
+            wait([running], timeout=0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            late.rename(tmp_path / "review_actions.parquet" / late.name)
+            query.processAllAvailable()
+            assert not running.done()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), cross_check(odd_tables, "stream_decision_state"))
