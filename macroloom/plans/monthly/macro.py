@@ -25,7 +25,7 @@ from macroloom.functions.sql import each, named
 from macroloom.operators.precedence import keep_last
 from macroloom.operators.reshape import aggregate, derive, enrich, pivot
 from macroloom.plans.monthly.staff import staff_controls
-from macroloom.plans.rates.daily import aligned_rates, monthly_two_year_yield
+from macroloom.plans.rates.daily import monthly_yield_from_files
 from macroloom.plans.shocks.announcements import announcements
 from macroloom.registry import job
 from macroloom.sources.tables import read_table, read_tables
@@ -74,14 +74,17 @@ def with_target_change(months: DataFrame) -> DataFrame:
     return derive(months, {"dtffr": first_difference("tffr", ECONOMY, "month_no")})
 
 
-def with_outcomes(months: DataFrame, side: DataFrame, aligned: DataFrame) -> DataFrame:
-    """Add the target rate and the VAR's variables and controls. Computed series fill holes cell by cell."""
+def with_outcomes(months: DataFrame, side: DataFrame, yields: DataFrame) -> DataFrame:
+    """Add the target rate and the VAR's variables and controls.
+
+    Computed series, such as the monthly means in ``yields``, fill holes cell by cell.
+    """
     series = {
         "tffr": "tffr",
         **{outcome: name for outcome, (name, _) in _VAR_SOURCES.items()},
         **dict(zip(VAR_CONTROLS, MARKET_CONTROLS)),
     }
-    joined = enrich(months, ECONOMY_MONTH, monthly_side_values(side, series), monthly_two_year_yield(aligned))
+    joined = enrich(months, ECONOMY_MONTH, monthly_side_values(side, series), yields)
     filled = {outcome: f"coalesce({outcome}, {fallback})" for outcome, (_, fallback) in _VAR_SOURCES.items()}
     return with_target_change(derive(joined, filled))
 
@@ -90,7 +93,7 @@ def read_macro_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The macro months with the columns of :func:`with_outcomes`. Side series and yield files are optional."""
     side, files = read_tables(spark, data_dir, "side_series", "landed_files", optional=True)
     months = macro_calendar(read_table(spark, data_dir, "macro_months"), _VAR_INPUTS)
-    return with_outcomes(months, side, aligned_rates(files, ["curve"]))
+    return with_outcomes(months, side, monthly_yield_from_files(files))
 
 
 def event_total(column: str) -> str:
@@ -105,11 +108,11 @@ def monthly_event_totals(prepared: DataFrame, columns: Iterable[str]) -> DataFra
 
 
 def monthly_table(
-    macro: DataFrame, side: DataFrame, aligned: DataFrame, prepared: DataFrame, editions: DataFrame
+    macro: DataFrame, side: DataFrame, yields: DataFrame, prepared: DataFrame, editions: DataFrame
 ) -> DataFrame:
     """Every macro month with its outcomes, event totals and controls. ``editions`` holds the monthly staff controls."""
     own = (*MACRO_LEVELS, *MACRO_CONTROLS)
-    months = with_outcomes(macro_calendar(macro, [*own, *MARKET_CONTROLS, *OWN_MOVES]), side, aligned)
+    months = with_outcomes(macro_calendar(macro, [*own, *MARKET_CONTROLS, *OWN_MOVES]), side, yields)
     return enrich(months, ECONOMY_MONTH, monthly_event_totals(prepared, EVENT_OVERLAY), editions).selectExpr(
         *ECONOMY, f"{month_label('month_no')} AS month", "daten", "zlb", *own, *_EXTENSIONS, *named(EVENT_OVERLAY)
     )
@@ -127,4 +130,4 @@ def monthly_macro_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full monthly table: macro data, VAR variables, summed market moves, and market and staff controls."""
     macro, prepared = read_tables(spark, data_dir, "macro_months", "prepared_events")
     side, files, staff = read_tables(spark, data_dir, "side_series", "landed_files", "staff_forecasts", optional=True)
-    return monthly_table(macro, side, aligned_rates(files, ["curve"]), prepared, staff_controls(files, staff))
+    return monthly_table(macro, side, monthly_yield_from_files(files), prepared, staff_controls(files, staff))

@@ -8,7 +8,14 @@ import pytest
 
 from macroloom.plans.monthly.macro import macro_outcomes_build
 from macroloom.plans.monthly.staff import staff_controls_build
-from macroloom.plans.rates.daily import ECONOMIES_WITHOUT_SOURCE, WITHHELD_DAYS, aligned_rates, daily_rates_build
+from macroloom.plans.rates.daily import (
+    ECONOMIES_WITHOUT_SOURCE,
+    WITHHELD_DAYS,
+    aligned_rates,
+    daily_rates_build,
+    monthly_two_year_yield,
+    monthly_yield_from_files,
+)
 from macroloom.plans.rates.ingest import FILES_WITHOUT_ROWS, QUARANTINE, landed_file_validation, rate_csv_ingest
 from macroloom.sources.landed import FEEDS, dated_records
 from macroloom.sources.outputs import OutputFolder
@@ -97,6 +104,20 @@ def test_the_newest_file_wins_a_date_whatever_its_id(spark, tmp_path, older_id):
     assert "SortAggregate" not in final_plan(aligned)
 
 
+def test_monthly_yields_come_from_one_source_even_if_it_has_only_blanks(spark, tmp_path):
+    lines = {
+        (1, "curve_web"): "2020-01-02,1,NA",
+        (1, "curve_local"): "2020-01-02,1,9\n2020-02-03,1,9",
+        (2, "curve_web"): "junk,1,9",
+        (2, "curve_local"): "2020-01-02,1,9\n2020-01-02,1,2\n2020-01-03,1,4",
+    }
+    header = "Date,SVENY01,SVENY02\n"
+    rows = [{"economy_id": n, "feed": feed, "file_text": header + text} for (n, feed), text in lines.items()]
+    files = read_table(spark, add_rows(tmp_path, "landed_files", rows), "landed_files")
+    for yields in (monthly_yield_from_files(files), monthly_two_year_yield(aligned_rates(files, ["curve"]))):
+        assert tuples(yields) == [(1, 2020 * 12, 0, None), (2, 2020 * 12, 2, 3.0)]
+
+
 def test_absent_optional_inputs_are_empty_and_required_ones_an_error(spark, downloads):
     with pytest.raises(MissingInputError, match="macro_months"):
         macro_outcomes_build(spark, downloads)
