@@ -10,11 +10,11 @@ import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.functions.sql import quoted
+from macroloom.functions.sql import element_of, over, quoted
 from macroloom.operators.reshape import aggregate, derive, row_counts
 from macroloom.session import SHUFFLE_PARTITIONS, new_work_folder, runs_on_one_machine
 from macroloom.sources.filesystem import Location
@@ -51,10 +51,13 @@ def partition_for_compute(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Call it before any window over the same keys: after one, Spark drops it and keeps the window's merged partitions.
     """
-    spark = df.sparkSession
+    return df.repartition(task_count(df.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that keeps every core busy: the cores of one machine, or a cluster's shuffle partitions."""
     cores = spark.sparkContext.defaultParallelism
-    tasks = cores if runs_on_one_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    return df.repartition(tasks, *keys)
+    return cores if runs_on_one_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -79,6 +82,18 @@ def split_by_range(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
     return [df.where(f"{column} BETWEEN {start} AND {end - 1}") for start, end in pairwise(starts)]
 
 
+def with_total_before(df: DataFrame, order: Sequence[str], weight: str, store: Materialize = materialize) -> DataFrame:
+    """Add ``total_before``, the summed ``weight`` of all rows that come earlier by the ``order`` columns.
+
+    No two rows may tie. The running sum is taken within ranges of the order, so only one total per range is gathered.
+    """
+    ranges = store(df.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS range_no"))
+    totals = dict(aggregate(ranges, ["range_no"], {"total": f"sum({weight})"}).collect())
+    starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    within = f"sum({weight}) {over(['range_no'], ', '.join(order), 'ROWS UNBOUNDED PRECEDING')} - ({weight})"
+    return derive(ranges, {"total_before": f"{element_of(starts, 'range_no')} + {within}"}).drop("range_no")
+
+
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold any share of ``facts``.
 

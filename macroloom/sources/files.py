@@ -13,9 +13,9 @@ from pyspark.sql.types import DateType, DoubleType, IntegralType, StructField, S
 from macroloom.catalog import SOLE_ECONOMY
 from macroloom.functions.dates import any_date
 from macroloom.functions.numbers import parse_number
-from macroloom.functions.sql import literal, named, over, quoted
+from macroloom.functions.sql import literal, named, quoted
 from macroloom.functions.text import csv_cells, without_byte_order_mark
-from macroloom.operators.partitioning import materialize, skew_join
+from macroloom.operators.partitioning import materialize, skew_join, with_total_before
 from macroloom.operators.precedence import keep_first
 from macroloom.operators.reshape import aggregate
 from macroloom.sources.stata import read_stata
@@ -76,8 +76,8 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     Ids shift when a file lands with an older time, so jobs that remember files go by the column ``DOWNLOAD_NAME``.
     """
     files = spark.read.format("binaryFile").load(path)
-    listing = files.selectExpr("modificationTime", "path", "1 AS row_count")
-    ids = _with_rows_before(listing, ["modificationTime", "path"]).selectExpr("path", "rows_before + 1 AS file_id")
+    listing = files.select("modificationTime", "path")
+    ids = with_total_before(listing, listing.columns, "1").selectExpr("path", "total_before + 1 AS file_id")
     is_stata = "endswith(lower(path), '.dta')"
     return files.join(materialize(ids), "path").selectExpr(
         "file_id",
@@ -121,15 +121,5 @@ def _with_line_numbers(cells: DataFrame) -> DataFrame:
     """Add ``line_no``. ``row_no`` counts up within each chunk of a file, so only the chunks' sizes need sorting."""
     rows = materialize(cells)
     chunks = aggregate(rows, _CHUNK, {"first_row_no": "min(row_no)", "row_count": "count(1)"})
-    placed = skew_join(rows, _with_rows_before(chunks, _CHUNK), _CHUNK, "inner")
-    return placed.selectExpr("*", "rows_before + row_no - first_row_no + 1 AS line_no")
-
-
-def _with_rows_before(chunks: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``rows_before``, the total ``row_count`` of all earlier chunks, as a running sum in two levels."""
-    ranges = materialize(chunks.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS range_no"))
-    totals = aggregate(ranges, ["range_no"], {"range_rows": "sum(row_count)"})
-    # This window sees one row per shuffle partition.
-    starts = totals.selectExpr("range_no", "sum(range_rows) OVER (ORDER BY range_no) - range_rows AS range_start")
-    within = f"sum(row_count) {over(['range_no'], ', '.join(order))} - row_count"
-    return ranges.join(starts, "range_no").selectExpr(*chunks.columns, f"range_start + {within} AS rows_before")
+    placed = skew_join(rows, with_total_before(chunks, _CHUNK, "row_count"), _CHUNK, "inner")
+    return placed.selectExpr("*", "total_before + row_no - first_row_no + 1 AS line_no")
