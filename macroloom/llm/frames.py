@@ -25,6 +25,19 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({name: held[holder][name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
+def map_rows(df: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream the rows of each partition, in their order, through a function. Only a few are held at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def over_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        rows = chain.from_iterable(zip(*(column.to_pylist() for column in part.columns)) for part in parts)
+        for results in batched(work(rows), _ROWS_AT_ONCE):
+            yield pa.record_batch(list(zip(*results)), arrow_schema)
+
+    return df.mapInArrow(over_rows, schema)
+
+
 def map_groups(df: DataFrame, key: str, work: Callable[[list[dict]], Iterable[tuple]], schema: str) -> DataFrame:
     """Turn the rows of each key, which must be few, into new rows. Cheaper per group than ``applyInArrow``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -22,12 +22,10 @@ import regex
 from pyspark.sql import DataFrame
 
 from macroloom.llm.frames import with_fields
-from macroloom.llm.words import as_list, text_udf
+from macroloom.llm.words import ALPHANUMERIC_BYTES, as_list, text_udf
 
 CHARACTERS_PER_EDIT = 10
 
-# Words are runs of ASCII letters, digits and anything beyond ASCII. This lower-cases A-Z and blanks all else.
-_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _SPAN = (
     "label string, phrase string, edits int, similarity double, "
     "first_word bigint, n_words int, start bigint, stop bigint, found string"
@@ -170,7 +168,7 @@ class NoticeFinder:
 
     def _spans(self, text: str, matches: Sequence[_Match]) -> Iterator[tuple]:
         """Trace matches back from the joined words to the text as it was written."""
-        blanked = text.encode().translate(_WORD_BYTES).decode()
+        blanked = text.encode().translate(ALPHANUMERIC_BYTES).decode()
         starts, stops = np.array([word.span() for word in re.finditer("[^ ]+", blanked)]).T
         joined_stops = np.cumsum(stops - starts + 1) - 1
         for match in matches:
@@ -182,7 +180,7 @@ class NoticeFinder:
 
 
 def _joined_words(text: str) -> str:
-    return b" ".join(text.encode().translate(_WORD_BYTES).split()).decode()
+    return b" ".join(text.encode().translate(ALPHANUMERIC_BYTES).split()).decode()
 
 
 def _closest(matches: set[_Match], text_length: int) -> list[_Match]:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from macroloom.functions.sql import named, one_of
 from macroloom.llm.exact_dedup import exact_copies
 from macroloom.llm.extraction import extract_main_text, starter_blocks, train_block_classifier
+from macroloom.llm.importance import fit_importance, rank_by_importance
+from macroloom.llm.jaccard_join import JoinRule, jaccard_components
 from macroloom.llm.language import identify_language, train_language_model
 from macroloom.llm.licenses import scan_licenses
 from macroloom.llm.mixing import mix_sources
@@ -117,6 +119,18 @@ def document_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return identify_language(docs, model).selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score")
 
 
+def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its group in an exact join at 90 percent of their three-word shingles."""
+    return jaccard_components(read_corpus_table(spark, data_dir), JoinRule(shingle_words=3, percent=90))
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each document by its likeness to the benchmark texts, and rank the quarter that a weighted draw takes."""
+    docs = read_corpus_table(spark, data_dir)
+    ranked = rank_by_importance(docs, fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark")))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
 def _in_fold(fold: int, of: int) -> str:
     """Whether a document's id falls in one of several folds. A null id falls in none."""
     return f"(crc32(string(doc_id)) % {of} <=> {fold})"

@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# For words that are runs of ASCII letters, digits and anything beyond ASCII: lower-cases A-Z and blanks all else.
+ALPHANUMERIC_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+
 SLICE_BYTES = 4 << 20
 # Every text counts as this much longer than it is, which bounds the number of short texts in a slice.
 ROW_BYTES = 1 << 10
@@ -42,6 +45,13 @@ class Words:
         blanks = np.flatnonzero(codes == pc.index(numbered.dictionary, "").as_py())
         return cls(numbered.dictionary, np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds))
 
+    @classmethod
+    def alphanumeric(cls, texts: pa.Array) -> Words:
+        """Split texts, none of them null, by ``ALPHANUMERIC_BYTES``."""
+        content, lengths = as_bytes(texts)
+        buffers = (np.append(0, np.cumsum(lengths)), content.tobytes().translate(ALPHANUMERIC_BYTES))
+        return cls.of(pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers)))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words of each text."""
