@@ -4,9 +4,9 @@ The tree's leaves are the distinct shingle sets. Every node holds the OR of its
 their sizes, which bound the overlap that any set of one node can have with any set of another. The traversal starts
 with the root paired with itself, and descends only into pairs of nodes whose bound reaches the threshold.
 
-An OR of unrelated sets soon has every bit set, so such a tree prunes only if similar sets are neighbours. The leaves are
-therefore ordered by neighbourhood: sets that are connected by shared :mod:`~macroloom.llm.pigeonhole` digests. No link
-leaves a neighbourhood, so tokens that occur only once in it are left out of the bitmaps.
+An OR of unrelated sets soon has every bit set, so such a tree prunes only if similar sets are neighbours. The leaves
+are therefore ordered by neighbourhood: sets that are connected by shared :mod:`~macroloom.llm.pigeonhole` digests. No
+link leaves a neighbourhood, so tokens that occur only once in it are left out of the bitmaps.
 
 Consecutive leaves form blocks of a bounded size. From the root down to the blocks, levels are tables and a step of the
 traversal is a join. Each pair of blocks that remains is a tile, in which one task descends to the pairs of sets. Every
@@ -207,7 +207,7 @@ def _traverse(
 
 
 def _levels(leaves: DataFrame, scratch: Materialize) -> list[DataFrame]:
-    """The tree's nodes level by level, from the root down to the blocks. Node ``n`` has the parent ``n DIV FAN_OUT``."""
+    """The tree's nodes by level, from the root down to the blocks. Node ``n`` has the parent ``n DIV FAN_OUT``."""
 
     def sign(block: pa.Table) -> pa.Table:
         return pa.table({"node_no": block["block"][:1], **stored_signature(block)})

@@ -132,9 +132,9 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, tokens: str) -> Da
     steps = _digested(turns, tokens).drop("text")
     if conversations is not None:
         steps = union_all(steps, conversations.selectExpr("bigint(conv_id) AS conv_id").dropna())
-    return aggregate(steps, ["conv_id"], {"steps": "sort_array(collect_list(step))"}).selectExpr(
-        "conv_id", "unhex(array_join(transform(steps, step -> hex(step.digest)), '')) AS path", "steps.n_tokens AS sizes"
-    )
+    path = "unhex(array_join(transform(steps, step -> hex(step.digest)), ''))"
+    gathered = aggregate(steps, ["conv_id"], {"steps": "sort_array(collect_list(step))"})
+    return gathered.selectExpr("conv_id", f"{path} AS path", "steps.n_tokens AS sizes")
 
 
 def _splitters(paths: DataFrame, n_shards: int | None) -> list[tuple[bytes, int]]:

@@ -29,8 +29,8 @@ def similar_pairs(sets, percent):
 
 
 def tile(sets, percent, blocks=None):
-    numbers = list(range(len(sets)))
-    about = {"position": numbers, "label": numbers, "neighbourhood": [0] * len(sets), "block": blocks or [0] * len(sets)}
+    numbers, zeros = list(range(len(sets))), [0] * len(sets)
+    about = {"position": numbers, "label": numbers, "neighbourhood": zeros, "block": blocks or zeros}
     return Tile(pa.table({**about, "n_shingles": list(map(len, sets)), "tokens": list(map(list, sets))}), percent)
 
 

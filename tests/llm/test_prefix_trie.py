@@ -44,7 +44,7 @@ def test_the_parts_add_up_whichever_conversations_split(words, data):
             parts[part.node_id].append(part)
     assert all(len(own) == 1 or own[0].in_skeleton for own in parts.values())
     found = [
-        (min(part.conv_id for part in own), own[0].depth, *(sum(getattr(part, name) for part in own) for name in COUNTS))
+        (min(part.conv_id for part in own), own[0].depth, *(sum(getattr(p, name) for p in own) for name in COUNTS))
         for own in parts.values()
     ]
     expected = trie_nodes({n: tuple(("user", letter) for letter in word) for n, word in enumerate(words)})

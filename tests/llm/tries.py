@@ -3,7 +3,7 @@
 import hashlib
 from collections import defaultdict
 
-NODE_COLUMNS = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+NODE_COLUMNS = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256".split()
 
 
 def trie_nodes(conversations):
