@@ -1,7 +1,9 @@
 """Exact percentile bands for groups of any size.
 
-The input is read once and reduced to a count per group and value. Ranks come from running totals in two levels: over a
-group's value ranges, and then inside the few ranges that hold a wanted rank. So no task sees all values of a group.
+The input is read once and reduced to a count per group and value. Those are summed up in a sketch with logarithmic
+ranges, like DDSketch (Masson et al. 2019), in which each range also keeps its least and greatest value. Running totals
+over the sketch bracket every wanted rank by one range. A rank at either end of its range, or among equal values, is
+known then. The others are selected among the counts of their range alone, so no task sees all values of a group.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from macroloom.functions.sql import element_of, literal, named, over
+from macroloom.functions.sql import all_present, element_of, first_match, literal, named, over
 from macroloom.operators.reshape import Label, aggregate, derive, stack
 
 BAND = {"p5": 0.05, "p50": 0.5, "p95": 0.95}
@@ -19,6 +21,8 @@ MIN_BAND_VALUES = 2
 
 # Value ranges are 0.001 wide near zero, and a tenth of a percent wide far from it.
 _RANGE = "coalesce(floor(1000 * signum(value) * log1p(abs(value))), 0L)"
+# Spark sorts fastest by a first column that rarely ties, which a group's first key does all the time.
+_GROUP_HASH = "group_hash"
 
 
 @dataclass(frozen=True)
@@ -41,24 +45,30 @@ def percentile_bands(
     The keys of ``measures`` fill the ``labels`` columns. ``total`` counts a measure's values and ``n`` the marked
     ones. The band covers the marked values, or all of them without ``marked_only``, and is null below two values.
     """
-    group, size = [*keys, "measure_no"], "n" if marked_only else "total"
+    group, size = [_GROUP_HASH, *keys, "measure_no"], "n" if marked_only else "total"
     positions = {name: f"({literal(share)} * ({size} - 1))" for name, share in BAND.items()}
-    counts = _value_counts(df, keys, list(measures.values()), marked_only)
-    ranks = [f"{edge}({position})" for position in positions.values() for edge in ("floor", "ceil")]
+    ranks = {f"{edge}_{name}": f"{edge}({at})" for name, at in positions.items() for edge in ("floor", "ceil")}
+    # The sketch and the join both read this one shuffle.
+    counts = _value_counts(df, keys, list(measures.values()), marked_only).repartition(*group, "value_range")
+    counts = derive(counts, {"weight": f"if({'marked' if marked_only else 'marked IS NOT NULL'}, times, 0)"})
 
     # Spark's estimate overlooks that every input row became several cells, and would broadcast the counts.
-    inside = counts.hint("merge").join(_ranges_with(ranks, counts, group), [*group, "value_range"])
-    ranked = derive(inside, {"next_rank": f"first_rank + sum(weight) {over([*group, 'value_range'], 'value')}"})
-    percentiles = {name: f"if({size} >= {MIN_BAND_VALUES}, {_interpolate(at)}, NULL)" for name, at in positions.items()}
+    brackets = _brackets(_sketch(counts, group), group, ranks)
+    inside = brackets.hint("shuffle_hash").join(counts, [*group, "value_range"], "left")
+    in_order = over([*group, "value_range"], "value", "ROWS UNBOUNDED PRECEDING")
+    ranked = derive(inside, {"next_rank": f"first_rank + sum(weight) {in_order}"})
+    values = {name: f"coalesce(min({name}), min(if(next_rank > {rank}, value, NULL)))" for name, rank in ranks.items()}
+    percentiles = {name: _interpolated(name, at, size) for name, at in positions.items()}
     names = zip(*(label if isinstance(label, tuple) else (label,) for label in measures))
     labelling = named({label: element_of(each, "measure_no") for label, each in zip(labels, names)})
-    return aggregate(ranked, [*group, "total", "n"], percentiles).selectExpr(*keys, *labelling, "total", "n", *BAND)
+    selected = aggregate(ranked, [*group, "total", "n"], values)
+    return selected.selectExpr(*keys, *labelling, "total", "n", *named(percentiles))
 
 
 def _value_counts(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure], marked_only: bool) -> DataFrame:
     """How many ``times`` each group has each ``value``, which is null for cells that are absent or outside the band.
 
-    ``marked`` is null for absent cells, and ``weight`` counts the cells inside the band.
+    ``marked`` is null for absent cells.
     """
     cells = {
         number: {
@@ -67,23 +77,39 @@ def _value_counts(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure
         }
         for number, measure in enumerate(measures)
     }
-    long = stack(df, keys, ["measure_no"], cells)
+    long = stack(df, keys, ["measure_no"], cells).where(all_present([*keys, "measure_no"]))
     counts = aggregate(long, long.columns, {"times": "count(1)"})
-    return derive(counts, {"value_range": _RANGE, "weight": "if(value IS NULL, 0, times)"})
+    return derive(counts, {"value_range": _RANGE, _GROUP_HASH: f"xxhash64({', '.join([*keys, 'measure_no'])})"})
 
 
-def _ranges_with(ranks: Sequence[str], counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each group's lowest range and those that hold a rank, with their ``first_rank`` and the group's counts."""
+def _sketch(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each range's ``weight``, ``least`` and ``greatest`` value and ``first_rank``, with its group's counts."""
     sums = {"weight": "sum(weight)", "total": "sum(if(marked IS NULL, 0, times))", "n": "sum(if(marked, times, 0))"}
+    ranges = aggregate(counts, [*group, "value_range"], {**sums, "least": "min(value)", "greatest": "max(value)"})
     in_order = over(group, "value_range", "ROWS UNBOUNDED PRECEDING")
     whole = over(group, "value_range", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     totals = {"first_rank": f"sum(weight) {in_order} - weight", "total": f"sum(total) {whole}", "n": f"sum(n) {whole}"}
-    holds = (f"{rank} - first_rank BETWEEN 0 AND weight - 1" for rank in ranks)
-    ranges = derive(aggregate(counts, [*group, "value_range"], sums), totals)
-    return ranges.where(" OR ".join(["first_rank = 0", *holds])).drop("weight")
+    return derive(ranges, totals)
 
 
-def _interpolate(position: str) -> str:
-    """Aggregate: the value at a fractional rank, counted from 0."""
-    below, above = (f"min(if(next_rank > {edge}({position}), value, NULL))" for edge in ("floor", "ceil"))
-    return f"{below} + ({above} - {below}) * ({position} - floor({position}))"
+def _brackets(sketch: DataFrame, group: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """The ranges that must be searched, and one row per group for all others, with the ``ranks`` that they settle."""
+    places = {name: f"({rank} - first_rank)" for name, rank in ranks.items()}
+    holds_inside = " OR ".join(f"{place} > 0 AND {place} < weight - 1" for place in places.values())
+    settled = {name: _known_value(place) for name, place in places.items()}
+    judged = derive(sketch, {"is_open": f"least < greatest AND ({holds_inside})", **settled})
+    searched = {name: f"if(is_open, {name}, NULL)" for name in ("value_range", "first_rank")}
+    known = {name: f"min({name})" for name in ranks}
+    return aggregate(derive(judged, searched), [*group, "total", "n", *searched], known)
+
+
+def _known_value(place: str) -> str:
+    """The value at a place in a range, counted from 0, if the range has that place and its ends tell the value."""
+    at_greatest = f"{place} = weight - 1 OR least = greatest"
+    return first_match({f"{place} < 0 OR {place} >= weight": "NULL", f"{place} = 0": "least", at_greatest: "greatest"})
+
+
+def _interpolated(name: str, position: str, size: str) -> str:
+    """A percentile from the values on both sides of its fractional position."""
+    between = f"floor_{name} + (ceil_{name} - floor_{name}) * ({position} - floor({position}))"
+    return f"if({size} >= {MIN_BAND_VALUES}, {between}, NULL)"
