@@ -60,6 +60,13 @@ def ols(rows):
     return Fit(x, y, k, inverse @ y, np.sqrt(inverse**2 @ residuals**2 * len(y) / max(len(y) - k, 1)), residuals)
 
 
+def clustered_errors(fit, clusters):
+    """The CR1 standard errors of a fit of full rank."""
+    weights = np.linalg.pinv(fit.x / _lengths(fit.x)) / _lengths(fit.x)[:, None] * fit.residuals
+    totals = np.array([weights[:, np.array(clusters) == cluster].sum(axis=1) for cluster in set(clusters)])
+    return np.sqrt((totals**2).sum(axis=0) * len(totals) / (len(totals) - 1) * (fit.n - 1) / (fit.n - fit.k))
+
+
 def _values(rows, *columns):
     return [[row[name] for name in columns] for row in rows]
 
@@ -148,3 +155,25 @@ def panel_fixed_effects(data_dir):
             }
         )
     return rows
+
+
+def forecaster_pooled_regression(data_dir):
+    variables = ("cpi", "rgdp", "ffr")
+    terms = ["intercept", *(f"{variable}_{h}" for variable in variables for h in range(5))]
+    panel = grouped(cross_check(data_dir, "forecaster_panel_build"), "economy_id", "month")
+    rows = []
+    for (economy, shock), months in grouped(standardized_shocks(data_dir), "economy_id", "shock").items():
+        pairs = [
+            (line["month"], [month["shock_std"], *(gap for name in variables for gap in line[f"cbi_{name}"] or [None])])
+            for month in months
+            for line in panel[economy, month["month"]]
+            if line["year"] >= 1988
+        ]
+        pairs = [pair for pair in pairs if complete(pair[1])]
+        if len(pairs) < 17 or len({values[0] for _, values in pairs}) < 2:
+            continue
+        clusters, fit = [month for month, _ in pairs], ols([values for _, values in pairs])
+        about = {"economy_id": economy, "shock": shock, "n": fit.n, "months": len(set(clusters)), "r2": fit.r2}
+        estimates = zip(terms, fit.beta, fit.se, clustered_errors(fit, clusters)) if fit.k == 16 else []
+        rows += [{**about, **dict(zip(["term", "beta", "se", "se_month"], estimate))} for estimate in estimates]
+    return rows
