@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from macroloom.registry import all_jobs
 from macroloom.session import build_session
 from macroloom.sources.outputs import FORMAT_OPTIONS, OutputFolder, Table
+from macroloom.sources.strictness import STRICT_SETTING
 from macroloom.sources.tables import MissingInputError
 
 
@@ -40,19 +41,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="folder for this job's tables; reuse it between runs")
     parser.add_argument("options", nargs="*", type=_option, metavar="NAME=VALUE", help="parameters of the job")
     parser.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="for jobs that store no tables")
+    parser.add_argument("--strict", action="store_true", help="stop at an invalid date or a malformed CSV record")
     chosen = parser.parse_intermixed_args(arguments)
     try:
         inspect.signature(jobs[chosen.job]).bind(None, chosen.input_dir, **dict(chosen.options))
     except TypeError as error:
         parser.error(f"{chosen.job} {error}")
+    spark = build_session()
+    if chosen.strict:
+        spark.conf.set(STRICT_SETTING, "true")
     try:
-        output = run_job(
-            build_session(), chosen.job, chosen.input_dir, chosen.output_dir, chosen.format, **dict(chosen.options)
-        )
+        output = run_job(spark, chosen.job, chosen.input_dir, chosen.output_dir, chosen.format, **dict(chosen.options))
     except MissingInputError as error:
         parser.exit(1, f"macroloom: {error}\n")
     for name in output.table_names():
-        print(name, *output.folders(Table(name)), sep="\t")
+        print(name, *output.paths(Table(name)), sep="\t")
 
 
 def _option(text: str) -> tuple[str, object]:

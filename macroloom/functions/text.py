@@ -38,6 +38,10 @@ BYTE_ORDER_MARK = "\N{BOM}"
 CSV_CELL = r',( *+"(?:[^"]++|"")*+" *+(?=,|\z)|[^,]*+)'
 QUOTED_CELL = r'(?s)^ *"(.*)" *\z'
 
+# In a record that may span lines, a quote opens a cell only as its first character, and a doubled one doesn't close it.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_RECORD_CELL = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
+
 _UNGUESSABLE_NAME = f"n{uuid.uuid4().hex}"
 
 
@@ -99,6 +103,22 @@ def csv_cells(line: str) -> str:
     return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
+def ends_inside_quotes(text: str) -> str:
+    """Whether the start of a CSV record breaks off inside a quoted cell."""
+    pattern = literal(rf'^(?:{_RECORD_CELL},)*+"{_IN_QUOTES}\z')
+    return f"""(contains({text}, '"') AND {text} RLIKE {pattern})"""
+
+
+def csv_record_cells(text: str) -> str:
+    """The cells of a whole CSV record, exactly as written but for their quotes. An empty one is null unless quoted."""
+    cells = f"""regexp_extract_all(concat(',', {text}), {literal(f',({_RECORD_CELL}|"{_IN_QUOTES})')}, 1)"""
+    quoted_part = literal(f'^"({_IN_QUOTES})"?')
+    inside = f"""replace(regexp_extract(cell, {quoted_part}), '""', '"')"""
+    after = f"regexp_replace(cell, {quoted_part}, '')"
+    value = f"""if(startswith(cell, '"'), concat({inside}, {after}), nullif(cell, ''))"""
+    return f"""transform(if(contains({text}, '"'), {cells}, split({text}, ',')), cell -> {value})"""
+
+
 def json_object(text: str, fields: str) -> str:
     """The given fields of a well-formed JSON object; null for any other text.
 

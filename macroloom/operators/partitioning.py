@@ -95,7 +95,7 @@ def with_total_before(df: DataFrame, order: Sequence[str], weight: str, store: M
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti join in which one key may hold any share of ``facts``.
+    """A join, of any kind but full, in which one key may hold any share of ``facts``.
 
     Adaptive execution splits a heavy partition only if both sides of the join come straight from a shuffle, which a
     ``lookup`` that was just aggregated by the same keys does not. Joining on the keys' hash as well gives each side,

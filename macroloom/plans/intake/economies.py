@@ -10,51 +10,49 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from macroloom.catalog import ECONOMY, SOLE_ECONOMY
 from macroloom.functions.dates import any_date
 from macroloom.functions.nested import sparse_map
 from macroloom.functions.numbers import parse_number
 from macroloom.functions.sql import literal, named
-from macroloom.operators.reshape import union_all
+from macroloom.operators.partitioning import Materialize, scratch_tables
+from macroloom.operators.reshape import derive, union_all
+from macroloom.plans.intake.records import MALFORMED_RECORDS, malformed_records
 from macroloom.registry import job
 from macroloom.session import run_together
-from macroloom.sources.files import conform, read_csv_lines
+from macroloom.sources.csv_records import ABOUT_RECORD_SCHEMA, read_csv_records
+from macroloom.sources.files import column_defaults, conform, with_typed_dates
 from macroloom.sources.filesystem import Location
 from macroloom.sources.outputs import OutputFolder, Table
+from macroloom.sources.strictness import DATE_CELLS, checked_strictly, is_strict
 from macroloom.sources.tables import SCHEMAS, MissingInputError, empty_table
 
-# The tables that are loaded, and the column without which a file of each is useless.
-DATE_COLUMNS = {"prepared_events": "event_date", "raw_events": "date_text", "macro_months": "daten"}
+TABLES = {name: Table(f"{name}.parquet") for name in ("prepared_events", "raw_events", "macro_months")}
 
 
-def read_economy_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table from the files of all economies, each read by its own header, with each line's ``record_no``.
+def read_economy_files(spark: SparkSession, data_dir: str, table: str, store: Materialize) -> DataFrame:
+    """One table's records from the files of all economies, each read by its own header. Dates are still text.
 
-    ``line_id`` follows the order of the lines. A file without its date column, or in a folder that should name an
+    ``line_id`` follows the order of the records. A file without its date column, or in a folder that should name an
     economy but doesn't, is an error.
     """
-    schema = f"{SCHEMAS[table]}, record_no bigint"
     own, nested = _patterns(spark, data_dir, table), _patterns(spark, f"{data_dir}/*", table)
     if not own and not nested:
-        return empty_table(spark, schema)
-    headers, lines = read_csv_lines(spark, own or nested)
+        return empty_table(spark, f"{ABOUT_RECORD_SCHEMA}, {SCHEMAS[table]}")
+    headers, records = read_csv_records(spark, own or nested, column_defaults(SCHEMAS[table]), store)
     in_folder = literal(rf"/(?:economy_id=)?(-?\d+)/(?:{table}\.csv|table={table})(?:/[^/]+)?$")
     economy = f"coalesce(try_cast(regexp_extract(file_path, {in_folder}) AS bigint), {SOLE_ECONOMY if own else 'NULL'})"
     if stray := headers.where(f"{economy} IS NULL").first():
         raise ValueError(f"The folder of {stray.file_path} is not named by an economy's id.")
-    if undated := headers.where(f"NOT array_contains(names, {literal(DATE_COLUMNS[table])})").first():
-        raise ValueError(f"{undated.file_path} lacks the column {DATE_COLUMNS[table]}.")
-    names = StructType.fromDDL(schema).names
-    cells = {name: f"get(cells, int(array_position(names, {literal(name)})) - 1)" for name in names}
-    ids = {"line_id": "line_no", "economy_id": economy, "record_no": "record_no"}
-    return conform(lines.selectExpr(*named(cells | ids)), schema)
+    if undated := headers.where(f"NOT array_contains(names, {literal(DATE_CELLS[table].column)})").first():
+        raise ValueError(f"{undated.file_path} lacks the column {DATE_CELLS[table].column}.")
+    return derive(conform(records, SCHEMAS[table]), {"line_id": "line_no", "economy_id": economy})
 
 
 def loaded_lines(table: str, rows: DataFrame) -> DataFrame:
     """A loaded table in a form that all three share: each line's date, and a map of its finite numbers."""
-    types, date = dict(rows.dtypes), DATE_COLUMNS[table]
+    types, date = dict(rows.dtypes), DATE_CELLS[table].column
     measures = (name for name in types if name not in ("line_id", *ECONOMY, "record_no", date))
     numbers = {name: parse_number(name) if types[name] == "string" else f"double({name})" for name in measures}
     columns = {"obs_date": any_date(date) if types[date] == "string" else date, "cells": sparse_map(numbers)}
@@ -63,17 +61,23 @@ def loaded_lines(table: str, rows: DataFrame) -> DataFrame:
 
 @job
 def economy_folders_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load folders of one economy's CSV files each into an output folder that the other jobs can take as input."""
-    if not any(_patterns(spark, folder, table) for folder in (data_dir, f"{data_dir}/*") for table in DATE_COLUMNS):
-        raise MissingInputError(f"{data_dir} holds no CSV file of {', '.join(DATE_COLUMNS)}.")
-    tables = {name: Table(f"{name}.parquet") for name in DATE_COLUMNS}
-    loads = run_together(spark, *(partial(read_economy_files, spark, data_dir, name) for name in tables))
+    """Load folders of one economy's CSV files each into an output folder that the other jobs can take as input.
+
+    Malformed records are loaded as far as the header goes, and listed in the table ``malformed_records``.
+    """
+    if not any(_patterns(spark, folder, table) for folder in (data_dir, f"{data_dir}/*") for table in TABLES):
+        raise MissingInputError(f"{data_dir} holds no CSV file of {', '.join(TABLES)}.")
     output = OutputFolder(spark, output_dir)
-    with output.new_version() as version:
-        version.replace_all(dict(zip(tables.values(), loads)))
-        for table in tables.values():
-            version.move_to_fixed_path(table)
-    return union_all(*(loaded_lines(name, output.read(table)) for name, table in tables.items()))
+    with scratch_tables(spark) as scratch, output.new_version() as version:
+        loads = run_together(spark, *(partial(read_economy_files, spark, data_dir, name, scratch) for name in TABLES))
+        if is_strict(spark):
+            loads = list(map(checked_strictly, loads, TABLES))
+        typed = (with_typed_dates(rows, f"{SCHEMAS[name]}, record_no bigint") for name, rows in zip(TABLES, loads))
+        malformed = union_all(*map(malformed_records, loads))
+        version.replace_all({**dict(zip(TABLES.values(), typed)), MALFORMED_RECORDS: malformed})
+        for table in TABLES.values():
+            version.fix_path(table)
+    return union_all(*(loaded_lines(name, output.read(table)) for name, table in TABLES.items()))
 
 
 def _patterns(spark: SparkSession, folder: str, table: str) -> list[str]:

@@ -30,8 +30,8 @@ def _merge_months(rows: DataFrame) -> DataFrame:
     return aggregate(rows, MONTH, aggregates).selectExpr(*MONTH, "line_id", "first_line_id", "winner.*")
 
 
-MONTHS = Table("macro_months", bucket_by=("left(month, 4)",), merge=_merge_months)
-UNDATED_LINES = Table("undated_lines", bucket_by=("line_id DIV 1000000",), keys=("line_id",))
+MONTHS = Table("macro_months", keys=("month", *ECONOMY), merge=_merge_months)
+UNDATED_LINES = Table("undated_lines", keys=("line_id",))
 
 
 def merge_macro_lines(output: OutputFolder, lines: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from macroloom.functions.sql import literal, one_of
 from macroloom.operators.reshape import aggregate, derive
 from macroloom.registry import job
-from macroloom.sources.files import DOWNLOAD_NAME
+from macroloom.sources.downloads import DOWNLOAD_NAME
 from macroloom.sources.landed import RATE_CSV_FEEDS, dated_records
 from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.sources.tables import read_table
@@ -27,9 +27,9 @@ def _merge_days(rows: DataFrame) -> DataFrame:
     return derive(aggregate(rows, SERIES_DAY, aggregates), {"restated": "rate IS DISTINCT FROM first_rate"})
 
 
-# Updates restate recent days and have recent ids, so they touch few buckets.
-HISTORY = Table("rate_history", bucket_by=("year(obs_date)",), merge=_merge_days)
-MERGED_FILES = Table("merged_files", bucket_by=("file_id DIV 100000",), keys=("file_id",))
+# Updates restate recent days and have recent ids, so in this order they touch few files.
+HISTORY = Table("rate_history", keys=("obs_date", "economy_id", "feed"), merge=_merge_days)
+MERGED_FILES = Table("merged_files", keys=("file_id",))
 
 
 def merge_downloads(output: OutputFolder, files: DataFrame) -> None:
@@ -47,7 +47,7 @@ def merge_downloads(output: OutputFolder, files: DataFrame) -> None:
     file_days = aggregate(records, [*SERIES_DAY, "file_id"], {"rate": "max_by(rate, record_no)"})
     load = _merge_days(file_days.selectExpr("*", "rate AS first_rate", "file_id AS first_file_id", "1L AS files"))
     with output.new_version() as version:
-        version.upsert_all({HISTORY: load, MERGED_FILES: fresh.select("file_id", DOWNLOAD_NAME)})
+        version.upsert_all({HISTORY: load, MERGED_FILES: fresh.select("file_id", DOWNLOAD_NAME).distinct()})
 
 
 def _new_loose_files(files: DataFrame, merged: DataFrame) -> DataFrame:

@@ -10,9 +10,17 @@ from macroloom.functions.sql import first_match, named, one_of
 from macroloom.operators.partitioning import scratch_tables
 from macroloom.operators.reshape import derive, union_all
 from macroloom.registry import job
-from macroloom.sources.landed import CURVE_FEEDS, FEEDS, RATE_CSV_FEEDS, dated_records, numbered_records, record_dates
+from macroloom.sources.landed import (
+    CURVE_FEEDS,
+    FEEDS,
+    RATE_CSV_FEEDS,
+    RECORDS_BEFORE,
+    dated_records,
+    numbered_records,
+    record_dates,
+)
 from macroloom.sources.outputs import OutputFolder, Table
-from macroloom.sources.tables import read_table
+from macroloom.sources.tables import read_as_written, read_table
 
 CONTENT = ("file_text", "file_bytes")
 
@@ -84,7 +92,7 @@ def stata_rate_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 def landed_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every download against its feed's layout, and quarantine those that can't serve as a source."""
     with scratch_tables(spark) as scratch, OutputFolder(spark, output_dir).new_version() as version:
-        checked = scratch(check_files(read_table(spark, data_dir, "landed_files")))
+        checked = scratch(check_files(read_as_written(spark, data_dir, "landed_files")))
         tables = {FILE_CHECKS: checked.drop(*CONTENT), QUARANTINE: checked.where("status != 'ok'")}
         checks, _ = version.replace_all(tables)
     return checks
@@ -103,5 +111,6 @@ def _ingest(
     with OutputFolder(spark, output_dir).new_version() as version:
         records = version.replace(RECORDS, read(files, feeds).selectExpr(*columns))
         productive = records.select("file_id").distinct()
-        version.replace(FILES_WITHOUT_ROWS, files.drop(*CONTENT).join(productive, "file_id", "left_anti"))
+        barren = files.drop(*CONTENT, RECORDS_BEFORE).join(productive, "file_id", "left_anti")
+        version.replace(FILES_WITHOUT_ROWS, barren.distinct())
     return records

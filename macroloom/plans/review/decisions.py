@@ -46,7 +46,7 @@ def _merge_folds(folds: DataFrame) -> DataFrame:
     return _with_decision(aggregate(folds, SUGGESTION, {name: f"max({name})" for name in FOLD_CLICKS}))
 
 
-DECISIONS = Table("decisions", bucket_by=("run_id",), merge=_merge_folds)
+DECISIONS = Table("decisions", keys=SUGGESTION, merge=_merge_folds)
 
 
 def merge_actions(output: OutputFolder, actions: DataFrame) -> None:

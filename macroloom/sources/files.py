@@ -1,10 +1,10 @@
-"""Input tables that arrive as loose files: CSV exports, Stata data sets and folders of downloads.
+"""Input tables that arrive as loose files: CSV exports and Stata data sets.
 
 Such files carry no ids, but "the last line wins" needs an order. It is taken from the file names, and within a file
-from the position of the line.
+from the position of the record. Dates stay text here, so that they can be checked as they were written.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,49 +13,21 @@ from pyspark.sql.types import DateType, DoubleType, IntegralType, StructField, S
 from macroloom.catalog import SOLE_ECONOMY
 from macroloom.functions.dates import any_date
 from macroloom.functions.numbers import parse_number
-from macroloom.functions.sql import literal, named, quoted
-from macroloom.functions.text import csv_cells, without_byte_order_mark
+from macroloom.functions.sql import named, quoted
 from macroloom.operators.partitioning import materialize, skew_join, with_total_before
-from macroloom.operators.precedence import keep_first
-from macroloom.operators.reshape import aggregate
+from macroloom.operators.reshape import aggregate, derive
+from macroloom.sources.csv_records import read_csv_records
 from macroloom.sources.stata import read_stata
 
-# The column that tells loose downloads apart for good: the file's path within the folder, and its modification time.
-DOWNLOAD_NAME = "download_name"
-
-_CHUNK = ("file_path", "block_start")
-_POSITION = (
-    "_metadata.file_path",
-    "_metadata.file_block_start AS block_start",
-    "monotonically_increasing_id() AS row_no",
-)
-
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files with a common header as a table of the given schema. See :func:`conform` for names and types."""
-    cells = spark.read.options(header=True, escape='"', enforceSchema=False).csv(path)
-    return conform(cells.selectExpr("*", *_POSITION), schema)
-
-
-def read_csv_lines(spark: SparkSession, patterns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files whose headers may differ. Files of any size are split, so a cell must not hold a line break.
-
-    Returns each file's lower-cased column ``names``, and its data lines as ``cells`` with those ``names``. Both have
-    the ``file_path``. ``record_no`` numbers the data lines within a file, and ``line_no`` across all files.
-    """
-    text = spark.read.option("recursiveFileLookup", True).text(list(patterns))
-    lines = _with_line_numbers(text.where(f"{without_byte_order_mark('value')} != ''").selectExpr("value", *_POSITION))
-    names = f"transform({csv_cells(without_byte_order_mark('value'))}, name -> lower(trim(name))) AS names"
-    first_lines = keep_first(lines, ["file_path"], "line_no", ["line_no", "value"])
-    headers = materialize(first_lines.selectExpr("file_path", "line_no AS header_no", names))
-    data = skew_join(lines, headers, ["file_path"], "inner").where("line_no > header_no")
-    numbers = ("line_no", "line_no - header_no AS record_no")
-    return headers, data.selectExpr("file_path", *numbers, "names", f"{csv_cells('value')} AS cells")
+    """Read CSV files, each by its own header, as a table of the given schema, with the columns ``ABOUT_RECORD``."""
+    return conform(read_csv_records(spark, [path], column_defaults(schema)).records, schema)
 
 
 def read_stata_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Stata data sets, in parallel across files, as a table of the given schema. A damaged file is an error."""
-    names = StructType.fromDDL(schema).names[1:]
+    line_id, *names = StructType.fromDDL(schema).names
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
@@ -63,63 +35,45 @@ def read_stata_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
                 table = read_stata(content, convert_dates=True)
                 if table is None:
                     raise ValueError(f"{file_path} is not a complete Stata data set.")
-                cells = table.rename(columns=str.lower).reindex(columns=names).astype("string")
-                yield cells.assign(file_path=file_path, block_start=0, row_no=range(len(cells)))
+                table = table.rename(columns=str.lower)
+                table["economy_id"] = table.get("economy_id", SOLE_ECONOMY)
+                cells = table.reindex(columns=names).astype("string")
+                yield cells.assign(file_path=file_path, row_no=range(len(cells)))
 
-    columns = "".join(f"{name} string, " for name in names) + "file_path string, block_start bigint, row_no bigint"
-    return conform(spark.read.format("binaryFile").load(path).mapInPandas(decode, columns), schema)
+    columns = "".join(f"{name} string, " for name in names) + "file_path string, row_no bigint"
+    cells = materialize(spark.read.format("binaryFile").load(path).mapInPandas(decode, columns))
+    files = with_total_before(aggregate(cells, ["file_path"], {"n_rows": "count(1)"}), ["file_path"], "n_rows")
+    numbered = derive(skew_join(cells, files, ["file_path"], "inner"), {line_id: "string(total_before + row_no + 1)"})
+    return conform(numbered.select(line_id, *names), schema)
 
 
-def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``<path>/economy_id=<id>/feed=<feed>/<file>`` as the table ``landed_files``, numbered by modification time.
+def column_defaults(schema: str) -> dict[str, str]:
+    """What stands in for each column of a table where a CSV file lacks it.
 
-    Ids shift when a file lands with an older time, so jobs that remember files go by the column ``DOWNLOAD_NAME``.
+    The first column, the id, then numbers the records from 1, and the rows are those of one economy. Others are null.
     """
-    files = spark.read.format("binaryFile").load(path)
-    listing = files.select("modificationTime", "path")
-    ids = with_total_before(listing, listing.columns, "1").selectExpr("path", "total_before + 1 AS file_id")
-    is_stata = "endswith(lower(path), '.dta')"
-    return files.join(materialize(ids), "path").selectExpr(
-        "file_id",
-        "bigint(economy_id) AS economy_id",
-        "string(feed) AS feed",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01') AS fetched_at",
-        f"if({is_stata}, NULL, make_valid_utf8(string(content))) AS file_text",
-        f"if({is_stata}, content, NULL) AS file_bytes",
-        f"concat(regexp_extract(path, {literal('.*/(economy_id=.*)')}), '@', unix_millis(modificationTime))"
-        f" AS {DOWNLOAD_NAME}",
-    )
+    names = StructType.fromDDL(schema).names
+    defaults = {names[0]: "string(line_no)", "economy_id": f"'{SOLE_ECONOMY}'"}
+    return {name: defaults.get(name, "NULL") for name in names}
 
 
 def conform(cells: DataFrame, schema: str) -> DataFrame:
-    """Type text cells by a table's schema.
+    """Type the text cells of a table's columns, except for its dates. Cells that don't fit their type are null."""
+    typed = {field.name: _typed(quoted(field.name), field) for field in StructType.fromDDL(schema)}
+    return cells.selectExpr(*named({name: typed.get(name, quoted(name)) for name in cells.columns}))
 
-    Names match whatever their case and surrounding spaces. Absent columns and cells that don't fit their type are null.
-    If the schema's first column, the id, is absent, it numbers the rows from 1 in file order. If ``economy_id`` is
-    absent, the rows are those of one economy.
-    """
-    fields = StructType.fromDDL(schema).fields
-    found = {"economy_id": f"'{SOLE_ECONOMY}'"} | {name.strip().lower(): quoted(name) for name in cells.columns}
-    if fields[0].name not in found:
-        cells = _with_line_numbers(cells)
-        found[fields[0].name] = "string(line_no)"
-    typed = {field.name: _typed(found.get(field.name, "string(NULL)"), field) for field in fields}
-    return cells.selectExpr(*named(typed))
+
+def with_typed_dates(rows: DataFrame, schema: str) -> DataFrame:
+    """Finish :func:`conform`: only the table's columns, with dates in place of their text; null unless valid."""
+    fields = StructType.fromDDL(schema)
+    return rows.selectExpr(*named({f.name: any_date(f.name) if f.dataType == DateType() else f.name for f in fields}))
 
 
 def _typed(text: str, field: StructField) -> str:
     if isinstance(field.dataType, DoubleType):
         return parse_number(text)
     if isinstance(field.dataType, DateType):
-        return any_date(text)
+        return text
     # Going through a decimal accepts "1.0" and still keeps every digit of a long id.
     exact = f"try_cast({text} AS decimal(38, 6))" if isinstance(field.dataType, IntegralType) else text
     return f"try_cast({exact} AS {field.dataType.simpleString()})"
-
-
-def _with_line_numbers(cells: DataFrame) -> DataFrame:
-    """Add ``line_no``. ``row_no`` counts up within each chunk of a file, so only the chunks' sizes need sorting."""
-    rows = materialize(cells)
-    chunks = aggregate(rows, _CHUNK, {"first_row_no": "min(row_no)", "row_count": "count(1)"})
-    placed = skew_join(rows, with_total_before(chunks, _CHUNK, "row_count"), _CHUNK, "inner")
-    return placed.selectExpr("*", "total_before + row_no - first_row_no + 1 AS line_no")

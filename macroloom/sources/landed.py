@@ -1,7 +1,8 @@
 """Reading downloaded files: CSV under differing headers, CSV after free text, JSON and Stata.
 
 A file is one row of ``landed_files``. It is cut into ``items`` (lines, elements or observations) within that row, so
-reading needs no shuffle, keeps the order of records and works on streams. No content can make it fail.
+reading needs no shuffle, keeps the order of records and works on streams. No content can make it fail. In a table with
+the column ``RECORDS_BEFORE``, a file may come in several rows, each with the header and some of its lines.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from macroloom.functions.text import (
     non_empty_lines,
     without_byte_order_mark,
 )
-from macroloom.operators.partitioning import spread
-from macroloom.operators.reshape import derive, derive_once, union_all
+from macroloom.operators.partitioning import skew_join, spread, with_total_before
+from macroloom.operators.reshape import aggregate, derive, derive_once, union_all
 from macroloom.sources.stata import stata_date, stata_observations
 
 # A record is dated if it has all the dates that its layout calls for. Its other fields are numbers.
@@ -32,6 +33,7 @@ DATE_FIELDS = ("obs_date", "edition_date")
 # Stands for the header's last column in a list of column names.
 LAST_COLUMN = None
 
+RECORDS_BEFORE = "records_before"
 ORIGIN = ("file_id", "economy_id", "feed")
 _TEXT = without_byte_order_mark("file_text")
 
@@ -57,11 +59,19 @@ class CsvLayout:
         places = (f"array_position(header, {literal(name)})" if name else "size(header)" for name in self.fields[field])
         return first_match({f"{place} > 0": f"int({place}) - 1" for place in places})
 
+    @property
+    def data_lines(self) -> str:
+        """The lines after the header; null unless the header has every field."""
+        return f"if({all_present(f'{field}_at' for field in self.fields)}, slice(lines, 2, size(lines)), NULL)"
+
     @property
     def items(self) -> str:
-        """The cells of each data line; null unless the header has every field."""
-        readable = all_present(f"{field}_at" for field in self.fields)
-        return f"if({readable}, transform(slice(lines, 2, size(lines)), line -> {csv_cells('line')}), NULL)"
+        """The cells of each data line."""
+        return f"transform({self.data_lines}, line -> {csv_cells('line')})"
+
+    def has_item(self, condition: str) -> str:
+        """Whether any ``item`` meets the condition. The lines after the first that does are not parsed."""
+        return f"exists({self.data_lines}, line -> {let('item', csv_cells('line'), condition)})"
 
 
 @dataclass(frozen=True)
@@ -87,6 +97,10 @@ class JsonLayout:
         cells = f"transform({wanted}, element -> array({', '.join(f'element.{key}' for key in self.fields.values())}))"
         return let("body", json_object(_TEXT, f"{self.array}: array<string>"), f"if(body IS NULL, NULL, {cells})")
 
+    def has_item(self, condition: str) -> str:
+        """Whether any ``item`` meets the condition."""
+        return f"exists({self.items}, item -> {condition})"
+
 
 @dataclass(frozen=True)
 class StataLayout:
@@ -130,6 +144,8 @@ def numbered_records(files: DataFrame, feeds: Iterable[str], keep_barren_files:
 
     With ``keep_barren_files``, a file without any dated record gives one row of nulls.
     """
+    if RECORDS_BEFORE in files.columns:
+        return _numbered_across_parts(files, feeds, keep_barren_files)
     generator = "posexplode_outer" if keep_barren_files else "posexplode"
     return union_all(
         *(
@@ -151,23 +167,56 @@ def record_dates(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
     return union_all(*(part.select(*files.columns, "content_size", "dates") for part in dated))
 
 
+def productive_files(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
+    """The ``ORIGIN`` of the feeds' files that have a dated record. A CSV file is parsed only up to its first."""
+    text = {feed: FEEDS[feed] for feed in feeds if not isinstance(FEEDS[feed], StataLayout)}
+    found = [record_dates(files, [feed]).where("array_max(dates) IS NOT NULL") for feed in feeds if feed not in text]
+    if text:
+        laid_out, fields = _lay_out_text(_files_of(files, text), text)
+        tests = {feed: layout.has_item(f"{fields['obs_date']} IS NOT NULL") for feed, layout in text.items()}
+        found.append(laid_out.where(_by_feed(tests)))
+    return union_all(*(part.select(*ORIGIN) for part in found))
+
+
 def _records(opened: _Opened, generator: str) -> DataFrame:
     rows = opened.files.selectExpr("*", f"{generator} AS (position, item)")
-    return derive_once(rows, opened.fields).selectExpr(*ORIGIN, "position + 1 AS record_no", *opened.fields)
+    record_no = f"{RECORDS_BEFORE if RECORDS_BEFORE in rows.columns else 0} + position + 1 AS record_no"
+    return derive_once(rows, opened.fields).selectExpr(*ORIGIN, record_no, *opened.fields)
 
 
-def _open(files: DataFrame, feeds: Iterable[str]) -> list[_Opened]:
-    def files_of(chosen: Iterable[str]) -> DataFrame:
-        return spread(files.where(one_of("feed", chosen)), ["file_id"])
+def _numbered_across_parts(files: DataFrame, feeds: Iterable[str], keep_barren_files: bool) -> DataFrame:
+    """:func:`numbered_records` for files in parts, none of which knows how many dated records came before it."""
+    dated = dated_records(files, feeds)
+    placed = with_total_before(dated, ["file_id", "record_no"], "1")
+    joined = skew_join(placed, aggregate(placed, ["file_id"], {"file_start": "min(total_before)"}), ["file_id"])
+    records = derive(joined, {"record_no": "int(total_before - file_start + 1)"}).select(*dated.columns)
+    if not keep_barren_files:
+        return records
+    return skew_join(records, files.where(one_of("feed", feeds)).select(*ORIGIN).distinct(), ORIGIN, "right")
+
+
+def _files_of(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
+    row_keys = [key for key in ("file_id", RECORDS_BEFORE) if key in files.columns]
+    return spread(files.where(one_of("feed", feeds)), row_keys)
 
+
+def _open(files: DataFrame, feeds: Iterable[str]) -> list[_Opened]:
     layouts = {feed: FEEDS[feed] for feed in feeds}
     text = {feed: layout for feed, layout in layouts.items() if not isinstance(layout, StataLayout)}
-    binary = [_open_stata(files_of([feed]), layout) for feed, layout in layouts.items() if feed not in text]
-    return [_open_text(files_of(text), text), *binary] if text else binary
+    binary = [_open_stata(_files_of(files, [feed]), layout) for feed, layout in layouts.items() if feed not in text]
+    return [_open_text(_files_of(files, text), text), *binary] if text else binary
 
 
 def _open_text(files: DataFrame, layouts: Mapping[str, CsvLayout | JsonLayout]) -> _Opened:
-    """All text layouts share one scan: an item is an array of cells, and ``<field>_at`` is a field's place in it."""
+    """All text layouts share one scan: an item is an array of cells."""
+    laid_out, fields = _lay_out_text(files, layouts)
+    items = _by_feed({feed: layout.items for feed, layout in layouts.items()})
+    contents = {"items": items, "content_size": "coalesce(octet_length(file_text), 0)"}
+    return _Opened(derive_once(laid_out, contents), fields)
+
+
+def _lay_out_text(files: DataFrame, layouts: Mapping[str, CsvLayout | JsonLayout]) -> tuple[DataFrame, dict[str, str]]:
+    """The files with ``<field>_at``, each field's place in an item, and how to read the fields of one ``item``."""
     lines = {feed: layout.lines for feed, layout in layouts.items() if isinstance(layout, CsvLayout)}
     if lines:
         files = derive_once(files, {"lines": _by_feed(lines)})
@@ -182,9 +231,7 @@ def _open_text(files: DataFrame, layouts: Mapping[str, CsvLayout | JsonLayout])
     if "edition_date" in fields:
         lacks_edition = f"edition_date_at IS NOT NULL AND {fields['edition_date']} IS NULL"
         fields["obs_date"] = f"if({lacks_edition}, NULL, {fields['obs_date']})"
-    items = _by_feed({feed: layout.items for feed, layout in layouts.items()})
-    contents = {"items": items, "content_size": "coalesce(octet_length(file_text), 0)"}
-    return _Opened(derive_once(derive_once(files, positions), contents), fields)
+    return derive_once(files, positions), fields
 
 
 def _open_stata(files: DataFrame, layout: StataLayout) -> _Opened:

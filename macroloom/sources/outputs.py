@@ -7,8 +7,12 @@ lives::
     <output>/_commits/000001.json
 
 Readers follow the newest commit, so a job that stops halfway leaves the previous state intact and can simply be run
-again. The folders that a commit lists hold the table's rows exactly once, so any tool can read them. No output is ever
-deleted; :meth:`OutputFolder.superseded_folders` tells a retention job what may go.
+again. The paths that a commit lists hold the table's rows exactly once, so any tool can read them.
+
+Exports and snapshots are for readers that know only one fixed path. Their commit also lists the renames that put them
+there. These are made after it, and whoever opens the folder next finishes them if the job stopped in between.
+
+No output is ever deleted; :meth:`OutputFolder.superseded_paths` tells a retention job what may go.
 """
 
 from __future__ import annotations
@@ -16,14 +20,19 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from posixpath import basename, dirname
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from macroloom.functions.nested import record
 from macroloom.functions.numbers import finite
 from macroloom.functions.sql import literal, named, quoted
 from macroloom.operators.partitioning import scratch_tables
@@ -32,8 +41,14 @@ from macroloom.session import new_work_folder, run_together
 from macroloom.sources.filesystem import Location
 from macroloom.sources.tables import empty_table
 
-# The number of buckets that a new table gets. The default is one per core.
-BUCKETS_SETTING = "spark.macroloom.tableBuckets"
+# The most rows in one file of a table that takes upserts. A changed key costs the rewrite of one such file.
+FILE_ROWS_SETTING = "spark.macroloom.fileRows"
+# Files that are less than a quarter full are merged once a table has more of them than this.
+MAX_SMALL_FILES = 8
+
+# Where an output folder holds its newest edition, and the file in it that describes the edition.
+CURRENT_EDITION = "current"
+EDITION_METADATA = "metadata.json"
 
 # JSON keeps explicit nulls, and CSV returns text exactly as it was written.
 FORMAT_OPTIONS = {
@@ -59,19 +74,26 @@ class MissingOutputError(FileNotFoundError):
 class Table:
     """A table in an output folder.
 
-    Tables that take upserts are stored in buckets, by a hash of the expressions ``bucket_by``. These must follow from
-    a row's key, and should keep together what changes together. A loaded row replaces the stored one with the same
-    ``keys``; or else ``merge`` reduces stored and loaded rows to one per key.
+    A table with ``keys`` takes upserts. Its files are small and hold ranges of the keys, so put first the key that
+    keeps together what changes together. A loaded row replaces the stored ones with the same keys, null included; or
+    else ``merge`` combines the stored and loaded rows of each key.
     """
 
     name: str
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
-    bucket_by: tuple[str, ...] = ()
     keys: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
 
 
+class _Move(NamedTuple):
+    """The ``staged`` folder belongs at the ``fixed`` path. What is there, if anything, is to be ``retired`` first."""
+
+    staged: str
+    fixed: str
+    retired: str | None
+
+
 class _Tables:
     """Read access to the tables of one version."""
 
@@ -88,41 +110,34 @@ class _Tables:
         """Whether the table was ever written."""
         return table.name in self._entries
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table's files."""
-        if not self.has(table):
-            raise MissingOutputError(f"{self.path} holds no table {table.name}.")
-        return [f"{self.path}/{folder}" for folder in self._entries[table.name]["folders"]]
+    def paths(self, table: Table) -> list[str]:
+        """The folders or files that hold the table."""
+        return [f"{self.path}/{path}" for path in self._entry(table)["paths"]]
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with the schema that they were written with."""
-        return self._scan(table, self.folders(table))
+        return self._scan(table, self._entry(table)["paths"])
 
-    def read_buckets_of(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The part of a bucketed table that holds the keys of ``rows``. Other buckets are not opened."""
-        return self._scan(table, [f"{self.path}/{folder}" for folder in self._folders_of(table, rows)])
+    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows of a table with keys that match a row of ``wanted``, whose columns are the first keys or all."""
+        return _joined_by_keys(self._key_range(table, wanted), wanted, wanted.columns, "left_semi")
 
-    def _folders_of(self, table: Table, rows: DataFrame) -> list[str]:
-        touched = {bucket for (bucket,) in rows.selectExpr(self._bucket(table)).distinct().collect()}
-        return [folder for folder, bucket in self._entries[table.name]["folders"].items() if bucket in touched]
+    def _key_range(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows between the least and the greatest first key of ``wanted``. Other files are skipped unread."""
+        key = F.col(table.keys[0])
+        return self.read(table).where(key.isNull() | key.between(*wanted.agg(F.min(key), F.max(key)).first()))
 
-    def _bucket(self, table: Table) -> str:
-        return f"pmod(xxhash64({', '.join(table.bucket_by)}), {self._bucket_count(table)})"
+    def _entry(self, table: Table) -> dict:
+        if not self.has(table):
+            raise MissingOutputError(f"{self.path} holds no table {table.name}.")
+        return self._entries[table.name]
 
-    def _bucket_count(self, table: Table) -> int:
-        if self.has(table):
-            return self._entries[table.name]["buckets"]
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+    def _at(self, path: str) -> Location:
+        return Location(self.spark, f"{self.path}/{path}")
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._entries[table.name]["schema"])
-        if not folders:
-            return empty_table(self.spark, schema.toDDL())
-        for folder in folders:
-            if not Location(self.spark, folder).exists():
-                raise MissingOutputError(f"The files of table {table.name} are absent from {folder}.")
-        reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[table.format])
-        return reader.format(table.format).load(list(folders))
+    def _scan(self, table: Table, paths: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(table)["schema"])
+        return _read_files(self.spark, table, schema, [f"{self.path}/{path}" for path in paths])
 
 
 class Version(_Tables):
@@ -131,6 +146,7 @@ class Version(_Tables):
     def __init__(self, spark: SparkSession, path: str, entries: dict[str, dict], number: int):
         super().__init__(spark, path, entries)
         self._folder = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
+        self._moves: list[_Move] = []
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -144,83 +160,125 @@ class Version(_Tables):
     def replace_split(self, rows: DataFrame, condition: str, matching: Table, others: Table) -> list[DataFrame]:
         """:meth:`replace` for two plain Parquet tables that divide ``rows`` between them, which are computed once."""
         folder = f"{self._folder}/{matching.name}_and_{others.name}"
-        target = Location(self.spark, f"{self.path}/{folder}")
         routed = derive(rows, {"part": f"if({condition}, {literal(matching.name)}, {literal(others.name)})"})
-        routed.write.partitionBy("part").parquet(target.path)
+        routed.write.partitionBy("part").parquet(self._at(folder).path)
         for table in (matching, others):
-            folders = {f"{folder}/{name}": None for name in target.names() if name == f"part={table.name}"}
-            self._entries[table.name] = {"schema": rows.schema.jsonValue(), "folders": folders}
+            paths = {f"{folder}/{name}": None for name in self._at(folder).names() if name == f"part={table.name}"}
+            self._entries[table.name] = {"schema": rows.schema.jsonValue(), "paths": paths}
         return [self.read(matching), self.read(others)]
 
     def upsert(self, table: Table, load: DataFrame) -> None:
-        """Merge a load with one row per key into a bucketed table. Only the buckets that it touches are rewritten."""
-        if not self.has(table):
-            self._write(table, load, kept={})
-            return
+        """Merge a load, already reduced by key, into a table with keys.
+
+        A semi-join on the key columns alone finds the files that hold a loaded key. Only those are rewritten, so the
+        bytes written depend on the load and not on the size of the table.
+        """
         with scratch_tables(self.spark) as scratch:
-            load = scratch(load)
-            touched = self._folders_of(table, load)
-            stored = self._scan(table, [f"{self.path}/{folder}" for folder in touched])
-            if table.merge:
-                merged = table.merge(stored.unionByName(load))
-            else:
-                merged = stored.join(load, list(table.keys), "left_anti").select(*load.columns).union(load)
-            folders = self._entries[table.name]["folders"]
-            self._write(table, merged, kept={name: folders[name] for name in sorted(folders.keys() - set(touched))})
+            load, files = scratch(load), self._entry(table)["paths"] if self.has(table) else {}
+            if not files:
+                self._write(table, load, kept={})
+                return
+            rewritten = self._files_holding(table, load) | self._small_files(files)
+            stored = self._scan(table, sorted(rewritten))
+            unchanged, changed = (_joined_by_keys(stored, load, table.keys, how) for how in ("left_anti", "left_semi"))
+            merged = table.merge(changed.unionByName(load)) if table.merge else load
+            self._write(table, merged.unionByName(unchanged), {path: files[path] for path in files.keys() - rewritten})
 
     def upsert_all(self, loads: Mapping[Table, DataFrame]) -> None:
         """:meth:`upsert` for several independent tables at once."""
         run_together(self.spark, *(partial(self.upsert, table, load) for table, load in loads.items()))
 
-    def move_to_fixed_path(self, table: Table) -> None:
-        """Put a table that was just replaced at ``<output>/<name>``. What was there is kept under ``_superseded``."""
-        [written], fixed = self.folders(table), Location(self.spark, f"{self.path}/{table.name}")
-        if fixed.exists():
-            fixed.move_to(Location(self.spark, f"{self.path}/_superseded/{table.name}-before-{self._folder}"))
-        Location(self.spark, written).move_to(fixed)
-        self._entries[table.name] = {**self._entries[table.name], "folders": {table.name: None}}
+    def fix_path(self, table: Table) -> None:
+        """Have a table that was just replaced moved to ``<output>/<name>`` once this version is committed."""
+        self._plan_move(f"{self._folder}/{table.name}", table.name)
+
+    def fix_as_edition(self, metadata: Mapping[str, object]) -> None:
+        """Have all that this version wrote moved to ``CURRENT_EDITION`` in one rename. No other table carries over."""
+        self._entries = {name: self._entries[name] for name in self._at(self._folder).names()}
+        schemas = {name: entry["schema"] for name, entry in self._entries.items()}
+        described = json.dumps({**metadata, "schemas": schemas}, allow_nan=False)
+        self._at(f"{self._folder}/{EDITION_METADATA}").create_text(described)
+        self._plan_move(self._folder, CURRENT_EDITION)
+
+    def as_commit(self) -> dict[str, object]:
+        """The planned moves, and the tables at the paths that they will have after those."""
+
+        def moved(path: str) -> str:
+            for staged, fixed, _ in self._moves:
+                if f"{path}/".startswith(f"{staged}/"):
+                    return fixed + path.removeprefix(staged)
+            return path
+
+        tables = {
+            name: {**entry, "paths": {moved(path): entry["paths"][path] for path in sorted(entry["paths"])}}
+            for name, entry in self._entries.items()
+        }
+        return {"tables": tables, "moves": self._moves}
+
+    def _plan_move(self, staged: str, fixed: str) -> None:
+        retired = f"_superseded/{fixed}-before-{self._folder}" if self._at(fixed).exists() else None
+        self._moves.append(_Move(staged, fixed, retired))
+
+    def _files_holding(self, table: Table, load: DataFrame) -> set[str]:
+        keys = self._key_range(table, load).select(*table.keys, "_metadata.file_name")
+        holders = _joined_by_keys(keys, load, table.keys, "left_semi").select("file_name").distinct()
+        names = {name for (name,) in holders.collect()}
+        return {path for path in self._entry(table)["paths"] if basename(path) in names}
+
+    def _small_files(self, files: Mapping[str, int]) -> set[str]:
+        few_rows = _file_rows(self.spark) / 4
+        small = {path for path, n_rows in files.items() if n_rows < few_rows}
+        return small if len(small) > MAX_SMALL_FILES else set()
 
     def _write(self, table: Table, rows: DataFrame, kept: Mapping[str, int]) -> None:
-        """Write rows to new folders, and list those with the ``kept`` ones, each with its bucket."""
-        folder, entry = f"{self._folder}/{table.name}", {"schema": rows.schema.jsonValue()}
-        target = Location(self.spark, f"{self.path}/{folder}")
+        """Write rows to a new folder. A table with keys lists its files one by one, with their numbers of rows."""
+        folder, options = f"{self._folder}/{table.name}", FORMAT_OPTIONS[table.format]
+        target, schema = self._at(folder), rows.schema
         if table.format != "parquet":
             rows = _with_finite_numbers(rows)
-        if table.bucket_by:
-            rows = derive(rows, {"bucket": self._bucket(table)}).hint("rebalance", "bucket")
-        writer = rows.write.format(table.format).options(**FORMAT_OPTIONS[table.format])
-        writer.partitionBy(*(["bucket"] if table.bucket_by else table.partition_by)).save(target.path)
+        if table.keys:
+            rows = rows.repartitionByRange(*table.keys).sortWithinPartitions(*table.keys)
+            options = {**options, "maxRecordsPerFile": _file_rows(self.spark)}
+        rows.write.format(table.format).options(**options).partitionBy(*table.partition_by).save(target.path)
         if not target.exists():
             raise MissingOutputError(f"Writing table {table.name} left nothing at {target.path}.")
-        if table.bucket_by:
-            buckets = (int(name.removeprefix("bucket=")) for name in target.names() if name.startswith("bucket="))
-            written = {f"{folder}/bucket={bucket}": bucket for bucket in buckets}
-            self._entries[table.name] = {**entry, "buckets": self._bucket_count(table), "folders": {**kept, **written}}
-        else:
-            self._entries[table.name] = {**entry, "folders": {folder: None}}
+        paths = {folder: None}
+        if table.keys:
+            sizes = _read_files(self.spark, table, schema, [target.path]).groupBy("_metadata.file_name").count()
+            paths = {**kept, **{f"{folder}/{name}": n_rows for name, n_rows in sizes.collect()}}
+        self._entries[table.name] = {"schema": schema.jsonValue(), "paths": paths}
 
 
 class OutputFolder(_Tables):
     """The committed state of an output folder. Without a path, a new folder in the shared work area is used."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        path = str(path).rstrip("/") if path else new_work_folder(spark, "output")
-        super().__init__(spark, path, {})
-        commits = (re.fullmatch(r"(\d+)\.json", name) for name in Location(spark, f"{path}/_commits").names())
+        super().__init__(spark, str(path).rstrip("/") if path else new_work_folder(spark, "output"), {})
+        commits = (re.fullmatch(r"(\d+)\.json", name) for name in self._at("_commits").names())
         self.version = max((int(commit[1]) for commit in commits if commit), default=0)
         self.metadata: Mapping[str, object] = {}
         if self.version:
-            commit = json.loads(self._commit_file(self.version).read_text())
-            self._entries, self.metadata = commit["tables"], commit["metadata"]
+            self._adopt(json.loads(self._commit_file(self.version).read_text()))
 
     @contextmanager
     def new_version(self, metadata: Mapping[str, object] | None = None) -> Iterator[Version]:
         """Collect writes, and publish them together with ``metadata`` if the block ends without an error."""
-        number, entries = self.version + 1, dict(self._entries)
-        metadata = self.metadata if metadata is None else metadata
-        yield Version(self.spark, self.path, entries, number)
-        self._commit_file(number).create_text(json.dumps({"metadata": metadata, "tables": entries}, allow_nan=False))
-        self.version, self._entries, self.metadata = number, entries, metadata
+        version = Version(self.spark, self.path, dict(self._entries), self.version + 1)
+        yield version
+        commit = {"metadata": self.metadata if metadata is None else metadata, **version.as_commit()}
+        self._commit_file(self.version + 1).create_text(json.dumps(commit, allow_nan=False))
+        self.version += 1
+        self._adopt(commit)
+
+    @contextmanager
+    def new_edition(self, metadata: Mapping[str, object]) -> Iterator[Version]:
+        """A :meth:`new_version` whose tables and ``metadata`` replace all that ``<output>/current`` holds.
+
+        Readers of that path see one edition whole, or for the moment between two renames none; never a mixture.
+        """
+        with self.new_version(metadata) as version:
+            yield version
+            version.fix_as_edition(metadata)
 
     def export(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of ``<output>/<name>``, for readers that know one path, and read them back.
@@ -229,19 +287,59 @@ class OutputFolder(_Tables):
         """
         with self.new_version() as version:
             version.replace(table, rows)
-            version.move_to_fixed_path(table)
+            version.fix_path(table)
         return self.read(table)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current state doesn't use: replaced ones, and those of stopped runs."""
-        in_use = {folder.partition("/")[0] for entry in self._entries.values() for folder in entry["folders"]}
+    def superseded_paths(self) -> list[str]:
+        """Folders and files that the current state doesn't use: replaced ones, and those of stopped runs."""
+        in_use = {path for entry in self._entries.values() for path in entry["paths"]}
+        partly_used = {folder for path in in_use for folder in (dirname(path), dirname(dirname(path)))}
+
+        def unused(path: str) -> list[str]:
+            if path not in partly_used:
+                return [] if path in in_use else [f"{self.path}/{path}"]
+            names = (name for name in self._at(path).names() if not name.startswith("_"))
+            return [found for name in names for found in unused(f"{path}/{name}")]
+
         versions = (re.fullmatch(r"v(\d+)-\w+", name) for name in Location(self.spark, self.path).names())
         finished = (version[0] for version in versions if version and int(version[1]) <= self.version)
-        exports = (f"_superseded/{name}" for name in Location(self.spark, f"{self.path}/_superseded").names())
-        return [f"{self.path}/{name}" for name in (*finished, *exports) if name not in in_use]
+        retired = (f"_superseded/{name}" for name in self._at("_superseded").names())
+        return [found for folder in (*finished, *retired) for found in unused(folder)]
+
+    def _adopt(self, commit: Mapping) -> None:
+        """Take on a commit's state, and make its open renames. All old folders leave before any new one comes."""
+        self._entries, self.metadata = commit["tables"], commit["metadata"]
+        pending = [move for move in map(_Move._make, commit["moves"]) if self._at(move.staged).exists()]
+        for move in pending:
+            if move.retired and self._at(move.fixed).exists() and not self._at(move.retired).exists():
+                self._at(move.fixed).move_to(self._at(move.retired))
+        for move in pending:
+            if self._at(move.staged).exists():
+                self._at(move.staged).move_to(self._at(move.fixed))
 
     def _commit_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_commits/{number:06d}.json")
+        return self._at(f"_commits/{number:06d}.json")
+
+
+def _file_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(FILE_ROWS_SETTING, "50000"))
+
+
+def _read_files(spark: SparkSession, table: Table, schema: StructType, paths: list[str]) -> DataFrame:
+    if not paths:
+        return empty_table(spark, schema.toDDL())
+    try:
+        return spark.read.schema(schema).options(**FORMAT_OPTIONS[table.format]).format(table.format).load(paths)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingOutputError(f"Files of table {table.name} are absent: {error.getMessageParameters()}.") from error
+
+
+def _joined_by_keys(rows: DataFrame, others: DataFrame, keys: Iterable[str], how: str) -> DataFrame:
+    """A semi or anti join in which null keys match."""
+    key = {"whole_key": record(keys)}
+    return derive(rows, key).join(others.selectExpr(*named(key)), "whole_key", how).drop("whole_key")
 
 
 def _with_finite_numbers(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from macroloom import catalog
 from macroloom.functions.sql import named
-from macroloom.sources.files import read_csv_table, read_downloads, read_stata_table
+from macroloom.sources.downloads import read_download_parts, read_downloads
+from macroloom.sources.files import read_csv_table, read_stata_table, with_typed_dates
 from macroloom.sources.filesystem import Location
+from macroloom.sources.strictness import checked_strictly, is_strict
 
 
 class MissingInputError(FileNotFoundError):
@@ -80,21 +82,34 @@ _READERS = {
     ".csv": read_csv_table,
     ".dta": read_stata_table,
 }
-_LANDED_READERS = {**_READERS, "": lambda spark, path, _: read_downloads(spark, path)}
+_LANDED_READERS = {**_READERS, "": lambda spark, path, _: read_download_parts(spark, path)}
+_TEXT_ENDINGS = (".csv", ".dta")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, optional: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, optional: bool = False, strict: bool | None = None
+) -> DataFrame:
     """Read the file or folder ``<data_dir>/<table>.parquet``, else ``.csv``, else ``.dta``.
 
     Files without ``economy_id`` describe one economy; other columns that they lack are null. An absent table is an
-    error, or an empty table if it is ``optional``.
+    error, or an empty table if it is ``optional``. A large loose download may come in several rows.
+
+    By default a line with an invalid date is merely undated, and a CSV record's extra cells are ignored. A ``strict``
+    load fails on either, in the scan that the job runs anyway. If that isn't given, the session's setting decides.
     """
-    if found := _locate(spark, data_dir, table):
-        path, read = found
-        return read(spark, path, SCHEMAS[table])
-    if optional:
+    ending = _ending(spark, data_dir, table)
+    if ending is None and optional:
         return empty_table(spark, SCHEMAS[table])
-    raise MissingInputError(f"The input table {table} is absent from {data_dir}.")
+    rows = _read(spark, data_dir, table, ending)
+    if is_strict(spark, strict):
+        rows = checked_strictly(rows, table)
+    return with_typed_dates(rows, SCHEMAS[table]) if ending in _TEXT_ENDINGS else rows
+
+
+def read_as_written(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table for jobs that check it: never strict, with dates that came as text still text, and downloads whole."""
+    ending = _ending(spark, data_dir, table)
+    return read_downloads(spark, f"{data_dir}/{table}") if ending == "" else _read(spark, data_dir, table, ending)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str, optional: bool = False) -> list[DataFrame]:
@@ -104,7 +119,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str, optional: bool
 
 def has_tables(spark: SparkSession, data_dir: str, *tables: str) -> bool:
     """Whether the input folder holds all the given tables."""
-    return all(_locate(spark, data_dir, table) for table in tables)
+    return all(_ending(spark, data_dir, table) is not None for table in tables)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -115,7 +130,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     # A file stream needs a folder or a pattern, so a single file is named by a pattern that matches only itself.
     path = location.path if location.is_folder() else f"{data_dir}/{{{table}.parquet}}"
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(_parquet_schema(SCHEMAS[table])).options(**options).parquet(path)
+    rows = spark.readStream.schema(_parquet_schema(SCHEMAS[table])).options(**options).parquet(path)
+    return checked_strictly(rows, table) if is_strict(spark) else rows
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -133,11 +149,17 @@ def _parquet_schema(schema: str) -> StructType:
     return fields
 
 
-def _locate(spark: SparkSession, data_dir: str, table: str) -> tuple[str, Callable[..., DataFrame]] | None:
-    for ending, read in (_LANDED_READERS if table == "landed_files" else _READERS).items():
-        location = Location(spark, f"{data_dir}/{table}{ending}")
-        if location.exists():
-            return location.path, read
+def _ending(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """The ending under which the folder holds the table; None if it doesn't."""
+    for ending in _LANDED_READERS if table == "landed_files" else _READERS:
+        if Location(spark, f"{data_dir}/{table}{ending}").exists():
+            return ending
     if not Location(spark, str(data_dir)).exists():
         raise MissingInputError(f"The input folder {data_dir} does not exist.")
     return None
+
+
+def _read(spark: SparkSession, data_dir: str, table: str, ending: str | None) -> DataFrame:
+    if ending is None:
+        raise MissingInputError(f"The input table {table} is absent from {data_dir}.")
+    return _LANDED_READERS[ending](spark, f"{data_dir}/{table}{ending}", SCHEMAS[table])

@@ -49,8 +49,8 @@ def latest_rates(files: DataFrame) -> DataFrame:
     return feeds.selectExpr(*FEED, "files", "failed_files", "latest.latest_date", "latest.rate", "latest.file_id")
 
 
-MONTHLY_TOTALS = Table("monthly_totals", bucket_by=("left(month, 4)",), merge=_merge_months)
-LATEST_RATES = Table("latest_rates", bucket_by=FEED, keys=FEED)
+MONTHLY_TOTALS = Table("monthly_totals", keys=("month", *ECONOMY), merge=_merge_months)
+LATEST_RATES = Table("latest_rates", keys=FEED)
 
 
 @job

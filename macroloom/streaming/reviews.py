@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.functions.sql import named, over
-from macroloom.operators.partitioning import scratch_tables, skew_join
+from macroloom.operators.partitioning import scratch_tables
 from macroloom.operators.precedence import keep_last
 from macroloom.operators.reshape import aggregate, derive, enrich
 from macroloom.plans.review.decisions import DECISION, FOLD_CLICKS, IS_EDIT, IS_SEND, SUGGESTION
@@ -24,11 +24,11 @@ def _newest_pushes(suggestions: DataFrame) -> DataFrame:
     return ranked.where("is_newest").drop("is_newest").distinct()
 
 
-DECISIONS = Table("decisions", bucket_by=RUN, keys=SUGGESTION)
-SUGGESTIONS = Table("suggestions", bucket_by=RUN, merge=_newest_pushes)
-LOADED_PUSHES = Table("loaded_pushes", bucket_by=("push_id DIV 100000",), keys=("push_id",))
-CLICKS = Table("clicks", bucket_by=RUN, merge=lambda folds: keep_last(folds, SUGGESTION, "actions"))
-PROGRESS = Table("progress", bucket_by=RUN, keys=RUN)
+DECISIONS = Table("decisions", keys=SUGGESTION)
+SUGGESTIONS = Table("suggestions", keys=RUN, merge=_newest_pushes)
+LOADED_PUSHES = Table("loaded_pushes", keys=("push_id",))
+CLICKS = Table("clicks", keys=SUGGESTION, merge=lambda folds: keep_last(folds, SUGGESTION, "actions"))
+PROGRESS = Table("progress", keys=RUN)
 
 
 def folded_actions(actions: DataFrame) -> DataFrame:
@@ -87,10 +87,10 @@ def _load_new_pushes(version: Version, inbox: DataFrame) -> None:
 
 
 def _upsert_and_recount(version: Version, table: Table, load: DataFrame) -> None:
-    """Store new suggestions or clicks, and count their runs again. Only the buckets of those runs are read."""
+    """Store new suggestions or clicks, and count their runs again. Other runs are left as they are."""
     with scratch_tables(version.spark) as scratch:
         load = scratch(load)
         version.upsert(table, load)
         changed = load.select(*RUN).distinct()
-        stored = (version.read_buckets_of(source, changed) for source in (SUGGESTIONS, CLICKS))
-        version.upsert(PROGRESS, review_progress(*(skew_join(rows, changed, RUN, "left_semi") for rows in stored)))
+        stored = (version.look_up(source, changed) for source in (SUGGESTIONS, CLICKS))
+        version.upsert(PROGRESS, review_progress(*stored))

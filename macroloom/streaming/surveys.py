@@ -52,8 +52,8 @@ def _merge_forecasters(rows: DataFrame) -> DataFrame:
     return latest_revisions(keep_last(answers, [*FORECASTER, "quarter_no"], "response_id"))
 
 
-REVISION_SHARES = Table("revision_shares", bucket_by=("survey_year", "survey_quarter"), keys=(*QUARTER, *CELL))
-NOWCAST_REVISIONS = Table("nowcast_revisions", bucket_by=ECONOMY, merge=_merge_forecasters)
+REVISION_SHARES = Table("revision_shares", keys=("survey_year", "survey_quarter", *ECONOMY, *CELL))
+NOWCAST_REVISIONS = Table("nowcast_revisions", keys=FORECASTER, merge=_merge_forecasters)
 
 
 @job

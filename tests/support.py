@@ -4,6 +4,7 @@ import math
 import uuid
 from contextlib import contextmanager
 from functools import cache
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -56,6 +57,20 @@ def stop_at_commit(when=lambda: True, after=False):
         yield
 
 
+@contextmanager
+def stop_at_rename(number):
+    """Make the block fail instead of making its rename of that number, counted from 0."""
+    move_to, renames = Location.move_to, count()
+
+    def interrupted(location, target):
+        if next(renames) == number:
+            raise RuntimeError("stopped on purpose")
+        move_to(location, target)
+
+    with patch.object(Location, "move_to", interrupted), pytest.raises(RuntimeError, match="stopped on purpose"):
+        yield
+
+
 def frame(spark, schema, rows):
     """A DataFrame of tuples, of a size that Spark knows."""
     struct = StructType.fromDDL(schema)
@@ -73,6 +88,14 @@ def add_rows(data_dir, table, rows):
     return str(data_dir)
 
 
+def write_files(folder, texts):
+    """Write texts, exactly as given, to files under the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, "utf-8", newline="")
+    return str(folder)
+
+
 def tuples(df, *columns):
     """The rows as tuples in a fixed order, nulls last."""
     rows = (df.selectExpr(*columns) if columns else df).collect()
@@ -115,7 +138,7 @@ def assert_same_rows(result, expected, tolerance=ROUNDING_TOLERANCE):
 
 def assert_stored(output, table, expected):
     """Compare the files that an output folder lists for a table, as any other tool would read them, with dicts."""
-    assert_same_rows(output.spark.read.parquet(*output.folders(table)).select(*expected[0]), expected)
+    assert_same_rows(output.spark.read.parquet(*output.paths(table)).select(*expected[0]), expected)
 
 
 def final_plan(df):

@@ -85,7 +85,7 @@ def test_the_outbox_holds_one_record_per_run_as_last_sent(spark, tmp_path):
     for clicks in (first_visit, second_visit):
         add_rows(tmp_path, "review_actions", clicks)
         review_decisions_export(spark, data_dir, str(tmp_path / "out"))
-    [folder] = OutputFolder(spark, tmp_path / "out").folders(OUTBOX)
+    [folder] = OutputFolder(spark, tmp_path / "out").paths(OUTBOX)
     [line] = [line for part in Path(folder).glob("*.json") for line in part.read_text().splitlines()]
     assert json.loads(line) == {
         "run_id": "r",

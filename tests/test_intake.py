@@ -9,25 +9,18 @@ from macroloom.plans.monthly.macro import macro_outcomes_build
 from macroloom.plans.shocks.policy_component import event_shocks_build
 from macroloom.sources.tables import MissingInputError, read_table
 from tests.expected import SOLVER_TOLERANCE, expected_rows
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, write_files
 
 DAY = datetime.date(2020, 1, 2)
 
 
-def write(folder, files):
-    for name, text in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(text, "utf-8", newline="")
-    return str(folder)
-
-
 def test_each_file_is_read_by_its_own_header_and_other_jobs_read_the_result(spark, tmp_path):
     files = {
         "7/macro_months.csv": "\N{BOM} daten ,ebp,zlb\r\n2020-01-02,1,1\r\n\r\n2020-01-02,2,NA\r\n,,\r\n",
-        "economy_id=8/macro_months.csv": 'note,EBP,daten\n"a,b",3,1/2/2020',
+        "economy_id=8/macro_months.csv": 'note,EBP,daten\n"a,\nb",3,1/2/2020',
         "economy_id=8/raw_events.csv": "mp1,date_text\n .5 ,2020-01-02 14:00:00\ninf",
     }
-    folder, output = write(tmp_path / "in", files), str(tmp_path / "out")
+    folder, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
     expected = [
         (7, "macro_months", 1, DAY, {"ebp": 1, "zlb": 1}),
         (7, "macro_months", 2, DAY, {"ebp": 2}),
@@ -42,7 +35,7 @@ def test_each_file_is_read_by_its_own_header_and_other_jobs_read_the_result(spar
 
 
 def test_a_lone_folder_is_one_economy(spark, tmp_path):
-    folder = write(tmp_path / "some country", {"macro_months.csv": "daten,ebp\n2020-01-02,4"})
+    folder = write_files(tmp_path / "some country", {"macro_months.csv": "daten,ebp\n2020-01-02,4"})
     assert tuples(economy_folders_load(spark, folder)) == [(1, "macro_months", 1, DAY, {"ebp": 4})]
     assert tuples(macro_outcomes_build(spark, folder), "economy_id", "var_ebp") == [(1, 4)]
 
@@ -57,7 +50,7 @@ def test_a_lone_folder_is_one_economy(spark, tmp_path):
 )
 def test_unusable_folders_are_refused_by_name(spark, tmp_path, files, error, message):
     with pytest.raises(error, match=message):
-        economy_folders_load(spark, write(tmp_path, files))
+        economy_folders_load(spark, write_files(tmp_path, files))
 
 
 def test_a_parquet_table_without_the_economy_column_is_one_economy(spark, odd_tables, tmp_path):

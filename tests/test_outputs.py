@@ -6,7 +6,9 @@ import json
 import os
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from macroloom import cli
@@ -18,12 +20,23 @@ from macroloom.plans.rates.ingest import landed_file_validation
 from macroloom.plans.review.decisions import DECISIONS, merge_actions, stored_decisions
 from macroloom.plans.snapshots import forecasts, responses
 from macroloom.session import new_work_folder
+from macroloom.sources import outputs
 from macroloom.sources.filesystem import Location
-from macroloom.sources.outputs import BUCKETS_SETTING, MissingOutputError, OutputFolder, Table
+from macroloom.sources.outputs import FILE_ROWS_SETTING, MissingOutputError, OutputFolder, Table
 from macroloom.sources.tables import MissingInputError, read_table
-from tests.support import assert_same_rows, assert_stored, cross_check, settings, stop_at_commit, tuples
+from tests.support import (
+    assert_same_rows,
+    assert_stored,
+    cross_check,
+    frame,
+    settings,
+    stop_at_commit,
+    stop_at_rename,
+    tuples,
+)
 
 NUMBERS = Table("numbers")
+KEYED = Table("keyed", keys=("id",))
 
 
 def test_a_stopped_change_leaves_the_previous_state(spark, tmp_path):
@@ -34,10 +47,10 @@ def test_a_stopped_change_leaves_the_previous_state(spark, tmp_path):
     with stop_at_commit(), OutputFolder(spark, tmp_path).new_version() as version:
         version.replace(NUMBERS, spark.range(2))
     output = OutputFolder(spark, tmp_path)
-    assert (output.read(NUMBERS).count(), output.metadata, output.superseded_folders()) == (1, {"note": "first"}, [])
+    assert (output.read(NUMBERS).count(), output.metadata, output.superseded_paths()) == (1, {"note": "first"}, [])
     with output.new_version() as version:
         version.replace(NUMBERS, spark.range(3))
-    assert (output.read(NUMBERS).count(), len(output.superseded_folders())) == (3, 2)
+    assert (output.read(NUMBERS).count(), len(output.superseded_paths())) == (3, 2)
 
 
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
@@ -48,17 +61,68 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
         pass
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    table, output = Table("squares", bucket_by=("id",), keys=("id",)), OutputFolder(spark, tmp_path)
-    with settings(spark, {BUCKETS_SETTING: 5}), output.new_version() as version:
-        version.upsert(table, spark.range(100).selectExpr("id", "id * id AS square"))
-    before = set(output.folders(table))
+def numbers(ids, value="xxhash64(id)"):
+    return ids.selectExpr("id", f"bigint({value}) AS value")
+
+
+def upsert(output, load):
+    """The bytes of the files that the upsert adds."""
+    before = set(output.paths(KEYED)) if output.has(KEYED) else set()
     with output.new_version() as version:
-        version.upsert(table, spark.range(7, 8).selectExpr("id", "-1L AS square"))
-    assert (len(before), len(before & set(output.folders(table)))) == (5, 4)
-    assert_stored(output, table, [{"id": n, "square": -1 if n == 7 else n * n} for n in range(100)])
-    assert output.read(Table("squares")).count() == 100
-    assert len(output.read_buckets_of(table, spark.range(7, 8)).inputFiles()) == 1
+        version.upsert(KEYED, load)
+    return sum(map(os.path.getsize, set(output.paths(KEYED)) - before))
+
+
+def test_an_upsert_writes_as_much_into_a_table_ten_times_the_size(spark, tmp_path):
+    written = []
+    for n_rows in (4_000, 40_000):
+        output, changed = OutputFolder(spark, tmp_path / str(n_rows)), spark.range(7, 2 * n_rows, n_rows // 2)
+        with settings(spark, {FILE_ROWS_SETTING: 1000}):
+            whole_table = upsert(output, numbers(spark.range(n_rows)))
+            written.append(upsert(output, numbers(changed, "0")))
+        stored = spark.read.parquet(*output.paths(KEYED))
+        assert tuples(stored, "count(1)", "count(DISTINCT id)", "count_if(value = 0)") == [(n_rows + 2, n_rows + 2, 4)]
+        assert len(output.superseded_paths()) == 2 and not set(output.superseded_paths()) & set(output.paths(KEYED))
+    assert written[1] == pytest.approx(written[0], rel=0.1) and written[1] < whole_table / 15
+    assert tuples(output.look_up(KEYED, spark.range(7, 8))) == [(7, 0)]
+
+
+def test_small_loads_leave_few_files_and_null_is_a_key(spark, tmp_path):
+    output = OutputFolder(spark, tmp_path)
+    with patch.object(outputs, "MAX_SMALL_FILES", 2):
+        for load, key in enumerate([None, 1, 2, 3, None]):
+            upsert(output, frame(spark, "id bigint, value bigint", [(key, load)]))
+        upsert(output, frame(spark, "id bigint, value bigint", []))
+    assert tuples(output.read(KEYED)) == [(1, 1), (2, 2), (3, 3), (None, 4)]
+    [only_file] = output.paths(KEYED)
+    output.path += "/elsewhere"
+    with pytest.raises(MissingOutputError, match=Path(only_file).name):
+        output.read(KEYED)
+
+
+@pytest.mark.parametrize(("as_edition", "renames"), [(True, 4), (False, 5)], ids=["an edition", "two exports"])
+def test_a_stop_at_any_rename_leaves_all_old_or_all_new_tables(spark, tmp_path, as_edition, renames):
+    tables, fixed = [Table("left"), Table("right")], tmp_path / "current" if as_edition else tmp_path
+
+    def publish(number):
+        output = OutputFolder(spark, tmp_path)
+        with (output.new_edition if as_edition else output.new_version)({"number": number}) as version:
+            version.replace_all(dict.fromkeys(tables, spark.range(number, number + 1, 1, 1)))
+            for table in [] if as_edition else tables:
+                version.fix_path(table)
+
+    def at_fixed_paths():
+        return [pq.read_table(fixed / table.name)["id"][0].as_py() for table in tables if (fixed / table.name).exists()]
+
+    publish(-1)
+    editions = [-1]
+    for rename in range(renames):
+        with stop_at_rename(rename):
+            publish(rename)
+        assert len(set(at_fixed_paths())) <= 1
+        editions.append(OutputFolder(spark, tmp_path).metadata["number"])
+        assert at_fixed_paths() == [editions[-1]] * 2 and editions[-1] in (rename, editions[-2])
+    assert editions[1] == -1 and editions[-1] == renames - 1
 
 
 @pytest.mark.parametrize(("export", "name"), [(panel_csv_export, "panel"), (consensus_csv_export, "consensus")])
@@ -66,7 +130,7 @@ def test_a_second_export_takes_the_place_of_the_first(spark, odd_tables, tmp_pat
     counts = [export(spark, odd_tables, str(tmp_path)).count() for _ in range(2)]
     files = [part.read_bytes().decode() for part in (tmp_path / name).rglob("*.csv")]
     assert counts == [sum(len(list(csv.DictReader(io.StringIO(text, newline="")))) for text in files)] * 2
-    assert sum("_superseded" in folder for folder in OutputFolder(spark, tmp_path).superseded_folders()) == 1
+    assert sum("_superseded" in folder for folder in OutputFolder(spark, tmp_path).superseded_paths()) == 1
 
 
 def test_a_download_that_lands_with_an_old_time_is_merged_once(spark, tmp_path):
@@ -136,7 +200,7 @@ def published_records(output, table):
     def refuse(constant):
         raise AssertionError(f"{constant} is not JSON")
 
-    parts = sorted(Path(*output.folders(table)).glob("*.json"))
+    parts = sorted(Path(*output.paths(table)).glob("*.json"))
     lines = [line for part in parts for line in part.read_text().splitlines()]
     return [json.loads(line, parse_constant=refuse) for line in lines]
 
@@ -169,7 +233,7 @@ def test_publishing_the_forecast_snapshot_again_changes_only_the_build_time(spar
 
     metadata, records = publish()
     assert metadata["defaults"] == {"series": "bcff", "first_year": 1988, "include_zlb": True}
-    assert list(records) == ["events", "manifest", "months", "panel"] and all(records.values())
+    assert list(records) == ["catalogue", "events", "manifest", "months", "panel"] and all(records.values())
     assert publish() == (metadata, records)
 
 

@@ -2,6 +2,7 @@
 
 import datetime
 import os
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
@@ -10,18 +11,22 @@ from macroloom.plans.monthly.macro import macro_outcomes_build
 from macroloom.plans.monthly.staff import staff_controls_build
 from macroloom.plans.rates.daily import (
     ECONOMIES_WITHOUT_SOURCE,
+    RATE_GROUPS,
     WITHHELD_DAYS,
     aligned_rates,
     daily_rates_build,
     monthly_two_year_yield,
     monthly_yield_from_files,
+    needed_records,
 )
 from macroloom.plans.rates.ingest import FILES_WITHOUT_ROWS, QUARANTINE, landed_file_validation, rate_csv_ingest
-from macroloom.sources.landed import FEEDS, dated_records
+from macroloom.sources import downloads as loose_downloads
+from macroloom.sources import stata
+from macroloom.sources.landed import CURVE_FEEDS, FEEDS, dated_records, numbered_records, productive_files
 from macroloom.sources.outputs import OutputFolder
 from macroloom.sources.tables import MissingInputError, read_table
 from tests.made_up import stata_days, stata_file
-from tests.support import add_rows, final_plan, settings, tuples
+from tests.support import add_rows, final_plan, settings, tuples, write_files
 
 DAY = datetime.date(2020, 1, 2)
 STATA = stata_file(fomc=[None, stata_days(DAY)], FFR=[1.0, None])
@@ -78,6 +83,33 @@ def test_records_keep_their_place_and_null_values(spark, downloads):
     ]
 
 
+def test_the_first_dated_record_tells_which_files_are_productive(spark, downloads):
+    productive = productive_files(read_table(spark, downloads, "landed_files"), FEEDS)
+    assert tuples(productive, "file_id") == [(n,) for n, file in enumerate(FILES, start=1) if file[2] == "ok"]
+
+
+def test_spare_feeds_are_parsed_only_for_economies_whose_main_feed_has_no_dated_record(spark, tmp_path):
+    main = {1: "junk,1\n2020-01-02,NA", 2: "junk,1"}
+    rows = [{"economy_id": n, "feed": "ffr_csv", "file_text": f"date,DFF\n{lines}"} for n, lines in main.items()]
+    rows += [{"economy_id": n, "feed": "ffr_dta", "file_bytes": stata_file(fomc=[0], FFR=[n])} for n in (2, 3)]
+    rows += [{"feed": "ffr_dta", "file_bytes": b"not needed"}, {"feed": "bill_mirror", "file_text": "date\n2020-01-02"}]
+    read_stata = stata.read_stata
+
+    def read_unless_not_needed(content, *options, **named_options):
+        if content == b"not needed":
+            raise AssertionError("A spare file was parsed in vain.")
+        return read_stata(content, *options, **named_options)
+
+    files = read_table(spark, add_rows(tmp_path, "landed_files", rows), "landed_files")
+    # A function of a test module can only reach the tasks by value.
+    read_unless_not_needed.__module__ = stata.__name__
+    with patch.object(stata, "read_stata", read_unless_not_needed):
+        records = tuples(needed_records(files, RATE_GROUPS.values()), "economy_id", "feed")
+        with pytest.raises(Exception, match="parsed in vain"):
+            dated_records(files, ["ffr_dta"]).collect()
+    assert records == [(1, "bill_mirror"), (1, "ffr_csv"), (2, "ffr_dta"), (3, "ffr_dta")]
+
+
 def test_barren_files_and_economies_without_a_source_are_reported(spark, downloads, tmp_path):
     add_rows(downloads, "landed_files", [{"file_id": 99, "economy_id": 2, "feed": "bill_csv", "file_text": "x"}])
     rate_csv_ingest(spark, downloads, str(tmp_path / "ingest"))
@@ -158,3 +190,27 @@ def test_a_folder_of_downloads_serves_as_the_landed_files(spark, tmp_path):
     assert tuples(landed, "file_id", "fetched_at")[0] == (1, datetime.datetime(1970, 1, 1, 0, 0, 1))
     records = tuples(dated_records(landed, FEEDS), "file_id", "economy_id", "feed", "rate")
     assert records == [(1, 5, "ffr_dta", None), (2, 5, "ffr_csv", 1.0)]
+
+
+def test_a_large_download_is_parsed_by_several_tasks_with_the_same_rows(spark, tmp_path):
+    days = (DAY + datetime.timedelta(n) if n % 9 else "n/a" for n in range(3000))
+    lines = "".join(f"{day},{n},.\r\n" + "\r\n" * (n % 50 == 0) for n, day in enumerate(days))
+    preamble = "\N{BOM}" + "2020-01-01,looks,like data\n" * 700
+    texts = [
+        f"{preamble}Date,SVENY02,SVENY01\r\n{lines}Date,SVENY01,SVENY02\n{lines}",
+        "no header\n" * 500,
+        "Date,SVENY01,SVENY02\n2020-01-02,1,2",
+    ]
+    folder = "landed_files/economy_id=1/feed=curve_web"
+    loose = write_files(tmp_path, {f"{folder}/{n}.csv": text for n, text in enumerate(texts)})
+    cells = add_rows(tmp_path / "cells", "landed_files", [{"feed": "curve_web", "file_text": text} for text in texts])
+    small_parts = patch.multiple(loose_downloads, WHOLE_FILE_BYTES=1000, PART_LINES=256)
+    with small_parts, settings(spark, {"spark.sql.files.maxPartitionBytes": 16_000}):
+        parts, whole = (read_table(spark, data_dir, "landed_files") for data_dir in (loose, cells))
+        sizes = tuples(parts, "file_id", "length(file_text)")
+    assert len(sizes) > 20 and max(size or 0 for _, size in sizes) < len(texts[0]) / 20
+    found = tuples(dated_records(parts, CURVE_FEEDS), "*", "spark_partition_id()")
+    assert [row[:-1] for row in found] == tuples(dated_records(whole, CURVE_FEEDS))
+    assert len({row[-1] for row in found if row[0] == 1}) > 1
+    numbered = [tuples(numbered_records(files, CURVE_FEEDS, keep_barren_files=True)) for files in (parts, whole)]
+    assert numbered[0] == numbered[1]
