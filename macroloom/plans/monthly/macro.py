@@ -77,7 +77,8 @@ def with_target_change(months: DataFrame) -> DataFrame:
 def with_outcomes(months: DataFrame, side: DataFrame, yields: DataFrame) -> DataFrame:
     """Add the target rate and the VAR's variables and controls.
 
-    Computed series, such as the monthly means in ``yields``, fill holes cell by cell.
+    Computed series, such as the monthly means in ``yields``, fill holes cell by cell; ``<variable>_is_filled``
+    tells where.
     """
     series = {
         "tffr": "tffr",
@@ -86,14 +87,19 @@ def with_outcomes(months: DataFrame, side: DataFrame, yields: DataFrame) -> Data
     }
     joined = enrich(months, ECONOMY_MONTH, monthly_side_values(side, series), yields)
     filled = {outcome: f"coalesce({outcome}, {fallback})" for outcome, (_, fallback) in _VAR_SOURCES.items()}
-    return with_target_change(derive(joined, filled))
+    holes = {f"{outcome}_is_filled": f"{outcome} IS NULL" for outcome in _VAR_SOURCES}
+    return with_target_change(derive(joined, {**holes, **filled}))
+
+
+def macro_outcomes(macro: DataFrame, side: DataFrame, yields: DataFrame) -> DataFrame:
+    """The macro months with the columns of :func:`with_outcomes`, and no more than those need."""
+    return with_outcomes(macro_calendar(macro, _VAR_INPUTS), side, yields)
 
 
 def read_macro_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The macro months with the columns of :func:`with_outcomes`. Side series and yield files are optional."""
+    """:func:`macro_outcomes` of an input folder. Side series and yield files are optional."""
     side, files = read_tables(spark, data_dir, "side_series", "landed_files", optional=True)
-    months = macro_calendar(read_table(spark, data_dir, "macro_months"), _VAR_INPUTS)
-    return with_outcomes(months, side, monthly_yield_from_files(files))
+    return macro_outcomes(read_table(spark, data_dir, "macro_months"), side, monthly_yield_from_files(files))
 
 
 def event_total(column: str) -> str:

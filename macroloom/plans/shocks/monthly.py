@@ -19,6 +19,8 @@ from macroloom.sources.tables import read_table
 HEADLINE_SHOCKS = ("mp1", "ff4", "ed4")
 STANDARDIZED_SHOCKS = (*HEADLINE_SHOCKS, "mps")
 AGGREGATIONS = ("main", "first", "last", "sum")
+# The names that the gap studies and their snapshot give the same aggregations.
+GAP_AGGREGATIONS = {"main": "main", "month-last": "last", "month-first": "first", "month-sum": "sum"}
 
 
 def monthly_value(value: str, aggregation: str = "main") -> str:
@@ -49,8 +51,13 @@ def shocks_by_aggregation(prepared: DataFrame) -> DataFrame:
 
 
 def monthly_raw_shocks(raw: DataFrame) -> DataFrame:
-    """Each month's latest main-event value of the raw supplier's published shocks, side by side."""
-    main_events = derive(event_shocks(raw).where("main = 1"), {"month_no": month_of("event_date")})
+    """:func:`main_shocks` of the raw supplier's lines."""
+    return main_shocks(event_shocks(raw))
+
+
+def main_shocks(events: DataFrame) -> DataFrame:
+    """Each month's latest main-event value of the published shocks, side by side."""
+    main_events = derive(events.where("main = 1"), {"month_no": month_of("event_date")})
     latest = {shock: last_valid(shock, "struct(event_date, line_id)") for shock in STANDARDIZED_SHOCKS}
     return aggregate(main_events, ECONOMY_MONTH, latest)
 
@@ -65,9 +72,11 @@ def raw_shocks_by_aggregation(raw: DataFrame) -> DataFrame:
         **{f"main_{shock}": last_valid(shock, "line_id", where="main = 1") for shock in STANDARDIZED_SHOCKS},
     }
     days = derive(aggregate(event_shocks(raw), ECONOMY_EVENT, last_lines), {"month_no": month_of("event_date")})
-    values = {"main": {shock: monthly_value(f"main_{shock}", "last") for shock in STANDARDIZED_SHOCKS}}
-    for mode in AGGREGATIONS[1:]:
-        values[f"month-{mode}"] = {shock: monthly_value(shock, mode) for shock in STANDARDIZED_SHOCKS}
+    values = {
+        name: {shock: monthly_value(shock, mode) for shock in STANDARDIZED_SHOCKS}
+        for name, mode in GAP_AGGREGATIONS.items()
+    }
+    values["main"] = {shock: monthly_value(f"main_{shock}", "last") for shock in STANDARDIZED_SHOCKS}
     return aggregate_side_by_side(days, ECONOMY_MONTH, ["aggregation"], values)
 
 

@@ -72,6 +72,11 @@ def nest_controls(shocks: DataFrame) -> DataFrame:
     return derive(shocks, {"rtn": record(MARKET_CONTROLS)}).drop(*MARKET_CONTROLS)
 
 
+def unnest_controls(records: DataFrame) -> DataFrame:
+    """The inverse of :func:`nest_controls`."""
+    return records.select("*", "rtn.*").drop("rtn")
+
+
 def expanding_shock_scores(raw: DataFrame) -> DataFrame:
     """Each raw line's score under a model of the main events of all earlier years.
 

@@ -2,12 +2,12 @@
 
 from macroloom.cross_checks import cross_check_names
 from macroloom.registry import all_jobs
-from tests.brute_force import autoregression, edits, gaps, projections, rates, regressions, shocks, studies
+from tests.brute_force import autoregression, edits, gaps, projections, rates, regressions, shocks, snapshots, studies
 from tests.support import ROUNDING_TOLERANCE, cross_check
 
 BRUTE_FORCE = {
     name: getattr(module, name)
-    for module in (autoregression, edits, gaps, projections, rates, regressions, shocks, studies)
+    for module in (autoregression, edits, gaps, projections, rates, regressions, shocks, snapshots, studies)
     for name in all_jobs()
     if hasattr(module, name)
 }
