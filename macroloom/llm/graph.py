@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,24 @@ def connected_components(links: DataFrame, scratch: Materialize, links_per_task:
     aggregations and joins, so no task ever gathers the neighbours of a node.
     """
     links = scratch(links.toDF("node", "root"))
-    while True:
-        n_tasks = max(1, math.ceil(links.count() / links_per_task))
-        links = scratch(links.repartition(n_tasks, "node", "root").mapInArrow(_contract, LINKS))
-        if _are_stars(links):
-            return links
-        links = scratch(_small_star(scratch(_large_star(links))))
+    return _as_stars(links, lambda df, n_tasks: df.repartition(n_tasks, "node", "root"), scratch, links_per_task)
+
+
+def components_by_core(links: DataFrame, scratch: Materialize, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """:func:`connected_components` for links that arrive with their neighbours, such as those of one tile or node.
+
+    They are contracted where they are made. Most nodes then only point to others, and need no part in the star steps:
+    those run on the core of the nodes that are pointed to, which stays where it lies between steps too.
+    """
+    contract = partial(_contract, most_links=2 * links_per_task)
+    links = scratch(links.toDF("node", "root").mapInArrow(contract, LINKS))
+    parents = aggregate(links, ["node"], {"parent": "min(root)"})
+    sideways = skew_join(links, parents, ["node"]).where("root != parent").selectExpr("root AS node", "parent")
+    upwards = parents.join(links.selectExpr("root AS node").distinct(), "node", "left_semi")
+    core = scratch(sideways.union(upwards).distinct().toDF("node", "root"))
+    tops = _as_stars(core, lambda df, n_tasks: df.coalesce(n_tasks), scratch, links_per_task, contract)
+    followers = skew_join(parents, tops.withColumnRenamed("node", "parent"), ["parent"])
+    return followers.selectExpr("node", "coalesce(root, parent) AS root").union(tops.join(parents, "node", "left_anti"))
 
 
 def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,12 +59,32 @@ def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes[children], nodes[roots[children]]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
+def _contract(batches: Iterator[pa.RecordBatch], most_links: float = math.inf) -> Iterator[pa.RecordBatch]:
+    """:func:`local_stars` of a task's links, taken about ``most_links`` at a time."""
+    for first in batches:
+        held = [first]
+        while sum(map(len, held)) < most_links and (batch := next(batches, None)) is not None:
+            held.append(batch)
         links = pa.Table.from_batches(held)
         yield pa.record_batch(list(local_stars(links["node"].to_numpy(), links["root"].to_numpy())), ["node", "root"])
 
 
+def _as_stars(
+    links: DataFrame,
+    deal: Callable[[DataFrame, int], DataFrame],
+    scratch: Materialize,
+    links_per_task: int,
+    contract: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = _contract,
+) -> DataFrame:
+    """Deal the links to a number of tasks, contract them there and take the star steps, until only stars are left."""
+    while True:
+        n_tasks = max(1, math.ceil(links.count() / links_per_task))
+        links = scratch(deal(links, n_tasks).mapInArrow(contract, LINKS))
+        if _are_stars(links):
+            return links
+        links = scratch(_small_star(scratch(_large_star(links))))
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points to a root is in no other link."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (member, points)")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.sql import named
 from macroloom.llm.frames import with_fields
-from macroloom.llm.graph import connected_components
+from macroloom.llm.graph import components_by_core
 from macroloom.llm.pigeonhole import part_digests
 from macroloom.llm.pinned import PinnedRows
 from macroloom.llm.shingles import shingle_sets
@@ -85,15 +85,14 @@ def jaccard_components(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFram
         # Neighbouring blocks alone settle the small neighbourhoods, and connect most of a large family.
         leaves = _leaves(derive(sets, {"root": "bigint(NULL)"}), rule, scratch)
         near = _traverse(leaves, sets, rule, Tile.spanning_links, scratch, neighbours_only=True)
-        roots = connected_components(near.drop("overlap"), scratch)
+        roots = scratch(components_by_core(near.drop("overlap"), scratch))
 
         leaves = _leaves(_unsettled(leaves, roots), rule, scratch)
         far = _traverse(leaves, sets, rule, Tile.spanning_links, scratch)
-        roots = connected_components(roots.union(far.drop("overlap")), scratch)
+        placed = scratch(_followed(_followed(members, roots), components_by_core(far.drop("overlap"), scratch)))
 
-        placed = scratch(derive(skew_join(members, roots, ["node"]), {"root": "coalesce(root, node)"}))
-        groups = aggregate(placed, ["root"], {"component_id": "min(doc_id)", "component_size": "count(1)"})
-        return materialize(skew_join(placed, groups, ["root"]).select("doc_id", "n_shingles", *groups.columns[1:]))
+        groups = aggregate(placed, ["node"], {"component_id": "min(doc_id)", "component_size": "count(1)"})
+        return materialize(skew_join(placed, groups, ["node"]).select("doc_id", "n_shingles", *groups.columns[1:]))
 
 
 def jaccard_links(docs: DataFrame, rule: JoinRule = JoinRule()) -> Links:
@@ -145,9 +144,9 @@ def _neighbourhoods(distinct_sets: DataFrame, scratch: Materialize) -> DataFrame
     """The ``neighbourhood`` of each ``node`` that shares a digest with another."""
     parts = distinct_sets.selectExpr("node", "explode(parts) AS part")
     shared = aggregate(parts, ["part"], {"first": "min(node)", "n_sets": "count(1)"}).where("n_sets > 1")
-    links = skew_join(parts, shared, ["part"], "inner").where("node != first").select("node", "first").distinct()
-    roots = connected_components(links, scratch)
-    return roots.union(roots.selectExpr("root AS node", "root").distinct()).toDF("node", "neighbourhood")
+    links = skew_join(parts, shared, ["part"], "inner").where("node != first").select("node", "first")
+    roots = components_by_core(links.repartition("node"), scratch)
+    return roots.selectExpr("explode(array(node, root)) AS node", "root AS neighbourhood").distinct()
 
 
 def _without_private_tokens(sets: DataFrame, percent: int) -> DataFrame:
@@ -175,6 +174,11 @@ def _leaves(sets: DataFrame, rule: JoinRule, scratch: Materialize) -> DataFrame:
     return scratch(blocks.drop("root", "size_class", "total_before"))
 
 
+def _followed(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Replace each ``node`` by its root, if it has one."""
+    return derive(skew_join(members, roots, ["node"]), {"node": "coalesce(root, node)"}).drop("root")
+
+
 def _unsettled(leaves: DataFrame, roots: DataFrame) -> DataFrame:
     """The sets, with their ``root``, of the neighbourhoods that reach beyond two blocks and aren't connected yet."""
     labelled, label = leaves.join(roots, "node", "left"), "coalesce(root, node)"

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from macroloom.llm.graph import connected_components
+from macroloom.llm.graph import components_by_core, connected_components
 from macroloom.llm.near_dedup import drop_near_copies, near_copies
 from macroloom.llm.queries import near_duplicate_groups
 from macroloom.llm.setsketch import SetSketch
@@ -88,11 +88,12 @@ def test_tables_without_copies(spark, rows):
     assert tuples(near_copies(documents(spark, rows))) == list(brute_force(rows, 5, 80))
 
 
-def test_components_of_links_that_are_spread_over_many_tasks(spark):
+@pytest.mark.parametrize("find", [connected_components, components_by_core])
+def test_components_of_links_that_are_spread_over_many_tasks(spark, find):
     nodes = random.Random(0).sample(range(1000), 160)
     path, star = nodes[:20], nodes[20:120]
     links = [*zip(path, path[1:]), *((star[0], leaf) for leaf in star), *zip(nodes[120:140], nodes[140:])]
     expected = [(node, min(group)) for node, group in components(nodes, links).items() if node != min(group)]
     with scratch_tables(spark) as scratch:
-        found = connected_components(frame(spark, "a bigint, b bigint", links), scratch, links_per_task=30)
+        found = find(frame(spark, "a bigint, b bigint", links).repartition(6), scratch, links_per_task=30)
         assert tuples(found) == sorted(expected)
