@@ -29,22 +29,27 @@ def connected_components(links: DataFrame, scratch: Materialize, links_per_task:
 
 
 def components_by_core(links: DataFrame, scratch: Materialize, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """:func:`connected_components` for links that arrive with their neighbours, such as those of one tile or node.
+    """:func:`connected_components` for links that are stars within each task or tile that made them.
 
-    They are contracted where they are made. Most nodes then only point to others, and need no part in the star steps:
-    those run on the core of the nodes that are pointed to, which stays where it lies between steps too.
+    Most nodes then only point to others, and need no part in the star steps. Those run on the core of the nodes that
+    are pointed to, which is contracted where it lies.
     """
-    contract = partial(_contract, most_links=2 * links_per_task)
-    links = scratch(links.toDF("node", "root").mapInArrow(contract, LINKS))
+    links = scratch(links.toDF("node", "root"))
     parents = aggregate(links, ["node"], {"parent": "min(root)"})
     sideways = skew_join(links, parents, ["node"]).where("root != parent").selectExpr("root AS node", "parent")
     upwards = parents.join(links.selectExpr("root AS node").distinct(), "node", "left_semi")
     core = scratch(sideways.union(upwards).distinct().toDF("node", "root"))
+    contract = partial(_contract, most_links=2 * links_per_task)
     tops = _as_stars(core, lambda df, n_tasks: df.coalesce(n_tasks), scratch, links_per_task, contract)
     followers = skew_join(parents, tops.withColumnRenamed("node", "parent"), ["parent"])
     return followers.selectExpr("node", "coalesce(root, parent) AS root").union(tops.join(parents, "node", "left_anti"))
 
 
+def stars_in_tasks(links: DataFrame) -> DataFrame:
+    """:func:`local_stars` of the links that lie together, without a shuffle."""
+    return links.toDF("node", "root").mapInArrow(partial(_contract, most_links=LINKS_PER_TASK), LINKS)
+
+
 def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace links by the fewest that connect the same nodes: each node to the smallest of its component."""
     nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)

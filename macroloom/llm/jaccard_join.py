@@ -15,19 +15,19 @@ pair of sets is in one tile at most, and nothing is estimated, sampled or capped
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from macroloom.functions.sql import named
 from macroloom.llm.frames import with_fields
-from macroloom.llm.graph import components_by_core
+from macroloom.llm.graph import LINKS, components_by_core, stars_in_tasks
 from macroloom.llm.pigeonhole import part_digests
 from macroloom.llm.pinned import PinnedRows
 from macroloom.llm.shingles import shingle_sets
@@ -84,12 +84,12 @@ def jaccard_components(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFram
         members, sets = _classes(docs, rule, scratch)
         # Neighbouring blocks alone settle the small neighbourhoods, and connect most of a large family.
         leaves = _leaves(derive(sets, {"root": "bigint(NULL)"}), rule, scratch)
-        near = _traverse(leaves, sets, rule, Tile.spanning_links, scratch, neighbours_only=True)
-        roots = scratch(components_by_core(near.drop("overlap"), scratch))
+        near = _spanning_links(_tiles(leaves, sets, rule, scratch, neighbours_only=True), rule.percent)
+        roots = scratch(components_by_core(near, scratch))
 
         leaves = _leaves(_unsettled(leaves, roots), rule, scratch)
-        far = _traverse(leaves, sets, rule, Tile.spanning_links, scratch)
-        placed = scratch(_followed(_followed(members, roots), components_by_core(far.drop("overlap"), scratch)))
+        far = _spanning_links(_tiles(leaves, sets, rule, scratch), rule.percent)
+        placed = scratch(_followed(_followed(members, roots), components_by_core(far, scratch)))
 
         groups = aggregate(placed, ["node"], {"component_id": "min(doc_id)", "component_size": "count(1)"})
         return materialize(skew_join(placed, groups, ["node"]).select("doc_id", "n_shingles", *groups.columns[1:]))
@@ -103,7 +103,7 @@ def jaccard_links(docs: DataFrame, rule: JoinRule = JoinRule()) -> Links:
     with scratch_tables(docs.sparkSession) as scratch:
         members, sets = _classes(docs, rule, scratch)
         leaves = _leaves(derive(sets, {"root": "bigint(NULL)"}), rule, scratch)
-        pairs = _traverse(leaves, sets, rule, Tile.all_links, scratch).toDF("left_class", "right_class", "overlap")
+        pairs = _all_links(_tiles(leaves, sets, rule, scratch), rule.percent)
         return Links(materialize(members.withColumnRenamed("node", "class_no")), materialize(pairs))
 
 
@@ -145,7 +145,7 @@ def _neighbourhoods(distinct_sets: DataFrame, scratch: Materialize) -> DataFrame
     parts = distinct_sets.selectExpr("node", "explode(parts) AS part")
     shared = aggregate(parts, ["part"], {"first": "min(node)", "n_sets": "count(1)"}).where("n_sets > 1")
     links = skew_join(parts, shared, ["part"], "inner").where("node != first").select("node", "first")
-    roots = components_by_core(links.repartition("node"), scratch)
+    roots = components_by_core(stars_in_tasks(links.repartition("node")), scratch)
     return roots.selectExpr("explode(array(node, root)) AS node", "root AS neighbourhood").distinct()
 
 
@@ -187,27 +187,33 @@ def _unsettled(leaves: DataFrame, roots: DataFrame) -> DataFrame:
     return skew_join(labelled, wide, ["neighbourhood"], "left_semi")
 
 
-def _traverse(
-    leaves: DataFrame,
-    sets: DataFrame,
-    rule: JoinRule,
-    find: Callable[[Tile], Iterator[tuple[int, int, int]]],
-    scratch: Materialize,
-    neighbours_only: bool = False,
-) -> DataFrame:
-    """Build the tree over the leaves, descend to its tiles, and ``find`` the linked labels in each."""
-    percent = rule.percent
+def _spanning_links(tiles: GroupedData, percent: int) -> DataFrame:
+    def search(sets: pa.Table) -> pa.Table:
+        return _as_table(Tile(sets, percent).spanning_links(), ["node", "root"])
 
-    def links(tile: pa.Table) -> pa.Table:
-        found = np.array(list(find(Tile(tile, percent))), np.int64).reshape(-1, 3)
-        return pa.table(list(found.T), ["left_label", "right_label", "overlap"])
+    return tiles.applyInArrow(search, LINKS)
 
+
+def _all_links(tiles: GroupedData, percent: int) -> DataFrame:
+    def search(sets: pa.Table) -> pa.Table:
+        return _as_table(Tile(sets, percent).all_links(), ["left_class", "right_class", "overlap"])
+
+    return tiles.applyInArrow(search, "left_class bigint, right_class bigint, overlap bigint")
+
+
+def _as_table(rows: Iterator[tuple], names: list[str]) -> pa.Table:
+    return pa.table(list(np.fromiter(rows, (np.int64, len(names))).T), names)
+
+
+def _tiles(
+    leaves: DataFrame, sets: DataFrame, rule: JoinRule, scratch: Materialize, neighbours_only: bool = False
+) -> GroupedData:
+    """Build the tree over the leaves and descend to its blocks. Gives the sets of each pair of blocks that remains."""
     filled = leaves.join(sets.select("node", "tokens"), "node")
-    pairs = _block_pairs(_levels(filled, scratch), percent, neighbours_only)
+    pairs = _block_pairs(_levels(filled, scratch), rule.percent, neighbours_only)
     seats = pairs.selectExpr("*", "explode(array_distinct(array(left_no, right_no))) AS block")
-    tiles = skew_join(seats, filled, ["block"], "inner").where("neighbourhood BETWEEN first_shared AND last_shared")
-    schema = "left_label bigint, right_label bigint, overlap bigint"
-    return tiles.groupBy("left_no", "right_no").applyInArrow(links, schema)
+    seated = skew_join(seats, filled, ["block"], "inner").where("neighbourhood BETWEEN first_shared AND last_shared")
+    return seated.groupBy("left_no", "right_no")
 
 
 def _levels(leaves: DataFrame, scratch: Materialize) -> list[DataFrame]:
@@ -247,6 +253,8 @@ def _block_pairs(levels: list[DataFrame], percent: int, neighbours_only: bool) -
     root, *lower_levels = levels
     pairs = pruned(root.selectExpr("node_no AS left_no", "node_no AS right_no"), root)
     for level in lower_levels:
+        # Pairs multiply at every level, so they are dealt out anew.
+        pairs = pairs.repartition("left_no", "right_no")
         for side in ("left_no", "right_no"):
             pairs = derive(pairs, {side: f"explode(sequence({side} * {FAN_OUT}, ({side} + 1) * {FAN_OUT} - 1))"})
         pairs = pruned(pairs.where(f"right_no - left_no {'IN (0, 1)' if neighbours_only else '>= 0'}"), level)

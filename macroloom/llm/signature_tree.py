@@ -101,19 +101,20 @@ class Tile:
         for pairs in self.candidates():
             yield from ((labels[a], labels[b], overlap) for a, b in pairs if (overlap := self._linking_overlap(a, b)))
 
-    def spanning_links(self) -> Iterator[tuple[int, int, int]]:
-        """As :meth:`all_links`, but just enough of them to connect the same labels.
+    def spanning_links(self) -> Iterator[tuple[int, int]]:
+        """Each label that :meth:`all_links` would connect with a smaller one, and the smallest of those.
 
-        Each link merges two labels, which prunes every pair of nodes that lie within the merged group. So a family of
-        similar sets takes about as many comparisons as it has members.
+        Each link found merges two labels, which prunes every pair of nodes that lie within the merged group. So a
+        family of similar sets takes about as many comparisons as it has members.
         """
-        labels = self._levels[0]["least_label"].copy()
+        given = self._levels[0]["least_label"]
+        labels = given.copy()
         for pairs in self.candidates():
             for a, b in pairs:
-                if labels[a] != labels[b] and (overlap := self._linking_overlap(a, b)):
-                    yield labels[a], labels[b], overlap
-                    labels[labels == labels[b]] = labels[a]
+                if labels[a] != labels[b] and self._linking_overlap(a, b):
+                    labels[labels == max(labels[a], labels[b])] = min(labels[a], labels[b])
             self._relabel(labels)
+        return iter(set(zip(given[given != labels], labels[given != labels])))
 
     def candidates(self) -> Iterator[list[list[int]]]:
         """Descend the tree with two cursors, depth first. Yields the pairs of sets that no ancestor pair rules out."""
