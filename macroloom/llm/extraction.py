@@ -1,7 +1,8 @@
 """Main-text extraction from shallow text features (Kohlschütter, Fankhauser and Nejdl 2010).
 
 A page is a flat list of text blocks. A decision tree judges each by its own word count and link density, by those of
-its two neighbours, and by what the markup around it says, if anything.
+its two neighbours, and by what the markup around it says. Where the markup says nothing, or a name may mislead, the
+counts and densities decide alone.
 """
 
 from __future__ import annotations

@@ -7,9 +7,16 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What the markup around a block says: it is page furniture, it lies outside the page's article, nothing, or inside.
-FURNITURE, OUTSIDE, UNMARKED, ARTICLE = range(4)
-REGIONS = ("furniture", "outside", "unmarked", "article")
+# What the markup around a block says: it is page furniture, it lies outside the page's article, a name hints at
+# furniture but may mean something else, nothing, or it lies inside the article.
+FURNITURE, OUTSIDE, DOUBTFUL, UNMARKED, ARTICLE = range(5)
+REGIONS = ("furniture", "outside", "doubtful", "unmarked", "article")
+
+# How far class names and ids speak against a block: not at all; one of a name's words does, as in "related-work"; it is
+# in an <article> under a name of furniture; it is under such a name.
+_CLEAR, _HINTED, _ENCLOSED, _NAMED = range(4)
+# A name of furniture belongs to a wrapper if it holds this many times the words of the rest of a page without article.
+_WRAPPER_RATIO = 4
 
 # HTML elements by how they are laid out.
 _BLOCK_TAGS = frozenset(
@@ -32,7 +39,13 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_PAGE_FURNITURE_WORDS = _FURNITURE_WORDS | {"header"}
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Words for an element's place or shape, which don't change what a name is about.
+_LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box button buttons container form inner item items left links list outer page panel "
+    "posts primary right secondary section site slot text top unit wrap wrapper".split()
+)
 # Class names that describe the layout or the subject, not the element: has-sidebar, tag-cookies.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -54,9 +67,28 @@ def text_blocks(html: str) -> list[Block]:
     parser = _BlockParser()
     parser.feed(html.removeprefix("\ufeff"))
     parser.close()
-    if not any(block.region == ARTICLE for block in parser.blocks):
-        return parser.blocks
-    return [block._replace(region=OUTSIDE) if block.region == UNMARKED else block for block in parser.blocks]
+    tolerated = _tolerated_doubt(parser.blocks)
+    has_article = any(block.region == ARTICLE and doubt <= min(tolerated, _ENCLOSED) for block, doubt in parser.blocks)
+
+    def region(block: Block, doubt: int) -> int:
+        if block.region == FURNITURE or doubt > tolerated:
+            return FURNITURE
+        if block.region == UNMARKED and has_article:
+            return OUTSIDE
+        return {_HINTED: DOUBTFUL, _NAMED: UNMARKED}.get(doubt, block.region)
+
+    return [block._replace(region=region(block, doubt)) for block, doubt in parser.blocks]
+
+
+def _tolerated_doubt(blocks: list[tuple[Block, int]]) -> int:
+    """Names of furniture are believed, unless they would leave a page without an article and nearly without words."""
+    words = [0.0] * (_NAMED + 1)
+    for block, doubt in blocks:
+        if block.region == ARTICLE and doubt <= _HINTED:
+            return _HINTED
+        words[doubt] += block.n_words * (1 - block.link_density) * (block.region != FURNITURE)
+    wrapping = (doubt for doubt in (_ENCLOSED, _NAMED) if words[doubt] > _WRAPPER_RATIO * sum(words[:doubt]))
+    return next(wrapping, _HINTED)
 
 
 class _Element(NamedTuple):
@@ -65,6 +97,7 @@ class _Element(NamedTuple):
     tag: str = ""
     block_tag: str = ""
     region: int = UNMARKED
+    doubt: int = _CLEAR
     in_form: bool = False
     unseen: bool = False
     linked: bool = False
@@ -73,7 +106,7 @@ class _Element(NamedTuple):
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
+        self.blocks: list[tuple[Block, int]] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, _Element]] = []
@@ -122,17 +155,22 @@ class _BlockParser(HTMLParser):
         sized = [(size, element) for text, element in runs if (size := len(text.strip()))]
         link_density = sum(size for size, element in sized if element.linked) / sum(size for size, _ in sized)
         region = max(FURNITURE if element.in_form else element.region for _, element in sized)
-        self.blocks.append(Block(" ".join(words), len(words), link_density, sized[0][1].block_tag in _HEADINGS, region))
+        block = Block(" ".join(words), len(words), link_density, sized[0][1].block_tag in _HEADINGS, region)
+        self.blocks.append((block, min(element.doubt for _, element in sized)))
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    names = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
-    is_article = tag in ("article", "main") or (tag in _BLOCK_TAGS and not names.isdisjoint(_ARTICLE_WORDS))
-    is_page_header = (tag == "header" or "header" in names) and parent.region != ARTICLE
+    names = _names(attributes) if attributes and tag not in ("html", "body") else []
+    is_article = tag in ("article", "main") or (tag in _BLOCK_TAGS and any(name & _ARTICLE_WORDS for name in names))
+    # An article's own header holds its title.
+    furniture_words = _FURNITURE_WORDS if parent.region == ARTICLE else _PAGE_FURNITURE_WORDS
+    doubt = max([parent.doubt, *(_doubt(name, furniture_words) for name in names)])
     if tag == "main":
-        region = ARTICLE
-    elif parent.region == FURNITURE or tag in _FURNITURE_TAGS or is_page_header or names & _FURNITURE_WORDS:
+        region, doubt = ARTICLE, _CLEAR
+    elif parent.region == FURNITURE or tag in _FURNITURE_TAGS or (tag == "header" and parent.region != ARTICLE):
         region = FURNITURE
+    elif tag == "article":
+        region, doubt = ARTICLE, _ENCLOSED if doubt >= _ENCLOSED else _CLEAR
     else:
         region = ARTICLE if is_article else parent.region
     hidden = "hidden" in attributes or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"] or "")))
@@ -140,6 +178,7 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         tag,
         tag if tag in _BLOCK_TAGS else parent.block_tag,
         region,
+        doubt,
         # Some sites wrap the whole page in a form, so an article inside one still counts.
         tag == "form" or (parent.in_form and not is_article),
         parent.unseen or hidden or tag in _UNSEEN_TAGS,
@@ -147,6 +186,13 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     )
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))} if names else set()
+def _names(attributes: dict[str, str | None]) -> list[set[str]]:
+    """The words of each class name, id and role."""
+    names = _DESCRIPTIVE_NAME.sub("", " ".join(filter(None, map(attributes.get, ("class", "id", "role")))))
+    return [{word.lower() for word in _NAME_WORD.findall(name)} for name in names.split()]
+
+
+def _doubt(name: set[str], furniture_words: frozenset[str]) -> int:
+    if name.isdisjoint(furniture_words):
+        return _CLEAR
+    return _HINTED if name - furniture_words - _LAYOUT_WORDS - _ARTICLE_WORDS else _NAMED

@@ -2,6 +2,9 @@
 
 import html
 import re
+from collections import Counter
+from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +12,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from macroloom.llm import extraction
 from macroloom.llm.decision_tree import Tree
 from macroloom.llm.extraction import extract_main_text, page_blocks, starter_blocks, train_block_classifier
-from macroloom.llm.html_blocks import text_blocks
+from macroloom.llm.html_blocks import ARTICLE, text_blocks
 from macroloom.llm.queries import main_texts
 from tests.llm.corpora import LONG_TEXT, prose, with_clashing_columns
 from tests.support import frame, table_rows, tuples
@@ -30,6 +34,12 @@ PAGES = {
         <div class=sidebar>{OTHER}</div><div class=box>{OTHER}</div>""",
     "no hints": f"""<div>{LINKS}</div><h1>The title</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div>
         <div>{LINKS}</div><div>Small print, 2024</div>""",
+    "a wrapper named after its sidebar": f"""<div class="content-sidebar-wrap"><article><h1>The title</h1><p>{FIRST}
+        <p>Yes.<p>{SECOND}</article><div class=sidebar>{OTHER}</div></div>""",
+    "only such a wrapper": f"<div id=sidebarWrap><p>{LINKS}<h1>The title</h1><p>{FIRST}<p>Yes.<p>{SECOND}<p>{LINKS}",
+    "a state as a name": f'<article class="post comments-open"><h1>The title</h1><p>{FIRST}<p>Yes.<p>{SECOND}',
+    "subjects as names": f"""<article><h2 id="binary-search">The title</h2><p>{FIRST}<p>Yes.
+        <section id="related-work"><p>{SECOND}</section><div class="share-this">{LINKS}</div></article>""",
     "a form around all": f"<form>{LINKS}<article><h1>The title</h1><p>{FIRST}<p>Yes.<p>{SECOND}</article>Send</form>",
 }
 
@@ -49,6 +59,38 @@ def test_the_test_pages_give_their_articles(spark, corpus_dir):
     assert tuples(main_texts(spark, corpus_dir)) == [(*article, len(article[2])) for article in articles]
 
 
+def without_semantic_markup(page):
+    return re.sub(r"<(/?)(?:article|main|nav|aside|header|footer|section|div)\b[^>]*>", r"<\1div>", page or "")
+
+
+def block_precision_and_recall(classifier, pages):
+    texts = classifier.extract(pa.array(map(without_semantic_markup, pages)))[0]
+    found, wanted = (
+        Counter((n, line) for n, text in enumerate(each) for line in text.splitlines())
+        for each in (texts, map(article_of, pages))
+    )
+    return (found & wanted).total() / found.total(), (found & wanted).total() / wanted.total()
+
+
+def test_without_semantic_markup_the_neighbours_decide(classifier, labelled_dir):
+    pages = [page["html"] for page in table_rows(labelled_dir, "pages")]
+    assert min(block_precision_and_recall(classifier, pages)) > 0.97
+    features, is_own = extraction._features, [not name.startswith(("previous", "next")) for name in extraction.FEATURES]
+    with patch.object(extraction, "_features", lambda blocks: features(blocks) * is_own):
+        assert min(block_precision_and_recall(classifier, pages)) < 0.9
+
+
+def test_plain_paragraphs_of_an_article_stay_whatever_their_neighbours(classifier):
+    sizes, densities = [0, 1, 5, 20, 200], [0, 0.3, 1]
+    blocks = product([ARTICLE], [0], sizes[1:], [False], densities, sizes, densities, sizes)
+    assert classifier.tree.predict(np.array(list(blocks))).all()
+
+
+def test_without_labelled_rows_every_block_is_main_text(spark):
+    untrained = train_block_classifier(starter_blocks(spark).limit(0))
+    assert untrained.extract(pa.array(["<nav>menu</nav><p>text"]))[0] == ["menu\ntext"]
+
+
 @pytest.mark.parametrize("layout", PAGES)
 def test_boilerplate_goes_and_short_paragraphs_stay(classifier, layout):
     assert classifier.extract(pa.array([PAGES[layout]]))[0] == [f"The title\n{FIRST}\nYes.\n{SECOND}"]
