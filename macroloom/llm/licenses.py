@@ -36,11 +36,13 @@ _SPAN = (
 class Notice:
     """A ``phrase`` that marks a license. Case and punctuation don't matter.
 
-    Lower ``edit_limit`` where only a few of the phrase's letters name the license.
+    ``name`` is the word that tells this license from others, if it is so short that any edit makes it another word.
+    It must then be right, as numbers must.
     """
 
     label: str
     phrase: str
+    name: str = ""
     edit_limit: int = 3
 
     @cached_property
@@ -48,19 +50,26 @@ class Notice:
         """The phrase as it is searched for."""
         return _joined_words(self.phrase)
 
+    @cached_property
+    def exact_words(self) -> set[str]:
+        """The words that take no edit."""
+        return {word for word in self.words.split(" ") if word.isdigit() or word == self.name.lower()}
+
     @property
     def max_edits(self) -> int:
         """How many characters may be wrong, missing or extra. Short phrases must be exact."""
         return min(self.edit_limit, len(self.words) // CHARACTERS_PER_EDIT)
 
 
-# How common licenses are usually announced.
+# How common licenses are usually announced: by their short names, or by these phrases.
+_SHORT_NAMES = ("agpl", "bsd", "epl", "gpl", "isc", "lgpl", "mit", "mpl")
 NOTICES = (
+    *(Notice(name, f"under the {name} license", name) for name in _SHORT_NAMES),
+    *(Notice(name, f"spdx license identifier {name}", name) for name in _SHORT_NAMES),
+    Notice("apache-2", "spdx license identifier apache 2"),
     Notice("agpl", "gnu affero general public license"),
     Notice("all-rights-reserved", "all rights reserved"),
     Notice("apache-2", "apache license version 2"),
-    Notice("apache-2", "spdx license identifier apache 2"),
-    Notice("bsd", "under the bsd license", edit_limit=1),
     Notice("bsd", "redistribution and use in source and binary forms"),
     Notice("cc-by", "cc by 4 0"),
     Notice("cc-by", "creative commons attribution 4 0"),
@@ -71,15 +80,11 @@ NOTICES = (
     Notice("cc-by-sa", "cc by sa"),
     Notice("cc-by-sa", "creative commons attribution sharealike"),
     Notice("cc0", "cc0 1 0"),
+    Notice("epl", "eclipse public license"),
     Notice("gpl", "gnu general public license"),
-    Notice("gpl", "under the gpl license", edit_limit=1),
-    Notice("isc", "under the isc license", edit_limit=1),
     Notice("lgpl", "gnu lesser general public license"),
-    Notice("lgpl", "under the lgpl license", edit_limit=1),
-    Notice("mit", "under the mit license"),
     Notice("mit", "permission is hereby granted free of charge"),
     Notice("mpl", "mozilla public license"),
-    Notice("mpl", "under the mpl license", edit_limit=1),
     Notice("public-domain", "released into the public domain"),
 )
 
@@ -89,8 +94,9 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
 
     Each notice found, in text order, has its ``label`` and ``phrase``, its ``edits`` and ``similarity`` (1 if exact),
     its ``first_word`` (from 0) and ``n_words``, its characters from ``start`` up to ``stop``, and those as ``found``. A
-    notice spans whole words, and numbers in it must be right: version 1 is no misspelling of version 2. Every exact
-    place is reported. An inexact one is not if it overlaps a closer match, or an earlier one that is as close.
+    notice spans whole words, and its numbers and short name must be right: version 1 is no misspelling of version 2,
+    nor "city" of "MIT". Every exact place is reported. An inexact one is not if it overlaps a closer match, or an
+    earlier one that is as close.
 
     A null text counts as empty and has no notices. Texts of any length are searched whole. Repeated rows give the same
     result. The new columns replace those of the same name, and an empty table gives no rows.
@@ -155,14 +161,13 @@ class NoticeFinder:
 
     def _verify(self, joined: str, number: int, start: int) -> _Match | None:
         """The closest match of a notice that a seed expects at ``start``."""
-        words = self._notices[number].words
-        numbers = {word for word in words.split(" ") if word.isdigit()}
+        words, exact_words = self._notices[number].words, self._notices[number].exact_words
         for edits, pattern in enumerate(self._patterns[number]):
             # A search allows no insertion at its first character and sees nothing after its last. So the window starts
             # a character early, and ends where a word does.
             low, high = max(0, start - edits - 1), start + len(words) + edits
             high = len(joined) if high >= len(joined) else max(low, joined.rfind(" ", low, high + 1))
-            if (found := pattern.search(joined, low, high)) and numbers <= set(found[0].split(" ")):
+            if (found := pattern.search(joined, low, high)) and exact_words <= set(found[0].split(" ")):
                 return _Match(edits, *found.span(), number)
         return None
 

@@ -90,7 +90,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each document's license notices: the exact places of the base phrases, and all labels found."""
+    """Report each document's license notices: the exact places of the base phrases, all labels and all spans."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir).select("doc_id", "text"))
     based = derive(scanned, {"base": f"filter(notices, n -> n.edits = 0 AND {one_of('n.phrase', BASE_PHRASES)})"})
     digest = {
@@ -101,7 +101,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "labels": "array_join(array_sort(array_distinct(notices.label)), ',')",
         "score": "coalesce(array_max(notices.similarity), 0D)",
     }
-    return based.selectExpr("doc_id", "n_words", *named(digest))
+    return based.selectExpr("doc_id", "n_words", *named(digest), "to_json(notices) AS spans")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

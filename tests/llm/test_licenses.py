@@ -54,6 +54,10 @@ def test_odd_rows_match_brute_force(spark, tmp_path):
         ("Allrights reserved. CC0 1.0", [("all-rights-reserved", 1, "Allrights reserved"), ("cc0", 0, "CC0 1.0")]),
         ("under the MPL license", [("mpl", 0, "under the MPL license")]),
         ("Apache License, Version 1.1", []),
+        ("operates under the city license, not under the site license", []),
+        ("under the AGPL license", [("agpl", 0, "under the AGPL license")]),
+        ("under tbe EPL license", [("epl", 1, "under tbe EPL license")]),
+        ("// SPDX-License-Identifier: MIT", [("mit", 0, "SPDX-License-Identifier: MIT")]),
         ("under the old license, cc by me", []),
     ],
 )
