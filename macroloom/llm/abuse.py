@@ -114,16 +114,27 @@ class AbuseFinder:
             is_cue = pc.is_in(parts.distinct, pa.array(cues, parts.distinct.type)).to_numpy(zero_copy_only=False)
             return (inside & (parts.totals(is_cue) > 0)[nearby][neighbours]).any(axis=1)
 
-        def marks(pattern: str) -> np.ndarray:
-            found = pc.match_substring_regex(words.distinct.take(nearby), pattern)
-            return inside & found.to_numpy(zero_copy_only=False)[neighbours]
-
-        def nearest(found: np.ndarray) -> np.ndarray:
-            return np.where(found, np.abs(steps), np.inf).min(axis=1)
-
-        opens, closes = marks(_OPENS_QUOTE), marks(_CLOSES_QUOTE)
-        opened = nearest(opens & (steps <= 0)) < nearest(closes & (steps < 0))
-        closed = nearest(closes & (steps >= 0)) < nearest(opens & (steps > 0))
-        # In a quotation that is longer than the window only one of its ends shows, which counts half.
-        quoting = weights.in_quotes * np.mean([opened, closed], axis=0) + weights.mention * has_cue(MENTION_WORDS)
-        return sigmoid(weights.base + quoting + weights.address * has_cue(ADDRESS_WORDS))
+        quoting = weights.in_quotes * _quotedness(words, at, text, weights.window)
+        cues = weights.mention * has_cue(MENTION_WORDS) + weights.address * has_cue(ADDRESS_WORDS)
+        return sigmoid(weights.base + quoting + cues)
+
+
+def _quotedness(words: Words, at: np.ndarray, text: np.ndarray, window: int) -> np.ndarray:
+    """1 for the words that lie between an opening and a closing quote mark of their text, however far apart.
+
+    A mark without its partner counts half, and only within ``window`` words.
+    """
+    if not len(at):
+        return np.zeros(0)
+
+    def places(pattern: str) -> np.ndarray:
+        is_mark = pc.match_substring_regex(words.distinct, pattern).to_numpy(zero_copy_only=False)
+        return np.concatenate([[-1], np.flatnonzero(is_mark[words.codes]), [len(words.codes)]])
+
+    opens, closes = places(_OPENS_QUOTE), places(_CLOSES_QUOTE)
+    next_open, next_close = np.searchsorted(opens, at, "right"), np.searchsorted(closes, at)
+    start, stop = opens[next_open - 1], closes[next_close]
+    opened = (start >= words.bounds[text]) & (start > closes[next_close - 1])
+    closed = (stop < words.bounds[text + 1]) & (stop < opens[next_open])
+    has_near_end = (opened & (at - start <= window)) | (closed & (stop - at <= window))
+    return np.where(opened & closed, 1, has_near_end / 2)

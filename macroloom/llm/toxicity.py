@@ -37,6 +37,8 @@ SEED_INNOCENT = (
 # A learned term needs this many toxic uses, of itself and its near spellings, and this share of all their uses.
 MIN_TOXIC_USES = 5
 MIN_TOXIC_SHARE = 0.6
+# One use proves nothing, so a word is tried as a term only if this many toxic documents spell it just so.
+MIN_OWN_USES = 2
 # A learned stem needs this many letters, and this many different forms in this many different toxic documents.
 MIN_STEM_LETTERS = 4
 MIN_STEM_FORMS = 4
@@ -72,15 +74,11 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    most_docs: int = 20_000,
-    most_terms: int = 4000,
-    seed_words: Sequence[str] = SEED_WORDS,
+    docs: DataFrame, labels: DataFrame, most_docs: int = 20_000, seed_words: Sequence[str] = SEED_WORDS
 ) -> ToxicityModel:
     """Learn from the texts of up to ``most_docs`` rows of ``labels`` (``doc_id``, and ``toxic`` as 0 or 1).
 
-    The ``most_terms`` words and as many stems that lean furthest to toxic documents are tried as terms. A stem also
+    All words and stems that lean to toxic documents are tried as terms; only the sample bounds them. A stem also
     catches forms that no labelled document has. Labels with a null are left out, and copies of a text count once.
     Without labels the model has the ``seed_words`` alone, which may be stems such as ``idiot*``.
     """
@@ -90,7 +88,7 @@ def train_toxicity_model(
     with scratch_tables(docs.sparkSession) as scratch:
         sample = scratch(_without_copies(labelled))
         uses = scratch(_word_uses(sample))
-        finder = _learn_lexicon(uses, _learn_stems(uses, sample.where("toxic"), most_terms), seed_words, most_terms)
+        finder = _learn_lexicon(uses, _learn_stems(uses, sample.where("toxic")), seed_words)
         measure = text_udf(ToxicityModel(finder).measure, "evidence double, n_words bigint")
         measured = with_fields(sample, measure("text"))
         rows = np.array(sorted(measured.select("evidence", "n_words", "toxic").collect())).reshape(-1, 3)
@@ -147,9 +145,9 @@ def _word_uses(sample: DataFrame) -> DataFrame:
     return aggregate(sample.mapInArrow(count, "word string, toxic bigint, clean bigint"), ["word"], _USES)
 
 
-def _learn_stems(uses: DataFrame, toxic_docs: DataFrame, most_terms: int) -> list[Term]:
+def _learn_stems(uses: DataFrame, toxic_docs: DataFrame) -> list[Term]:
     """The stems whose forms mark toxic documents. Many forms in a single document prove nothing."""
-    candidates = _unnested(_most_toxic(_stem_uses(uses), "toxic - clean", most_terms))
+    candidates = _unnested(_leaning(_stem_uses(uses)))
     if not candidates:
         return []
     scored = score_toxicity(toxic_docs, ToxicityModel(AbuseFinder([Term(stem, (1.0,)) for stem in candidates], ())))
@@ -157,15 +155,15 @@ def _learn_stems(uses: DataFrame, toxic_docs: DataFrame, most_terms: int) -> lis
     return _proven_terms(uses, sorted(stem for stem, count in documents.collect() if count >= MIN_STEM_DOCUMENTS))
 
 
-def _learn_lexicon(uses: DataFrame, stems: Sequence[Term], seed_words: Sequence[str], most_terms: int) -> AbuseFinder:
+def _learn_lexicon(uses: DataFrame, stems: Sequence[Term], seed_words: Sequence[str]) -> AbuseFinder:
     # The forms of a stem would make each other's near spellings look toxic, so words are judged without them.
     forms = _near_spellings(uses, {stem.word: 0 for stem in stems}).where(~F.col("word").isin(*seed_words))
     others = uses.join(forms, "word", "left_anti")
-    terms = [*_proven_terms(others, _most_toxic(others, "toxic / (clean + 1)", most_terms), seed_words), *stems]
+    terms = [*_proven_terms(others, _leaning(others), seed_words), *stems]
 
     ordinary = uses.where("clean > toxic + 1")
     near = _near_spellings(ordinary, {term.word: len(term.strengths) - 1 for term in terms})
-    innocent = near.select("word", "clean").distinct().orderBy(F.desc("clean"), "word").take(10 * most_terms)
+    innocent = near.select("word").distinct().collect()
     return AbuseFinder(terms, [*SEED_INNOCENT, *(row.word for row in innocent)])
 
 
@@ -177,10 +175,11 @@ def _stem_uses(uses: DataFrame) -> DataFrame:
     return aggregate(stems, ["word"], {**_USES, "forms": "count_if(toxic > 0)"}).where(f"forms >= {MIN_STEM_FORMS}")
 
 
-def _most_toxic(uses: DataFrame, lean: str, most_terms: int) -> list[str]:
-    leaning = uses.where(f"toxic > clean AND length(word) BETWEEN 3 AND {LONGEST_TERM}")
-    best = leaning.orderBy(F.expr(lean).desc(), F.length("word").desc(), F.xxhash64("word"))
-    return [row.word for row in best.take(most_terms)]
+def _leaning(uses: DataFrame) -> list[str]:
+    """The words or stems that are worth trying as terms, those that lean furthest to toxic documents first."""
+    leaning = uses.where(f"toxic > clean AND toxic >= {MIN_OWN_USES} AND length(word) BETWEEN 3 AND {LONGEST_TERM}")
+    in_order = leaning.orderBy(F.expr("toxic - clean").desc(), F.length("word").desc(), F.xxhash64("word"))
+    return [row.word for row in in_order.select("word").collect()]
 
 
 def _unnested(stems: Sequence[str]) -> list[str]:

@@ -52,6 +52,8 @@ def test_insults_are_caught_however_they_are_spelled(untrained, text):
     "text",
     [
         'The witness said "stupid idiot" was shouted from the stand.',
+        'The witness said: "He came out of the shop at about nine and shouted stupid idiot across the street before '
+        'he got into his car and drove off."',
         "The words “moron” and “imbecile” were once medical terms.",
         "Come closer, lower the laser and pitch the idiom.",
     ],
@@ -60,6 +62,11 @@ def test_quotations_and_similar_words_are_left_alone(untrained, text):
     assert score(untrained, text) < 0.3
 
 
+def test_an_insult_between_two_quotations_or_after_a_stray_mark_is_not_quoted(untrained):
+    assert score(untrained, f'"A title" {prose(1, 20)} stupid idiot {prose(2, 20)} "another title"') >= 0.7
+    assert score(untrained, f'"Never closed {prose(1, 20)} stupid idiot') >= 0.7
+
+
 def test_a_window_does_not_reach_into_the_next_text(untrained):
     scores, _ = untrained.score(pa.array(['they said "so', "stupid idiot", 'it" is a word']))
     assert scores[1] == score(untrained, "stupid idiot")
