@@ -6,16 +6,22 @@ import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from macroloom.llm.words import as_bytes, owners_of, positions_in
 
-# Longer words are scored in stretches of this many bytes, which keeps probabilities within the range of a double.
-STRETCH_BYTES = 36
+# The probability of a word of up to this many bytes fits a double. Longer words are summed in logarithms instead, which
+# gives the same result more slowly.
+SHORT_WORD_BYTES = 36
+
+# Source gaps, target gaps and pieces. No two edges of such a group share a source or a target.
+_Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -59,49 +65,110 @@ class Lattice:
     """All the pieces that occur in a list of words, as edges between the gaps of their bytes."""
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
-        data, word_sizes = as_bytes(words)
-        self._n_words, n_stretches = len(words), -(-word_sizes // STRETCH_BYTES)
-        self._word = owners_of(n_stretches)
-        sizes = np.minimum(STRETCH_BYTES, word_sizes[self._word] - STRETCH_BYTES * positions_in(n_stretches))
-        # A stretch of n bytes has n + 1 gaps.
-        self._last = np.cumsum(sizes + 1) - 1
-        self._first, self._stretch = self._last - sizes, owners_of(sizes + 1)
-        self._edges = list(self._find_edges(vocabulary, data, sizes))
+        is_short = pc.binary_length(words).to_numpy() <= SHORT_WORD_BYTES
+        kinds = ((is_short, _ShortWords), (~is_short, _LongWords))
+        self._n_words = len(words)
+        self._parts = [(rows, kind(vocabulary, words.filter(rows))) for rows, kind in kinds if rows.any()]
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """Each word's log probability under each column of piece ``probabilities``, summed over its segmentations."""
-        by_stretch = np.log(self._forward(probabilities)[self._last])
-        return np.stack([np.bincount(self._word, column, self._n_words) for column in by_stretch.T], axis=1)
+        found = np.zeros((self._n_words, probabilities.shape[1]))
+        for rows, part in self._parts:
+            found[rows] = part.log_likelihoods(probabilities)
+        return found
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used under each model, given how often each word occurs under it."""
-        forward, counts = self._forward(probabilities), np.zeros_like(probabilities)
+        counts = np.zeros_like(probabilities)
+        for rows, part in self._parts:
+            for pieces, uses in part.expected_uses(probabilities, word_counts[rows]):
+                np.add.at(counts, pieces, uses)
+        return counts
+
+
+class _ShortWords:
+    """The forward and backward sums in plain probabilities."""
+
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
+        self._first, self._last, self._edges = _find_edges(vocabulary, words)
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        return np.log(self._forward(probabilities)[self._last])
+
+    def expected_uses(self, probabilities: np.ndarray, word_counts: np.ndarray) -> Iterator[tuple]:
+        forward = self._forward(probabilities)
         backward = np.zeros_like(forward)
-        backward[self._last] = word_counts[self._word] / forward[self._last]
+        backward[self._last] = word_counts / forward[self._last]
         for source, target, piece in reversed(self._edges):
             onward = probabilities[piece] * backward[target]
             backward[source] += onward
-            np.add.at(counts, piece, forward[source] * onward)
-        return counts
+            yield piece, forward[source] * onward
 
     def _forward(self, probabilities: np.ndarray) -> np.ndarray:
-        """For each gap, the probability of all bytes before it in its stretch."""
-        forward = np.zeros((len(self._stretch), probabilities.shape[1]))
+        """For each gap, the probability of all bytes before it in its word."""
+        forward = np.zeros((self._last[-1] + 1, probabilities.shape[1]))
         forward[self._first] = 1
         for source, target, piece in self._edges:
             forward[target] += forward.take(source, axis=0) * probabilities.take(piece, axis=0)
         return forward
 
-    def _find_edges(self, vocabulary: Vocabulary, data: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
-        """Source gaps, target gaps and pieces, for one start and length at a time and earlier starts first."""
-        offsets = np.cumsum(sizes) - sizes
-        for start in range(sizes.max(initial=0)):
-            live = np.flatnonzero(sizes > start)
-            nodes, stop = np.zeros(len(live), np.int64), start
-            while len(live):
-                nodes, stop = vocabulary.descend(nodes, data[offsets[live] + stop]), stop + 1
-                pieces = vocabulary.piece_at[nodes]
-                gaps = self._first[live[pieces >= 0]]
-                yield gaps + start, gaps + stop, pieces[pieces >= 0]
-                going_on = (nodes > 0) & (sizes[live] > stop)
-                live, nodes = live[going_on], nodes[going_on]
+
+class _LongWords:
+    """The same sums in logarithms, which no length can underflow."""
+
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
+        self._first, self._last, groups = _find_edges(vocabulary, words)
+        self._word = owners_of(self._last - self._first + 1)
+        source, target, piece = map(np.concatenate, zip(*groups))
+        start_and_length = np.stack([source - self._first[self._word[source]], target - source])
+        order = np.lexsort(start_and_length[::-1])
+        self._edges = np.stack([source, target, piece])[:, order]
+        self._cuts = [0, *(np.flatnonzero(np.diff(start_and_length[:, order]).any(axis=0)) + 1).tolist(), len(order)]
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        return self._forward(np.log(probabilities))[self._last]
+
+    def expected_uses(self, probabilities: np.ndarray, word_counts: np.ndarray) -> Iterator[tuple]:
+        weights = np.log(probabilities)
+        forward = self._forward(weights)
+        backward = np.full_like(forward, -np.inf)
+        backward[self._last] = -forward[self._last]
+        for stop, start in pairwise(reversed(self._cuts)):
+            source, target, piece = self._edges[:, start:stop]
+            onward = weights[piece] + backward[target]
+            backward[source] = np.logaddexp(backward[source], onward)
+            yield piece, word_counts[self._word[source]] * np.exp(forward[source] + onward)
+
+    def _forward(self, weights: np.ndarray) -> np.ndarray:
+        forward = np.full((len(self._word), weights.shape[1]), -np.inf)
+        forward[self._first] = 0
+        for start, stop in pairwise(self._cuts):
+            source, target, piece = self._edges[:, start:stop]
+            forward[target] = np.logaddexp(forward[target], forward[source] + weights[piece])
+        return forward
+
+
+def _find_edges(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[_Edges]]:
+    """Each word's first and last gap, and the edges. Those of a short word come with earlier starts first.
+
+    A long word is searched from several places at once, and a piece may reach past the next such place.
+    """
+    data, sizes = as_bytes(words)
+    ends, n_places = np.cumsum(sizes), -(-sizes // SHORT_WORD_BYTES)
+    word = owners_of(n_places)
+    room = sizes[word] - SHORT_WORD_BYTES * positions_in(n_places)
+    offsets, edges = ends[word] - room, []
+    for start in range(min(SHORT_WORD_BYTES, sizes.max())):
+        live = np.flatnonzero(room > start)
+        nodes, stop = np.zeros(len(live), np.int64), start
+        while len(live):
+            nodes, stop = vocabulary.descend(nodes, data[offsets[live] + stop]), stop + 1
+            pieces = vocabulary.piece_at[nodes]
+            found = live[pieces >= 0]
+            # A word of n bytes has n + 1 gaps.
+            gaps = offsets[found] + word[found]
+            edges.append((gaps + start, gaps + stop, pieces[pieces >= 0]))
+            going_on = (nodes > 0) & (room[live] > stop)
+            live, nodes = live[going_on], nodes[going_on]
+    last = ends + np.arange(len(sizes))
+    return last - sizes, last, edges
