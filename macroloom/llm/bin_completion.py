@@ -16,7 +16,7 @@ Filling = tuple[int, ...]
 _BATCH = 64
 
 
-def pack(sizes: Sequence[int], capacity: int, steps_per_item: int) -> list[Filling]:
+def pack(sizes: Sequence[int], capacity: int, steps_per_item: float) -> list[Filling]:
     """Pack items of sizes from 1 to ``capacity`` into few bins, each given by its items' sizes, largest first.
 
     The result is optimal if the search ends within its steps. Otherwise it is the best packing found, which is never
@@ -59,7 +59,7 @@ def fewest_bins(sizes: Sequence[int], capacity: int) -> int:
 class _Search:
     """A depth-first branch and bound. Sets of sizes are integers in which bit ``n`` stands for size ``n``."""
 
-    def __init__(self, sizes: Sequence[int], capacity: int, steps: int):
+    def __init__(self, sizes: Sequence[int], capacity: int, steps: float):
         self.sizes, self.capacity, self.steps = sizes, capacity, steps
         self.stock = Counter(sizes)
         self.available = sum(1 << size for size in self.stock)

@@ -21,7 +21,11 @@ from macroloom.operators.partitioning import materialize
 from macroloom.operators.reshape import aggregate
 
 SEQUENCE_TOKENS = 4096
+# Each shard gives up about one part in so many of its pieces, so those of so many shards make one shard again.
+SHARDS_PER_REPACK = 64
+
 _PLACEMENT = ("sequence_id", "offset")
+_PLACED = "place bigint, length bigint, shard bigint, sequence_id bigint, offset bigint, is_loose boolean"
 
 
 def token_pieces(
@@ -48,13 +52,14 @@ def token_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = 32_768, steps_per_piece: int = 20
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = 32_768, steps_per_piece: float = 20
 ) -> DataFrame:
     """Place pieces in as few sequences of ``capacity`` tokens as the search finds: add ``sequence_id`` and ``offset``.
 
     The pieces' lengths are dealt at random into shards of about ``shard_pieces``, so each shard has the corpus's mix
-    of lengths, and each is packed by bin completion within ``steps_per_piece`` search steps. Sharding costs about half
-    a sequence per shard. The pieces themselves are not shuffled.
+    of lengths, and each is packed by bin completion within ``steps_per_piece`` search steps; ``math.inf`` searches
+    until the shard's packing is proven optimal. The emptiest sequences of many shards are then packed again together.
+    The pieces themselves are not shuffled.
 
     Offsets are gapless from 0. Pieces of equal length are interchangeable, and repeated rows are placed separately. All
     columns are carried along, except earlier ones named like the two new ones. A ``length`` that is null or not from 1
@@ -65,11 +70,13 @@ def pack_pieces(
     pinned = PinnedRows(stored)
 
     def place(shard: pa.Table) -> pa.Table:
-        return _placements(shard.sort_by("place"), capacity, steps_per_piece)
+        return _placements(shard.sort_by("place"), capacity, steps_per_piece, shard_pieces // SHARDS_PER_REPACK)
 
     lengths = pinned.rows.selectExpr("place", "row.length", f"pmod(xxhash64(place), {n_shards}) AS shard")
-    placements = lengths.groupBy("shard").applyInArrow(place, "place bigint, sequence_id bigint, offset bigint")
-    return pinned.attach(placements).select("row.*", "verdict.*")
+    placements = materialize(lengths.groupBy("shard").applyInArrow(place, _PLACED))
+    repacked = placements.where("is_loose").groupBy("shard").applyInArrow(place, _PLACED)
+    final = placements.where("NOT is_loose").union(repacked).select("place", *_PLACEMENT)
+    return pinned.attach(final).select("row.*", "verdict.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -109,18 +116,25 @@ def _cut(
         )
 
 
-def _placements(shard: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
-    """Pack one shard. A sequence is numbered by the place of its first piece."""
+def _placements(shard: pa.Table, capacity: int, steps_per_piece: float, most_loose: int) -> pa.Table:
+    """Pack one shard into the columns of ``_PLACED``, unless it comes with a packing that is as good.
+
+    A sequence is numbered by the place of its first piece. The emptiest sequences, up to about ``most_loose`` pieces,
+    are marked ``is_loose``, and ``shard`` becomes the one in which they will meet those of other shards.
+    """
     lengths = shard["length"].to_pylist()
     if not all(length and 0 < length <= capacity for length in lengths):
         raise ValueError(f"Every piece must have from 1 to {capacity} tokens.")
+    fillings = sorted(bin_completion.pack(lengths, capacity, steps_per_piece), key=sum)
+    if "sequence_id" in shard.column_names and len(shard["sequence_id"].unique()) <= len(fillings):
+        return shard
     waiting = defaultdict(list)
     for place, length in zip(shard["place"].to_pylist(), lengths):
         waiting[length].append(place)
-    rows = []
-    for filling in bin_completion.pack(lengths, capacity, steps_per_piece):
-        sequence_id, offset = waiting[filling[0]][-1], 0
+    rows, next_shard = [], shard["shard"][0].as_py() // SHARDS_PER_REPACK
+    for filling in fillings:
+        sequence_id, offset, is_loose = waiting[filling[0]][-1], 0, len(rows) <= most_loose and sum(filling) < capacity
         for length in filling:
-            rows.append((waiting[length].pop(), sequence_id, offset))
+            rows.append((waiting[length].pop(), length, next_shard, sequence_id, offset, is_loose))
             offset += length
-    return pa.table(dict(zip(["place", *_PLACEMENT], zip(*rows))))
+    return pa.table(dict(zip(["place", "length", "shard", *_PLACEMENT, "is_loose"], zip(*rows))))

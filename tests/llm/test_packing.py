@@ -79,7 +79,7 @@ def test_every_latin_1_character_is_encoded_like_the_tokenizer():
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(1, 30), max_size=10) | st.lists(st.integers(6, 16), min_size=6, max_size=11))
 def test_bin_completion_is_optimal_given_enough_steps(sizes):
-    bins = bin_completion.pack(sizes, 30, steps_per_item=10**6)
+    bins = bin_completion.pack(sizes, 30, steps_per_item=math.inf)
     assert sorted(size for filling in bins for size in filling) == sorted(sizes)
     assert all(sum(filling) <= 30 for filling in bins)
     assert bin_completion.fewest_bins(sizes, 30) <= len(bins) == optimal_bins(sizes, 30)
@@ -116,6 +116,13 @@ def test_odd_rows_round_trip_through_several_shards(spark):
         assert (sequence.n_tokens, piece.place) == (len(sequence.ids) // 4, 7)
 
 
+def test_the_shards_leftovers_are_packed_together(spark):
+    lengths = random.Random(0).choices(range(1, 400), k=4000)
+    packed = pack_pieces(frame(spark, "length int", [(length,) for length in lengths]), 1024, shard_pieces=100)
+    # Each of the forty shards alone would waste half a sequence.
+    assert count_sequences(packed, 1024) <= math.ceil(sum(lengths) / 1024) + 5
+
+
 def test_a_piece_that_fits_no_sequence_is_refused(spark):
     with pytest.raises(Exception, match="from 1 to 8 tokens"):
         pack_pieces(frame(spark, "length bigint", [(3,), (9,)]), 8).collect()
