@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared work folder and
 read again as the next stage's documents. All stages but the last return some of their input's rows, unchanged and with
-all their columns, whatever those are named. An empty table passes through every stage as an empty table.
+all their columns, whatever those are named. An empty table passes through every stage as an empty table, and texts
+of any length are read whole. Only the two deduplications merge repeated rows: the other stages judge each on its own.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from macroloom.llm.near_dedup import drop_near_copies
 from macroloom.llm.packing import pack_pieces
 from macroloom.llm.queries import LANGUAGE_VOCABULARY, checksummed_pieces, read_corpus_table
 from macroloom.llm.tokens import tokenizer_file
-from macroloom.operators.partitioning import materialize, scratch_tables
+from macroloom.operators.partitioning import scratch_tables
 
 # Copies were just removed, so nothing is repeated. A tenth of the words is given up to level the sources.
 MIXTURE = Recipe(target_entropy=1.0, max_epochs=1.0, budget_share=0.9)
@@ -31,7 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the documents that have a ``lang``, and keep the texts that are probably in one of them.
 
     Null texts, texts without letters and texts in a script that no language was learned with go. A null ``lang`` is no
-    reason to go. If no document has one, nothing can be learned, and all texts with a letter stay.
+    reason to go. If no document has one, nothing can be learned, and all texts with a letter stay. A text that ties
+    between two languages stays.
     """
     _use_small_batches(spark)
     return keep_languages(docs, train_language_model(docs, tokenizer_file(LANGUAGE_VOCABULARY)))
@@ -76,13 +78,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` of an input folder through all stages. Tables between stages are removed at the end."""
+    """Take the ``documents`` of an input folder through all stages.
+
+    Tables between stages are removed at the end, and the session's settings are left as they were. The result reads the
+    token ids from where the last stage stored them.
+    """
     *filters, (_, last_stage) = STAGES
-    docs = read_corpus_table(spark, sf_dir)
-    with scratch_tables(spark) as scratch:
-        for _, stage in filters:
-            docs = scratch(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir))
+    docs, had_batch_size = read_corpus_table(spark, sf_dir), spark.conf.get(BATCH_SETTING, None) is not None
+    try:
+        with scratch_tables(spark) as scratch:
+            for _, stage in filters:
+                docs = scratch(stage(spark, docs, sf_dir))
+            return last_stage(spark, docs, sf_dir)
+    finally:
+        if not had_batch_size:
+            spark.conf.unset(BATCH_SETTING)
 
 
 def _use_small_batches(spark: SparkSession) -> None:
