@@ -38,7 +38,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert ids["packing"] == ids["source_mixing"] == sorted(set(ids["source_mixing"]))
 
     digests = ("doc_id", "length", "ids_crc32")
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
     assert tuples(corpus_pipeline.run(spark, str(tmp_path)), *digests) == tuples(results["packing"], *digests)
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS + CLEAN, []], ids=["odd rows", "no rows"])
@@ -46,5 +48,9 @@ def test_stages_keep_the_columns_of_their_input(spark, tmp_path, rows):
     docs = with_clashing_columns(documents(spark, rows))
     *filtered, packed = stage_results(spark, docs, tmp_path).values()
     assert all(result.dtypes == docs.dtypes for result in filtered)
+    # Texts without letters go, then copies in another case and repeated rows, then the long text's variant.
+    survivors = [[4, 5, 6, 7, 8, 9, 11, 12, 13, 13], [5, 6, 7, 8, 9, 11, 12, 13], [5, 6, 7, 8, 9, 11, 13]]
+    for result, ids in zip(filtered, survivors):
+        assert tuples(result.where("doc_id BETWEEN 1 AND 13"), "doc_id") == [(doc_id,) for doc_id in ids if rows]
     assert tuples(packed.where("piece = 0"), "doc_id") == tuples(filtered[-1], "doc_id")
     assert (packed.count() > 0) == bool(rows)
