@@ -1,13 +1,15 @@
+import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from macroloom.llm.quality import LabelModel, Rule, judge_quality, text_signals
 from macroloom.llm.queries import quality_verdicts
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, prose, with_clashing_columns, words_of
-from tests.support import table_rows, tuples
+from tests.support import frame, table_rows, tuples
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -51,6 +53,18 @@ def test_a_corpus_without_junk_is_kept_and_one_failed_rule_is_forgiven(spark):
     assert verdicts.where("doc_id = 300").first().votes.count(-1) == 1
 
 
+def test_the_posterior_is_bayes_rule_over_all_votes(spark):
+    on_good, on_bad = ((0.1, 0.2, 0.7), (0.05, 0.9, 0.05)), ((0.6, 0.3, 0.1), (0.5, 0.48, 0.02))
+    patterns = list(product([-1, 0, 1], repeat=2))
+    good, bad = (
+        [share * math.prod(chances[vote + 1] for chances, vote in zip(rules, votes)) for votes in patterns]
+        for share, rules in ((0.8, on_good), (0.2, on_bad))
+    )
+    voted = frame(spark, "votes array<int>", [(votes,) for votes in patterns])
+    found = [p_good for _, p_good in tuples(voted, "votes", LabelModel(0.8, on_good, on_bad).posterior("votes"))]
+    assert found == pytest.approx([p / (p + q) for p, q in zip(good, bad)])
+
+
 def test_accuracies_are_recovered_without_labels():
     rng, accuracies = random.Random(0), [0.95, 0.85, 0.75, 0.6, 0.9]
     truths = [1 if rng.random() < 0.7 else -1 for _ in range(20_000)]

@@ -1,5 +1,7 @@
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from macroloom.llm.queries import URL_RULES, url_verdicts
@@ -65,3 +67,26 @@ def test_empty_tables(spark):
     log_odds, verdict = tuples(judge_urls(urls, untrained), "ln(p_block / (1 - p_block))", "verdict")[0]
     assert (log_odds, verdict) == (pytest.approx(BASE_LOG_ODDS), "allow")
     assert judge_urls(urls.limit(0), untrained).collect() == []
+
+
+def plain_ngrams(url):
+    """The character n-grams of a short URL's host and path, unhashed."""
+    fields = (f".{'.'.join(re.findall('[a-z]+', part))}." for part in re.match(r"\w+://([^/]*)(.*)", url).groups())
+    sized = ((field, text, size) for field, text in enumerate(fields) for size in (3, 4, 5))
+    return Counter((field, text[at : at + size]) for field, text, size in sized for at in range(len(text) - size + 1))
+
+
+def test_the_model_equals_newtons_method_on_unhashed_ngrams(spark):
+    # Made up for the test.
+    labelled = {"http://bet-now.test/win": True, "http://best-bets.test/": True, "http://news.test/winter/7": False}
+    urls = sorted([*labelled, "http://better-news.test/win"])
+    grams = list(sum(map(plain_ngrams, urls), Counter()))
+    scored, x = (np.array([[plain_ngrams(url)[gram] for gram in grams] for url in each]) for each in (urls, labelled))
+    weights = np.zeros(len(grams))
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-BASE_LOG_ODDS - x @ weights))
+        slope = x.T @ (p - list(labelled.values())) + 0.2 * weights
+        weights -= 0.2 * np.linalg.solve(x.T * p * (1 - p) @ x + 0.2 * np.eye(len(grams)), slope)
+    trained = train_url_model(frame(spark, "url string, blocked boolean", labelled.items()))
+    found = tuples(judge_urls(frame(spark, "url string", zip(urls)), trained), "url", "p_block")
+    assert [p for _, p in found] == pytest.approx(1 / (1 + np.exp(-BASE_LOG_ODDS - scored @ weights)), abs=1e-3)
