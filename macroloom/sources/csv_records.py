@@ -50,7 +50,8 @@ def read_csv_records(
     A record ends at LF, CRLF or CR outside quotes, and empty lines are skipped. Cells come back exactly as written,
     less their quotes; an empty cell is null unless it is quoted, and so are those that a short record lacks.
     ``record_no`` counts a file's records from 1 after the header. A malformed record has its ``record_text`` and a
-    ``record_problem``: 'extra_cells', 'unclosed_quote', or 'too_long', of which only the first line is read.
+    ``record_problem``: 'extra_cells'; 'unclosed_quote', which runs up to the file's last line ends; or 'too_long', of
+    which only the first line is read.
     """
     lines = store(_judged_lines(spark, paths))
     blocks = store(_blocks(lines))

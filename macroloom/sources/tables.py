@@ -137,7 +137,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     nulls = {field.name: f"cast(NULL AS {field.dataType.simpleString()})" for field in StructType.fromDDL(schema)}
-    return spark.range(0).selectExpr(*named(nulls)).limit(0)
+    return spark.range(0).selectExpr(*named(nulls)).where("false")
 
 
 @cache

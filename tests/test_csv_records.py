@@ -23,7 +23,9 @@ def test_any_text_cut_into_blocks_gives_the_records_of_the_csv_module(spark, tmp
     files["spanning.csv"] = 'a,b\n"' + "not, a record\n" * 300 + '",after\nlast'
     expected = []
     for name, text in sorted({**files, "empty.csv": "b"}.items()):
-        header, *records = filter(None, csv.reader(io.StringIO(text.removeprefix("\N{BOM}"), newline="")))
+        # A file's last line ends are no content, not even of a quote that is never closed.
+        content = text.removeprefix("\N{BOM}").rstrip("\r\n")
+        header, *records = filter(None, csv.reader(io.StringIO(content, newline="")))
         for record_no, record in enumerate(records, start=1):
             cells = dict(zip((column.strip(" ").lower() for column in header), record))
             expected.append((len(expected) + 1, name, record_no, *(cells.get(column, "") for column in "abc")))
