@@ -61,7 +61,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: str | None =
 
     A null source is a source of its own. Null and empty texts, and null or negative counts, have no tokens and are
     drawn with their block; a source without tokens is never drawn. Rows that are equal in ``doc_id`` (null or not),
-    ``source`` and ``text`` are drawn together, as one document. An empty table gives no rows.
+    ``source`` and ``text`` are drawn together, as one document. A text of any length is counted and drawn whole,
+    never cut to fit a quota. An empty table gives no rows.
     """
     carried = [f"doc.{quoted(name)}" for name in docs.columns if name.lower() not in _DRAW]
     return _draws(docs, recipe, tokens).selectExpr(*carried, *_DRAW)

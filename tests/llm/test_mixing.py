@@ -83,3 +83,18 @@ def test_an_empty_table_and_an_impossible_budget(spark):
     assert mix_sources(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="budget"):
         Recipe(max_epochs=1, budget_share=1.5)
+
+
+def test_the_draws_equal_a_plain_walk_through_each_sources_permutations(spark):
+    docs, recipe = documents(spark, ROWS), Recipe(target_entropy=0.8, max_epochs=4, block_docs=50, seed=3)
+    blocks = " ".join(f"WHEN '{source or ''}' THEN {math.ceil(size / 50)}L" for source, size in SIZES.items())
+    doc_key, source_key = "xxhash64(doc_id, text)", "coalesce(concat('=', source), '')"
+    block = f"pmod(xxhash64(3, {doc_key}), CASE coalesce(source, '') {blocks} END)"
+    order = ("epoch", f"xxhash64(3, {source_key}, epoch, {block})", f"xxhash64(3, epoch, {doc_key})")
+    weights = weights_at(source_weights(docs, recipe).first().exponent)
+    unspent, expected = {source: round(weights[source] * sum(TOKENS.values())) for source in SIZES}, []
+    for epoch, *_, doc_id in tuples(docs.selectExpr("*", "explode(sequence(0, 4)) AS epoch"), *order, "doc_id"):
+        _, text, _, source = ROWS[doc_id]
+        unspent[source] -= len(words_of(text))
+        expected += [(doc_id, epoch)] * (unspent[source] >= 0 and text != "")
+    assert tuples(mix_sources(docs, recipe).where("text != ''"), "doc_id", "epoch") == sorted(expected)
