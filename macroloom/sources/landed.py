@@ -36,6 +36,7 @@ LAST_COLUMN = None
 RECORDS_BEFORE = "records_before"
 ORIGIN = ("file_id", "economy_id", "feed")
 _TEXT = without_byte_order_mark("file_text")
+_OPENING_LINES = 32
 
 
 @dataclass(frozen=True)
@@ -97,10 +98,6 @@ class JsonLayout:
         cells = f"transform({wanted}, element -> array({', '.join(f'element.{key}' for key in self.fields.values())}))"
         return let("body", json_object(_TEXT, f"{self.array}: array<string>"), f"if(body IS NULL, NULL, {cells})")
 
-    def has_item(self, condition: str) -> str:
-        """Whether any ``item`` meets the condition."""
-        return f"exists({self.items}, item -> {condition})"
-
 
 @dataclass(frozen=True)
 class StataLayout:
@@ -168,16 +165,26 @@ def record_dates(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
 
 
 def productive_files(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
-    """The ``ORIGIN`` of the feeds' files that have a dated record. A CSV file is parsed only up to its first."""
-    text = {feed: FEEDS[feed] for feed in feeds if not isinstance(FEEDS[feed], StataLayout)}
+    """The ``ORIGIN`` of the feeds' files that have a dated record.
+
+    The first lines of a CSV file nearly always show one. Only the files in which they don't are searched whole.
+    """
+    text = {feed: FEEDS[feed] for feed in feeds if isinstance(FEEDS[feed], CsvLayout)}
     found = [record_dates(files, [feed]).where("array_max(dates) IS NOT NULL") for feed in feeds if feed not in text]
     if text:
-        laid_out, fields = _lay_out_text(_files_of(files, text), text)
-        tests = {feed: layout.has_item(f"{fields['obs_date']} IS NOT NULL") for feed, layout in text.items()}
-        found.append(laid_out.where(_by_feed(tests)))
+        opening = {"whole_text": "file_text", "file_text": rf"substring_index(file_text, '\n', {_OPENING_LINES})"}
+        glanced = _with_has_record(derive(files.where(one_of("feed", text)), opening), text)
+        doubtful = glanced.selectExpr(*ORIGIN, "has_record AS shown", "if(has_record, NULL, whole_text) AS file_text")
+        found.append(_with_has_record(doubtful, text).where("shown OR has_record"))
     return union_all(*(part.select(*ORIGIN) for part in found))
 
 
+def _with_has_record(files: DataFrame, layouts: Mapping[str, CsvLayout]) -> DataFrame:
+    laid_out, fields = _lay_out_text(files, layouts)
+    tests = {feed: layout.has_item(f"{fields['obs_date']} IS NOT NULL") for feed, layout in layouts.items()}
+    return derive_once(laid_out, {"has_record": _by_feed(tests)})
+
+
 def _records(opened: _Opened, generator: str) -> DataFrame:
     rows = opened.files.selectExpr("*", f"{generator} AS (position, item)")
     record_no = f"{RECORDS_BEFORE if RECORDS_BEFORE in rows.columns else 0} + position + 1 AS record_no"

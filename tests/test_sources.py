@@ -89,7 +89,7 @@ def test_the_first_dated_record_tells_which_files_are_productive(spark, download
 
 
 def test_spare_feeds_are_parsed_only_for_economies_whose_main_feed_has_no_dated_record(spark, tmp_path):
-    main = {1: "junk,1\n2020-01-02,NA", 2: "junk,1"}
+    main = {1: "junk,1\n" * 100 + "2020-01-02,NA", 2: "junk,1"}
     rows = [{"economy_id": n, "feed": "ffr_csv", "file_text": f"date,DFF\n{lines}"} for n, lines in main.items()]
     rows += [{"economy_id": n, "feed": "ffr_dta", "file_bytes": stata_file(fomc=[0], FFR=[n])} for n in (2, 3)]
     rows += [{"feed": "ffr_dta", "file_bytes": b"not needed"}, {"feed": "bill_mirror", "file_text": "date\n2020-01-02"}]
