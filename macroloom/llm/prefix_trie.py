@@ -78,7 +78,7 @@ def prefix_trie(
     spark = turns.sparkSession
     with scratch_tables(spark) as scratch:
         paths = scratch(_paths(turns, conversations, tokens))
-        parts = materialize(_node_parts(paths, Skeleton(_splitters(paths, n_shards))))
+        parts = materialize(_node_parts(paths, Skeleton.of(_splitters(paths, n_shards))))
     counted = derive(parts, {"n_ends": "bigint(size(ends))"})
     finished = counted.where("NOT in_skeleton").select(*_NODE, "conv_id", "parent_conv_id", *_COUNTS)
     sums = {"conv_id": "min(conv_id)", **{name: f"sum({name})" for name in _COUNTS}}
@@ -157,15 +157,17 @@ def _splitters(paths: DataFrame, n_shards: int | None) -> list[tuple[bytes, int]
 
 
 def _node_parts(paths: DataFrame, skeleton: Skeleton) -> DataFrame:
-    shared, as_row = paths.sparkSession.sparkContext.broadcast(skeleton), attrgetter(*StructType.fromDDL(_PARTS).names)
+    # A broadcast doesn't carry classes along, and executors have no copy of this package, so it holds a plain tuple.
+    shared = paths.sparkSession.sparkContext.broadcast(tuple(skeleton))
+    as_row = attrgetter(*StructType.fromDDL(_PARTS).names)
 
     @F.arrow_udf("int")
     def shard_of(path: pa.Array, conv_id: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.shard_of, as_list(path), conv_id.to_pylist()), pa.int32())
+        return pa.array(map(Skeleton(*shared.value).shard_of, as_list(path), conv_id.to_pylist()), pa.int32())
 
     def walk(rows: Iterator[tuple]) -> Iterator[tuple]:
         shards = ((shard, (row[1:] for row in members)) for shard, members in groupby(rows, itemgetter(0)))
-        return map(as_row, chain.from_iterable(shared.value.node_parts(*shard) for shard in shards))
+        return map(as_row, chain.from_iterable(Skeleton(*shared.value).node_parts(*shard) for shard in shards))
 
     placed = paths.select(shard_of("path", "conv_id").alias("shard"), "conv_id", "path", "sizes")
     in_order = placed.repartitionById(skeleton.n_shards, "shard").sortWithinPartitions("shard", "path", "conv_id")

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from itertools import accumulate
+from typing import NamedTuple
 
 DIGEST_BYTES = 16
 ROOT_ID = bytes(DIGEST_BYTES)
@@ -42,28 +43,35 @@ class NodePart:
     waiting_children: list[NodePart] = field(default_factory=list)
 
 
-class Skeleton:
-    """The trie of the splitters' paths. Shard ``n`` starts with splitter ``n``, counting those from 1."""
+class Skeleton(NamedTuple):
+    """The trie of the splitters' paths. Shard ``n`` starts with splitter ``n``, counting those from 1.
 
-    def __init__(self, splitters: Iterable[tuple[bytes, int]]):
+    A node's owner is the shard that starts with the last splitter through it. That shard has a member of the node, and
+    a child too if there is any, so it can tell whether the node is a leaf.
+    """
+
+    splitters: list[tuple[bytes, int]]
+    owners: dict[bytes, int]
+
+    @classmethod
+    def of(cls, splitters: Iterable[tuple[bytes, int]]) -> Skeleton:
         """Each splitter is the path of a real conversation, or the start of it, with that conversation's id."""
-        self._splitters = sorted(splitters)
-        # A node belongs to the shard that starts with the last splitter through it. That shard has a member of the
-        # node, and a child too if there is any, so it can tell whether the node is a leaf.
-        self._owners = {
+        in_order = sorted(splitters)
+        owners = {
             node_id: shard
-            for path, shard in {path: shard for shard, (path, _) in enumerate(self._splitters, start=1)}.items()
+            for path, shard in {path: shard for shard, (path, _) in enumerate(in_order, start=1)}.items()
             for node_id in accumulate(_turns(path), _child_id, initial=ROOT_ID)
         }
+        return cls(in_order, owners)
 
     @property
     def n_shards(self) -> int:
         """One more than there are splitters."""
-        return len(self._splitters) + 1
+        return len(self.splitters) + 1
 
     def shard_of(self, path: bytes, conv_id: int) -> int:
         """The shard that a conversation belongs to. Copies of one conversation are divided by their ids."""
-        return bisect_right(self._splitters, (path, conv_id))
+        return bisect_right(self.splitters, (path, conv_id))
 
     def node_parts(self, shard: int, conversations: Iterable[tuple[int, bytes, Sequence[int]]]) -> Iterator[NodePart]:
         """Walk a shard's conversations (id, path, tokens of each turn) in path order, holding one open path."""
@@ -83,7 +91,7 @@ class Skeleton:
 
     def _opened(self, node_id: bytes, parent: NodePart | None, n_tokens: int, shard: int, conv_id: int) -> NodePart:
         parent_id, depth = (parent.node_id, parent.depth + 1) if parent else (None, 0)
-        in_skeleton, owns = node_id in self._owners, self._owners.get(node_id, shard) == shard
+        in_skeleton, owns = node_id in self.owners, self.owners.get(node_id, shard) == shard
         return NodePart(node_id, parent_id, depth, n_tokens, shard, in_skeleton, owns, conv_id)
 
 

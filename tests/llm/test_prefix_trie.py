@@ -36,7 +36,7 @@ def branching_conversations():
 def test_the_parts_add_up_whichever_conversations_split(words, data):
     paths = sorted(("".join(letter * DIGEST_BYTES for letter in word).encode(), n) for n, word in enumerate(words))
     cuts = data.draw(st.dictionaries(st.sampled_from(paths), st.integers(0, 5)))
-    skeleton = Skeleton((path[: depth * DIGEST_BYTES], conv_id) for (path, conv_id), depth in cuts.items())
+    skeleton = Skeleton.of((path[: depth * DIGEST_BYTES], conv_id) for (path, conv_id), depth in cuts.items())
     parts = defaultdict(list)
     for shard in range(skeleton.n_shards):
         rows = [(n, path, [1] * len(words[n])) for path, n in paths if skeleton.shard_of(path, n) == shard]
