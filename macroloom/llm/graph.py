@@ -34,7 +34,8 @@ def components_by_core(links: DataFrame, scratch: Materialize, links_per_task: i
     Most nodes then only point to others, and need no part in the star steps. Those run on the core of the nodes that
     are pointed to, which is contracted where it lies.
     """
-    links = scratch(links.toDF("node", "root"))
+    downwards = ("greatest(node, root) AS node", "least(node, root) AS root")
+    links = scratch(links.toDF("node", "root").where("node != root").selectExpr(*downwards))
     parents = aggregate(links, ["node"], {"parent": "min(root)"})
     sideways = skew_join(links, parents, ["node"]).where("root != parent").selectExpr("root AS node", "parent")
     upwards = parents.join(links.selectExpr("root AS node").distinct(), "node", "left_semi")
