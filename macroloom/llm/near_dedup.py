@@ -4,10 +4,12 @@ Documents with the same shingle set become one node. Nodes that agree in a band
 bucket's pairs are settled in two rounds that never list them all:
 
 1. Every member is compared with the bucket's first node. That is linear, and connects most of a group of copies.
-2. Where a bucket still spans several components, those are compared with each other. This finds all remaining links.
+2. Where a bucket still spans several components, those are compared with each other, as far as their rarest shingles
+   leave a link possible. This finds all remaining links.
 
-Both rounds work in tiles of bounded size, so a large bucket is spread over many tasks and nothing is capped. A tile is
-screened on registers first; only members with a likely partner fetch their text for the exact comparison.
+Both rounds work in tiles of bounded size, so a large bucket is spread over many tasks and nothing is capped. A pair
+belongs to one tile, however many buckets it shares. A tile is screened on registers first; only members with a likely
+partner fetch their text for the exact comparison.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from macroloom.llm.frames import map_groups, with_fields
 from macroloom.llm.graph import LINKS, connected_components
 from macroloom.llm.pinned import PinnedRows
+from macroloom.llm.prefix_filter import meetings, rare_prefixes
 from macroloom.llm.setsketch import SetSketch
 from macroloom.llm.shingles import Resemblance
 from macroloom.llm.words import text_udf
@@ -101,9 +104,9 @@ def _components(
 
     followers = members.where("node != leader")
     roots = connected_components(links(_leader_tiles(followers, block_seats)), scratch)
-    labelled = derive(followers.where("n_members > 2").join(roots, "node", "left"), {"label": "coalesce(root, node)"})
-    pooled = scratch(_pool_large_buckets(scratch(labelled), block_seats))
-    return connected_components(roots.union(links(_component_tiles(pooled, block_seats))), scratch)
+    labelled = scratch(derive(followers.join(roots, "node", "left"), {"label": "coalesce(root, node)"}))
+    unsettled = scratch(_in_blocks(_unsettled(labelled), block_seats))
+    return connected_components(roots.union(links(_component_tiles(unsettled, candidates, rule, scratch))), scratch)
 
 
 def _leader_tiles(followers: DataFrame, block_seats: int) -> DataFrame:
@@ -111,41 +114,37 @@ def _leader_tiles(followers: DataFrame, block_seats: int) -> DataFrame:
     tile = f"xxhash64(bucket, pmod(xxhash64(node), ceil(bucket_seats / {block_seats})))"
     pairs = aggregate(followers, ["leader", "node"], {"tile": f"min_by({tile}, band)"})
     seated = pairs.selectExpr("tile", "stack(2, leader, true, node, false) AS (node, asks)").distinct()
-    return derive(seated, {"answers": "NOT asks", "label": "node", "band": "0"})
+    return derive(seated, {"answers": "NOT asks", "label": "node"})
 
 
-def _unsettled(labelled: DataFrame, block_seats: int) -> DataFrame:
-    """The members of buckets that span several components, with the largest one and the numbers of blocks."""
-    parts = aggregate(labelled, ["bucket", "label"], {"seats": "sum(seats)"})
-    layout = {
-        "main_label": "max(struct(seats, label)).label",
-        "main_blocks": f"ceil(max(seats) / {block_seats})",
-        "other_blocks": f"ceil((sum(seats) - max(seats)) / {block_seats})",
-    }
-    return skew_join(labelled, aggregate(parts, ["bucket"], layout).where("other_blocks > 0"), ["bucket"], "inner")
+def _unsettled(labelled: DataFrame) -> DataFrame:
+    """The nodes with a bucket whose followers span several components.
 
-
-def _pool_large_buckets(labelled: DataFrame, block_seats: int) -> DataFrame:
-    """Merge the large buckets that have the same largest component.
-
-    A large group of copies fills a bucket in every band, each time with much the same members. Pooled, they are tiled
-    once instead of once per band. A pool holds all pairs of its buckets, and as band 0 it leaves none to other tiles.
+    Each has the ``leaders`` that it was compared with, and its ``crowd``: the largest component in those buckets.
     """
-    is_large = f"bucket_seats > {block_seats}"
-    pools = (f"if({is_large}, xxhash64(main_label), bucket) AS bucket", f"if({is_large}, 0, band) AS band")
-    return _unsettled(labelled, block_seats).selectExpr(*pools, "node", "label", "seats").distinct()
-
-
-def _component_tiles(labelled: DataFrame, block_seats: int) -> DataFrame:
-    """Tiles of two blocks of a bucket. Blocks of the bucket's largest component are never paired with each other."""
-    in_main, draw = "label = main_label", "xxhash64(node)"
-    blocks = {
-        "block": f"if({in_main}, other_blocks + pmod({draw}, main_blocks), pmod({draw}, other_blocks))",
-        "opposite": f"explode(sequence(0L, other_blocks + if({in_main}, 0, main_blocks) - 1))",
-    }
-    return derive(_unsettled(labelled, block_seats), blocks).selectExpr(
-        "xxhash64(bucket, least(block, opposite), greatest(block, opposite)) AS tile",
-        *("node", "block <= opposite AS asks", "block >= opposite AS answers", "label", "band"),
+    parts = aggregate(labelled.where("n_members > 2"), ["bucket", "label"], {"seats": "sum(seats)"})
+    buckets = aggregate(parts, ["bucket"], {"largest": "max(struct(seats, label))", "n_labels": "count(1)"})
+    marked = skew_join(labelled, buckets.where("n_labels > 1"), ["bucket"])
+    history = {"crowd": "max(largest).label", "leaders": "collect_set(leader)"}
+    return aggregate(marked, ["node", "label", "seats"], history).where("crowd IS NOT NULL")
+
+
+def _in_blocks(unsettled: DataFrame, block_seats: int) -> DataFrame:
+    """Give each node one ``block``. A crowd's own members fill other blocks than the nodes around it."""
+    sided, side = derive(unsettled, {"is_inside": "label = crowd"}), ["crowd", "is_inside"]
+    sizes = aggregate(sided, side, {"n_blocks": f"ceil(sum(seats) / {block_seats})"})
+    block = "xxhash64(crowd, is_inside, pmod(xxhash64(node), n_blocks)) AS block"
+    return skew_join(sided, sizes, side, "inner").selectExpr("node", "label", "leaders", block)
+
+
+def _component_tiles(unsettled: DataFrame, candidates: DataFrame, rule: Resemblance, scratch: Materialize) -> DataFrame:
+    """Tiles of two blocks, each with only those members that may have a partner in the other."""
+    texts = unsettled.join(candidates.select("node", "text"), "node")
+    sets = with_fields(texts, text_udf(rule.shingles, "shingles array<bigint>")("text"))
+    prefixes = scratch(rare_prefixes(scratch(sets.select("node", "label", "block", "shingles")), rule.percent))
+    return skew_join(meetings(prefixes, scratch), unsettled, ["node"], "inner").selectExpr(
+        "xxhash64(least(block, opposite), greatest(block, opposite)) AS tile",
+        *("node", "block <= opposite AS asks", "block >= opposite AS answers", "label", "leaders", "shingles", "reach"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -52,24 +53,30 @@ class Resemblance:
         registers = [row.tobytes() for row in self.sketch.registers(sets)]
         return [len(members) for members in sets], [xxhash.xxh3_128_digest(members) for members in sets], registers
 
+    def shingles(self, texts: pa.Array) -> tuple[list[np.ndarray]]:
+        """Each text's shingles, as signed hashes."""
+        return ([members.view(np.int64) for members in shingle_sets(texts, self.width)],)
+
     def screen(self, tile: list[dict]) -> Iterator[tuple]:
         """The members of a tile that may be linked, judging by their registers, each with its likely ``partners``.
 
-        Members that ``ask`` are compared with those that ``answer``. Pairs with the same ``label`` are connected
-        already, and pairs that share a band before the tile's ``band`` are left to that band's tile.
+        Members that ``ask`` are compared with those that ``answer`` and share a band with them. Pairs with the same
+        ``label`` are connected already. Members that come with their rare ``shingles`` must meet in one of them.
         """
         nodes, labels, sizes, asks, answers = (
             np.array([member[name] for member in tile]) for name in ("node", "label", "n_shingles", "asks", "answers")
         )
         registers = np.frombuffer(b"".join(member["registers"] for member in tile), np.uint8).reshape(len(tile), -1)
+        pairs = asks[:, None] & answers & (labels[:, None] != labels) & (~asks | (nodes[:, None] < nodes))
+        if "shingles" in tile[0]:
+            pairs &= _still_possible(tile, sizes)
         compared = []
-        for one in np.flatnonzero(asks):
-            others = np.flatnonzero(answers & (labels != labels[one]) & (~asks | (nodes > nodes[one])))
+        for one in np.flatnonzero(pairs.any(axis=1)):
+            others = np.flatnonzero(pairs[one])
             above, below = registers[one] > registers[others], registers[one] < registers[others]
             by_band = (above | below).reshape(len(others), self.sketch.bands, self.sketch.band_width)
-            fresh = by_band[:, : tile[one]["band"]].any(axis=2).all(axis=1)
             counts = np.stack([np.full(len(others), one), others, above.sum(axis=1), below.sum(axis=1)])
-            compared.append(counts[:, fresh])
+            compared.append(counts[:, ~by_band.any(axis=2).all(axis=1)])
         if not any(counts.size for counts in compared):
             return
         left, right, n_above, n_below = np.concatenate(compared, axis=1)
@@ -104,6 +111,21 @@ class Resemblance:
         return share - SCREEN_ERRORS * math.sqrt(share * (1 - share) / self.sketch.size)
 
 
+def _still_possible(tile: list[dict], sizes: np.ndarray) -> np.ndarray:
+    """The pairs that share a rare shingle, are within each other's ``reach``, and weren't leader and follower."""
+    seats, holders = {member["node"]: seat for seat, member in enumerate(tile)}, defaultdict(list)
+    for seat, member in enumerate(tile):
+        for shingle in member["shingles"]:
+            holders[shingle].append(seat)
+    possible = np.zeros((len(tile), len(tile)), bool)
+    for group in set(map(tuple, holders.values())):
+        possible[np.ix_(group, group)] = True
+    for seat, member in enumerate(tile):
+        possible[seat] &= sizes <= member["reach"]
+        possible[seat, [seats[leader] for leader in member["leaders"] if leader in seats]] = False
+    return possible & possible.T
+
+
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])

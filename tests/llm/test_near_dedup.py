@@ -4,6 +4,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from macroloom.llm import near_dedup
+from macroloom.llm.frames import map_groups
 from macroloom.llm.graph import components_by_core, connected_components
 from macroloom.llm.near_dedup import drop_near_copies, near_copies
 from macroloom.llm.queries import near_duplicate_groups
@@ -76,6 +78,47 @@ def test_large_buckets_in_small_tiles_lose_no_link(spark):
     assert tuples(near_copies(documents(spark, rows), 3, 85, block_seats=8)) == in_order(brute_force(rows, 3, 85))
 
 
+@pytest.fixture
+def verified_pairs(monkeypatch):
+    """For each pass over the buckets, the pairs of nodes that it compares on their full sets."""
+    pairs = []
+
+    def recording(df, key, work, schema):
+        if "partners" in df.columns:
+            pairs.append([frozenset(pair) for pair in df.selectExpr("node", "explode(partners)").collect()])
+        return map_groups(df, key, work, schema)
+
+    monkeypatch.setattr(near_dedup, "map_groups", recording)
+    return pairs
+
+
+def templated(*fillers):
+    """A page of 200 words that all pages share, followed by runs of words given as a name and a length."""
+    return " ".join(f"{name}.{n}" for name, length in [("menu", 200), *fillers] for n in range(length))
+
+
+def test_pages_of_one_template_take_linear_work(spark, verified_pairs):
+    n_pages, copied = 4000, range(0, 4000, 40)
+    pages = [(n, templated((n, 28))) for n in range(n_pages)]
+    copies = [(n_pages + n, templated((n, 20), (-n - 1, 8))) for n in copied]
+    found = near_copies(documents(spark, pages + copies), 3, 85)
+    assert tuples(found.where("NOT kept"), "doc_id", "component_id") == [(n_pages + n, n) for n in copied]
+    with_leaders, across_components = verified_pairs
+    assert len({*with_leaders, *across_components}) == len(with_leaders) + len(across_components)
+    assert len(with_leaders) <= SetSketch.for_similarity(0.85, near_dedup.MISS_RATE).bands * n_pages
+    assert len(across_components) <= len(copies)
+
+
+def test_templates_with_shared_passages_of_any_length_lose_no_link(spark, verified_pairs):
+    draw = random.Random(0).randrange
+    rows = [(n, templated(*((f"{kind}{draw(25)}", draw(8, 30)) for kind in "ab"), (n, draw(16)))) for n in range(300)]
+    expected = in_order(brute_force(rows, 3, 85))
+    assert 20 < sum(kept for *_, kept, _ in expected) < 280
+    assert tuples(near_copies(documents(spark, rows), 3, 85, block_seats=16)) == expected
+    with_leaders, across_components = verified_pairs
+    assert len({*with_leaders, *across_components}) == len(with_leaders) + len(across_components) > len(with_leaders)
+
+
 def test_dropping_keeps_whole_rows(spark):
     docs = with_clashing_columns(documents(spark))
     kept = drop_near_copies(docs)
