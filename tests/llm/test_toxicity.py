@@ -1,13 +1,17 @@
 """The insults here are made up for the tests."""
 
+import math
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from macroloom.llm.abuse import ADDRESS_WORDS, MENTION_WORDS, AbuseFinder, ContextWeights, Term
 from macroloom.llm.lexicon import LONGEST_ENDING, Lexicon
 from macroloom.llm.queries import toxicity_scores
-from macroloom.llm.toxicity import score_toxicity, train_toxicity_model
+from macroloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, documents, edit_distance, edited, prose, with_clashing_columns
 from tests.support import frame, table_rows, tuples
 
@@ -72,6 +76,35 @@ def test_a_window_does_not_reach_into_the_next_text(untrained):
     assert scores[1] == score(untrained, "stupid idiot")
 
 
+def plain_score(model, words, quoted):
+    """The score of bare words, given which of them stand in quotation marks, taken word by word."""
+    context, evidence = model.finder.context, 0
+    for at, word in enumerate(words):
+        distances = [(edit_distance(word, term.word), term.strengths) for term in model.finder.terms]
+        matches = [(-edits, strengths[edits]) for edits, strengths in distances if edits < len(strengths)]
+        if matches and word not in model.finder.innocent:
+            window = set(words[max(0, at - context.window) : at + context.window + 1])
+            odds = context.base + context.in_quotes * quoted[at]
+            odds += context.mention * bool(window & set(MENTION_WORDS))
+            odds += context.address * bool(window & set(ADDRESS_WORDS))
+            evidence += max(matches)[1] / (1 + math.exp(-odds))
+    features = (1, math.log1p(evidence), math.log1p(100 * evidence / max(len(words), 1)))
+    return 1 / (1 + math.exp(-math.sumprod(features, model.weights)))
+
+
+def test_scores_equal_a_plain_walk_through_every_text(spark):
+    terms = [Term("idiot", (0.9, 0.7)), Term("idiots", (0.6,)), Term("imbecile", (0.8, 0.5, 0.3))]
+    model = ToxicityModel(AbuseFinder(terms, ["idiom"], ContextWeights(window=3)), (-3.0, 1.5, 0.4))
+    spellings = "idiot idiots idiom idot imbecile imbecil imbicil you said".split() + "the rain fell on".split() * 8
+    draw, rows, expected = random.Random(0), [], []
+    for doc_id in range(200):
+        runs = [(draw.choices(spellings, k=draw.randint(1, 12)), draw.random() < 0.3) for _ in range(doc_id % 6)]
+        rows.append((doc_id, " ".join(('"{}!"' if marked else "{}.").format(" ".join(run)) for run, marked in runs)))
+        words, quoted = [word for run, _ in runs for word in run], [marked for run, marked in runs for _ in run]
+        expected.append((doc_id, pytest.approx(plain_score(model, words, quoted))))
+    assert tuples(score_toxicity(documents(spark, rows), model), "doc_id", "score") == expected
+
+
 def test_held_out_accuracy_on_the_test_tables(spark, data_root):
     folder = str(data_root / "sf0.1")
     predicted = dict(tuples(toxicity_scores(spark, folder).where("held_out"), "doc_id", "predicted"))
