@@ -11,7 +11,7 @@ from macroloom.llm.importance import fit_importance, rank_by_importance
 from macroloom.llm.jaccard_join import JoinRule, jaccard_components
 from macroloom.llm.language import identify_language, train_language_model
 from macroloom.llm.licenses import scan_licenses
-from macroloom.llm.mixing import mix_sources
+from macroloom.llm.mixing import Recipe, mix_sources
 from macroloom.llm.near_dedup import near_copies
 from macroloom.llm.packing import pack_pieces, token_pieces
 from macroloom.llm.quality import judge_quality
@@ -84,8 +84,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw as many words as the corpus has, with the sources nearly level and none read more than twice."""
-    drawn = mix_sources(read_corpus_table(spark, data_dir))
+    """Draw as many words as the corpus has, with the sources as level as reading none more than twice allows."""
+    drawn = mix_sources(read_corpus_table(spark, data_dir), Recipe(target_entropy=1.0))
     return drawn.select("doc_id", "source", "n_tokens", "epoch", "block", "position", "weight")
 
 

@@ -79,6 +79,13 @@ def test_the_test_tables_are_mixed_within_budget_and_without_python(spark, corpu
     assert not re.search("Python|Arrow|ExistingRDD", mixture._jdf.queryExecution().executedPlan().toString())
 
 
+def test_sources_that_are_nearly_level_are_levelled_too(spark, data_root):
+    draws = source_mixture(spark, str(data_root / "sf0.1")).collect()
+    weights = {draw.source: draw.weight for draw in draws}
+    assert list(weights.values()) == pytest.approx([1 / len(weights)] * len(weights))
+    assert {draw.epoch for draw in draws} == {0, 1}
+
+
 def test_an_empty_table_and_an_impossible_budget(spark):
     assert mix_sources(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="budget"):
