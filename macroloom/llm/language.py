@@ -4,15 +4,16 @@ All languages share one fixed, public vocabulary of byte pieces, and each has it
 likelihood under a language is the sum over all ways to cut it into pieces, which the forward algorithm gives. The
 probabilities are learned by expectation-maximisation, with the expectation step spread over the cluster.
 
-A background model, which likes all pieces equally, competes with the languages. Without it, a text in an unknown script
-would go with certainty to whichever language fits it least badly.
+Two background models compete with the languages. Without them, a text in an unknown language would go with certainty
+to whichever fits it least badly. One likes all pieces equally, and wins in an unknown script. The other knows only how
+frequent the best language's letters are, and wins where a text has that language's letters but not its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from macroloom.llm.frames import sample_per_label, with_fields
 from macroloom.llm.segmentation import Lattice, Vocabulary
-from macroloom.llm.words import Words, slices, text_udf, whole_text
+from macroloom.llm.words import Words, as_bytes, owners_of, slices, text_udf, whole_text
 from macroloom.operators.partitioning import scratch_tables
 from macroloom.operators.reshape import aggregate
 
@@ -35,6 +36,11 @@ SMOOTHING = 0.01
 # where most of a text is foreign to every language. Its prior odds protect texts of a word or two.
 BACKGROUND_ADVANTAGE = 10
 BACKGROUND_ODDS = 0.001
+# This share of the letters' probability is spread evenly over all bytes, for the accents of other languages.
+LETTER_SMOOTHING = 0.1
+# Pieces describe a language's own texts better than single letters do. Related languages share some of those pieces, so
+# the letters are credited with this share of the gain. Below a half, it leaves room for a text in two languages.
+LETTER_CREDIT = 0.4
 # Bounds the bytes times languages that one lattice holds probabilities for.
 LATTICE_CELLS = 1 << 21
 
@@ -51,28 +57,46 @@ class LanguageModel:
     probabilities: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Each text's most probable language and its posterior, scaled down by as much as the background beats it."""
+        """Each text's most probable language and its posterior, scaled down by as much as a background beats it."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        scored = self._forward(texts, self._with_background)
-        log_odds, background = scored[:, :-1] + self.log_priors, scored[:, -1] + np.log(BACKGROUND_ODDS)
-        familiarity = np.exp(np.minimum(log_odds.max(axis=1) - background, 0))
-        posteriors = familiarity / np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).sum(axis=1)
+        words, runs, spellings = _letter_runs(texts)
+        scored = self._forward(words, runs, spellings, self._with_background)
+        log_odds = scored[:, :-1] + self.log_priors
+        best, by_letters = log_odds.max(axis=1), self._letter_by_letter(words, runs, spellings, log_odds.argmax(axis=1))
+        doubt = np.maximum(scored[:, -1] - best, _without_repeats(by_letters - best, words))
+        familiarity = np.exp(-np.maximum(doubt + np.log(BACKGROUND_ODDS), 0))
+        posteriors = familiarity / np.exp(log_odds - best[:, None]).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         names = np.array([*self.languages, UNDETERMINED], object)
         return names[np.where(has_letter, log_odds.argmax(axis=1), -1)].tolist(), posteriors * has_letter
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row for each text and a column for each language."""
-        return self._forward(texts, self.probabilities)
+        return self._forward(*_letter_runs(texts), self.probabilities)
 
     @property
     def _with_background(self) -> np.ndarray:
         n_pieces = self.vocabulary.n_pieces
         return np.column_stack([self.probabilities, np.full(n_pieces, BACKGROUND_ADVANTAGE * SMOOTHING / n_pieces)])
 
-    def _forward(self, texts: pa.Array, probabilities: np.ndarray) -> np.ndarray:
-        words, runs, spellings = _letter_runs(texts)
+    @cached_property
+    def _letter_weights(self) -> np.ndarray:
+        uses = self.vocabulary.byte_uses(self.probabilities)
+        piece_bytes = uses.sum(axis=0)
+        weights = np.log((1 - LETTER_SMOOTHING) * uses / piece_bytes + LETTER_SMOOTHING / 256)
+        gain = (self.probabilities * np.log(self.probabilities)).sum(axis=0) - (uses * weights).sum(axis=0)
+        return weights + LETTER_CREDIT * gain / piece_bytes
+
+    def _letter_by_letter(self, words: Words, runs: Words, spellings: pa.Array, languages: np.ndarray) -> np.ndarray:
+        """Each text's log likelihood if its bytes were drawn one by one from its language, with their credit."""
+        (content, sizes), found = as_bytes(spellings), np.zeros(len(languages))
+        for language in np.unique(languages):
+            by_run = np.bincount(owners_of(sizes), self._letter_weights[content, language], len(sizes))
+            found = np.where(languages == language, words.totals(runs.totals(by_run)), found)
+        return found
+
+    def _forward(self, words: Words, runs: Words, spellings: pa.Array, probabilities: np.ndarray) -> np.ndarray:
         parts = (spellings[rows] for rows in _lattice_slices(spellings, probabilities))
         by_run = np.vstack([Lattice(self.vocabulary, part).log_likelihoods(probabilities) for part in parts])
         return words.totals(runs.totals(by_run))
@@ -106,7 +130,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score`` to a table with ``text``, without a shuffle.
 
     Only the text's letters count, lower-cased. A null text, a text without letters, and any text under a model that
-    learned no language, is ``und`` with score 0. A text in a script that no language was seen with gets the nearest
+    learned no language, is ``und`` with score 0. A text in a script or language that wasn't learned gets the nearest
     language and a score near 0. Texts of any length are scored whole. A tie goes to the language that sorts first.
     Repeated rows get the same result. The new columns replace those of the same name, and an empty table gives no rows.
     """
@@ -139,6 +163,15 @@ def _letter_runs(texts: pa.Array) -> tuple[Words, Words, pa.Array]:
     return words, runs, pc.utf8_replace_slice(runs.distinct, 0, 0, " ")
 
 
+def _without_repeats(doubt: np.ndarray, words: Words) -> np.ndarray:
+    """Scale the evidence against each text by its share of distinct words. A word said twice is no more foreign."""
+    doubt = doubt.copy()
+    for text in np.flatnonzero((doubt > 0) & (words.counts > 0)):
+        codes = words.codes[words.bounds[text] : words.bounds[text + 1]]
+        doubt[text] *= len(np.unique(codes)) / len(codes)
+    return doubt
+
+
 def _lattice_slices(spellings: pa.Array, probabilities: np.ndarray) -> Iterator[slice]:
     return slices(spellings, most_bytes=LATTICE_CELLS // probabilities.shape[1], row_bytes=1)
 

@@ -56,6 +56,16 @@ class Vocabulary:
         """The child of each node for its byte, or 0 where there is none."""
         return self._step_index.get_indexer(nodes * 256 + next_bytes) + 1
 
+    def byte_uses(self, probabilities: np.ndarray) -> np.ndarray:
+        """How often each of the 256 bytes is expected in a piece drawn from each column of ``probabilities``."""
+        uses, nodes = np.zeros((256, probabilities.shape[1])), np.flatnonzero(self.piece_at >= 0)
+        pieces = self.piece_at[nodes]
+        while len(nodes):
+            nodes, last_bytes = np.divmod(self.steps[nodes - 1], 256)
+            np.add.at(uses, last_bytes, probabilities[pieces])
+            nodes, pieces = nodes[nodes > 0], pieces[nodes > 0]
+        return uses
+
     @cached_property
     def _step_index(self) -> pd.Index:
         return pd.Index(self.steps)
