@@ -31,7 +31,7 @@ CACHED_WORDS = 100_000
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that have a ``lang``, and keep the texts that are probably in one of them.
 
-    Null texts, texts without letters and texts in a script that no language was learned with go. A null ``lang`` is no
+    Null texts, texts without letters and texts in a script or language that wasn't learned go. A null ``lang`` is no
     reason to go. If no document has one, nothing can be learned, and all texts with a letter stay. A text that ties
     between two languages stays.
     """
