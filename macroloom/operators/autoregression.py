@@ -18,9 +18,10 @@ from macroloom.operators.partitioning import partition_for_compute
 MIN_INSTRUMENT_PERIODS = 3
 
 _RESPONSE_SCHEMA = (
-    "instrument string, variable string, h int, n bigint, k int, n_instrument bigint, "
+    "status string, instrument string, variable string, h int, n bigint, k int, n_instrument bigint, "
     "response double, first_stage_f double, raw_impact double, lo double, hi double"
 )
+_NO_RESPONSE = dict.fromkeys(field.split()[0] for field in _RESPONSE_SCHEMA.split(", "))
 
 
 @dataclass(frozen=True)
@@ -85,19 +86,24 @@ def proxy_responses(
     horizon: int,
     draws: int = 0,
     confidence: float = 0.95,
+    keep_unfitted: bool = False,
 ) -> DataFrame:
     """Responses to the shock that each of the ``instruments`` picks out, scaled so that the first variable starts at 1.
 
     One row per series, ``instrument``, ``variable`` and ``h``; series that can't be fitted or identified give none.
     ``raw_impact`` is the first variable's move on a shock of one standard deviation. With ``draws``, ``lo`` and ``hi``
     are fixed-design wild-bootstrap bands (Gonçalves and Kilian 2004). The signs are seeded by the series' key, so
-    reruns and retried tasks agree.
+    reruns and retried tasks agree. With ``keep_unfitted``, a series that can't be fitted gives one row that has only
+    its ``status``, ``n`` and ``k``.
     """
     names, variables, lags = list(instruments), list(model.variables), model.lags
 
     def respond(series: Columns) -> Iterator[Columns]:
         fit = _Fit(series)
         if fit.status != "fitted":
+            if keep_unfitted:
+                row = {**_NO_RESPONSE, "status": fit.status, **dict(zip("nk", fit.regressors.shape))}
+                yield {column: np.array([value]) for column, value in row.items()}
             return
         # The first row of signs flips nothing, and so gives the estimate itself.
         signs = np.random.default_rng(series["seed"][0]).choice([-1.0, 1.0], (draws + 1, fit.rows.sum()))
@@ -105,7 +111,7 @@ def proxy_responses(
         steps = {"variable": np.tile(variables, horizon + 1), "h": np.repeat(np.arange(horizon + 1), len(variables))}
         for name, proxy in zip(names, series["instruments"][fit.rows].T):
             if found := fit.identify(proxy, signs, lags, horizon, confidence):
-                row = {"instrument": name, **steps, **found}
+                row = {"status": fit.status, "instrument": name, **steps, **found}
                 yield {column: np.broadcast_to(values, len(steps["h"])) for column, values in row.items()}
 
     seed = f"shiftrightunsigned(xxhash64({', '.join(by) or 0}), 1)"

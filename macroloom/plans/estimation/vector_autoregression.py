@@ -124,10 +124,10 @@ def configured_proxy_var(
     with scratch_tables(spark) as scratch, OutputFolder(spark, output_dir).new_version() as version:
         months = scratch(wide.select(*ECONOMY_MONTH, "zlb", *VAR_OUTCOMES, *VAR_CONTROLS, *values.values()))
         variants = stack(months, months.columns, SWITCHES, samples)
-        unfitted = fit_autoregression(variants, by, "month_no", model).where("status != 'fitted'")
+        results = scratch(proxy_responses(variants, by, "month_no", model, proxies, horizon, keep_unfitted=True))
         tables = {
-            RESPONSES: proxy_responses(variants, by, "month_no", model, proxies, horizon).drop("lo", "hi"),
-            UNFITTED_ECONOMIES: unfitted.select(*by, "status", "n", "k"),
+            RESPONSES: results.where("status = 'fitted'").drop("status", "lo", "hi"),
+            UNFITTED_ECONOMIES: results.where("status != 'fitted'").select(*by, "status", "n", "k"),
         }
         responses, _ = version.replace_all(tables)
     return responses
