@@ -62,7 +62,7 @@ def mark_suspects(hashed: DataFrame, false_alarm_bits: int) -> DataFrame:
     n_owners = max(hashed.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / FINGERPRINTS_PER_OWNER))
     fingerprint = f"shiftright(bigint(conv(left(row.text_sha256, 15), 16, 10)), {_MOST_BITS - bits}) AS fingerprint"
 
-    senders = PinnedRows(hashed, ["text_sha256"])
+    senders = PinnedRows(hashed, ["text_sha256"], checksums=False)
     send = partial(_messages, range_width=math.ceil((1 << bits) / n_owners))
     messages = senders.rows.selectExpr("place", fingerprint).mapInArrow(send, "owner bigint, place bigint, code binary")
     replies = messages.groupBy("owner").applyInArrow(_replies, "place bigint, n_rows int, bits bigint")

@@ -2,7 +2,8 @@
 
 A join of documents with a table that grows with them moves every text across the network. Here each row has a
 ``place``, its partition and its position in it. Only the narrow side is shuffled, into the same partitions and order,
-and the two are then read side by side.
+and the two are then read side by side. A place ends in a checksum of its row, so every verdict carries proof of the
+row that it was made for, whatever way it took.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from macroloom.operators.reshape import aggregate
 
 # ``monotonically_increasing_id`` keeps the position in this many low bits, and the partition above them.
 _POSITION_BITS = 33
-_PLACE = "monotonically_increasing_id() AS place"
+_MOST_CHECKSUM_BITS = 16
+_CHANGED = "The source gave other rows than in an earlier pass. Write it to a table first."
 FLAGS_PER_WORD = 64
 
 
@@ -26,38 +28,53 @@ class PinnedRows:
     Nothing is stored: every pass reads the source. So the source must give each partition the same rows every time, as
     files and deterministic plans do. ``order`` names the columns that verdicts depend on; rows are sorted by them
     within partitions. It may be empty for a plain scan, whose order is fixed anyway.
+
+    A source that changes these columns between passes fails the job. One changed row escapes notice once in 65,536
+    times (once in 1,024 at a million partitions), and several hardly ever. A table that the job wrote itself needs no
+    ``checksums``; without them, the places in a partition are consecutive.
     """
 
-    def __init__(self, df: DataFrame, order: Sequence[str] = ()):
+    def __init__(self, df: DataFrame, order: Sequence[str] = (), checksums: bool = True):
         self._spark = df.sparkSession
         self._source = df.sortWithinPartitions(*order) if order else df
         # One RDD serves all passes, because the same scan planned twice may cut its files differently.
         self._partitions = self._source._jdf.toDF().javaRDD()
         fixed = self._spark._jsparkSession.createDataFrame(self._partitions, self._source._jdf.schema())
-        self.rows = DataFrame(fixed, self._spark).selectExpr(_PLACE, "struct(*) AS row")
+        spare_bits = 63 - _POSITION_BITS - self._partitions.getNumPartitions().bit_length()
+        self._order = order
+        self._checksum_bits = min(_MOST_CHECKSUM_BITS, spare_bits) if order and checksums else 0
+        self.rows = self._placed(DataFrame(fixed, self._spark).selectExpr("struct(*) AS row"))
 
     def attach(self, verdicts: DataFrame) -> DataFrame:
         """``place``, ``row`` and the struct ``verdict``, given a table with exactly one row for each ``place``."""
-        return self._beside(self._sent_home(verdicts).drop("place"))
+        own = F.when(F.col("verdict.place") == F.col("place"), F.col("verdict").dropFields("place"))
+        return self._beside(self._sent_home(verdicts)).withColumn("verdict", own.otherwise(F.raise_error(_CHANGED)))
 
     def flagged(self, words: DataFrame) -> DataFrame:
-        """``place``, ``row`` and ``flag``, given bitmaps that cover every row once.
+        """``place``, ``row`` and ``flag``, given bitmaps that cover every row of a table without checksums once.
 
         A row of ``words`` holds in ``bits`` the flags of ``n_rows`` rows from ``place`` on, lowest bit first.
         """
+        if self._checksum_bits:
+            raise ValueError("Bitmaps have no room for checksums.")
         positions = self._sent_home(words).selectExpr("bits", "explode(sequence(0, n_rows - 1)) AS position")
         flags = positions.selectExpr("bit_get(bits, position) = 1 AS flag")
         return self._beside(flags).select("place", "row", "verdict.flag")
 
     def where(self, flags: DataFrame) -> DataFrame:
         """``place`` and ``row`` of the rows that have a true ``flag``. Every ``place`` must occur once at least."""
-        position = f"int(place % {FLAGS_PER_WORD})"
-        bits = flags.selectExpr(f"place - {position} AS place", f"{position} AS position", "flag")
-        packing = {"n_rows": "max(position) + 1", "bits": "bit_or(shiftleft(bigint(flag), position))"}
-        return self.flagged(aggregate(bits, ["place"], packing)).where("flag").drop("flag")
+        merged = aggregate(flags, ["place"], {"flag": "bool_or(flag)"})
+        return self.attach(merged).where("verdict.flag").drop("verdict")
+
+    def _placed(self, df: DataFrame) -> DataFrame:
+        place = F.monotonically_increasing_id()
+        if self._checksum_bits:
+            checksum = F.xxhash64(*(F.col("row")[name] for name in self._order))
+            place = F.shiftleft(place, self._checksum_bits) + F.pmod(checksum, F.lit(1 << self._checksum_bits))
+        return df.select(place.alias("place"), "*")
 
     def _sent_home(self, df: DataFrame) -> DataFrame:
-        partition = F.shiftright("place", _POSITION_BITS).cast("int")
+        partition = F.shiftright("place", _POSITION_BITS + self._checksum_bits).cast("int")
         return df.repartitionById(max(1, self._partitions.getNumPartitions()), partition).sortWithinPartitions("place")
 
     def _beside(self, verdicts: DataFrame) -> DataFrame:
@@ -69,4 +86,4 @@ class PinnedRows:
         encoders = self._spark._jvm.org.apache.spark.sql.Encoders
         encoder = encoders.tuple(encoders.row(self._source._jdf.schema()), encoders.row(verdicts._jdf.schema()))
         pairs = self._spark._jsparkSession.createDataset(self._partitions.zip(others).rdd(), encoder)
-        return DataFrame(pairs.toDF(), self._spark).selectExpr(_PLACE, "_1 AS row", "_2 AS verdict")
+        return self._placed(DataFrame(pairs.toDF(), self._spark).toDF("row", "verdict"))

@@ -1,5 +1,8 @@
 """Verdicts reach the right rows, which are not shuffled."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from macroloom.llm.pinned import PinnedRows
 from tests.support import settings, tuples
 
@@ -28,3 +31,26 @@ def test_places_survive_a_change_in_how_files_are_split(spark, tmp_path):
 def test_a_table_with_partitions_but_no_rows(spark):
     pinned = PinnedRows(spark.range(100).where("id * id < 0"), ["id"])
     assert pinned.where(pinned.rows.selectExpr("place", "true AS flag")).count() == 0
+
+
+@pytest.mark.parametrize("flag", ["true", "false"])
+def test_one_text_that_changes_between_passes_fails_the_job(spark, tmp_path, flag):
+    edition = tmp_path / "edition.txt"
+    edition.write_text("first")
+    text = F.udf(lambda number: edition.read_text() if number == 70 else "steady")
+    pinned = PinnedRows(spark.range(0, 100, 1, 2).withColumn("text", text("id")), ["id", "text"])
+    flags = spark.createDataFrame(pinned.rows.selectExpr("place", f"{flag} AS flag").toArrow())
+    assert pinned.where(flags).count() == (100 if flag == "true" else 0)
+
+    edition.write_text("second")
+    with pytest.raises(Exception, match="other rows than in an earlier pass"):
+        pinned.where(flags).count()
+
+
+def test_bitmaps_reach_consecutive_places_and_refuse_checksums(spark):
+    numbers = spark.range(0, 5, 1, 1)
+    words = spark.createDataFrame([(0, 3, 0b101), (3, 2, 0b10)], "place bigint, n_rows int, bits bigint")
+    flagged = PinnedRows(numbers, ["id"], checksums=False).flagged(words)
+    assert tuples(flagged.where("flag"), "row.id") == [(0,), (2,), (4,)]
+    with pytest.raises(ValueError, match="checksums"):
+        PinnedRows(numbers, ["id"]).flagged(words)
