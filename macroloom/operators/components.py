@@ -1,10 +1,11 @@
 """Principal components for many groups at once.
 
 Spark reduces each group to its means and covariances; only that small matrix goes to NumPy. The fitted model is a
-DataFrame with one row per group, and scoring is a column expression after joining it back.
+DataFrame with one row per group, and scoring is a column expression after joining it back. Each step can carry
+``flags`` along: boolean columns that end up true if they are on any row of the group, whether it is fitted or not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -25,13 +26,15 @@ _MODEL_SCHEMA = (
 )
 
 
-def moments(df: DataFrame, by: Sequence[str], columns: Sequence[str], fit: str = "true") -> DataFrame:
+def moments(
+    df: DataFrame, by: Sequence[str], columns: Sequence[str], fit: str = "true", flags: Collection[str] = ()
+) -> DataFrame:
     """One row per group and cell of the columns' covariance matrix, over the ``n`` complete rows that satisfy ``fit``.
 
     Groups without such rows stay, with ``n`` 0.
     """
     used = f"{fit} AND {all_present(columns)}"
-    rows = df.selectExpr(*by, *named({name: f"if({used}, {name}, NULL)" for name in columns}))
+    rows = df.selectExpr(*by, *flags, *named({name: f"if({used}, {name}, NULL)" for name in columns}))
     cells = {(i, j): {"x": x, "y": y} for (i, x), (j, y) in combinations_with_replacement(enumerate(columns), 2)}
     summary = {
         "n": "count(x)",
@@ -41,10 +44,10 @@ def moments(df: DataFrame, by: Sequence[str], columns: Sequence[str], fit: str =
         "x_low": "min(x)",
         "x_high": "max(x)",
     }
-    return aggregate(stack(rows, by, _CELL, cells), [*by, *_CELL], summary)
+    return aggregate(stack(rows, [*by, *flags], _CELL, cells), [*by, *_CELL], summary | _any_of(flags))
 
 
-def pool_moments(parts: DataFrame, by: Sequence[str], order: str, frame: str) -> DataFrame:
+def pool_moments(parts: DataFrame, by: Sequence[str], order: str, frame: str, flags: Collection[str] = ()) -> DataFrame:
     """Replace the :func:`moments` of each part (``order``) of a group by those of all parts in its window frame.
 
     Means are measured from those of the group's first part, which keeps the sums from cancelling.
@@ -68,10 +71,12 @@ def pool_moments(parts: DataFrame, by: Sequence[str], order: str, frame: str) ->
     }
     # Partitioning by group alone also serves the step that gathers the cells into a matrix.
     anchored = parts.repartition(*by).selectExpr("*", *named(origins))
-    return anchored.selectExpr(*by, order, *_CELL, *named(pooled))
+    return anchored.selectExpr(*by, order, *_CELL, *named(pooled | _any_of(flags, window)))
 
 
-def principal_components(fitted: DataFrame, by: Sequence[str], width: int, standardize: bool) -> DataFrame:
+def principal_components(
+    fitted: DataFrame, by: Sequence[str], width: int, standardize: bool, flags: Collection[str] = ()
+) -> DataFrame:
     """Turn the :func:`moments` of ``width`` columns into one model row per group, with the fit's size ``n``.
 
     ``center`` and ``sd`` are vectors over the columns; ``sd`` is exactly 0 for a constant one. ``scale`` divides the
@@ -97,9 +102,9 @@ def principal_components(fitted: DataFrame, by: Sequence[str], width: int, stand
         return pa.StructArray.from_arrays([to_arrow(part) for part in model.values()], list(model))
 
     cell = f"struct({', '.join(_CELL)}, x_mean, covariance, (x_low < x_high) IS TRUE AS varies)"
-    matrices = aggregate(fitted, by, {"n": "max(n)", "cells": f"sort_array(collect_list({cell}))"})
+    matrices = aggregate(fitted, by, {"n": "max(n)", "cells": f"sort_array(collect_list({cell}))", **_any_of(flags)})
     models = matrices.withColumn("model", decompose("cells.x_mean", "cells.covariance", "cells.varies"))
-    return models.selectExpr(*by, "n", "model.*")
+    return models.selectExpr(*by, "n", "model.*", *flags)
 
 
 def component_score(columns: Sequence[str], loading: str) -> str:
@@ -112,3 +117,7 @@ def oriented(loading: str, positive: Sequence[int]) -> str:
     """The loading vector with the sign under which the entries at the ``positive`` positions sum to 0 or more."""
     total = " + ".join(f"{loading}[{i}]" for i in positive)
     return f"if({total} < 0, transform({loading}, entry -> -entry), {loading})"
+
+
+def _any_of(flags: Collection[str], window: str = "") -> dict[str, str]:
+    return {name: f"bool_or({name}) {window}" for name in flags}

@@ -6,6 +6,8 @@ variants differ only in the lines that they are fitted on.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.catalog import ECONOMY, ECONOMY_EVENT, MARKET_CONTROLS
@@ -32,17 +34,19 @@ SCORE = f"try_divide({literal(SHOCK_UNIT)} * {component_score(FUTURES, 'loadings
 GUARDED_SCORE = f"if(n >= {MIN_FIT_LINES} AND array_min(sd) >= {literal(MIN_FUTURES_SD)}, {SCORE}, NULL)"
 
 
-def prepared_shock_model(prepared: DataFrame, side: DataFrame) -> DataFrame:
+def prepared_shock_model(prepared: DataFrame, side: DataFrame, flags: Mapping[str, str] | None = None) -> DataFrame:
     """Each economy's model, fitted on all complete prepared lines, superseded ones included.
 
     A line weighs as much as it has combinations of outside matches. The matches are counted, never spelled out.
+    ``flags`` names conditions; the model tells of each whether any dated line of the economy meets it.
     """
-    lines = dated_lines(prepared).selectExpr(*ECONOMY_EVENT, *named(each(finite, FUTURES)))
+    flags = flags or {}
+    lines = dated_lines(prepared).selectExpr(*ECONOMY_EVENT, *named(each(finite, FUTURES)), *named(flags))
     matched = skew_join(lines, outside_shocks(side, "count(1)"), ECONOMY_EVENT)
     weighted = derive(matched, {"weight": " * ".join(f"greatest({name}, 1)" for name in OUTSIDE_SHOCKS)})
-    parts = derive(moments(weighted, [*ECONOMY, "weight"], FUTURES), {"n": "n * weight"})
-    whole = pool_moments(parts, ECONOMY, "weight", "ROWS UNBOUNDED PRECEDING").where("is_last_part")
-    return principal_components(whole, ECONOMY, len(FUTURES), standardize=True)
+    parts = derive(moments(weighted, [*ECONOMY, "weight"], FUTURES, flags=flags), {"n": "n * weight"})
+    whole = pool_moments(parts, ECONOMY, "weight", "ROWS UNBOUNDED PRECEDING", flags).where("is_last_part")
+    return principal_components(whole, ECONOMY, len(FUTURES), standardize=True, flags=flags)
 
 
 def prepared_shock_scores(prepared: DataFrame, side: DataFrame) -> DataFrame:
