@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.functions.sql import first_match, named, one_of
 from macroloom.operators.partitioning import scratch_tables
-from macroloom.operators.reshape import derive, union_all
+from macroloom.operators.reshape import aggregate, derive, union_all
 from macroloom.registry import job
+from macroloom.sources.downloads import DOWNLOAD_NAME, IS_PART
 from macroloom.sources.landed import (
     CURVE_FEEDS,
     FEEDS,
+    ORIGIN,
     RATE_CSV_FEEDS,
     RECORDS_BEFORE,
     dated_records,
@@ -20,7 +22,7 @@ from macroloom.sources.landed import (
     record_dates,
 )
 from macroloom.sources.outputs import OutputFolder, Table
-from macroloom.sources.tables import read_as_written, read_table
+from macroloom.sources.tables import read_table
 
 CONTENT = ("file_text", "file_bytes")
 
@@ -29,13 +31,33 @@ FILES_WITHOUT_ROWS = Table("files_without_rows")
 FILE_CHECKS = Table("file_checks")
 QUARANTINE = Table("quarantine")
 
+# A file's check from those of its parts. They share its header, so they can only differ between 'ok' and 'no_rows'.
+_OVER_PARTS = {
+    "status": "if(sum(dated) > 0, 'ok', min(status))",
+    "records": "sum(records)",
+    "dated": "sum(dated)",
+    "first_date": "min(first_date)",
+    "last_date": "max(last_date)",
+    **{name: f"any_value({name}) FILTER (WHERE NOT {IS_PART})" for name in CONTENT},
+}
+
 
 def check_files(files: DataFrame) -> DataFrame:
     """One row per file with its ``status``, its counts of all and of dated records, and their date range.
 
     The status is the first that applies of 'unknown_feed', 'empty', 'unreadable', 'no_rows' and 'ok'. Files that
     aren't ok keep their content, so that setting them aside needs no second read.
+
+    Loose downloads also keep their ``DOWNLOAD_NAME``. A large one is checked part by part, and only that name tells
+    where its content is.
     """
+    if IS_PART not in files.columns:
+        return _check_rows(files, ORIGIN)
+    identity = [*ORIGIN, DOWNLOAD_NAME]
+    return aggregate(_check_rows(files, [*identity, IS_PART]), identity, _OVER_PARTS)
+
+
+def _check_rows(files: DataFrame, kept: Sequence[str]) -> DataFrame:
     known = one_of("feed", FEEDS)
     parsed = union_all(record_dates(files, FEEDS), files.where(f"NOT {known}"))
     status = first_match(
@@ -48,9 +70,7 @@ def check_files(files: DataFrame) -> DataFrame:
         otherwise="'ok'",
     )
     return derive(parsed, {"status": status}).selectExpr(
-        "file_id",
-        "economy_id",
-        "feed",
+        *kept,
         "status",
         "bigint(coalesce(array_size(dates), 0)) AS records",
         "bigint(coalesce(array_size(array_compact(dates)), 0)) AS dated",
@@ -92,8 +112,8 @@ def stata_rate_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 def landed_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every download against its feed's layout, and quarantine those that can't serve as a source."""
     with scratch_tables(spark) as scratch, OutputFolder(spark, output_dir).new_version() as version:
-        checked = scratch(check_files(read_as_written(spark, data_dir, "landed_files")))
-        tables = {FILE_CHECKS: checked.drop(*CONTENT), QUARANTINE: checked.where("status != 'ok'")}
+        checked = scratch(check_files(read_table(spark, data_dir, "landed_files")))
+        tables = {FILE_CHECKS: checked.drop(*CONTENT, DOWNLOAD_NAME), QUARANTINE: checked.where("status != 'ok'")}
         checks, _ = version.replace_all(tables)
     return checks
 
@@ -111,6 +131,6 @@ def _ingest(
     with OutputFolder(spark, output_dir).new_version() as version:
         records = version.replace(RECORDS, read(files, feeds).selectExpr(*columns))
         productive = records.select("file_id").distinct()
-        barren = files.drop(*CONTENT, RECORDS_BEFORE).join(productive, "file_id", "left_anti")
+        barren = files.drop(*CONTENT, RECORDS_BEFORE, IS_PART).join(productive, "file_id", "left_anti")
         version.replace(FILES_WITHOUT_ROWS, barren.distinct())
     return records

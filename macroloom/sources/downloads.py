@@ -12,28 +12,23 @@ from macroloom.sources.landed import CURVE_FEEDS, FEEDS, RATE_CSV_FEEDS, RECORDS
 # The column that tells loose downloads apart for good: the file's path within the folder, and its modification time.
 DOWNLOAD_NAME = "download_name"
 
-# A CSV rate file that is larger than this comes in parts of at most so many lines.
+# A CSV rate file that is larger than this comes in parts of at most so many lines, which this column marks.
 WHOLE_FILE_BYTES = 1 << 20
 PART_LINES = 4096
+IS_PART = "is_part"
 
 _SPLIT_FEEDS = (*RATE_CSV_FEEDS, *CURVE_FEEDS)
 _PART = ("file_path", "block_start", "part_no")
 
 
-def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, numbered by modification time.
-
-    Ids shift when a file lands with an older time, so jobs that remember files go by the column ``DOWNLOAD_NAME``.
-    """
-    files = spark.read.format("binaryFile").load(path)
-    return _listing(files).join(_contents(files), "file_path").drop("file_path", "length")
-
-
 def read_download_parts(spark: SparkSession, path: str) -> DataFrame:
-    """As :func:`read_downloads`, but large CSV rate files are split like any text, and come in several rows.
+    """One row per file, but large CSV rate files are split like any text, and come in several rows.
 
     Each row is a small file of its own: the header and some of the data lines, which follow ``RECORDS_BEFORE`` others.
-    So no task reads or parses the whole of such a file. One without a header or data lines gives one row without text.
+    So no task reads or parses the whole of such a file. One without a header gives one row with an empty line.
+
+    Files are numbered by modification time. Ids shift when a file lands with an older time, so jobs that remember files
+    go by the column ``DOWNLOAD_NAME``.
     """
     files = spark.read.format("binaryFile").load(path)
     listing, is_csv, is_large = _listing(files), one_of("string(feed)", _SPLIT_FEEDS), f"length > {WHOLE_FILE_BYTES}"
@@ -42,8 +37,10 @@ def read_download_parts(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.option("lineSep", "\n").text(path)
     lines = text.where(f"{is_csv} AND _metadata.file_size > {WHOLE_FILE_BYTES}")
     parts = skew_join(_parts(lines), listing.where(f"{is_csv} AND {is_large}"), ["file_path"], "right")
+    parts = derive(parts, {"file_text": r"coalesce(file_text, '\n')"})
     rows = union_all(listing.join(whole, "file_path"), partition_for_compute(parts, ["file_id", RECORDS_BEFORE]))
-    return derive(rows, {RECORDS_BEFORE: f"coalesce({RECORDS_BEFORE}, 0)"}).drop("file_path", "length")
+    placing = {RECORDS_BEFORE: f"coalesce({RECORDS_BEFORE}, 0)", IS_PART: f"({is_csv} AND {is_large}) IS TRUE"}
+    return derive(rows, placing).drop("file_path", "length")
 
 
 def _listing(files: DataFrame) -> DataFrame:
@@ -84,7 +81,7 @@ def _parts(lines: DataFrame) -> DataFrame:
     so_far = over(["file_path"], "block_start, part_no", "ROWS UNBOUNDED PRECEDING")
     counted = derive(parts.drop("lines"), {"lines_before": f"sum(n_lines) {so_far} - n_lines"})
     header = f"first(if(at > 0, struct(lines_before + at AS line_no, header AS text), NULL), true) {so_far}"
-    offsets = derive(counted, {"header": header}).where("lines_before + n_lines > header.line_no")
+    offsets = derive(counted, {"header": header}).where("lines_before + n_lines >= header.line_no")
     data_lines = "slice(lines, int(greatest(header.line_no - lines_before, 0)) + 1, size(lines))"
     return parts.select(*_PART, "lines").join(offsets, list(_PART)).selectExpr(
         "file_path",

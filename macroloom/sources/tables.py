@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from macroloom import catalog
 from macroloom.functions.sql import named
-from macroloom.sources.downloads import read_download_parts, read_downloads
+from macroloom.sources.downloads import read_download_parts
 from macroloom.sources.files import read_csv_table, read_stata_table, with_typed_dates
 from macroloom.sources.filesystem import Location
 from macroloom.sources.strictness import checked_strictly, is_strict
@@ -107,9 +107,8 @@ def read_table(
 
 
 def read_as_written(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table for jobs that check it: never strict, with dates that came as text still text, and downloads whole."""
-    ending = _ending(spark, data_dir, table)
-    return read_downloads(spark, f"{data_dir}/{table}") if ending == "" else _read(spark, data_dir, table, ending)
+    """A table for jobs that check it: never strict, and with dates that came as text still text."""
+    return _read(spark, data_dir, table, _ending(spark, data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str, optional: bool = False) -> list[DataFrame]:

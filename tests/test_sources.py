@@ -214,3 +214,29 @@ def test_a_large_download_is_parsed_by_several_tasks_with_the_same_rows(spark, t
     assert len({row[-1] for row in found if row[0] == 1}) > 1
     numbered = [tuples(numbered_records(files, CURVE_FEEDS, keep_barren_files=True)) for files in (parts, whole)]
     assert numbered[0] == numbered[1]
+
+
+def test_large_downloads_are_validated_in_parts_as_if_they_were_whole(spark, tmp_path):
+    dated = "".join(f"{DAY + datetime.timedelta(n)},1,2\n" for n in range(600))
+    undated, preamble, header = "n/a,1,2\n" * 600, "free text\n" * 255, "Date,SVENY01,SVENY02\n"
+    statuses = {
+        preamble + header + undated + dated + undated: "ok",
+        header + undated: "no_rows",
+        preamble + header: "no_rows",
+        preamble + dated: "unreadable",
+        "Date,SVENY01\n" + dated: "unreadable",
+        "\n" * 2000: "unreadable",
+        "a small error page": "unreadable",
+    }
+    folder = "landed_files/economy_id=1/feed=curve_web"
+    loose = write_files(tmp_path, {f"{folder}/{n}.csv": text for n, text in enumerate(statuses, 1)})
+    cells = add_rows(tmp_path / "cells", "landed_files", [{"feed": "curve_web", "file_text": t} for t in statuses])
+    with patch.multiple(loose_downloads, WHOLE_FILE_BYTES=1000, PART_LINES=256):
+        in_parts = tuples(landed_file_validation(spark, loose, str(tmp_path / "checks")))
+    assert in_parts == tuples(landed_file_validation(spark, cells))
+    assert [row[3] for row in in_parts] == list(statuses.values())
+    assert in_parts[0][4:] == (1800, 600, DAY, DAY + datetime.timedelta(599))
+
+    quarantine = OutputFolder(spark, tmp_path / "checks").read(QUARANTINE)
+    set_aside = tuples(quarantine, "regexp_extract(download_name, '([^/]+)@')", "file_text")
+    assert set_aside == [*((f"{n}.csv", None) for n in range(2, 7)), ("7.csv", "a small error page")]
