@@ -85,11 +85,19 @@ def text_udf(measure: Callable[..., Sequence], fields: str) -> Callable[..., Col
 
     @F.arrow_udf(result_type)
     def measure_texts(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure_slice([texts[rows] for texts in columns]) for rows in slices(*columns)])
+        results = pa.concat_arrays([measure_slice([texts[rows] for texts in columns]) for rows in slices(*columns)])
+        give_back_memory()
+        return results
 
     return lambda *columns: measure_texts(*map(whole_text, columns))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. A reused worker would keep the peaks of both Arrow's allocator and NumPy's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_text(column: str) -> Column:
     """The column as a well-formed string, empty where it is null."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
