@@ -12,7 +12,7 @@ from macroloom import catalog
 from macroloom.functions.nested import vector
 from macroloom.functions.series import calendar_value
 from macroloom.functions.sql import element_of, named, over
-from macroloom.operators.least_squares import FIT_SCHEMA, fit_samples
+from macroloom.operators.least_squares import FIT_SCHEMA, SharedControls
 from macroloom.operators.matrices import Columns, map_series
 from macroloom.operators.partitioning import partition_for_compute, spread
 from macroloom.operators.regression import confidence_band
@@ -71,14 +71,19 @@ def local_projections(
     horizon, lags, in_levels = spec.horizon, spec.outcome_lags, spec.in_levels
 
     def project(series: Columns) -> Iterator[Columns]:
-        place = (series[period] - series[period][0] + lags + 1)[:, None]
-        for outcome_no, levels in enumerate(series["levels"].T):
-            calendar = np.full(place.max() + horizon + 1, np.nan)
-            calendar[place[:, 0]] = levels
-            ahead, past = calendar[place + np.arange(horizon + 1)], calendar[place - np.arange(1, lags + 2)]
+        places = series[period] - series[period][0] + lags + 1
+        calendars = np.full((series["levels"].shape[1], places[-1] + horizon + 1), np.nan)
+        calendars[:, places] = series["levels"].T
+        rows = series["samples"].any(axis=1) & np.isfinite(series["controls"]).all(axis=1)
+        if not rows.any():
+            return
+        place, shocks, flags = places[rows, None], series["regressors"][rows], series["samples"][rows]
+        shared = SharedControls(np.hstack([np.ones(place.shape), series["controls"][rows]]))
+        later, earlier = place + np.arange(horizon + 1), place - np.arange(1, lags + 2)
+        for outcome_no, calendar in enumerate(calendars):
+            ahead, past = calendar[later], calendar[earlier]
             responses, own_lags = (ahead, past[:, :-1]) if in_levels else (ahead - past[:, :1], -np.diff(past))
-            controls = np.hstack([np.ones(place.shape), series["controls"], own_lags])
-            for fit in fit_samples(responses, series["regressors"], controls, series["samples"]):
+            for fit in shared.fit(responses, shocks, own_lags, flags):
                 yield {"outcome_no": np.full(len(fit["n"]), outcome_no), **fit}
 
     parts = {"levels": vector(outcomes.values()), "regressors": regressors, "controls": controls, "samples": samples}

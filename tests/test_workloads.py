@@ -1,10 +1,14 @@
 """How much the heavier jobs broadcast, shuffle, factor and hold in memory."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
+from macroloom.operators.least_squares import SharedControls
 from macroloom.operators.regression import fitted_values
 from macroloom.plans.estimation import gap_studies
+from tests.brute_force.regressions import ols
 from tests.support import final_plan, frame, tuples
 
 
@@ -24,3 +28,20 @@ def test_a_vector_of_responses_is_fitted_slot_by_slot(spark):
 def test_monthly_gaps_and_shocks_are_never_broadcast(spark, odd_tables):
     joins = steps(gap_studies.gap_shock_split(spark, odd_tables), "BroadcastHashJoin")
     assert not [join for join in joins if "month_no" in join]
+
+
+def test_wide_controls_are_factored_once_and_missing_periods_cost_small_systems():
+    random = np.random.default_rng(0)
+    controls, shock = np.column_stack([np.ones(120), random.normal(size=(120, 40))]), random.normal(size=(120, 1))
+    shared, factored, inverted = SharedControls(controls), [], []
+    for _ in range(3):
+        own = np.column_stack([random.normal(size=120), controls[:, 1] - controls[:, 2]])
+        responses = np.where(np.eye(120, 25, dtype=bool), np.nan, random.normal(size=(120, 25)))
+        with patch("numpy.linalg.svd", wraps=np.linalg.svd) as svd:
+            with patch("numpy.linalg.inv", wraps=np.linalg.inv) as inv:
+                [fits] = shared.fit(responses, shock, own, np.ones((120, 1), bool))
+        factored += (call.args[0].shape[-1] for call in svd.call_args_list)
+        inverted += (call.args[0].shape[-1] for call in inv.call_args_list)
+        fit = ols(np.column_stack([responses[:, 0], shock, controls[:, 1:], own])[1:].tolist())
+        assert [fits[name][0] for name in ("k", "beta", "se")] == pytest.approx([43, fit.beta[1], fit.se[1]])
+    assert (factored, inverted) == ([41, 2, 2, 2], [1, 1, 1])
