@@ -45,3 +45,9 @@ def test_wide_controls_are_factored_once_and_missing_periods_cost_small_systems(
         fit = ols(np.column_stack([responses[:, 0], shock, controls[:, 1:], own])[1:].tolist())
         assert [fits[name][0] for name in ("k", "beta", "se")] == pytest.approx([43, fit.beta[1], fit.se[1]])
     assert (factored, inverted) == ([41, 2, 2, 2], [1, 1, 1])
+
+
+def test_decomposed_responses_are_not_shuffled_or_sorted_after_their_fit(spark, odd_tables):
+    plan = final_plan(gap_studies.gap_response_decomposition(spark, odd_tables, horizon=1))
+    after_fit, found, _ = plan.partition("FlatMapGroupsInArrow")
+    assert found and "Exchange" not in after_fit and "Sort" not in after_fit
