@@ -8,7 +8,9 @@ import pytest
 from macroloom.operators.least_squares import SharedControls
 from macroloom.operators.regression import fitted_values
 from macroloom.plans.estimation import gap_studies
+from macroloom.sources import stata
 from tests.brute_force.regressions import ols
+from tests.made_up import stata_file
 from tests.support import final_plan, frame, tuples
 
 
@@ -51,3 +53,12 @@ def test_decomposed_responses_are_not_shuffled_or_sorted_after_their_fit(spark,
     plan = final_plan(gap_studies.gap_response_decomposition(spark, odd_tables, horizon=1))
     after_fit, found, _ = plan.partition("FlatMapGroupsInArrow")
     assert found and "Exchange" not in after_fit and "Sort" not in after_fit
+
+
+def test_stata_files_are_decoded_in_chunks_of_bounded_size():
+    # Made-up files; the last two are damaged and absent on purpose.
+    files = [stata_file(fomc=[1.0] * 5000, FFR=[None, 2.5] * 2500)] * 60 + [b"junk", None]
+    chunks = list(stata.decoded_chunks(files, ["fomc", "FFR"]))
+    assert max(chunk.nbytes for chunk in chunks) < 2 * stata.CHUNK_BYTES < sum(chunk.nbytes for chunk in chunks)
+    decoded = [file for chunk in chunks for file in chunk]
+    assert [file.as_py() for file in decoded[59:]] == [[[1.0, None], [1.0, 2.5]] * 2500, None, None]
