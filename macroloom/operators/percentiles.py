@@ -1,9 +1,12 @@
 """Exact percentile bands for groups of any size.
 
-The input is read once and reduced to a count per group and value. Those are summed up in a sketch with logarithmic
+The values are read once and reduced to a count per group and value. Those are summed up in a sketch with logarithmic
 ranges, like DDSketch (Masson et al. 2019), in which each range also keeps its least and greatest value. Running totals
 over the sketch bracket every wanted rank by one range. A rank at either end of its range, or among equal values, is
 known then. The others are selected among the counts of their range alone, so no task sees all values of a group.
+
+Only heavy groups need that, and a count over the key columns finds them beforehand. Any other group is one range. Its
+rows are brought together while they are still wide, and it adds a single row to the sketch.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from macroloom.functions.sql import all_present, element_of, first_match, literal, named, over
+from macroloom.operators.partitioning import is_heavy_key, partition_for_compute
 from macroloom.operators.reshape import Label, aggregate, derive, stack
 
 BAND = {"p5": 0.05, "p50": 0.5, "p95": 0.95}
@@ -68,7 +72,7 @@ def percentile_bands(
 def _value_counts(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure], marked_only: bool) -> DataFrame:
     """How many ``times`` each group has each ``value``, which is null for cells that are absent or outside the band.
 
-    ``marked`` is null for absent cells.
+    ``marked`` is null for absent cells. A heavy group is counted in the slices that it came in, so its values repeat.
     """
     cells = {
         number: {
@@ -77,9 +81,14 @@ def _value_counts(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure
         }
         for number, measure in enumerate(measures)
     }
-    long = stack(df, keys, ["measure_no"], cells).where(all_present([*keys, "measure_no"]))
-    counts = aggregate(long, long.columns, {"times": "count(1)"})
-    return derive(counts, {"value_range": _RANGE, _GROUP_HASH: f"xxhash64({', '.join([*keys, 'measure_no'])})"})
+    is_heavy, piece = is_heavy_key(df, keys), [*keys, "slice_no"]
+    sliced = derive(df, {"slice_no": f"if({is_heavy}, spark_partition_id(), 0)"})
+    # Sorted, a group's counts stay side by side in the next shuffle, where their keys then compress to little.
+    wide = partition_for_compute(sliced, piece).sortWithinPartitions(*piece)
+    long = stack(wide, piece, ["measure_no"], cells).where(all_present([*keys, "measure_no"]))
+    counts = aggregate(long, long.columns, {"times": "count(1)"}).drop("slice_no")
+    group_hash = f"xxhash64({', '.join([*keys, 'measure_no'])})"
+    return derive(counts, {"value_range": f"if({is_heavy}, {_RANGE}, 0L)", _GROUP_HASH: group_hash})
 
 
 def _sketch(counts: DataFrame, group: Sequence[str]) -> DataFrame:

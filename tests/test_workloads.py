@@ -5,13 +5,15 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
+from macroloom.operators import percentiles
 from macroloom.operators.least_squares import SharedControls
+from macroloom.operators.partitioning import HEAVY_KEY_SETTING
 from macroloom.operators.regression import fitted_values
 from macroloom.plans.estimation import gap_studies
 from macroloom.sources import stata
 from tests.brute_force.regressions import ols
 from tests.made_up import stata_file
-from tests.support import final_plan, frame, tuples
+from tests.support import final_plan, frame, settings, tuples
 
 
 def steps(df, name):
@@ -62,3 +64,15 @@ def test_stata_files_are_decoded_in_chunks_of_bounded_size():
     assert max(chunk.nbytes for chunk in chunks) < 2 * stata.CHUNK_BYTES < sum(chunk.nbytes for chunk in chunks)
     decoded = [file for chunk in chunks for file in chunk]
     assert [file.as_py() for file in decoded[59:]] == [[[1.0, None], [1.0, 2.5]] * 2500, None, None]
+
+
+def test_only_heavy_groups_are_cut_into_value_ranges(spark):
+    rows = spark.range(0, 3000, numPartitions=4).selectExpr("least(id DIV 40, 2) AS key", "hash(id % 900) / 1e10 AS v")
+    with settings(spark, {HEAVY_KEY_SETTING: 100}):
+        with patch.object(percentiles, "_brackets", wraps=percentiles._brackets) as brackets:
+            bands = percentiles.percentile_bands(rows, ["key"], ["measure"], {"v": percentiles.Measure("v")})
+    ranges = dict(brackets.call_args.args[0].groupBy("key").count().collect())
+    assert ranges[0] == ranges[1] == 1 and ranges[2] > 100
+    groups = rows.toArrow().to_pandas().groupby("key")["v"]
+    expected = [(key, len(values), *np.percentile(values, [5, 50, 95])) for key, values in groups]
+    assert tuples(bands, "key", "n", "p5", "p50", "p95") == [pytest.approx(row, abs=1e-12) for row in expected]
