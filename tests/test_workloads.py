@@ -10,7 +10,9 @@ from macroloom.operators.least_squares import SharedControls
 from macroloom.operators.partitioning import HEAVY_KEY_SETTING
 from macroloom.operators.regression import fitted_values
 from macroloom.plans.estimation import gap_studies
+from macroloom.plans.rates.daily import aligned_rates
 from macroloom.sources import stata
+from macroloom.sources.tables import read_table
 from tests.brute_force.regressions import ols
 from tests.made_up import stata_file
 from tests.support import final_plan, frame, settings, tuples
@@ -76,3 +78,9 @@ def test_only_heavy_groups_are_cut_into_value_ranges(spark):
     groups = rows.toArrow().to_pandas().groupby("key")["v"]
     expected = [(key, len(values), *np.percentile(values, [5, 50, 95])) for key, values in groups]
     assert tuples(bands, "key", "n", "p5", "p50", "p95") == [pytest.approx(row, abs=1e-12) for row in expected]
+
+
+def test_rate_records_are_shuffled_before_they_are_widened_to_days(spark, odd_tables):
+    plan = final_plan(aligned_rates(read_table(spark, odd_tables, "landed_files")))
+    between_aggregates = plan[plan.index("max_by") : plan.index("partial_max_by")]
+    assert "HashAggregate" in between_aggregates and "Exchange" not in between_aggregates
