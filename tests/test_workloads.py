@@ -11,6 +11,7 @@ from macroloom.operators.partitioning import HEAVY_KEY_SETTING
 from macroloom.operators.regression import fitted_values
 from macroloom.plans.estimation import gap_studies
 from macroloom.plans.rates.daily import aligned_rates
+from macroloom.plans.snapshots import responses as response_snapshot
 from macroloom.sources import stata
 from macroloom.sources.tables import read_table
 from tests.brute_force.regressions import ols
@@ -84,3 +85,10 @@ def test_rate_records_are_shuffled_before_they_are_widened_to_days(spark, odd_ta
     plan = final_plan(aligned_rates(read_table(spark, odd_tables, "landed_files")))
     between_aggregates = plan[plan.index("max_by") : plan.index("partial_max_by")]
     assert "HashAggregate" in between_aggregates and "Exchange" not in between_aggregates
+
+
+def test_the_catalogue_does_not_parse_the_published_days(spark, odd_tables):
+    with patch.object(response_snapshot, "coverage", wraps=response_snapshot.coverage) as coverage:
+        response_snapshot.snapshot_catalogue_publish(spark, odd_tables)
+    files = coverage.call_args.args[1][response_snapshot.DAILY.name].inputFiles()
+    assert files and all(name.endswith(".parquet") for name in files)
