@@ -11,8 +11,10 @@ from macroloom.operators.partitioning import HEAVY_KEY_SETTING
 from macroloom.operators.regression import fitted_values
 from macroloom.plans.estimation import gap_studies
 from macroloom.plans.rates.daily import aligned_rates
+from macroloom.plans.snapshots import publishing
 from macroloom.plans.snapshots import responses as response_snapshot
 from macroloom.sources import stata
+from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.sources.tables import read_table
 from tests.brute_force.regressions import ols
 from tests.made_up import stata_file
@@ -92,3 +94,23 @@ def test_the_catalogue_does_not_parse_the_published_days(spark, odd_tables):
         response_snapshot.snapshot_catalogue_publish(spark, odd_tables)
     files = coverage.call_args.args[1][response_snapshot.DAILY.name].inputFiles()
     assert files and all(name.endswith(".parquet") for name in files)
+
+
+def test_a_refresh_parses_only_the_records_whose_lines_differ(spark, tmp_path):
+    table, schema = Table("records", "json"), "economy_id bigint, id int, x double"
+    datasets = [publishing.Dataset("records", table, "id")]
+    snapshot = publishing.Snapshot([], [], datasets, dict, lambda edition, rows: edition.replace(table, rows["all"]))
+    kept = [(1, number, 1.0) for number in range(10, 50)]
+    old, new = [(1, 1, 1.0), (1, 2, 1.0), (1, 3, None)], [(1, 1, 1.0 + 1e-12), (1, 2, None), (1, 4, None)]
+    output = snapshot.publish({"all": frame(spark, schema, kept + old)}, OutputFolder(spark, tmp_path))
+    compare, compared = publishing.changed_records, []
+
+    def counting(old, new, keys):
+        compared.extend([old.count(), new.count()])
+        return compare(old, new, keys)
+
+    with patch.object(publishing, "changed_records", counting):
+        snapshot.publish({"all": frame(spark, schema, kept + new)}, output, with_changes=True)
+    changes = tuples(output.read(publishing.CHANGES), "record_key", "change", "changed_columns")
+    assert changes == [("2", "changed", ["x"]), ("3", "removed", []), ("4", "added", [])]
+    assert compared == [3, 3]
