@@ -11,6 +11,7 @@ from macroloom.operators.partitioning import HEAVY_KEY_SETTING
 from macroloom.operators.regression import fitted_values
 from macroloom.plans.estimation import gap_studies
 from macroloom.plans.rates.daily import aligned_rates
+from macroloom.plans.revisions.term_structure import revision_bands_all_respondents
 from macroloom.plans.snapshots import publishing
 from macroloom.plans.snapshots import responses as response_snapshot
 from macroloom.sources import stata
@@ -18,7 +19,7 @@ from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.sources.tables import read_table
 from tests.brute_force.regressions import ols
 from tests.made_up import stata_file
-from tests.support import final_plan, frame, settings, tuples
+from tests.support import add_rows, final_plan, frame, settings, tuples
 
 
 def steps(df, name):
@@ -114,3 +115,11 @@ def test_a_refresh_parses_only_the_records_whose_lines_differ(spark, tmp_path):
     changes = tuples(output.read(publishing.CHANGES), "record_key", "change", "changed_columns")
     assert changes == [("2", "changed", ["x"]), ("3", "removed", []), ("4", "added", [])]
     assert compared == [3, 3]
+
+
+def test_responses_are_counted_without_a_shuffle_of_their_single_cells(spark, tmp_path):
+    rows = [{"survey_year": 2020, "survey_quarter": 1, "rcpi_1": cell} for cell in ("0", "0", "1", "2")]
+    bands = revision_bands_all_respondents(spark, add_rows(tmp_path, "survey_responses", rows))
+    exchanges = [step.partition("hashpartitioning")[2] for step in steps(bands, "Exchange hashpartitioning")]
+    assert exchanges and not [exchange for exchange in exchanges if "marked#" in exchange]
+    assert [row[5:] for row in bands.collect() if row.total] == [pytest.approx((4, 50, 0, 0.5, 1.85))]
