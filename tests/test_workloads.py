@@ -15,6 +15,7 @@ from macroloom.plans.revisions.term_structure import revision_bands_all_responde
 from macroloom.plans.snapshots import publishing
 from macroloom.plans.snapshots import responses as response_snapshot
 from macroloom.sources import stata
+from macroloom.sources.landed import dated_records
 from macroloom.sources.outputs import OutputFolder, Table
 from macroloom.sources.tables import read_table
 from tests.brute_force.regressions import ols
@@ -123,3 +124,12 @@ def test_responses_are_counted_without_a_shuffle_of_their_single_cells(spark, tm
     exchanges = [step.partition("hashpartitioning")[2] for step in steps(bands, "Exchange hashpartitioning")]
     assert exchanges and not [exchange for exchange in exchanges if "marked#" in exchange]
     assert [row[5:] for row in bands.collect() if row.total] == [pytest.approx((4, 50, 0, 0.5, 1.85))]
+
+
+def test_rates_stay_with_their_stata_file_across_chunks(spark):
+    # Made-up files; every third is damaged on purpose.
+    rows = [(n, 1, "ffr_dta", stata_file(fomc=[1.0], FFR=[float(n)]) if n % 3 else b"junk") for n in range(10)]
+    files = frame(spark, "file_id bigint, economy_id bigint, feed string, file_bytes binary", rows).coalesce(1)
+    with patch.object(stata, "CHUNK_BYTES", 3000):
+        records = dated_records(files, ["ffr_dta"])
+    assert tuples(records, "file_id", "rate") == [(n, n) for n in range(10) if n % 3]
