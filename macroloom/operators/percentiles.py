@@ -1,32 +1,39 @@
 """Exact percentile bands for groups of any size.
 
-The values are read once and reduced to a count per group and value. Those are summed up in a sketch with logarithmic
-ranges, like DDSketch (Masson et al. 2019), in which each range also keeps its least and greatest value. Running totals
-over the sketch bracket every wanted rank by one range. A rank at either end of its range, or among equal values, is
-known then. The others are selected among the counts of their range alone, so no task sees all values of a group.
-
-Only heavy groups need that, and a count over the key columns finds them beforehand. Any other group is one range. Its
-rows are brought together while they are still wide, and it adds a single row to the sketch.
+The values are read once. A group's rows are brought together while they are still wide, in tasks that are sized by
+their number of cells, and its bands are settled right there. Only the finished bands move on.
+
+Heavy groups, which a count over the key columns finds beforehand, are sliced and reduced to a count per value.
+Those are summed up in a sketch with logarithmic ranges, like DDSketch (Masson et al. 2019), in which each range also
+keeps its least and greatest value. Running totals over the sketch bracket every wanted rank by one range. A rank at
+either end of its range, or among equal values, is known then. The others are selected among the counts of their range
+alone, so no task sees all values of a heavy group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from macroloom.functions.sql import all_present, element_of, first_match, literal, named, over
-from macroloom.operators.partitioning import is_heavy_key, partition_for_compute
-from macroloom.operators.reshape import Label, aggregate, derive, stack
+from macroloom.operators.partitioning import heavy_key_rows, key_census, partition_for_compute
+from macroloom.operators.reshape import Label, aggregate, derive, stack, union_all
 
 BAND = {"p5": 0.05, "p50": 0.5, "p95": 0.95}
 MIN_BAND_VALUES = 2
 
+# There is a task for every so many cells, few enough to be sorted in memory.
+TASK_CELLS = 2_000_000
+
 # Value ranges are 0.001 wide near zero, and a tenth of a percent wide far from it.
 _RANGE = "coalesce(floor(1000 * signum(value) * log1p(abs(value))), 0L)"
-# Spark sorts fastest by a first column that rarely ties, which a group's first key does all the time.
-_GROUP_HASH = "group_hash"
+_POSITIONS = {name: f"({literal(share)} * (band_size - 1))" for name, share in BAND.items()}
+_RANKS = {f"{edge}_{name}": f"{edge}({at})" for name, at in _POSITIONS.items() for edge in ("floor", "ceil")}
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
@@ -49,31 +56,55 @@ def percentile_bands(
     The keys of ``measures`` fill the ``labels`` columns. ``total`` counts a measure's values and ``n`` the marked
     ones. The band covers the marked values, or all of them without ``marked_only``, and is null below two values.
     """
-    group, size = [_GROUP_HASH, *keys, "measure_no"], "n" if marked_only else "total"
-    positions = {name: f"({literal(share)} * ({size} - 1))" for name, share in BAND.items()}
-    ranks = {f"{edge}_{name}": f"{edge}({at})" for name, at in positions.items() for edge in ("floor", "ceil")}
-    # The sketch and the join both read this one shuffle.
-    counts = _value_counts(df, keys, list(measures.values()), marked_only).repartition(*group, "value_range")
-    counts = derive(counts, {"weight": f"if({'marked' if marked_only else 'marked IS NOT NULL'}, times, 0)"})
-
-    # Spark's estimate overlooks that every input row became several cells, and would broadcast the counts.
-    brackets = _brackets(_sketch(counts, group), group, ranks)
-    inside = brackets.hint("shuffle_hash").join(counts, [*group, "value_range"], "left")
-    in_order = over([*group, "value_range"], "value", "ROWS UNBOUNDED PRECEDING")
-    ranked = derive(inside, {"next_rank": f"first_rank + sum(weight) {in_order}"})
-    values = {name: f"coalesce(min({name}), min(if(next_rank > {rank}, value, NULL)))" for name, rank in ranks.items()}
-    percentiles = {name: _interpolated(name, at, size) for name, at in positions.items()}
+    group = [*keys, "measure_no"]
+    tallies = _shuffled_once(_tallies(df, keys, list(measures.values()), marked_only), group)
+    settled = derive(tallies.where("NOT is_cut"), {name: f"numbers[{slot}]" for slot, name in enumerate(BAND)})
+    bands = union_all(*(part.select(*group, "total", "n", *BAND) for part in (settled, _searched(tallies, group))))
     names = zip(*(label if isinstance(label, tuple) else (label,) for label in measures))
     labelling = named({label: element_of(each, "measure_no") for label, each in zip(labels, names)})
-    selected = aggregate(ranked, [*group, "total", "n"], values)
-    return selected.selectExpr(*keys, *labelling, "total", "n", *named(percentiles))
+    return bands.selectExpr(*keys, *labelling, "total", "n", *BAND)
 
 
-def _value_counts(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure], marked_only: bool) -> DataFrame:
-    """How many ``times`` each group has each ``value``, which is null for cells that are absent or outside the band.
+def _tallies(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure], marked_only: bool) -> DataFrame:
+    """An ordinary group's one row per measure, without a ``value_range`` and with its band as ``numbers``.
 
-    ``marked`` is null for absent cells. A heavy group is counted in the slices that it came in, so its values repeat.
+    A heavy group has a row per slice and value instead. That value is its only number, and is null for cells that are
+    absent or outside the band. ``weight`` counts a row's cells that belong to the band.
     """
+    wide, piece = _in_pieces(df, keys, measures), [*keys, "slice_no"]
+    cells = _cells(wide, piece, measures, marked_only).where(all_present([*keys, "measure_no"]))
+
+    # Spark sorts fastest by a first column that rarely ties, which a group's first key does all the time. This one also
+    # keeps a group's measures side by side, so that their keys compress well in the next shuffle.
+    series = ["sort_key", *piece, "measure_no"]
+    keyed = derive(cells, {"sort_key": f"xxhash64({', '.join(piece)}) ^ measure_no"})
+    places = {
+        "place": f"row_number() {over(series, 'value NULLS LAST')} - 1",
+        "band_size": f"count(value) {over(series, 'value NULLS LAST', _WHOLE)}",
+    }
+    ranked = derive(keyed, {**places, "heavy_value": "if(slice_no < 0, NULL, value)"})
+    counts = {"total": "count(marked)", "n": "count_if(marked)", "weight": "count(value)"}
+    values = {name: f"min(if(place = {rank}, value, NULL))" for name, rank in _RANKS.items()}
+    reduced = aggregate(ranked, [*series, "band_size", "heavy_value"], counts | values)
+    kept = {
+        "value_range": f"if(slice_no < 0, NULL, {_RANGE})",
+        "numbers": f"if(slice_no < 0, array({', '.join(map(_interpolated, BAND))}), array(value))",
+    }
+    return derive(reduced, {"value": "heavy_value"}).selectExpr(*keys, "measure_no", *counts, *named(kept))
+
+
+def _in_pieces(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """The rows shuffled by key and ``slice_no``, which is -1 for an ordinary group."""
+    census, task_rows = key_census(df, keys), TASK_CELLS / len(measures)
+    slices = census.largest // min(math.ceil(task_rows), heavy_key_rows(df.sparkSession)) + 1
+    # The number of the partition that a row came in spreads even rows that are all alike.
+    salt = f"xxhash64(spark_partition_id(), {', '.join(measure.value for measure in measures)})"
+    sliced = derive(df, {"slice_no": f"if({census.is_heavy}, int(pmod({salt}, {slices})), -1)"})
+    return partition_for_compute(sliced, [*keys, "slice_no"], math.ceil(census.rows / task_rows))
+
+
+def _cells(wide: DataFrame, piece: Sequence[str], measures: Sequence[Measure], marked_only: bool) -> DataFrame:
+    """One row per filled cell. A piece's first row also keeps its absent cells, with a null for ``marked``."""
     cells = {
         number: {
             "value": f"if({measure.marked}, {measure.value}, NULL)" if marked_only else measure.value,
@@ -81,35 +112,55 @@ def _value_counts(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure
         }
         for number, measure in enumerate(measures)
     }
-    is_heavy, piece = is_heavy_key(df, keys), [*keys, "slice_no"]
-    sliced = derive(df, {"slice_no": f"if({is_heavy}, spark_partition_id(), 0)"})
-    # Sorted, a group's counts stay side by side in the next shuffle, where their keys then compress to little.
-    wide = partition_for_compute(sliced, piece).sortWithinPartitions(*piece)
-    long = stack(wide, piece, ["measure_no"], cells).where(all_present([*keys, "measure_no"]))
-    counts = aggregate(long, long.columns, {"times": "count(1)"}).drop("slice_no")
-    group_hash = f"xxhash64({', '.join([*keys, 'measure_no'])})"
-    return derive(counts, {"value_range": f"if({is_heavy}, {_RANGE}, 0L)", _GROUP_HASH: group_hash})
-
-
-def _sketch(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each range's ``weight``, ``least`` and ``greatest`` value and ``first_rank``, with its group's counts."""
-    sums = {"weight": "sum(weight)", "total": "sum(if(marked IS NULL, 0, times))", "n": "sum(if(marked, times, 0))"}
-    ranges = aggregate(counts, [*group, "value_range"], {**sums, "least": "min(value)", "greatest": "max(value)"})
-    in_order = over(group, "value_range", "ROWS UNBOUNDED PRECEDING")
-    whole = over(group, "value_range", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    totals = {"first_rank": f"sum(weight) {in_order} - weight", "total": f"sum(total) {whole}", "n": f"sum(n) {whole}"}
-    return derive(ranges, totals)
-
-
-def _brackets(sketch: DataFrame, group: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """The ranges that must be searched, and one row per group for all others, with the ``ranks`` that they settle."""
-    places = {name: f"({rank} - first_rank)" for name, rank in ranks.items()}
+    numbered = derive(wide, {"opens_piece": f"row_number() {over(piece, 'slice_no')} = 1"})
+    return stack(numbered, [*piece, "opens_piece"], ["measure_no"], cells).where("opens_piece OR marked IS NOT NULL")
+
+
+def _shuffled_once(tallies: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The tallies by value range, from one shuffle that all readers share. ``is_cut`` marks those of heavy groups.
+
+    A reader that could drop a column or a row before the shuffle would get its own, and compute the tallies again. So
+    the counts travel as one column, and ``is_cut`` names the task, which keeps the optimizer from moving its filters.
+    """
+    counts = ("total", "n", "weight")
+    packed = tallies.selectExpr(*group, "value_range", f"array({', '.join(counts)}) AS counts", "numbers")
+    unpacked = {name: f"counts[{slot}]" for slot, name in enumerate(counts)}
+    is_cut = "value_range IS NOT NULL AND spark_partition_id() >= 0"
+    return derive(packed.repartition(*group, "value_range"), {**unpacked, "value": "numbers[0]", "is_cut": is_cut})
+
+
+def _searched(tallies: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The counts and bands of the heavy groups."""
+    counts = tallies.where("is_cut").select(*group, "value_range", "value", "weight")
+    # Spark's estimate overlooks that every input row became several cells, and would broadcast the counts.
+    brackets = _brackets(_sketch(tallies, group), group)
+    inside = brackets.hint("shuffle_hash").join(counts, [*group, "value_range"], "left")
+    in_order = over([*group, "value_range"], "value", _SO_FAR)
+    ranked = derive(inside, {"next_rank": f"first_rank + sum(weight) {in_order}"})
+    values = {name: f"coalesce(min({name}), min(if(next_rank > {rank}, value, NULL)))" for name, rank in _RANKS.items()}
+    selected = aggregate(ranked, [*group, "total", "n", "band_size"], values)
+    return derive(selected, {name: _interpolated(name) for name in BAND})
+
+
+def _sketch(tallies: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each range's counts, and its ``least`` and ``greatest`` value."""
+    sums = {name: f"sum({name})" for name in ("total", "n", "weight")}
+    ends = {"least": "min(value)", "greatest": "max(value)"}
+    return aggregate(tallies, [*group, "value_range", "is_cut"], sums | ends)
+
+
+def _brackets(sketch: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ranges that must be searched, and one row per heavy group for all others, with the ranks that they settle."""
+    in_order, whole = over(group, "value_range", _SO_FAR), over(group, "value_range", _WHOLE)
+    totals = {"total": f"sum(total) {whole}", "n": f"sum(n) {whole}", "band_size": f"sum(weight) {whole}"}
+    ranges = derive(sketch.where("is_cut"), {"first_rank": f"sum(weight) {in_order} - weight", **totals})
+    places = {name: f"({rank} - first_rank)" for name, rank in _RANKS.items()}
     holds_inside = " OR ".join(f"{place} > 0 AND {place} < weight - 1" for place in places.values())
     settled = {name: _known_value(place) for name, place in places.items()}
-    judged = derive(sketch, {"is_open": f"least < greatest AND ({holds_inside})", **settled})
+    judged = derive(ranges, {"is_open": f"least < greatest AND ({holds_inside})", **settled})
     searched = {name: f"if(is_open, {name}, NULL)" for name in ("value_range", "first_rank")}
-    known = {name: f"min({name})" for name in ranks}
-    return aggregate(derive(judged, searched), [*group, "total", "n", *searched], known)
+    known = {name: f"min({name})" for name in _RANKS}
+    return aggregate(derive(judged, searched), [*group, "total", "n", "band_size", *searched], known)
 
 
 def _known_value(place: str) -> str:
@@ -118,7 +169,8 @@ def _known_value(place: str) -> str:
     return first_match({f"{place} < 0 OR {place} >= weight": "NULL", f"{place} = 0": "least", at_greatest: "greatest"})
 
 
-def _interpolated(name: str, position: str, size: str) -> str:
+def _interpolated(name: str) -> str:
     """A percentile from the values on both sides of its fractional position."""
+    position = _POSITIONS[name]
     between = f"floor_{name} + (ceil_{name} - floor_{name}) * ({position} - floor({position}))"
-    return f"if({size} >= {MIN_BAND_VALUES}, {between}, NULL)"
+    return f"if(band_size >= {MIN_BAND_VALUES}, {between}, NULL)"

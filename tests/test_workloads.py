@@ -1,5 +1,7 @@
 """How much the heavier jobs broadcast, shuffle, factor and hold in memory."""
 
+import re
+import uuid
 from unittest.mock import patch
 
 import numpy as np
@@ -7,7 +9,7 @@ import pytest
 
 from macroloom.operators import percentiles
 from macroloom.operators.least_squares import SharedControls
-from macroloom.operators.partitioning import HEAVY_KEY_SETTING
+from macroloom.operators.partitioning import HEAVY_KEY_SETTING, task_count
 from macroloom.operators.regression import fitted_values
 from macroloom.plans.estimation import gap_studies
 from macroloom.plans.rates.daily import aligned_rates
@@ -27,6 +29,21 @@ def steps(df, name):
     return [line for line in final_plan(df).splitlines() if name in line]
 
 
+def shuffled_rows(df):
+    """How many rows all shuffles write while the result is collected."""
+    context, tag = df.sparkSession.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        df.collect()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def test_a_vector_of_responses_is_fitted_slot_by_slot(spark):
     rows = [(0, [0.0, 1.0, None]), (1, [2.0, None, None]), (2, [1.0, 5.0, None])]
     fitted = fitted_values(frame(spark, "t int, y array<double>", rows), [], "t", "y", "array(1D, t)")
@@ -126,6 +143,29 @@ def test_responses_are_counted_without_a_shuffle_of_their_single_cells(spark, tm
     assert [row[5:] for row in bands.collect() if row.total] == [pytest.approx((4, 50, 0, 0.5, 1.85))]
 
 
+@pytest.mark.parametrize("heavy_rows", [0, 200])
+def test_ordinary_groups_shuffle_only_their_rows_and_their_finished_bands(spark, heavy_rows):
+    ids = spark.range(0, 2000 + heavy_rows, numPartitions=4)
+    rows = ids.selectExpr("least(id DIV 20, 100) AS key", "if(id < 2000, hash(id) / 1e9, id % 2) AS v")
+    measures = {factor: percentiles.Measure(f"{factor} * v") for factor in (1, 2, 3)}
+    with settings(spark, {HEAVY_KEY_SETTING: 100}):
+        bands = percentiles.percentile_bands(rows, ["key"], ["factor"], measures)
+    assert 2000 <= shuffled_rows(bands) <= 2000 + 100 * 3 + 1.25 * heavy_rows
+    groups = rows.toArrow().to_pandas().groupby("key")["v"]
+    expected = [(key, k, *np.percentile(k * values, [5, 50, 95])) for key, values in groups for k in measures]
+    assert tuples(bands, "key", "factor", "p5", "p50", "p95") == [pytest.approx(row, abs=1e-12) for row in expected]
+
+
+@pytest.mark.parametrize("growth", [2, 6])
+def test_more_cells_are_ranked_in_more_tasks(spark, growth):
+    tasks = growth * task_count(spark)
+    rows = spark.range(50 * tasks).selectExpr("id DIV 5 AS key", "double(id) AS v")
+    measures = {"v": percentiles.Measure("v"), "negated": percentiles.Measure("-v")}
+    with patch.object(percentiles, "TASK_CELLS", 100):
+        bands = percentiles.percentile_bands(rows, ["key"], ["measure"], measures)
+    assert re.findall(r"Exchange hashpartitioning.*slice_no#\d+, (\d+)", final_plan(bands)) == [str(tasks)]
+
+
 def test_rates_stay_with_their_stata_file_across_chunks(spark):
     # Made-up files; every third is damaged on purpose.
     rows = [(n, 1, "ffr_dta", stata_file(fomc=[1.0], FFR=[float(n)]) if n % 3 else b"junk") for n in range(10)]
