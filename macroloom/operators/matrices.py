configured_projection: shuffle each month once for all shocks

Symptom: The job shuffled 552 MB for 43 MB of input, and every further shock added another copy of the calendar.
Evidence: 349 MB came from four shuffles of 866,016 rows each, which were 96,224 months with their outcomes and controls repeated for nine shocks.
Fix: Whiten and shuffle the shocks side by side by economy, and give each its own rows only inside the task that fits it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2406 -> 2174 s, shuffle 6.07 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 314 -> 314 MB; at 6 GB of input CPU 9798 -> 8970 s, shuffle 37.12 -> 17.49 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 4.03 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1562 -> 1773 s, shuffle 4.52 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 280 -> 280 MB.

@@ -39,13 +39,20 @@ def to_arrow(values: np.ndarray) -> pa.Array:
 
 
 def map_series(
-    df: DataFrame, by: Sequence[str], period: str, solve: Callable[[Columns], Iterable[Columns]], schema: str
+    df: DataFrame,
+    by: Sequence[str],
+    period: str,
+    solve: Callable[[Columns], Iterable[Columns]],
+    schema: str,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Call ``solve`` on each series in period order, and return the keys with the rows (``schema``) it yields.
 
     ``df`` must have one row per series and period. The calendar then bounds what a call sees (420 rows for 35 years
     of months), however many raw lines the series was reduced from. Tables without that bound need an operator that
     aggregates first, such as :func:`macroloom.operators.regression.simple_regressions`.
+
+    A ``df`` that the caller has ``partitioned`` by some of the keys is not shuffled again.
     """
     output = StructType([*(df.schema[key] for key in by), *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(output)
@@ -62,4 +69,5 @@ def map_series(
         labels = {key: pa.repeat(rows[key][0], len(values[result_names[0]])) for key in keys}
         return pa.table({**labels, **values}).cast(arrow_schema)
 
-    return partition_for_compute(df, by).groupBy(*by).applyInArrow(solve_series, output)
+    placed = df if partitioned else partition_for_compute(df, by)
+    return placed.groupBy(*by).applyInArrow(solve_series, output)

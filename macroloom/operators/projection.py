@@ -59,6 +59,7 @@ def local_projections(
     controls: str,
     samples: str = "array(true)",
     in_parts: bool = False,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Project each of the ``outcomes`` (name -> level) on a series' shocks, at every horizon and on every sample.
 
@@ -71,7 +72,7 @@ def local_projections(
     net of the controls. Unless all of them are determined, none is.
 
     An outcome's leads and lags are views of one vector inside the task. As columns they would multiply the data that
-    is sorted and sent to it some forty times.
+    is sorted and sent to it some forty times. ``partitioned`` is that of :func:`map_series`.
     """
     horizon, lags, in_levels = spec.horizon, spec.outcome_lags, spec.in_levels
 
@@ -93,8 +94,9 @@ def local_projections(
                 yield {"outcome_no": np.full(len(fit["n"]), outcome_no), **fit}
 
     parts = {"levels": vector(outcomes.values()), "regressors": regressors, "controls": controls, "samples": samples}
-    design = partition_for_compute(df, by).selectExpr(*by, period, *named(parts))
+    placed = df if partitioned else partition_for_compute(df, by)
+    design = placed.selectExpr(*by, period, *named(parts))
     schema = f"outcome_no int, {FIT_SCHEMA}" + (", rss_share double" if in_parts else "")
-    fits = map_series(design, by, period, project, schema)
+    fits = map_series(design, by, period, project, schema, partitioned)
     labels = {"outcome": element_of(outcomes, "outcome_no"), "h": "response_no", **confidence_band(spec.confidence)}
     return fits.selectExpr("*", *named(labels))

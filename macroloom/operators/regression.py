@@ -6,6 +6,7 @@ Nothing is ever penalized: redundant controls change nothing, and a coefficient
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import cycle
 from statistics import NormalDist
 
 import numpy as np
@@ -91,27 +92,34 @@ def fit_series(
     return map_series(df.selectExpr(*by, period, *named(parts)), by, period, fit, FIT_SCHEMA)
 
 
-def fitted_values(df: DataFrame, by: Sequence[str], period: str, response: str, regressors: str) -> DataFrame:
+def fitted_values(
+    df: DataFrame, by: Sequence[str], period: str, response: str, regressors: str | Sequence[str]
+) -> DataFrame:
     """Add the least-squares prediction of ``response`` from the array ``regressors``, fitted per series.
 
     ``df`` has one row per series and period, and only plain columns. ``n_fit`` counts the series' complete rows,
     ``k_fit`` is the regressors' rank over them, and ``predicted`` is null on the others.
 
     If ``response`` is a vector, each slot is fitted on its own complete rows and the three results are vectors too.
-    That spares a copy of the regressors per response.
+    That spares a copy of the regressors per response. ``regressors`` may then list one array for each slot; slots
+    that name the same array share it.
     """
     carried = [field for field in df.schema if field.name not in by]
     is_vector = isinstance(df.schema[response].dataType, ArrayType)
+    listed = [regressors] if isinstance(regressors, str) else list(regressors)
+    designs = {array: f"regressors_{number}" for number, array in enumerate(dict.fromkeys(listed))}
 
     def predict(series: Columns) -> Iterator[Columns]:
         responses = series[response] if is_vector else series[response][:, None]
-        complete = np.isfinite(responses.T) & np.isfinite(series["regressors"]).all(axis=1)
+        complete = {name: np.isfinite(series[name]).all(axis=1) for name in designs.values()}
         predicted, (n_fit, k_fit) = np.full(responses.shape, np.nan), np.zeros((2, *responses.shape), int)
         bases = {}
-        for slot, rows in enumerate(complete):
-            if rows.tobytes() not in bases:
-                bases[rows.tobytes()] = orthonormal_basis(series["regressors"][rows])
-            basis = bases[rows.tobytes()]
+        for slot, array in zip(range(responses.shape[1]), cycle(listed)):
+            name = designs[array]
+            rows = np.isfinite(responses[:, slot]) & complete[name]
+            if (name, rows.tobytes()) not in bases:
+                bases[name, rows.tobytes()] = orthonormal_basis(series[name][rows])
+            basis = bases[name, rows.tobytes()]
             predicted[rows, slot] = basis @ (basis.T @ responses[rows, slot])
             n_fit[:, slot], k_fit[:, slot] = basis.shape
         fits = {"n_fit": n_fit, "k_fit": k_fit, "predicted": predicted}
@@ -120,7 +128,7 @@ def fitted_values(df: DataFrame, by: Sequence[str], period: str, response: str,
     results = {"n_fit": "bigint", "k_fit": "int", "predicted": "double"}
     schema = [f"{field.name} {field.dataType.simpleString()}" for field in carried]
     schema += (f"{name} array<{kind}>" if is_vector else f"{name} {kind}" for name, kind in results.items())
-    design = df.selectExpr("*", f"{regressors} AS regressors")
+    design = df.selectExpr("*", *(f"{array} AS {name}" for array, name in designs.items()))
     return map_series(design, by, period, predict, ", ".join(schema))
 
 

@@ -59,10 +59,13 @@ def project(
     spec: Projection,
     samples: Sequence[Sample] = (Sample(),),
     by: Sequence[str] = ECONOMY,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Project the outcomes of all months on record on the ``regressors`` and ``controls`` that ``terms`` defines."""
     flags = f"array({', '.join(sample.includes for sample in samples)})"
-    return local_projections(months, by, "month_no", OUTCOME_LEVELS, spec, samples=flags, **terms)
+    return local_projections(
+        months, by, "month_no", OUTCOME_LEVELS, spec, samples=flags, partitioned=partitioned, **terms
+    )
 
 
 def default_projection(macro: DataFrame, prepared: DataFrame, spec: Projection = Projection()) -> DataFrame:

@@ -7,11 +7,14 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
+from macroloom.catalog import MARKET_CONTROLS
 from macroloom.operators import percentiles
 from macroloom.operators.least_squares import SharedControls
 from macroloom.operators.partitioning import HEAVY_KEY_SETTING, task_count
 from macroloom.operators.regression import fitted_values
 from macroloom.plans.estimation import gap_studies
+from macroloom.plans.estimation.projections import OUTCOME_COLUMNS
+from macroloom.plans.estimation.studies import Study, study_fits
 from macroloom.plans.rates.daily import aligned_rates
 from macroloom.plans.revisions.term_structure import revision_bands_all_respondents
 from macroloom.plans.snapshots import publishing
@@ -44,6 +47,20 @@ def shuffled_rows(df):
     return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
+def noisy_study_tables(spark):
+    """100 made-up months and events each for one economy and for lines without any, with holes in all measures."""
+
+    def noise(table, names):
+        draws = {name: f"hash(id, '{table}', '{name}')" for name in names}
+        return [f"if({draw} % 97 = 0, NULL, {draw} / 4e9 + 1) AS {name}" for name, draw in draws.items()]
+
+    rows, keys = spark.range(200), ["nullif(id % 2, 0) AS economy_id", "int(24000 + id DIV 2) AS month_no"]
+    about = ["date_from_unix_date(int(id)) AS event_date", "1 AS main", "int(id % 7 = 0) AS unscheduled"]
+    measures = noise("months", ["dtffr", *OUTCOME_COLUMNS, *MARKET_CONTROLS])
+    surprises = noise("events", ["mp1", "bs", *MARKET_CONTROLS])
+    return rows.selectExpr(*keys, "int(NULL) AS zlb", *measures), rows.selectExpr(*keys, *about, *surprises)
+
+
 def test_a_vector_of_responses_is_fitted_slot_by_slot(spark):
     rows = [(0, [0.0, 1.0, None]), (1, [2.0, None, None]), (2, [1.0, 5.0, None])]
     fitted = fitted_values(frame(spark, "t int, y array<double>", rows), [], "t", "y", "array(1D, t)")
@@ -53,6 +70,28 @@ def test_a_vector_of_responses_is_fitted_slot_by_slot(spark):
     assert predicted == pytest.approx(expected, nan_ok=True)
 
 
+def test_each_slot_of_a_vector_may_have_its_own_regressors(spark):
+    rows = [(0, None, [0.0] * 3), (1, 1.0, [2.0] * 3), (2, 1.0, [1.0] * 3)]
+    regressors = ["array(1D, t)", "array(1D)", "array(x)"]
+    fitted = fitted_values(frame(spark, "t int, x double, y array<double>", rows), [], "t", "y", regressors)
+    predicted = np.array([values for _, values in tuples(fitted, "t", "predicted")], float)
+    assert predicted == pytest.approx(np.array([[0.5, 1, None], [1, 1, 1.5], [1.5, 1, 1.5]], float), nan_ok=True)
+
+
+@pytest.mark.parametrize("whiten", [False, True])
+def test_more_shocks_shuffle_no_more_rows_and_leave_each_others_fits_alone(spark, whiten):
+    design = {"controls": ["market"], "horizon": 0, "shock_lags": 1, "outcome_lags": 1, "exclude_unscheduled": True}
+    alone, together = (
+        study_fits(*noisy_study_tables(spark), Study.of(shocks, whiten=whiten, **design))
+        for shocks in (["bs"], ["mp1", "bs", "dtffr"])
+    )
+    more_rows = shuffled_rows(together) - shuffled_rows(alone)
+    # Months without an economy match no event, so only their own target change can be fitted.
+    assert set(tuples(together, "economy_id", "shock")) == {(1, "mp1"), (1, "bs"), (1, "dtffr"), (None, "dtffr")}
+    assert {row for row in together.collect() if row.shock == "bs"} == set(alone.collect())
+    assert more_rows == 0
+
+
 def test_monthly_gaps_and_shocks_are_never_broadcast(spark, odd_tables):
     joins = steps(gap_studies.gap_shock_split(spark, odd_tables), "BroadcastHashJoin")
     assert not [join for join in joins if "month_no" in join]
