response_snapshot_publish: reuse the stored days, events and months

Symptom: Publishing read back every record it had just written, and built the macro months twice.
Evidence: One stage parsed 2,771,525 JSON records only to count them, and the origins scanned 817,287 side lines and 98,720 macro lines again.
Fix: Store the macro months once, and take manifest, catalogue and origins from the stored tables that the records are written from.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2469 -> 1560 s, shuffle 4.15 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 2.03 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9763 -> 4542 s, shuffle 26.30 -> 25.87 GB, spill 0.00 -> 0.00 GB, read 65.47 -> 11.85 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2401 -> 1369 s, shuffle 3.62 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 1.94 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -32,6 +32,8 @@ from macroloom.sources.tables import read_table, read_tables
 
 # The market moves that the macro table has values of its own for.
 OWN_MOVES = ("ust2y", "sp500")
+# All that the monthly table takes from the macro table.
+MONTHLY_MEASURES = (*MACRO_LEVELS, *MACRO_CONTROLS, *MARKET_CONTROLS, *OWN_MOVES)
 
 # VAR outcome -> (side series, what fills its holes).
 _VAR_SOURCES = {
@@ -91,9 +93,9 @@ def with_outcomes(months: DataFrame, side: DataFrame, yields: DataFrame) -> Data
     return with_target_change(derive(joined, {**holes, **filled}))
 
 
-def macro_outcomes(macro: DataFrame, side: DataFrame, yields: DataFrame) -> DataFrame:
-    """The macro months with the columns of :func:`with_outcomes`, and no more than those need."""
-    return with_outcomes(macro_calendar(macro, _VAR_INPUTS), side, yields)
+def macro_outcomes(macro: DataFrame, side: DataFrame, yields: DataFrame, measures: Iterable[str] = ()) -> DataFrame:
+    """The macro months with the columns of :func:`with_outcomes`, what those need, and any further ``measures``."""
+    return with_outcomes(macro_calendar(macro, [*measures, *_VAR_INPUTS]), side, yields)
 
 
 def read_macro_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +115,12 @@ def monthly_event_totals(prepared: DataFrame, columns: Iterable[str]) -> DataFra
     return aggregate(announcements(prepared, columns), ECONOMY_MONTH, totals)
 
 
-def monthly_table(
-    macro: DataFrame, side: DataFrame, yields: DataFrame, prepared: DataFrame, editions: DataFrame
-) -> DataFrame:
-    """Every macro month with its outcomes, event totals and controls. ``editions`` holds the monthly staff controls."""
+def monthly_table(months: DataFrame, prepared: DataFrame, editions: DataFrame) -> DataFrame:
+    """Every macro month with its outcomes, event totals and controls.
+
+    ``months`` holds the :func:`macro_outcomes` with the ``MONTHLY_MEASURES``, and ``editions`` the staff controls.
+    """
     own = (*MACRO_LEVELS, *MACRO_CONTROLS)
-    months = with_outcomes(macro_calendar(macro, [*own, *MARKET_CONTROLS, *OWN_MOVES]), side, yields)
     return enrich(months, ECONOMY_MONTH, monthly_event_totals(prepared, EVENT_OVERLAY), editions).selectExpr(
         *ECONOMY, f"{month_label('month_no')} AS month", "daten", "zlb", *own, *_EXTENSIONS, *named(EVENT_OVERLAY)
     )
@@ -136,4 +138,5 @@ def monthly_macro_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full monthly table: macro data, VAR variables, summed market moves, and market and staff controls."""
     macro, prepared = read_tables(spark, data_dir, "macro_months", "prepared_events")
     side, files, staff = read_tables(spark, data_dir, "side_series", "landed_files", "staff_forecasts", optional=True)
-    return monthly_table(macro, side, monthly_yield_from_files(files), prepared, staff_controls(files, staff))
+    months = macro_outcomes(macro, side, monthly_yield_from_files(files), MONTHLY_MEASURES)
+    return monthly_table(months, prepared, staff_controls(files, staff))
